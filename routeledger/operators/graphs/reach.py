@@ -61,7 +61,10 @@ def _search(edges: DataFrame, seeds: DataFrame, group: Sequence[str]) -> DataFra
         cost, seed, node = nearest_seeds(len(ids), src, dst, edges["cost"].to_numpy(), starts).T
         return seeds.take(seed).set_column(1, "node", [ids[node]]).set_column(2, "cost", [cost])
 
-    grouped = edges.select(*group, "src", "dst", "cost").groupBy(*group).cogroup(seeds.groupBy(*group))
+    # Seeds may be derived from the edges, and Spark refuses to cogroup two sides that share a column.
+    own_keys = {f"edge_{name}": F.col(name) for name in group}
+    keyed = edges.withColumns(own_keys).select(*own_keys, "src", "dst", "cost")
+    grouped = keyed.groupBy(*own_keys).cogroup(seeds.groupBy(*group))
     return grouped.applyInArrow(search, seeds.select(*columns).schema)
 
 

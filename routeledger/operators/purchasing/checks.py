@@ -19,8 +19,9 @@ from routeledger.functions.text import iso_date
 from routeledger.operators.purchasing.schema import AS_OF, Field, TableSpec
 from routeledger.operators.rows import join_back, once, union_all
 
+FORM_KINDS = ("not_null", "type")
 VALUE_KINDS = ("length", "domain", "range", "date_order")
-ROW_KINDS = ("not_null", "type", *VALUE_KINDS, "shelf_life")
+ROW_KINDS = (*FORM_KINDS, *VALUE_KINDS, "shelf_life")
 
 
 class Rule(NamedTuple):
@@ -28,6 +29,10 @@ class Rule(NamedTuple):
     name: str
     is_broken: Column
 
+    @property
+    def label(self) -> str:
+        return f"{self.kind}:{self.name}"
+
 
 def row_rules(rows: DataFrame, spec: TableSpec, kinds: Collection[str] = ROW_KINDS) -> list[Rule]:
     """The table's rules of the given kinds, for rows with these column types."""
@@ -35,25 +40,27 @@ def row_rules(rows: DataFrame, spec: TableSpec, kinds: Collection[str] = ROW_KIN
     if "not_null" in kinds:
         rules += [Rule("not_null", field.name, F.col(field.name).isNull()) for field in spec.fields if field.required]
     if "type" in kinds:
-        rules += _type_rules(spec, dict(rows.dtypes))
+        rules += _type_rules(rows, spec)
     return rules + [Rule(check.kind, check.name, ~F.expr(check.condition)) for check in spec.checks if check.kind in kinds]
 
 
-def as_declared(field: Field, given_type: str) -> Column:
-    """A column in its declared type; null where the value does not fit. Text is left as it is."""
-    if field.type == "date" and given_type == "string":
-        return iso_date(field.name)
-    return F.col(field.name).try_cast("string" if field.width else field.type)
+def check_rows(rows: DataFrame, spec: TableSpec, kinds: Collection[str] = ROW_KINDS, as_of: date = AS_OF) -> DataFrame:
+    """The violations of rules that concern one row alone. A resent row is reported again.
 
+    Presence and type are tested on the values as given, and the other rules on the values in their declared types.
+    """
+    found = []
+    if rules := row_rules(rows, spec, set(kinds) & set(FORM_KINDS)):
+        found.append(_breaking(rows, spec, rules))
+    if rules := row_rules(rows, spec, set(kinds) - set(FORM_KINDS)):
+        typed = rows.withColumns({**_conversions(rows, spec), "as_of": F.lit(as_of.isoformat()).cast("date")})
+        found.append(_breaking(typed, spec, rules))
+    return union_all(found) if found else _violations(rows.limit(0), spec, F.lit(""), F.lit(""))
 
-def check_rows(rows: DataFrame, spec: TableSpec, kinds: Collection[str] = ROW_KINDS, as_of: date = AS_OF) -> DataFrame:
-    """The violations of rules that concern one row alone. A resent row is reported again."""
-    rules = row_rules(rows, spec, kinds)
-    dated = rows.withColumn("as_of", F.lit(as_of.isoformat()).cast("date"))
-    failing = dated.where(reduce(or_, (rule.is_broken for rule in rules), F.lit(False)))
-    labels = F.array(*(F.when(rule.is_broken, F.array(F.lit(rule.kind), F.lit(rule.name))) for rule in rules))
-    broken = failing.select(spec.id, F.explode(labels.cast("array<array<string>>")).alias("label")).dropna(subset="label")
-    return _violations(broken, spec, F.col("label")[0], F.col("label")[1])
+
+def with_declared_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Convert the table's columns to their declared types; null where a value does not fit. Text is left as it is."""
+    return rows.withColumns(_conversions(rows, spec))
 
 
 def check_foreign_key(rows: DataFrame, spec: TableSpec, key: Field, parent: DataFrame) -> DataFrame:
@@ -85,13 +92,29 @@ def check_unique_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return _violations(sharing, spec, F.lit("unique"), F.lit(spec.unique_rule), "copies", "first_id")
 
 
-def _type_rules(spec: TableSpec, given_types: Mapping[str, str]) -> Iterator[Rule]:
+def _breaking(rows: DataFrame, spec: TableSpec, rules: list[Rule]) -> DataFrame:
+    failing = rows.where(reduce(or_, (rule.is_broken for rule in rules)))
+    label = F.explode(F.array(*(F.when(rule.is_broken, rule.label) for rule in rules))).alias("label")
+    broken = failing.select(spec.id, label).dropna(subset="label")
+    return _violations(broken, spec, F.substring_index("label", ":", 1), F.substring_index("label", ":", -1))
+
+
+def _type_rules(rows: DataFrame, spec: TableSpec) -> Iterator[Rule]:
     for field in spec.fields:
-        value, given_type = F.col(field.name), given_types[field.name]
         if field.width:
-            yield Rule("type", field.name, F.length(F.rtrim(value)) > field.width)
-        elif given_type != field.type:
-            yield Rule("type", field.name, value.isNotNull() & as_declared(field, given_type).isNull())
+            yield Rule("type", field.name, F.length(F.rtrim(field.name)) > field.width)
+    for name, converted in _conversions(rows, spec).items():
+        yield Rule("type", name, F.col(name).isNotNull() & converted.isNull())
+
+
+def _conversions(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
+    given, conversions = dict(rows.dtypes), {}
+    for field in spec.fields:
+        if (given[field.name], field.type) == ("string", "date"):
+            conversions[field.name] = iso_date(field.name)
+        elif given[field.name] != field.value_type:
+            conversions[field.name] = F.col(field.name).try_cast(field.value_type)
+    return conversions
 
 
 def _violations(rows: DataFrame, spec: TableSpec, kind: Column, rule: Column, *more: str) -> DataFrame:

@@ -28,15 +28,14 @@ def apply_defaults(batch: DataFrame, spec: TableSpec, as_of: date = AS_OF) -> Da
     columns = [F.col(spec.id)] if spec.id in batch.columns else []
     for field in spec.fields[1:]:
         default = F.lit(as_of.isoformat() if field.default is NOW else field.default)
-        value = F.col(field.name) if field.name in batch.columns else default.cast("string" if field.width else field.type)
+        value = F.col(field.name) if field.name in batch.columns else default.cast(field.value_type)
         columns.append(value.alias(field.name))
     return batch.select(*columns)
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Checked rows in the table's declared types."""
-    given = dict(rows.dtypes)
-    return rows.select(*(checks.as_declared(field, given[field.name]).alias(field.name) for field in spec.fields))
+    """Checked rows in the table's declared types and column order."""
+    return checks.with_declared_types(rows, spec).select(*spec.columns)
 
 
 def check_insert(rows: DataFrame, spec: TableSpec, table: Table, parents: Mapping[str, DataFrame], as_of: date) -> DataFrame:

@@ -38,6 +38,11 @@ class Field:
     def width(self) -> int | None:
         return int(self.type.removeprefix("varchar(")[:-1]) if self.type.startswith("varchar(") else None
 
+    @property
+    def value_type(self) -> str:
+        """The type that a DataFrame has for the column, which knows no width."""
+        return "string" if self.width else self.type
+
 
 @dataclass(frozen=True)
 class Check:

@@ -49,15 +49,17 @@ def assign_lots(receipt_lines: DataFrame, lines: DataFrame, known_lots: DataFram
 def lot_changes(lots: DataFrame, postings: DataFrame) -> DataFrame:
     """The lots to insert or update so that they include all `postings`.
 
-    A lot remembers the `posted_qty` it already includes, so applying the same postings again changes nothing.
+    A lot remembers the `posted_qty` it already includes, so applying the same postings again changes nothing. A
+    lot that postings created has their earliest dates; any other keeps its own.
     """
     posted = postings.groupBy("lot_id", *LOT).agg(
         F.sum("qty_received").alias("posted_qty"), F.min("expires_on").alias("expires_on"), F.min("made_on").alias("made_on")
     )
     joined = posted.join(lots.select("lot_id", F.struct(*lots.columns).alias("old")), "lot_id", "left")
-    is_new, added = F.col("old").isNull(), F.col("posted_qty") - F.coalesce("old.posted_qty", F.lit(0))
+    is_new = F.col("old").isNull() | (F.col("old.action") == "inserted")
+    added = F.col("posted_qty") - F.coalesce("old.posted_qty", F.lit(0))
     dates = {name: F.when(is_new, F.col(name)).otherwise(F.col(f"old.{name}")) for name in ("expires_on", "made_on")}
-    action = F.when(is_new | (F.col("old.action") == "inserted"), "inserted").otherwise("updated")
+    action = F.when(is_new, "inserted").otherwise("updated")
     changed = joined.where(added != 0).withColumns({**dates, "qty": F.coalesce("old.qty", F.lit(0)) + added, "action": action})
     return changed.select(*lots.columns)
 

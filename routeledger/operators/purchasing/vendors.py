@@ -34,7 +34,7 @@ def screen_registrations(registrations: DataFrame) -> DataFrame:
     """Add the `broken_rules` that keep a registration from being merged."""
     rules = [rule for rule in row_rules(registrations, VENDORS, ["not_null"]) if rule.name in ("tax_id", "legal_name")]
     rules += row_rules(registrations, VENDORS, VALUE_KINDS)
-    broken = F.array(*(F.when(rule.is_broken, f"{rule.kind}:{rule.name}") for rule in rules))
+    broken = F.array(*(F.when(rule.is_broken, rule.label) for rule in rules))
     return registrations.withColumn("broken_rules", F.array_compact(broken))
 
 

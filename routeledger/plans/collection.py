@@ -16,6 +16,8 @@ from routeledger.sources.feeds import feed_tag, read_feed
 from routeledger.sources.schemas import FEED_SCHEMAS
 from routeledger.sources.tables import Output, side_by_side
 
+__all__ = ["plan_collection_routes"]
+
 
 def plan_collection_routes(
     spark: SparkSession,

@@ -12,6 +12,19 @@ from routeledger.operators.purchasing.schema import AS_OF, TABLES
 from routeledger.operators.rows import union_all
 from routeledger.sources.feeds import read_feed
 
+__all__ = [
+    "check_not_null",
+    "check_types",
+    "check_value_rules",
+    "check_domain",
+    "check_length",
+    "check_range",
+    "check_date_order",
+    "check_shelf_life",
+    "check_unique",
+    "check_foreign_keys",
+]
+
 _VIOLATION = ["table_name", "rule", "row_id"]
 
 

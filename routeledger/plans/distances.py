@@ -11,6 +11,8 @@ from routeledger.sources.feeds import read_feed, read_feeds
 from routeledger.sources.scratch import materialize
 from routeledger.sources.tables import DELETED, Output
 
+__all__ = ["haversine_matrix", "network_distances", "build_distance_matrix", "refresh_distance_matrix", "detour_audit"]
+
 _GREAT_CIRCLE_SCHEMA = "route_id bigint, from_id int, to_id int, from_lat double, from_lng double, dist_m double"
 
 

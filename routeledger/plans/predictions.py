@@ -19,6 +19,8 @@ from routeledger.sources.feeds import read_feed, read_feeds
 from routeledger.sources.scratch import materialize
 from routeledger.sources.tables import Output
 
+__all__ = ["learn_road_speeds", "learn_road_distance", "predict_late_orders", "forecast_sku_demand"]
+
 
 def learn_road_speeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn speed limits from the streets that post one, and predict them for all streets.

@@ -18,6 +18,8 @@ from routeledger.sources.feeds import read_feed
 from routeledger.sources.scratch import materialize
 from routeledger.sources.tables import Output, side_by_side
 
+__all__ = ["rebuild_purchasing_database"]
+
 # The master data that the views join. They get their own copy, so they stay as they are when a feed is replaced.
 _VIEWED_MASTER_DATA = ("staff_users", "sku_catalog")
 

@@ -11,6 +11,31 @@ from routeledger.operators.purchasing import affinity, orders, receiving, spend,
 from routeledger.operators.purchasing.schema import AS_OF
 from routeledger.sources.feeds import read_feed, read_feeds
 
+__all__ = [
+    "order_overview",
+    "order_line_details",
+    "line_subtotal",
+    "active_vendors",
+    "overdue_backlog",
+    "audit_receipts",
+    "duplicate_invoices",
+    "price_variance",
+    "payables_schedule",
+    "approx_lead_time_quantiles",
+    "expiring_stock",
+    "lot_trace",
+    "units_on_order",
+    "spend_rollup",
+    "sku_abc_classes",
+    "agreed_price_history",
+    "missed_savings",
+    "approx_active_assortment",
+    "vendor_scorecard",
+    "duplicate_vendors",
+    "approx_similar_vendors",
+    "skus_ordered_together",
+]
+
 _ORDER_FEEDS = ("order_lines", "purchase_orders")
 _DELIVERY_FEEDS = ("receipt_lines", "receipts")
 

@@ -13,13 +13,22 @@ from pyspark.sql import functions as F
 from routeledger.functions.units import MONEY, money_sum
 from routeledger.operators.numbering import assign_ids, highest_id
 from routeledger.operators.purchasing import loading, orders, stock, vendors
-from routeledger.operators.purchasing.schema import AS_OF, ORDER_LINES
+from routeledger.operators.purchasing.schema import AS_OF, ORDER_LINES, ORDERS, TableSpec
 from routeledger.operators.purchasing.views import line_subtotal
 from routeledger.operators.rows import once
 from routeledger.sources.feeds import feed_tag, read_feed, read_feeds
 from routeledger.sources.schemas import FEED_SCHEMAS
 from routeledger.sources.scratch import materialize
-from routeledger.sources.tables import Output, side_by_side
+from routeledger.sources.tables import Output, Table, side_by_side
+
+__all__ = [
+    "append_order_line_batches",
+    "assign_line_ids",
+    "upsert_vendors",
+    "upsert_stock_lots",
+    "post_receipts_to_orders",
+    "merge_order_totals",
+]
 
 # Lines of orders issued before this day are loaded first, as history.
 HISTORY_BEFORE = date(2026, 1, 1)
@@ -114,26 +123,25 @@ def upsert_stock_lots(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def post_receipts_to_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Roll the deliveries up into stored copies of `order_lines` and `purchase_orders`: quantities, then statuses."""
+    """Roll the deliveries up into stored copies of `order_lines` and `purchase_orders`: quantities, then statuses.
+
+    What is to be booked is first stored in `line_progress` and `order_progress`, and only changed rows are merged.
+    """
     out, tag = Output(spark, out_dir), feed_tag(spark, data_dir, "purchase_orders", "order_lines", "receipt_lines")
-    copies = out.publish_all({name: read_feed(spark, data_dir, name).distinct() for name in ("order_lines", "purchase_orders")}, tag)
-    lines, placed = copies.values()
 
-    delivered = materialize(orders.with_delivered(lines, read_feed(spark, data_dir, "receipt_lines")))
-    progress = materialize(orders.order_progress(placed, delivered))
+    def copy(spec: TableSpec) -> Table:
+        return out.table(spec.name, [spec.id]).replace(read_feed(spark, data_dir, spec.name).distinct(), tag)
 
-    def correct(name: str, rows: DataFrame, column: str, new_value: str) -> None:
+    def correct(table: Table, rows: DataFrame, column: str, new_value: str) -> None:
         changed = rows.where(~F.col(column).eqNullSafe(F.col(new_value))).withColumn(column, F.col(new_value))
-        columns = copies[name].columns
-        out.table(name, columns[:1]).merge(changed.select(*columns), "receipts-posted")
-
-    side_by_side(
-        spark,
-        [
-            partial(correct, "order_lines", delivered, "qty_received", "qty_delivered"),
-            partial(correct, "purchase_orders", progress, "status", "new_status"),
-        ],
-    )
+        table.merge(changed.select(*table.schema.names), "receipts-posted")
+
+    lines, placed = side_by_side(spark, [partial(copy, ORDER_LINES), partial(copy, ORDERS)])
+    delivered = orders.with_delivered(lines.read(), read_feed(spark, data_dir, "receipt_lines"))
+    delivered = out.publish("line_progress", delivered, tag)
+    progress = out.publish("order_progress", orders.order_progress(placed.read(), delivered), tag)
+    book_quantities = partial(correct, lines, delivered, "qty_received", "qty_delivered")
+    side_by_side(spark, [book_quantities, partial(correct, placed, progress, "status", "new_status")])
     old_status = F.col("status").alias("old_status")
     return progress.select("order_id", old_status, "new_status", "qty_ordered", "qty_received", "lines_changed")
 

@@ -10,6 +10,18 @@ from routeledger.sources.feeds import read_feed, read_feeds
 from routeledger.sources.scratch import materialize
 from routeledger.sources.tables import Output
 
+__all__ = [
+    "load_road_network",
+    "network_size",
+    "impute_edge_speeds",
+    "edge_travel_times",
+    "clip_network",
+    "snap_to_network",
+    "road_components",
+    "stranded_stops",
+    "stop_coverage",
+]
+
 
 def load_road_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the nodes and edges of the drivable network, and set broken rows aside with a reason.

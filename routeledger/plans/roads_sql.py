@@ -6,7 +6,7 @@ DRIVABLE_NETWORK = """
 all_edges AS (
     SELECT DISTINCT *, coalesce(
         highway NOT IN ('footway', 'path', 'cycleway', 'pedestrian', 'steps', 'track', 'service', 'construction')
-        AND isfinite(length_m) AND length_m >= 0
+        AND isfinite(length_m) AND length_m >= 0 AND isfinite(src_lat + src_lng + dst_lat + dst_lng)
         AND abs(src_lat) <= 90 AND abs(src_lng) <= 180 AND abs(dst_lat) <= 90 AND abs(dst_lng) <= 180,
         false) AS drivable
     FROM road_edges

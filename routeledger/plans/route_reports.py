@@ -11,6 +11,19 @@ from routeledger.sources.feeds import read_feed
 from routeledger.sources.scratch import materialize
 from routeledger.sources.tables import Output
 
+__all__ = [
+    "itinerary",
+    "route_legs",
+    "route_improvement",
+    "compare_routes",
+    "run_summary",
+    "publish_route_reports",
+    "leg_geometry",
+    "route_drive_times",
+    "street_usage",
+    "export_route_map",
+]
+
 
 def itinerary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each route's stops in the order to drive them, with names and coordinates."""

@@ -17,6 +17,22 @@ from routeledger.sources.feeds import feed_tag, read_feed
 from routeledger.sources.scratch import materialize
 from routeledger.sources.tables import Output
 
+__all__ = [
+    "sample_routes",
+    "select_parents",
+    "crossover_routes",
+    "swap_stops",
+    "reverse_segments",
+    "mutate_routes",
+    "next_generation",
+    "optimize_routes",
+    "resume_route_search",
+    "tune_search_parameters",
+    "optimality_gap",
+    "improve_routes_by_reversal",
+    "rebalance_stops_between_routes",
+]
+
 # How many generations a resumed search advances between two saves of its state.
 SAVE_EVERY = 100
 

@@ -12,6 +12,21 @@ from routeledger.search_params import DEFAULT_SEARCH
 from routeledger.sources.feeds import read_feed, read_feed_on_all_cores
 from routeledger.sources.tables import Output
 
+__all__ = [
+    "validate_routes",
+    "score_routes",
+    "score_routes_by_road",
+    "generation_stats",
+    "population_stats",
+    "top_routes",
+    "best_routes",
+    "best_generation",
+    "convergence",
+    "convergence_series",
+    "last_generations",
+    "approx_search_diversity",
+]
+
 
 def read_routes(spark: SparkSession, data_dir: str, with_names: bool = False) -> DataFrame:
     return stops.pack_routes(read_feed(spark, data_dir, "route_stops"), with_names)

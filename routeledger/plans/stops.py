@@ -9,6 +9,8 @@ from routeledger.operators.routing import stops, zones
 from routeledger.sources.feeds import read_feed
 from routeledger.sources.tables import Output
 
+__all__ = ["load_stops", "route_centroids", "convert_dms_coordinates", "overlapping_stops", "cluster_stop_zones"]
+
 
 def stop_tables(raw_stops: DataFrame) -> dict[str, DataFrame]:
     """The feed split into `stops`, with their roles, and `rejected_stops`, with the reason."""

@@ -15,7 +15,7 @@ routes AS (
            count(*)::INTEGER AS stop_count, avg(lat) AS center_lat, avg(lng) AS center_lng
     FROM all_stops
     GROUP BY route_id
-    HAVING count(*) >= 2 AND bool_and(coalesce(abs(lat) <= 90 AND abs(lng) <= 180, false))
+    HAVING count(*) >= 2 AND bool_and(coalesce(isfinite(lat + lng) AND abs(lat) <= 90 AND abs(lng) <= 180, false))
 ),
 stops AS (
     SELECT route_id, stop_id, s.area_id, name, lat, lng,

@@ -16,6 +16,15 @@ from routeledger.sources.tables import Output
 from routeledger.streaming import purchasing, routing
 from routeledger.streaming.runner import BATCHES, open_feed
 
+__all__ = [
+    "stream_order_intake",
+    "stream_daily_receipts",
+    "stream_line_fulfilment",
+    "stream_order_deliveries",
+    "stream_lot_balances",
+    "stream_best_routes",
+]
+
 
 def stream_order_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
     """Take in purchase orders as they arrive: drop resent rows, store good orders and set bad ones aside."""

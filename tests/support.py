@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from routeledger.sources.schemas import FEED_SCHEMAS
+from routeledger.sources.tables import Table
 
 
 def write_rows(path: Path, feed: str, rows: Iterable[Mapping | tuple]) -> None:
@@ -31,6 +34,25 @@ def write_feeds(folder: Path, **feeds: Iterable[Mapping | tuple]) -> str:
     return str(folder)
 
 
+@contextmanager
+def stop_before_writing(table_name: str, method: str = "replace") -> Iterator[None]:
+    """Expect a job to be interrupted just as it is about to write to the named table."""
+    write = getattr(Table, method)
+
+    def interrupted(table: Table, *arguments: object) -> Table:
+        if table.path.endswith(table_name):
+            raise InterruptedError(table_name)
+        return write(table, *arguments)
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Table, method, interrupted)
+        yield
+
+
+def modified_times(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with each feed as a view."""
     with duckdb.connect() as connection:
