@@ -13,43 +13,34 @@ from routeledger.functions.units import as_column
 
 
 class Draws:
-    """Independent draws, numbered from 0, for each value of a key of whole numbers."""
+    """Independent draws, numbered from 0, for each value of a key of whole numbers: a subject and an occasion."""
 
     def __init__(self, *key: Column | str | int):
-        self._key = [_as_long(part) for part in key]
+        *self._subject, self._occasion = map(_as_long, key)
 
-    def unit(self, number: Column | int) -> Column:
-        """Uniform from 0 up to, but not including, 1."""
-        return F.shiftrightunsigned(self._bits(number), 11) * 2.0**-53
+    def unit(self, number: int) -> Column:
+        """Uniform from 0 up to, but not including, 1. The two halves of a hash make two draws."""
+        bits = self._bits(number // 2)
+        return (bits.bitwiseAND(0xFFFFFFFF) if number % 2 else F.shiftrightunsigned(bits, 32)) * 2.0**-32
 
-    def below(self, number: Column | int, bound: Column) -> Column:
+    def below(self, number: int, bound: Column) -> Column:
         """A uniform whole number from 0 to `bound` - 1."""
         return (self.unit(number) * bound).cast("int")
 
     def span(self, size: Column, probability: float) -> Column:
         """With the given probability two positions `i` < `j` below `size`, as a struct; otherwise null."""
-        first, second = self.below(1, size), self.below(2, size - 1)
+        # A draw that falls below the probability is uniform below it, so it can also choose the first position.
+        first, second = (F.try_divide(self.unit(0), F.lit(probability)) * size).cast("int"), self.below(1, size - 1)
         positions = F.struct(F.least(first, second).alias("i"), F.greatest(first, second + 1).alias("j"))
         return F.when((size >= 2) & (self.unit(0) < probability), positions)
 
-    def sample(self, count: int, size: Column) -> Column:
-        """`count` different positions below `size`, or all if there are fewer, in the order drawn."""
-
-        def put_in_front(later: Column, pick: Column) -> Column:
-            return F.concat(F.array(pick), F.transform(later, lambda other: other + (other >= pick).cast("int")))
-
-        # Each pick counts only the positions that are still free, so it steps over the picks made before it.
-        picks = F.array(*(self.below(number, size - number) for number in range(count)))
-        picks = F.slice(picks, 1, F.least(size, F.lit(count)).cast("int"))
-        return F.aggregate(F.reverse(picks), F.array().cast("array<int>"), put_in_front)
-
     def shuffle(self, values: Column | str) -> Column:
         """An array of different whole numbers, in uniform random order."""
         tickets = F.transform(values, lambda value: F.struct(self._bits(value).alias("ticket"), value.alias("value")))
         return F.sort_array(tickets)["value"]
 
     def _bits(self, number: Column | int) -> Column:
-        return F.xxhash64(*self._key, _as_long(number))
+        return F.xxhash64(*self._subject, _as_long(number), self._occasion)
 
 
 def _as_long(value: Column | str | int) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,30 +14,24 @@ def order_crossover(keeper: Column, donor: Column, i: Column, j: Column) -> Colu
     The child has `keeper`'s entries from `i` to `j`. Its other positions, from after `j` and wrapping around, take
     the remaining entries in the order in which `donor` has them from after `j`.
     """
-    kept = _between(keeper, i, j + 1)
-    fill = F.array_except(F.concat(_after(donor, j), F.slice(donor, 1, j + 1)), kept)
-    tail_size = F.size(keeper) - j - 1
-    child = F.concat(F.slice(fill, tail_size + 1, i), kept, F.slice(fill, 1, tail_size))
-    return F.when(i.isNull(), keeper).otherwise(child)
+    size = F.size(keeper)
+    start, stop = F.coalesce(i, F.lit(0)), F.coalesce(j + 1, size)
+    kept = F.slice(keeper, start + 1, stop - start)
+    fill = F.array_except(F.slice(F.concat(donor, donor), stop + 1, size), kept)
+    return F.concat(F.slice(fill, size - stop + 1, start), kept, F.slice(fill, 1, size - stop))
 
 
 def swap_entries(order: Column, i: Column, j: Column) -> Column:
     """Exchange the entries at `i` and `j`."""
-    swapped = F.concat(
-        F.slice(order, 1, i), F.array(order[j]), _between(order, i + 1, j), F.array(order[i]), _after(order, j)
-    )
-    return F.when(i.isNull(), order).otherwise(swapped)
+    return _mirror(order, i, j, lambda position: (position == i) | (position == j))
 
 
 def reverse_stretch(order: Column, i: Column, j: Column) -> Column:
     """Reverse the entries from `i` to `j`, both included."""
-    turned = F.concat(F.slice(order, 1, i), F.reverse(_between(order, i, j + 1)), _after(order, j))
-    return F.when(i.isNull(), order).otherwise(turned)
-
-
-def _between(order: Column, start: Column, stop: Column) -> Column:
-    return F.slice(order, start + 1, stop - start)
+    return _mirror(order, i, j, lambda position: position.between(i, j))
 
 
-def _after(order: Column, position: Column) -> Column:
-    return _between(order, position + 1, F.size(order))
+def _mirror(order: Column, i: Column, j: Column, moves: Callable[[Column], Column]) -> Column:
+    """Give each position that `moves` the entry from the opposite side of the midpoint of `i` and `j`."""
+    changed = F.transform(order, lambda entry, place: F.when(moves(place), order[i + j - place]).otherwise(entry))
+    return F.when(i.isNull(), order).otherwise(changed)

@@ -2,21 +2,26 @@
 
 This makes the same draws as the table operators in `operators.routing.breeding` and so breeds the same rows.
 
-The candidates of all searches are the rows of one matrix. A row lists positions in its route's stop list, without
-the start, and is filled up with the end stop, which adds no length.
+The candidates of all searches are the rows of one matrix. A row lists places in its route's stop list, without the
+start, and is filled up with the end stop, which adds no length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
 from routeledger.search_params import CROSSOVER, REVERSAL, SWAP, TOURNAMENT, SearchParams
 
-# Searches advance together up to about this many visits, which keeps their arrays in the processor's cache.
-_VISITS_AT_ONCE = 150_000
+# Searches advance together if their routes are within a factor of two in size, up to about this many visits in all.
+# Routes below the usual size count as being of that size.
+_VISITS_AT_ONCE = 300_000
+_USUAL_STOPS = 24
+
+_UNKNOWN = np.iinfo(np.int64).max
 
 # The five primes of the XXH64 hash function, and the seed with which Spark's `xxhash64` starts.
 _PRIME_1, _PRIME_2, _PRIME_3, _PRIME_4, _PRIME_5 = np.array(
@@ -25,152 +30,151 @@ _PRIME_1, _PRIME_2, _PRIME_3, _PRIME_4, _PRIME_5 = np.array(
 _HASH_SEED = np.array([42], np.uint64)
 
 
+def advance(
+    batches: Iterator[pa.RecordBatch], trials: Sequence[SearchParams], steps: int | None
+) -> Iterator[pa.RecordBatch]:
+    """Run each search for `steps` generations, or to its end. See `operators.routing.search` for the columns."""
+    for batch in batches:
+        trial, width = batch["trial"].to_numpy(), batch["stop_ids"].value_lengths().to_numpy()
+        visit_count = batch["population"].value_lengths().to_numpy() * width.astype(np.int64)
+        kind = np.ceil(np.log2(width / _USUAL_STOPS)).clip(min=0) * len(trials) + trial
+        for alike in (np.flatnonzero(kind == value) for value in np.unique(kind)):
+            parts = min(len(alike), visit_count[alike].sum() // _VISITS_AT_ONCE + 1)
+            for rows in np.array_split(alike[np.argsort(width[alike])], parts):
+                yield _advance_together(batch.take(rows), trials[trial[rows[0]]], steps)
+
+
 def extend_key(key: np.ndarray, part: np.ndarray | int) -> np.ndarray:
     """Hash one more whole number into the keys of some draws: XXH64 of its eight bytes, seeded with the key."""
     lane = np.atleast_1d(part).astype(np.int64).view(np.uint64) * _PRIME_2
-    bits = (key + (_PRIME_5 + np.uint64(8))) ^ ((lane << 31 | lane >> 33) * _PRIME_1)
+    bits = (key + (_PRIME_5 + 8)) ^ ((lane << 31 | lane >> 33) * _PRIME_1)
     bits = (bits << 27 | bits >> 37) * _PRIME_1 + _PRIME_4
-    bits = (bits ^ bits >> 33) * _PRIME_2
-    bits = (bits ^ bits >> 29) * _PRIME_3
+    bits ^= bits >> 33
+    bits *= _PRIME_2
+    bits ^= bits >> 29
+    bits *= _PRIME_3
     return bits ^ bits >> 32
 
 
-def unit_draws(key: np.ndarray, count: int) -> np.ndarray:
-    """The first `count` draws (rows) of each key (columns), from 0 up to 1."""
-    return (extend_key(key, np.arange(count)[:, None]) >> 11).view(np.int64) * 2.0**-53
-
+class _Populations:
+    """The present generation of several searches. A slot is a child's place, counted from after the elite."""
 
-class Populations:
-    """The present generation of several searches."""
-
-    def __init__(self, route_ids: np.ndarray, generations: np.ndarray, legs: list[np.ndarray], orders: list[np.ndarray]):
-        """For each search, `legs` has its matrix of lengths, row after row, and `orders` a row for each candidate."""
-        self.route_ids, self.generations = route_ids, generations.copy()
+    def __init__(self, searches: pa.RecordBatch, orders: list[np.ndarray], params: SearchParams):
+        self._params = params
         self.sizes, self.via_counts = np.array([order.shape for order in orders]).T
-        self._legs = np.concatenate(legs)
-        matrix_ends = np.cumsum((self.via_counts + 2) ** 2)
-        self._legs[matrix_ends - 1] = 0
-        self._first_leg = matrix_ends - (self.via_counts + 2) ** 2
-        self._index_rows()
+        self._index()
+
+        matrix_sizes = (self.via_counts + 2) ** 2
+        self._legs, self._first_leg = searches["leg_mm"].flatten().to_numpy().copy(), _starts(matrix_sizes)
+        self._legs[matrix_sizes.cumsum() - 1] = 0
         end_stops = (self.via_counts + 1).astype(np.int32)[self._owner]
         self._orders = np.repeat(end_stops[:, None], self.via_counts.max() + 1, axis=1)
         for search, order in enumerate(orders):
             self.orders(search)[:] = order
-        self._measure()
+        self._lengths = self._measure(self._orders, self._owner)
+
+        # A draw's key ends with the generation, so everything before that is hashed only once.
+        slot, route_id = self._slot, searches["route_id"].to_numpy()[self._slot_owner]
+        parts = [(CROSSOVER, slot // 2, 0), (SWAP, slot + params.elite, 0), (REVERSAL, slot + params.elite, 0)]
+        parts += [(TOURNAMENT, slot, number) for number in range((params.tournament + 1) // 2)]
+        self._keys = np.stack([reduce(extend_key, (params.seed, route_id, *part), _HASH_SEED) for part in parts])
 
     def orders(self, search: int) -> np.ndarray:
         """All candidates of one search."""
         first = self._first_row[search]
         return self._orders[first : first + self.sizes[search], : self.via_counts[search]]
 
-    def shortest_order(self, search: int) -> np.ndarray:
-        return self._orders[self._ranking[self._first_row[search]], : self.via_counts[search]].copy()
-
-    def shortest_lengths(self) -> np.ndarray:
-        return self._lengths[self._ranking[self._first_row]]
+    def shortest(self) -> tuple[np.ndarray, np.ndarray]:
+        """The length and the filled-up row of each search's shortest candidate, ties to the first."""
+        rows = self._shortest_rows(self._lengths)
+        return self._lengths[rows], self._orders[rows]
 
     def mean_lengths(self) -> np.ndarray:
         return np.add.reduceat(self._lengths, self._first_row) / self.sizes
 
     def keep(self, searches: np.ndarray) -> None:
         """Go on with only the searches marked true."""
-        rows = searches[self._owner]
-        self._orders, self._lengths = self._orders[rows], self._lengths[rows]
-        self.route_ids, self.generations = self.route_ids[searches], self.generations[searches]
+        rows, self._keys = searches[self._owner], self._keys.compress(searches[self._slot_owner], axis=1)
+        self._orders, self._lengths = self._orders.compress(rows, axis=0), self._lengths[rows]
         self.sizes, self.via_counts = self.sizes[searches], self.via_counts[searches]
         self._first_leg = self._first_leg[searches]
-        self._index_rows()
-        self._ranking = np.lexsort((self._lengths, self._owner))
-
-    def breed(self, params: SearchParams) -> None:
-        """Replace each population by its elite and mutated children."""
-        key = extend_key(extend_key(extend_key(_HASH_SEED, params.seed), self.route_ids), self.generations)
-        child_counts = np.maximum(self.sizes - params.elite, 0)
-        slot_counts = child_counts + child_counts % 2
-        search = np.repeat(np.arange(len(key)), slot_counts)
-        slot = np.arange(len(search)) - (slot_counts.cumsum() - slot_counts)[search]
-        via_count = self.via_counts[search]
-
-        def draws(purpose: int, number: np.ndarray, count: int) -> np.ndarray:
-            return unit_draws(extend_key(extend_key(key, purpose)[search], number), count)
-
-        winners = self._hold_tournaments(search, draws(TOURNAMENT, slot, params.tournament))
-        children, donors = self._orders[winners], self._orders[winners[np.arange(len(winners)) ^ 1]]
-        _cross(children, donors, *_spans(draws(CROSSOVER, slot // 2, 3), via_count, params.crossover))
-        rows, i, j = _spans(draws(SWAP, slot + params.elite, 3), via_count, params.swap)
-        children[rows, i], children[rows, j] = children[rows, j], children[rows, i]
-        _reverse(children, *_spans(draws(REVERSAL, slot + params.elite, 3), via_count, params.reversal))
-
-        self._orders = self._orders[self._ranking]
-        wanted = slot < child_counts[search]
-        self._orders[(self._first_row[search] + params.elite + slot)[wanted]] = children[wanted]
-        self.generations += 1
-        self._measure()
-
-    def _hold_tournaments(self, search: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        """The row of each tournament's shortest entrant, ties to the first drawn."""
-        free = self.sizes[search] - np.arange(len(draws))[:, None]
-        picks = (draws * free).astype(np.int64)
-        for earlier in reversed(range(len(picks) - 1)):
-            picks[earlier + 1 :] += picks[earlier + 1 :] >= picks[earlier]
-        entrants = np.where(free > 0, picks, picks[0]) + self._first_row[search]
-        return entrants[self._lengths[entrants].argmin(axis=0), np.arange(len(search))]
-
-    def _index_rows(self) -> None:
-        self._first_row = self.sizes.cumsum() - self.sizes
-        self._owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
-
-    def _measure(self) -> None:
-        cells = self._orders + self._first_leg[self._owner, None]
-        cells[:, 1:] += self._orders[:, :-1] * (self.via_counts + 2).astype(np.int32)[self._owner, None]
-        self._lengths = self._legs.take(cells).sum(axis=1)
-        self._ranking = np.lexsort((self._lengths, self._owner))
-
-
-def advance(
-    batches: Iterator[pa.RecordBatch], trials: Sequence[SearchParams], steps: int | None
-) -> Iterator[pa.RecordBatch]:
-    """Run each search for `steps` generations, or to its end. See `operators.routing.search` for the columns."""
-    for batch in batches:
-        trial, width = batch["trial"].to_numpy(), batch["stop_ids"].value_lengths().to_numpy()
-        visit_count = batch["population"].value_lengths().to_numpy() * width.astype(np.int64)
-        kind = np.log2(width * 2 / 3).astype(int) * len(trials) + trial
-        for alike in (np.flatnonzero(kind == value) for value in np.unique(kind)):
-            parts = min(len(alike), visit_count[alike].sum() // _VISITS_AT_ONCE + 1)
-            for rows in np.array_split(alike[np.argsort(width[alike])], parts):
-                yield _advance_together(batch.take(rows), trials[trial[rows[0]]], steps)
+        self._index()
+
+    def breed(self, generations: np.ndarray) -> None:
+        """Replace each population, which is of the given generation, by its elite and mutated children."""
+        params, via_count = self._params, self.via_counts[self._slot_owner]
+        bits = extend_key(self._keys, generations[self._slot_owner])
+        winners = self._hold_tournaments([draw for pair in bits[3:] for draw in _two_draws(pair)][: params.tournament])
+        children, lengths = self._orders.take(winners, axis=0), self._lengths[winners]
+        changed = np.zeros(len(children), dtype=bool)
+        changed[_cross(children, *_spans(bits[0], via_count, params.crossover))] = True
+        changed[_swap(children, *_spans(bits[1], via_count, params.swap))] = True
+        changed[_reverse(children, *_spans(bits[2], via_count, params.reversal))] = True
+        changed = np.flatnonzero(changed)
+        lengths[changed] = self._measure(children.take(changed, axis=0), self._slot_owner[changed])
+
+        # The new generation is picked from the old rows, for the elite, followed by the children.
+        rows, unplaced = len(self._orders) + self._row_slot, self._lengths.copy()
+        for place in range(min(params.elite, self.sizes.max(initial=0))):
+            shortest = self._shortest_rows(unplaced)[self.sizes > place]
+            rows[self._first_row[self.sizes > place] + place], unplaced[shortest] = shortest, _UNKNOWN
+        self._orders = np.concatenate([self._orders, children]).take(rows, axis=0)
+        self._lengths = np.concatenate([self._lengths, lengths])[rows]
+
+    def _hold_tournaments(self, draws: list[np.ndarray]) -> np.ndarray:
+        """The row of each slot's shortest entrant, ties to the first drawn."""
+        size, first_row = self.sizes[self._slot_owner], self._first_row[self._slot_owner]
+        picks = [(draw * (size - turn)).astype(np.int64) for turn, draw in enumerate(draws)]
+        winner = first_row + picks[0]
+        for turn, pick in enumerate(picks[1:], start=1):
+            position = reduce(lambda later, earlier: later + (later >= earlier), reversed(picks[:turn]), pick)
+            entrant = np.where(turn < size, first_row + position, winner)
+            winner += (entrant - winner) * (self._lengths[entrant] < self._lengths[winner])
+        return winner
+
+    def _shortest_rows(self, lengths: np.ndarray) -> np.ndarray:
+        tied = np.flatnonzero(lengths == np.minimum.reduceat(lengths, self._first_row)[self._owner])
+        return tied[tied.searchsorted(self._first_row)]
+
+    def _measure(self, orders: np.ndarray, search: np.ndarray) -> np.ndarray:
+        cells = orders + self._first_leg[search, None]
+        cells[:, 1:] += orders[:, :-1] * (self.via_counts + 2).astype(np.int32)[search, None]
+        return np.einsum("ij->i", self._legs.take(cells))
+
+    def _index(self) -> None:
+        """Work out which search each row and each slot belongs to. Slots come in pairs, so the last may be spare."""
+        searches, slot_counts = np.arange(len(self.sizes)), (self.sizes - self._params.elite + 1).clip(min=0) // 2 * 2
+        self._owner, self._slot_owner = np.repeat(searches, self.sizes), np.repeat(searches, slot_counts)
+        self._first_row, first_slot = _starts(self.sizes), _starts(slot_counts)
+        self._slot = np.arange(len(self._slot_owner)) - first_slot[self._slot_owner]
+        self._row_slot = np.arange(len(self._owner)) + (first_slot - self._first_row - self._params.elite)[self._owner]
 
 
 def _advance_together(searches: pa.RecordBatch, params: SearchParams, steps: int | None) -> pa.RecordBatch:
     stop_ids = [ids.values.to_numpy() for ids in searches["stop_ids"]]
+    first_orders = [
+        ids.searchsorted(population.values.flatten()).reshape(len(population), len(ids) - 2)
+        for ids, population in zip(stop_ids, searches["population"], strict=True)
+    ]
+    populations, visits = _Populations(searches, first_orders, params), searches["visits"].to_pylist()
     generation = searches["generation"].to_numpy().copy()
-    populations = Populations(
-        searches["route_id"].to_numpy(),
-        generation,
-        [legs.values.to_numpy() for legs in searches["leg_mm"]],
-        [
-            np.searchsorted(ids, orders.values.flatten()).reshape(len(orders), len(ids) - 2)
-            for ids, orders in zip(stop_ids, searches["population"], strict=True)
-        ],
-    )
-    visits = searches["visits"].to_pylist()
-    best_mm = searches["dist_mm"].fill_null(np.iinfo(np.int64).max).to_numpy().copy()
-    best_generation = searches["best_generation"].fill_null(0).to_numpy().copy()
+    best_mm = searches["dist_mm"].fill_null(_UNKNOWN).to_numpy().copy()
+    best_generation = searches["best_generation"].fill_null(0).to_numpy().astype(np.int64)
 
     running, records = np.arange(len(searches)), []
     while len(running) and len(records) != steps:
-        shortest = populations.shortest_lengths()
+        shortest, orders = populations.shortest()
         records.append((running, generation[running], shortest, populations.mean_lengths()))
         for place in np.flatnonzero(shortest < best_mm[running]):
             row = running[place]
             best_mm[row], best_generation[row] = shortest[place], generation[row]
-            visits[row] = stop_ids[row][populations.shortest_order(place)]
-        last_generation = np.minimum(best_generation[running].astype(np.int64) + params.patience, params.generations)
+            visits[row] = stop_ids[row][orders[place, : len(stop_ids[row]) - 2]]
+        last_generation = np.minimum(best_generation[running] + params.patience, params.generations)
         going_on = (generation[running] < last_generation) & (populations.via_counts >= 2)
         if not going_on.all():
             running = running[going_on]
             populations.keep(going_on)
-        populations.breed(params)
+        populations.breed(generation[running])
         generation[running] += 1
 
     unscored = {row: list(stop_ids[row][populations.orders(place)]) for place, row in enumerate(running)}
@@ -183,7 +187,7 @@ def _advance_together(searches: pa.RecordBatch, params: SearchParams, steps: int
         "dist_mm": best_mm,
         "best_generation": best_generation,
         "history": pa.ListArray.from_arrays(
-            np.searchsorted(owner[by_owner], np.arange(len(searches) + 1)),
+            owner[by_owner].searchsorted(np.arange(len(searches) + 1)),
             pa.StructArray.from_arrays(history, ["generation", "best_mm", "mean_mm"]).take(by_owner),
         ),
     }
@@ -191,18 +195,31 @@ def _advance_together(searches: pa.RecordBatch, params: SearchParams, steps: int
     return pa.RecordBatch.from_pydict(columns, searches.schema)
 
 
-def _spans(draws: np.ndarray, size: np.ndarray, probability: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return sizes.cumsum() - sizes
+
+
+def _two_draws(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (bits >> 32).view(np.int64) * 2.0**-32, (bits & 0xFFFFFFFF).view(np.int64) * 2.0**-32
+
+
+def _spans(bits: np.ndarray, size: np.ndarray, probability: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows that a change befalls, and its positions i < j in each."""
-    rows = np.flatnonzero((draws[0] < probability) & (size >= 2))
-    first, second = (draws[1:, rows] * (size[rows] - np.arange(2)[:, None])).astype(np.int32)
+    chance, draw = _two_draws(bits)
+    rows = np.flatnonzero((chance < probability) & (size >= 2))
+    first = (chance[rows] / probability * size[rows]).astype(np.int32)
+    second = (draw[rows] * (size[rows] - 1)).astype(np.int32)
     return rows, np.minimum(first, second), np.maximum(first, second + 1)
 
 
-def _cross(children: np.ndarray, donors: np.ndarray, rows: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
-    """Order crossover in place. Equal parents, which are most of a settled population, need no work."""
-    differ = (children != donors).any(axis=1)[rows]
+def _cross(orders: np.ndarray, rows: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Cross rows with the other of their pair, in place, and return those that may have changed.
+
+    Equal parents, which are most of a settled population, need no work.
+    """
+    differ = (orders[::2] != orders[1::2]).any(axis=1)[rows >> 1]
     rows, i, j = rows[differ], i[differ, None], j[differ, None]
-    keeper, donor, width = children[rows], donors[rows], children.shape[1]
+    keeper, donor, width = orders.take(rows, axis=0), orders.take(rows ^ 1, axis=0), orders.shape[1]
     position, end_stop = np.arange(width, dtype=np.int32), keeper[:, -1:]
     head, tail = position < i, (position > j) & (keeper != end_stop)
 
@@ -212,11 +229,20 @@ def _cross(children: np.ndarray, donors: np.ndarray, rows: np.ndarray, i: np.nda
     given = displaced.take(donor + row_start)
 
     # Laying each row out twice turns "from after j, wrapping around" into plain left-to-right order.
+    fill = np.hstack([donor, donor]).compress(np.hstack([given & tail, given & ~tail]).ravel())
     twice = np.hstack([keeper, keeper])
-    twice[np.hstack([tail, head])] = np.hstack([donor, donor]).compress(np.hstack([given & tail, given & ~tail]).ravel())
-    children[rows] = np.where(head, twice[:, width:], twice[:, :width])
+    twice[np.hstack([tail, head])] = fill
+    orders[rows] = np.where(head, twice[:, width:], twice[:, :width])
+    return rows
+
+
+def _swap(orders: np.ndarray, rows: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    orders[rows, i], orders[rows, j] = orders[rows, j], orders[rows, i]
+    return rows
 
 
-def _reverse(orders: np.ndarray, rows: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+def _reverse(orders: np.ndarray, rows: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     position, i, j = np.arange(orders.shape[1]), i[:, None], j[:, None]
-    orders[rows] = orders[rows[:, None], np.where((i <= position) & (position <= j), i + j - position, position)]
+    source = np.where((i <= position) & (position <= j), i + j - position, position)
+    orders[rows] = orders.take(source + rows[:, None] * orders.shape[1])
+    return rows

@@ -38,7 +38,7 @@ def predict(edges: DataFrame, model: Mapping[str, DataFrame]) -> DataFrame:
     known = edges
     for end in ("src", "dst"):
         at_end = model["junctions"].withColumnsRenamed({"node_id": end, "junction_kph": f"{end}_kph"})
-        known = known.join(at_end, ["area_id", end, "highway"], "left")
+        known = known.join(at_end, [end, "area_id", "highway"], "left")
     known = (
         known.join(model["area_classes"], ["area_id", "highway"], "left")
         .join(model["classes"], "highway", "left")

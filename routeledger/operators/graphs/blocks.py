@@ -16,8 +16,9 @@ from routeledger.operators.numbering import SPAN, cut_into_spans
 # The most edges that one task holds in memory: about 150 MB and a second or two of work.
 TASK_EDGES = 500_000
 
-NODE = ["graph", "node"]
-BLOCK = ["graph", SPAN]
+# Spark sorts fastest by a key's first column, so the one that tells the rows of a large graph apart comes first.
+NODE = ["node", "graph"]
+BLOCK = [SPAN, "graph"]
 
 
 def cut_into_blocks(edges: DataFrame, edge_count: int, task_edges: int) -> DataFrame:
@@ -35,7 +36,7 @@ def label_ends(edges: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     """Add the nodes' column `name` to the edges, as `src_<name>` and `dst_<name>`."""
     for end in ("src", "dst"):
         at_end = labels.select("graph", F.col("node").alias(end), F.col(name).alias(f"{end}_{name}"))
-        edges = edges.join(at_end, ["graph", end])
+        edges = edges.join(at_end, [end, "graph"])
     return edges
 
 

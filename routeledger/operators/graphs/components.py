@@ -26,6 +26,8 @@ from routeledger.operators.graphs.reach import nearest_sources
 from routeledger.operators.rows import find_oversized, join_back
 from routeledger.sources.scratch import materialize
 
+COMPONENT = ["component", "graph"]
+
 
 def weak_components(edges: DataFrame, task_edges: int = TASK_EDGES, _depth: int = 0) -> DataFrame:
     """The components of the edges (`graph`, `src`, `dst`), direction ignored.
@@ -33,7 +35,7 @@ def weak_components(edges: DataFrame, task_edges: int = TASK_EDGES, _depth: int
     In a large graph each node joins the neighbour with the lowest hash. That removes a constant share of the
     nodes whatever the graph's shape, so the number of steps is logarithmic (Łącki, Mirrokni and Włodarczyk, 2018).
     """
-    large = find_oversized(edges, ["graph"], task_edges)
+    large = find_oversized(edges, "graph", task_edges)
     if not large:
         return _label_groups(edges, ["graph"], connectivity.weak_components)
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
@@ -41,8 +43,8 @@ def weak_components(edges: DataFrame, task_edges: int = TASK_EDGES, _depth: int
     tickets = [F.struct(F.xxhash64(end, F.lit(_depth)).alias("hash"), F.col(end).alias("id")) for end in ("src", "dst")]
     offers = links.select("graph", F.explode(F.array("src", "dst")).alias("node"), F.least(*tickets).alias("ticket"))
     followers = materialize(offers.groupBy(*NODE).agg(F.min_by("ticket.id", "ticket.hash").alias("leader")))
-    lowest = followers.groupBy("graph", "leader").agg(F.min("node").alias("component"))
-    clusters = materialize(join_back(followers, lowest, ["graph", "leader"]).drop("leader"))
+    lowest = followers.groupBy("leader", "graph").agg(F.min("node").alias("component"))
+    clusters = materialize(join_back(followers, lowest, ["leader", "graph"]).drop("leader"))
     merged = weak_components(materialize(_between_clusters(links, clusters).distinct()), task_edges, _depth + 1)
     whole = _label_groups(large.outside(edges), ["graph"], connectivity.weak_components)
     return whole.unionByName(_relabel(clusters, merged))
@@ -54,7 +56,7 @@ def strong_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFra
     In a large graph the cycles inside each block are merged first, which leaves very little of a street network.
     Where that does not halve the edges, searches across all blocks take over.
     """
-    large = find_oversized(edges, ["graph"], task_edges)
+    large = find_oversized(edges, "graph", task_edges)
     if not large:
         return _label_groups(edges, ["graph"], connectivity.strong_components)
     blocks = cut_into_blocks(large.inside(edges), large.row_count, task_edges)
@@ -69,7 +71,7 @@ def strong_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFra
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
-    return components.groupBy("graph", "component").agg(F.count("*").alias("component_size"))
+    return components.groupBy(*COMPONENT).agg(F.count("*").alias("component_size"))
 
 
 def _split_by_reach(edges: DataFrame, task_edges: int) -> tuple[DataFrame, DataFrame]:
@@ -115,5 +117,5 @@ def _shrink(edges: DataFrame, clusters: DataFrame) -> DataFrame:
 def _relabel(clusters: DataFrame, merged: DataFrame) -> DataFrame:
     """Give each node the component that its cluster was merged into, if any."""
     renamed = merged.select("graph", F.col("node").alias("component"), F.col("component").alias("merged"))
-    joined = join_back(clusters, renamed, ["graph", "component"], "left")
+    joined = join_back(clusters, renamed, COMPONENT, "left")
     return materialize(joined.select(*NODE, F.coalesce("merged", "component").alias("component")))

@@ -24,7 +24,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, task_edges: int = TASK
     """
     names = [name for name in sources.columns if name not in NODE]
     seeds = _cheapest(sources.select(*NODE, F.lit(0).cast("long").alias("cost"), *names))
-    large = find_oversized(edges, ["graph"], task_edges)
+    large = find_oversized(edges, "graph", task_edges)
     if not large:
         return _search(edges, seeds, ["graph"])
     blocks = cut_into_blocks(large.inside(edges), large.row_count, task_edges)
@@ -59,7 +59,8 @@ def _search(edges: DataFrame, seeds: DataFrame, group: Sequence[str]) -> DataFra
         src, dst, origins = np.split(ends, [len(edges), 2 * len(edges)])
         starts = list(zip(seeds["cost"].to_pylist(), range(len(seeds)), origins.tolist(), strict=True))
         cost, seed, node = nearest_seeds(len(ids), src, dst, edges["cost"].to_numpy(), starts).T
-        return seeds.take(seed).set_column(1, "node", [ids[node]]).set_column(2, "cost", [cost])
+        labels = seeds.take(seed)
+        return pa.table({name: labels[name] for name in columns} | {"node": ids[node], "cost": cost})
 
     # Seeds may be derived from the edges, and Spark refuses to cogroup two sides that share a column.
     own_keys = {f"edge_{name}": F.col(name) for name in group}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,11 +13,9 @@ from routeledger.sources.scratch import materialize
 
 _AXES = ("x", "y", "z")
 _CELL = [f"cell_{axis}" for axis in _AXES]
+_PARENT = [f"parent_{axis}" for axis in _AXES]
 
-# The nearest-neighbour search looks this far first, on cubes of this side. Most stops lie by a junction.
-_FIRST_REACH_M = 100.0
-_CELL_M = 256.0
-# Powers of two by which the cubes are enlarged for the rest: sides of 131 km, 4 km and 256 m.
+# Powers of two by which the cubes are enlarged in the search for a distant target.
 _ZOOM_LEVELS = (9, 4, 0)
 
 # Covers the rounding error of positions in space, which is about a nanometre.
@@ -27,25 +25,28 @@ _SLACK_M = 0.001
 _LANE_POINTS = 256
 
 
-def nearest(probes: DataFrame, targets: DataFrame, group: str, target_id: str) -> DataFrame:
+def nearest(probes: DataFrame, targets: DataFrame, group: str, target_id: str, usual_gap_m: float = 100.0) -> DataFrame:
     """Add to each probe the nearest target of its `group`, however far, and the great-circle `gap_m` to it.
 
-    Both sides have `lat` and `lng`. Ties go to the lowest `target_id`; a probe without targets gets nulls.
+    Both sides have `lat` and `lng`. Ties go to the lowest `target_id`; a probe without targets gets nulls. One join
+    settles the probes that have a target within `usual_gap_m`, and only the others take the longer search.
     """
-    spots = targets.groupBy(group, "lat", "lng").agg(F.min(target_id).alias(target_id))
-    spots = materialize(_in_cells(spots, _CELL_M).withColumnsRenamed({"lat": "spot_lat", "lng": "spot_lng"}))
+    cell_m = 2.5 * usual_gap_m
+    spots = targets.groupBy("lat", "lng", group).agg(F.min(target_id).alias(target_id))
+    spots = materialize(_in_cells(spots, cell_m).withColumnsRenamed({"lat": "spot_lat", "lng": "spot_lng"}))
+    gap = great_circle_m("lat", "lng", "spot_lat", "spot_lng")
+    best = F.min(F.when(F.col(target_id).isNotNull(), F.struct(gap.alias("gap_m"), target_id))).alias("best")
 
     def best_in(cells: DataFrame, probe: Sequence[str]) -> DataFrame:
-        gap = great_circle_m("lat", "lng", "spot_lat", "spot_lng")
-        offer = F.when(F.col(target_id).isNotNull(), F.struct(gap.alias("gap_m"), target_id))
-        pairs = cells.select(*probe, *_CELL).join(spots, [group, *_CELL], "left")
-        return pairs.groupBy(*probe).agg(F.min(offer).alias("best")).select(*probe, f"best.{target_id}", "best.gap_m")
+        pairs = cells.select(*probe, *_CELL).join(spots, [*_CELL, group], "left")
+        return pairs.groupBy(*probe).agg(best).select(*probe, f"best.{target_id}", "best.gap_m")
 
-    tried = materialize(best_in(_cells_within(probes, _FIRST_REACH_M, _CELL_M), probes.columns))
-    is_certain = (F.col("gap_m") <= _FIRST_REACH_M).eqNullSafe(True)
-    remote, position = tried.where(~is_certain).drop(target_id, "gap_m"), [group, "lat", "lng"]
-    found = best_in(_zoom_in(remote.select(*position).distinct(), spots, group), position)
-    return tried.where(is_certain).unionByName(join_back(remote, found, position, "left"))
+    tried = materialize(best_in(_cells_within(probes, usual_gap_m, cell_m), probes.columns))
+    is_certain = (F.col("gap_m") <= usual_gap_m).eqNullSafe(True)
+    remote, position = tried.where(~is_certain), ["lat", "lng", group]
+    bounded = remote.groupBy(*position).agg(F.min("gap_m").alias("enough"))
+    found = best_in(_zoom_in(bounded, spots, group), position)
+    return tried.where(is_certain).unionByName(join_back(remote.drop(target_id, "gap_m"), found, position, "left"))
 
 
 def pairs_within(points: DataFrame, reach_m: float, wanted: Column) -> DataFrame:
@@ -68,23 +69,28 @@ def pairs_within(points: DataFrame, reach_m: float, wanted: Column) -> DataFrame
 def _zoom_in(positions: DataFrame, spots: DataFrame, group: str) -> DataFrame:
     """For each position, the smallest cubes that may hold its nearest spot.
 
-    From large cubes to small, a cube is dropped when all its spots are farther away than all those of another.
+    `enough` is a distance within which some spot is known to lie, or null. From large cubes to small, a cube is
+    dropped when the box around its spots is farther away than that, and the far corners of the boxes tighten it.
     """
-    corners = [F.min(axis).alias(f"low_{axis}") for axis in _AXES] + [F.max(axis).alias(f"high_{axis}") for axis in _AXES]
-    below, above = ([F.col(f"low_{axis}") - F.col(axis) for axis in _AXES], [F.col(axis) - F.col(f"high_{axis}") for axis in _AXES])
-    at_least = _norm([F.greatest(low, high, F.lit(0.0)) for low, high in zip(below, above, strict=True)])
-    at_most = _norm([F.least(low, high) for low, high in zip(below, above, strict=True)])
+    position = ["lat", "lng", group]
+    corners = [bound(axis).alias(f"{bound.__name__}_{axis}") for bound in (F.min, F.max) for axis in _AXES]
+    outside = [(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")) for axis in _AXES]
+    at_least = _norm(F.greatest(*sides, F.lit(0.0)) for sides in outside).alias("at_least")
+    at_most = _norm(F.least(*sides) for sides in outside).alias("at_most")
+    tightened = F.least("enough", F.min("at_most").over(Window.partitionBy(*position)))
+    may_hold_it = F.col("enough").isNull() | (F.col("at_least") <= F.col("enough") + _SLACK_M)
 
     kept, parent_level = positions.withColumns(space_position("lat", "lng")), None
     for level in _ZOOM_LEVELS:
-        boxes = spots.groupBy(group, *(F.shiftright(cell, level).alias(cell) for cell in _CELL)).agg(*corners)
-        parents = {f"parent_{cell}": cell for cell in _CELL} if parent_level else {}
-        boxes = boxes.withColumns({name: F.shiftright(cell, parent_level - level) for name, cell in parents.items()})
-        kept = kept.withColumnsRenamed({cell: name for name, cell in parents.items()}).join(boxes, [group, *parents])
-        kept = kept.select(*positions.columns, *_AXES, *_CELL, at_least.alias("at_least"), at_most.alias("at_most"))
-        kept = kept.withColumn("enough", F.min("at_most").over(Window.partitionBy(*positions.columns)))
-        kept = kept.where(F.col("at_least") <= F.col("enough") + _SLACK_M).select(*positions.columns, *_AXES, *_CELL)
-        parent_level = level
+        boxes = spots.groupBy(*(F.shiftright(cell, level).alias(cell) for cell in _CELL), group).agg(*corners)
+        if parent_level is None:
+            cubes = kept.join(boxes, group)
+        else:
+            parents = dict(zip(_CELL, _PARENT, strict=True))
+            boxes = boxes.withColumns({parents[cell]: F.shiftright(cell, parent_level - level) for cell in _CELL})
+            cubes = kept.withColumnsRenamed(parents).join(boxes, [*_PARENT, group])
+        cubes = cubes.select(*position, *_AXES, *_CELL, "enough", at_least, at_most).where(may_hold_it)
+        kept, parent_level = cubes.withColumn("enough", tightened).where(may_hold_it), level
     return kept
 
 
@@ -102,6 +108,6 @@ def _cells_within(points: DataFrame, reach_m: float, cell_m: float) -> DataFrame
     return rows
 
 
-def _norm(sides: Sequence[Column]) -> Column:
+def _norm(sides: Iterable[Column]) -> Column:
     x, y, z = sides
     return F.sqrt(x * x + y * y + z * z)

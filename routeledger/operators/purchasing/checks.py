@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from routeledger.functions.text import iso_date
 from routeledger.operators.purchasing.schema import AS_OF, Field, TableSpec
-from routeledger.operators.rows import join_back, once, union_all
+from routeledger.operators.rows import join_back, union_all
 
 FORM_KINDS = ("not_null", "type")
 VALUE_KINDS = ("length", "domain", "range", "date_order")
@@ -70,9 +70,9 @@ def check_foreign_key(rows: DataFrame, spec: TableSpec, key: Field, parent: Data
 
 
 def check_rows_and_parents(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], as_of: date) -> DataFrame:
-    """The violations of everything but the table's keys."""
+    """The violations of everything but the table's keys. A resent row is reported again."""
     orphans = [check_foreign_key(rows, spec, key, parents[key.parent]) for key in spec.foreign_keys]
-    return union_all([check_rows(rows, spec, as_of=as_of), *orphans]).distinct()
+    return union_all([check_rows(rows, spec, as_of=as_of), *orphans])
 
 
 def check_primary_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -84,11 +84,13 @@ def check_primary_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def check_unique_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Every row that shares its unique key, with the number of `copies` and the `first_id` among them.
 
-    A resent row counts once, and a key with a null part is never shared.
+    A key with a null part is never shared. A resent row counts once but is reported again.
     """
-    keys = once(rows, spec.id, *spec.unique).dropna()
-    shared = keys.groupBy(*spec.unique).agg(F.count("*").alias("copies"), F.min(spec.id).alias("first_id"))
-    sharing = join_back(keys, shared.where(F.col("copies") > 1), spec.unique)
+    keys = rows.select(spec.id, *spec.unique).dropna()
+    users = keys.groupBy(*spec.unique).agg(
+        F.count_distinct(spec.id).alias("copies"), F.min(spec.id).alias("first_id"), F.max(spec.id).alias("last_id")
+    )
+    sharing = join_back(keys, users.where(F.col("first_id") < F.col("last_id")), spec.unique)
     return _violations(sharing, spec, F.lit("unique"), F.lit(spec.unique_rule), "copies", "first_id")
 
 

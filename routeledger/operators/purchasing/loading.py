@@ -48,7 +48,7 @@ def check_insert(rows: DataFrame, spec: TableSpec, table: Table, parents: Mappin
     clashes = union_all(clash.drop("copies", "first_id") for clash in clashes)
     if table.exists():
         clashes = clashes.join(rows.select(F.col(spec.id).alias("row_id")), "row_id", "left_semi")
-    return checks.check_rows_and_parents(rows, spec, parents, as_of).unionByName(clashes)
+    return checks.check_rows_and_parents(rows, spec, parents, as_of).unionByName(clashes).distinct()
 
 
 def append_rows(
@@ -74,20 +74,30 @@ def append_rows(
     return violations
 
 
-def find_rejects(feed: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], as_of: date) -> DataFrame:
+def screen_feed(feed: DataFrame, spec: TableSpec, as_of: date) -> DataFrame:
+    """The violations that a feed shows by itself. Rows that share a unique key have the same `first_id`."""
+    found = checks.check_rows(feed, spec, as_of=as_of).withColumn("first_id", F.lit(None).cast("long"))
+    return found.unionByName(checks.check_unique_key(feed, spec).drop("copies")) if spec.unique else found
+
+
+def find_rejects(feed: DataFrame, spec: TableSpec, screened: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The ids that an empty table would refuse if the feed were inserted row by row, by ascending id.
 
-    Each has the `broken_rules` and a `verdict`: invalid in itself, or else an orphan, or else a duplicate of a row
-    that does load.
+    Each has its `broken_rules` and a `verdict`: invalid in itself, or else an orphan, or else a duplicate of a row
+    that does load. `screened` is the result of `screen_feed`, and `parents` has the rows that the parents load.
     """
-    violations = checks.check_rows_and_parents(feed, spec, parents, as_of)
-    if spec.unique:
-        sound = feed.join(violations.select(F.col("row_id").alias(spec.id)), spec.id, "left_anti")
-        latecomers = checks.check_unique_key(sound, spec).where(F.col("row_id") != F.col("first_id"))
-        violations = violations.unionByName(latecomers.select(*violations.columns))
-    kind = F.col("kind")
+    violations, kind = screened, F.col("kind")
+    for key in spec.foreign_keys:
+        orphans = checks.check_foreign_key(feed, spec, key, parents[key.parent])
+        violations = violations.unionByName(orphans, allowMissingColumns=True)
     verdict = F.when(F.bool_or(kind.isin(*checks.ROW_KINDS)), INVALID).when(F.bool_or(kind == "foreign_key"), ORPHAN)
-    return violations.groupBy(F.col("row_id").alias(spec.id)).agg(
+    suspects = violations.groupBy(F.col("row_id").alias(spec.id)).agg(
         verdict.otherwise(DUPLICATE).alias("verdict"),
         F.sort_array(F.collect_set(F.concat_ws(":", "kind", "rule"))).alias("broken_rules"),
+        F.max("first_id").alias("first_id"),
     )
+    if spec.unique:
+        # Of the otherwise sound rows that share a key, the first one loads.
+        first = suspects.where(F.col("verdict") == DUPLICATE).groupBy("first_id").agg(F.min(spec.id).alias(spec.id))
+        suspects = suspects.join(first, spec.id, "left_anti")
+    return suspects.drop("first_id")

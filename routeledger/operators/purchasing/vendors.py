@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from routeledger.functions.text import name_key
 from routeledger.operators.graphs.blocks import TASK_EDGES
-from routeledger.operators.graphs.components import component_sizes, weak_components
+from routeledger.operators.graphs.components import COMPONENT, component_sizes, weak_components
 from routeledger.operators.numbering import assign_ids, highest_id
 from routeledger.operators.purchasing.checks import VALUE_KINDS, row_rules
 from routeledger.operators.purchasing.orders import live_orders, with_delivered
@@ -76,7 +76,7 @@ def duplicate_vendors(vendors: DataFrame, task_edges: int = TASK_EDGES) -> DataF
     linked = join_back(marks, shared.where(F.col("dst") < F.col("highest")), "mark")
     links = materialize(linked.select(F.lit(0).cast("long").alias("graph"), F.col("vendor_id").alias("src"), "dst").distinct())
     members = materialize(weak_components(links, task_edges))
-    groups = join_back(members, component_sizes(members), ["graph", "component"]).withColumnRenamed("node", "vendor_id")
+    groups = join_back(members, component_sizes(members), COMPONENT).withColumnRenamed("node", "vendor_id")
     return vendors.join(groups, "vendor_id", "left").select(
         "vendor_id",
         F.coalesce("component", "vendor_id").alias("group_id"),

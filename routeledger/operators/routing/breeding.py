@@ -31,7 +31,7 @@ _SPAN_BITS = 12
 
 def random_order(seed: Column | int, cand_id: Column | int, purpose: int = FIRST_POPULATION) -> Column:
     """The vias of a packed route in uniform random order."""
-    return Draws(seed, "route_id", 0, purpose, cand_id).shuffle("vias")
+    return Draws(seed, "route_id", purpose, cand_id).shuffle("vias")
 
 
 def sample_routes(routes: DataFrame, params: SearchParams) -> DataFrame:
@@ -140,8 +140,14 @@ def _number_members(candidates: DataFrame) -> DataFrame:
 
 
 def _hold_tournaments(slots: DataFrame, members: DataFrame, params: SearchParams) -> DataFrame:
-    drawn = _draws(params, TOURNAMENT, "slot").sample(params.tournament, F.col("size"))
-    entrants = slots.select(*POPULATION, "slot", F.posexplode(drawn).alias("turn", "position"))
+    draws, turn, position = _draws(params, TOURNAMENT, "slot"), F.col("turn"), F.col("position")
+    picks = F.array(*(draws.below(number, F.col("size") - number) for number in range(params.tournament)))
+    entrants = slots.select(*POPULATION, "slot", F.slice(picks, 1, F.col("size")).alias("picks"))
+    entrants = entrants.select("*", F.posexplode_outer("picks").alias("turn", "position"))
+    # A pick counts only the members not yet drawn, so it steps over the picks that were made before it.
+    for earlier in reversed(range(params.tournament - 1)):
+        is_past = (turn > earlier) & (position >= F.get("picks", earlier))
+        entrants = entrants.withColumn("position", position + is_past.cast("int"))
     tournaments = entrants.join(members, [*POPULATION, "position"]).groupBy(*POPULATION, "size", "slot").agg(
         F.sort_array(F.collect_list(F.struct("turn", "cand_id")))["cand_id"].alias("entrants"),
         F.min(F.struct("dist_mm", "turn", "cand_id")).alias("winner"),
@@ -160,8 +166,8 @@ def _pair_up(parents: DataFrame) -> DataFrame:
     return couples.withColumns(sides).drop("couple")
 
 
-def _draws(params: SearchParams, purpose: int, number: str) -> Draws:
-    return Draws(params.seed, *POPULATION, purpose, number)
+def _draws(params: SearchParams, purpose: int, item: str) -> Draws:
+    return Draws(params.seed, "route_id", purpose, item, "generation")
 
 
 def _with_span(rows: DataFrame, name: str, span: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from routeledger.functions.geo import EARTH_RADIUS_M, is_position, z_order
 from routeledger.functions.units import is_finite, metres, millimetres
 from routeledger.operators.graphs.blocks import NODE, TASK_EDGES, end_nodes, turn_around
-from routeledger.operators.graphs.components import component_sizes, strong_components, weak_components
+from routeledger.operators.graphs.components import COMPONENT, component_sizes, strong_components, weak_components
 from routeledger.operators.graphs.reach import nearest_sources
 from routeledger.operators.proximity import nearest
 from routeledger.operators.routing.stops import STOP
@@ -69,7 +69,7 @@ def junctions(raw_edges: DataFrame) -> DataFrame:
 
     way_out = F.struct("dst", millimetres("length_m").alias("length_mm"))
     ends = raw_edges.where(is_drivable()).select("area_id", F.inline(F.array(end("src", way_out), end("dst", F.lit(None)))))
-    nodes = ends.groupBy("area_id", "node_id").agg(F.min("position").alias("at"), F.collect_set("exit").alias("exits"))
+    nodes = ends.groupBy("node_id", "area_id").agg(F.min("position").alias("at"), F.collect_set("exit").alias("exits"))
     return nodes.select("area_id", "node_id", "at.lat", "at.lng", "exits")
 
 
@@ -81,7 +81,7 @@ def place_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add the positions of each edge's nodes as `src_lat`, `src_lng`, `dst_lat` and `dst_lng`."""
     for end in ("src", "dst"):
         renamed = nodes.withColumnsRenamed({"node_id": end, "lat": f"{end}_lat", "lng": f"{end}_lng"})
-        edges = join_back(edges, renamed, ["area_id", end])
+        edges = join_back(edges, renamed, [end, "area_id"])
     return edges
 
 
@@ -146,7 +146,7 @@ def clip_points(points: DataFrame, centres: DataFrame, clip_m: float, lat: str =
     boxes = boxes.withColumn("tile_column", tiles("center_lng", side / F.cos(F.radians("center_lat")), 180.0, tile_width))
     tiled = points.withColumn("tile_row", F.floor(F.col(lat) / side))
     tiled = tiled.withColumn("tile_column", F.floor(F.col(lng) / tile_width))
-    near = tiled.join(boxes, ["area_id", "tile_row", "tile_column"])
+    near = tiled.join(boxes, ["tile_row", "tile_column", "area_id"])
     return near.where(within_box(F.col(lat), F.col(lng), clip_m)).drop("tile_row", "tile_column")
 
 
@@ -171,8 +171,8 @@ def road_components(raw_edges: DataFrame, task_edges: int = TASK_EDGES) -> DataF
     largest = F.min_by("component", F.struct(-F.col("component_size"), "component"))
     pieces = join_back(pieces, pieces.groupBy("graph").agg(largest.alias("largest")), "graph")
     is_largest = (F.col("component") == F.col("largest")).alias("is_largest")
-    labelled = join_back(nodes, pieces, ["graph", "component"])
-    return labelled.select(*NODE, "component", "component_size", is_largest).withColumnsRenamed(_STREET_NAMES)
+    labelled = join_back(nodes, pieces, COMPONENT)
+    return labelled.select("graph", "node", "component", "component_size", is_largest).withColumnsRenamed(_STREET_NAMES)
 
 
 def stranded_stops(snaps: DataFrame, raw_edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -180,7 +180,7 @@ def stranded_stops(snaps: DataFrame, raw_edges: DataFrame, task_edges: int = TAS
     nodes = materialize(strong_components(_as_graph(raw_edges).drop("cost"), task_edges))
     stops = snaps.withColumnsRenamed(_GRAPH_NAMES).join(nodes, NODE)
     depots = stops.where(F.col("role") == "start").select("route_id", F.col("component").alias("depot_component"))
-    stops = join_back(stops, component_sizes(nodes), ["graph", "component"]).join(depots, "route_id")
+    stops = join_back(stops, component_sizes(nodes), COMPONENT).join(depots, "route_id")
     stranded = (F.col("component") != F.col("depot_component")).alias("stranded")
     return stops.select(*STOP, "node", "component", "component_size", stranded).withColumnsRenamed(_STREET_NAMES)
 
@@ -190,7 +190,7 @@ def stop_coverage(snaps: DataFrame, raw_edges: DataFrame, task_edges: int = TASK
     edges = _as_graph(raw_edges)
     points = snaps.withColumnsRenamed(_GRAPH_NAMES).where(F.col("node").isNotNull()).select(*NODE, *STOP)
     served = end_nodes(edges).join(nearest_sources(turn_around(edges), points, task_edges), NODE, "left")
-    return served.select(*NODE, *STOP, metres("cost").alias("dist_m")).withColumnsRenamed(_STREET_NAMES)
+    return served.select("graph", "node", *STOP, metres("cost").alias("dist_m")).withColumnsRenamed(_STREET_NAMES)
 
 
 def _as_graph(raw_edges: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def resume_searches(
     running = logged.where(_goes_on(params))
     members = scored.join(running, POPULATION, "left_semi")
     results = []
-    if large := find_oversized(members, ["route_id"], row_candidates):
+    if large := find_oversized(members, "route_id", row_candidates):
         results.append(_run_in_tables(large.inside(members), large.inside(running), routes, params, save))
         members = large.outside(members)
     population = F.sort_array(F.collect_list(F.struct("cand_id", "visits")))["visits"]

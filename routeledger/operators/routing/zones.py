@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeledger.functions.geo import mean_degrees, z_order
+from routeledger.functions.geo import great_circle_m, mean_degrees, z_order
 from routeledger.kernels.zoning import cluster
 from routeledger.operators.numbering import cut_into_spans, running_sums
 from routeledger.operators.proximity import nearest
@@ -48,7 +48,7 @@ def cluster_zones(points: DataFrame, zone_points: int = ZONE_POINTS, block_zones
         grouped = blocks.select(*points.columns, "block").groupBy("area_id", "block")
         return materialize(grouped.applyInArrow(lay_out, points.withColumn("zone_no", F.lit(0)).schema))
 
-    large = find_oversized(points, ["area_id"], block_points)
+    large = find_oversized(points, "area_id", block_points)
     zoned = cluster_blocks((large.outside(points) if large else points).withColumn("block", F.lit(0)))
     if large:
         order = [z_order("lat", "lng"), *STOP]
@@ -56,19 +56,26 @@ def cluster_zones(points: DataFrame, zone_points: int = ZONE_POINTS, block_zones
         numbered = running_sums(spans, ["area_id"], order, place=F.lit(1))
         blocks = numbered.withColumn("block", F.floor((F.col("place") - 1) / block_points))
         zoned = zoned.unionByName(_settle(cluster_blocks(blocks), large.row_count))
-    return join_back(zoned, _centres(zoned), _ZONE).select(*STOP, *_ZONE, "center_lat", "center_lng")
+    return _with_centres(zoned).select(*STOP, *_ZONE, "center_lat", "center_lng")
 
 
 def _settle(zoned: DataFrame, point_count: int) -> DataFrame:
     """Move every point to the nearest centre of its area until few points move."""
+    from_centre = great_circle_m("lat", "lng", "center_lat", "center_lng")
+    usual_gap_m = max(_with_centres(zoned).agg(F.percentile_approx(from_centre, 0.9, 100)).first()[0] * 1.5, 1.0)
     for _ in range(_MAX_PASSES):
         centres = _centres(zoned).withColumnsRenamed({"center_lat": "lat", "center_lng": "lng"})
-        moved = materialize(nearest(zoned.withColumnRenamed("zone_no", "former"), centres, "area_id", "zone_no"))
+        points = zoned.withColumnRenamed("zone_no", "former")
+        moved = materialize(nearest(points, centres, "area_id", "zone_no", usual_gap_m))
         zoned = moved.select(*zoned.columns)
         if moved.where(F.col("zone_no") != F.col("former")).count() <= _SETTLED_SHARE * point_count:
             break
     return zoned
 
 
+def _with_centres(zoned: DataFrame) -> DataFrame:
+    return join_back(zoned, _centres(zoned), _ZONE)
+
+
 def _centres(zoned: DataFrame) -> DataFrame:
     return zoned.groupBy(*_ZONE).agg(mean_degrees("lat").alias("center_lat"), mean_degrees("lng").alias("center_lng"))

@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeledger.sources.scratch import materialize
+
 
 def once(feed: DataFrame, *columns: Column | str) -> DataFrame:
     """Some columns of a feed, with each resent row counted once. The columns must include the feed's key.
@@ -22,33 +24,50 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def join_back(rows: DataFrame, per_key: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate by the same key, where one key may hold a large share of the rows.
+def as_lookup(per_key: DataFrame) -> DataFrame:
+    """Prepare rows that are partitioned by a key for a join in which that key may be very frequent on the other side.
 
-    Adaptive execution splits a skewed join only if both sides come straight from the join's own shuffle. An
-    aggregate would keep its partitioning instead, so it is rebalanced first.
+    Adaptive execution splits a skewed join only if both sides come straight from the join's own shuffle. A side that
+    is partitioned already would skip that shuffle, so it is rebalanced first.
     """
-    return rows.join(per_key.hint("rebalance"), key if isinstance(key, str) else list(key), how)
+    return per_key.hint("rebalance")
+
+
+def join_back(rows: DataFrame, per_key: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same key, where one key may hold a large share of the rows."""
+    return rows.join(as_lookup(per_key), key if isinstance(key, str) else list(key), how)
 
 
 class Oversized(NamedTuple):
-    """The keys of the groups that are too large for one task, and how many rows they hold together."""
+    """The groups that are too large for one task, and how many rows they hold together.
 
-    keys: DataFrame
+    Their keys are `listed` if they are few, as is usual, so that a plain filter separates their rows.
+    """
+
+    key: str
+    groups: DataFrame
+    listed: list[int] | None
     row_count: int
 
     def inside(self, rows: DataFrame) -> DataFrame:
-        return join_back(rows, self.keys, self.keys.columns, "left_semi")
+        if self.listed:
+            return rows.where(F.col(self.key).isin(self.listed))
+        return rows.join(self.groups, self.key, "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        return join_back(rows, self.keys, self.keys.columns, "left_anti")
-
-
-def find_oversized(rows: DataFrame, key: Sequence[str], limit: int) -> Oversized | None:
-    """The groups with more than `limit` rows, if there are any. This runs a job."""
-    large = rows.groupBy(*key).count().where(F.col("count") > limit)
-    row_count = large.agg(F.sum("count")).first()[0]
-    return Oversized(large.select(*key), row_count) if row_count else None
+        if self.listed:
+            return rows.where(~F.col(self.key).isin(self.listed))
+        return rows.join(self.groups, self.key, "left_anti")
+
+
+def find_oversized(rows: DataFrame, key: str, limit: int, most_listed: int = 1000) -> Oversized | None:
+    """The values of a non-null `key` that have more than `limit` rows, if there are any. This runs a job."""
+    groups = rows.groupBy(key).count().where(F.col("count") > limit)
+    sizes = dict(groups.orderBy(key).limit(most_listed + 1).collect())
+    if len(sizes) <= most_listed:
+        return Oversized(key, groups, list(sizes), sum(sizes.values())) if sizes else None
+    groups = materialize(groups)
+    return Oversized(key, groups, None, groups.agg(F.sum("count")).first()[0])
 
 
 def spread(rows: DataFrame, *key: Column | str) -> DataFrame:

@@ -76,7 +76,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
         breaches.append(checks.check_primary_key(feed, spec))
         if spec.unique:
             breaches.append(checks.check_unique_key(feed, spec))
-    return union_all(breach.select(*_VIOLATION, "copies") for breach in breaches)
+    return union_all(breach.select(*_VIOLATION, "copies") for breach in breaches).distinct()
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

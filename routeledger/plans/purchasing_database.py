@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from routeledger.operators.purchasing import loading, views
 from routeledger.operators.purchasing.database import create_tables, fill_table
 from routeledger.operators.purchasing.schema import AS_OF, MASTER_DATA, TABLES, TIERS, TableSpec
-from routeledger.operators.rows import union_all
+from routeledger.operators.rows import as_lookup, union_all
 from routeledger.sources import files
 from routeledger.sources.feeds import read_feed
 from routeledger.sources.scratch import materialize
@@ -38,31 +39,49 @@ def rebuild_purchasing_database(
     create_tables(spark, database, folder)
     relations = {spec.name: f"{database}.{spec.name}" for spec in TABLES}
     feeds = {name: read_feed(spark, data_dir, name) for name in (*relations, *MASTER_DATA)}
+    rejects = _find_rejects(spark, feeds, as_of)
 
-    def load(spec: TableSpec) -> DataFrame:
-        """Fill a table whose parents are loaded, and return the rows that it refused."""
-        names = [key.parent for key in spec.foreign_keys]
-        parents = {name: spark.table(relations[name]) if name in relations else feeds[name] for name in names}
-        feed = feeds[spec.name]
-        rejects = materialize(loading.find_rejects(feed, spec, parents, as_of))
-        fill_table(feed.join(rejects, spec.id, "left_anti").distinct(), spec, database, folder)
-        return feed.join(rejects, spec.id).distinct()
-
-    refused = [rows for tier in TIERS for rows in side_by_side(spark, [partial(load, spec) for spec in tier])]
-    quarantine = out.publish_all({f"quarantine/{name}": rows for name, rows in zip(relations, refused, strict=True)})
+    def load(spec: TableSpec) -> None:
+        fill_table(feeds[spec.name].join(rejects[spec], spec.id, "left_anti").distinct(), spec, database, folder)
 
+    refused = {spec.name: feeds[spec.name].join(rejects[spec], spec.id).distinct() for spec in TABLES}
     copies = {name: files.join(folder, name) for name in _VIEWED_MASTER_DATA}
-    side_by_side(spark, [partial(feeds[name].write.parquet, path) for name, path in copies.items()])
+    quarantine, *_ = side_by_side(
+        spark,
+        [
+            partial(Output(spark, out.path("quarantine")).publish_all, refused),
+            *(partial(load, spec) for spec in TABLES),
+            *(partial(feeds[name].write.parquet, path) for name, path in copies.items()),
+        ],
+    )
     views.register_views(spark, relations | {name: f"parquet.`{path}`" for name, path in copies.items()}, database)
-    return _count_rows(spark, database, dict(zip(relations, quarantine.values(), strict=True)))
+    return _count_rows(spark, database, quarantine)
+
+
+def _find_rejects(spark: SparkSession, feeds: Mapping[str, DataFrame], as_of: date) -> dict[TableSpec, DataFrame]:
+    """The ids that each table refuses. Parents are decided first, and only ids and keys are shuffled for it."""
+
+    def screen(spec: TableSpec) -> DataFrame:
+        return materialize(loading.screen_feed(feeds[spec.name], spec, as_of))
+
+    def decide(spec: TableSpec) -> DataFrame:
+        return materialize(loading.find_rejects(feeds[spec.name], spec, screened[spec], loaded))
+
+    screened = dict(zip(TABLES, side_by_side(spark, [partial(screen, spec) for spec in TABLES]), strict=True))
+    loaded, rejects = dict(feeds), {}
+    for tier in TIERS:
+        rejects.update(zip(tier, side_by_side(spark, [partial(decide, spec) for spec in tier]), strict=True))
+        for spec in tier:
+            loaded[spec.name] = as_lookup(feeds[spec.name].select(spec.id).join(rejects[spec], spec.id, "left_anti"))
+    return rejects
 
 
-def _count_rows(spark: SparkSession, database: str, quarantine: dict[str, DataFrame]) -> DataFrame:
+def _count_rows(spark: SparkSession, database: str, quarantine: Mapping[str, DataFrame]) -> DataFrame:
     counts = [
-        spark.table(f"{database}.{name}").select(F.lit(name).alias("object_name"), F.count("*").alias("rows"), F.lit("loaded").alias("verdict"))
+        spark.sql(f"SELECT '{name}' AS object_name, 'loaded' AS verdict, count(*) AS n FROM {database}.{name}")
         for name in (*quarantine, *views.VIEWS)
     ]
-    counts += [rows.select(F.lit(name).alias("object_name"), F.lit(1).alias("rows"), "verdict") for name, rows in quarantine.items()]
-    columns = {"loaded": "row_count"} | {verdict: f"{verdict}_rows" for verdict in loading.VERDICTS}
-    sums = (F.sum(F.when(F.col("verdict") == verdict, F.col("rows")).otherwise(0)).alias(name) for verdict, name in columns.items())
-    return union_all(counts).groupBy("object_name").agg(*sums)
+    counts += [rows.selectExpr(f"'{name}' AS object_name", "verdict", "1 AS n") for name, rows in quarantine.items()]
+    names = {"loaded": "row_count"} | {verdict: f"{verdict}_rows" for verdict in loading.VERDICTS}
+    by_verdict = union_all(counts).groupBy("object_name").pivot("verdict", list(names)).sum("n")
+    return by_verdict.fillna(0).withColumnsRenamed(names)

@@ -33,7 +33,7 @@ def read_routes(spark: SparkSession, data_dir: str, with_names: bool = False) ->
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed_on_all_cores(spark, data_dir, "route_candidates", *POPULATION)
+    return read_feed_on_all_cores(spark, data_dir, "route_candidates", *CANDIDATE)
 
 
 def read_scored_log(spark: SparkSession, data_dir: str) -> DataFrame:

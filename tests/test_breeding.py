@@ -1,10 +1,13 @@
 """Each step of the search, checked row by row against its definition and, in aggregate, against its probabilities."""
 
 from collections import Counter
+from itertools import permutations
 
 import pytest
 
+from routeledger.operators.routing import breeding
 from routeledger.plans import search
+from routeledger.search_params import SearchParams
 from tests.brute_force import assert_as_often_as_chance, crossed, length_mm, read_populations, read_routes, vias
 
 
@@ -44,6 +47,14 @@ def test_tournaments_go_to_the_shortest_entrant(spark, data_dir):
     assert_as_often_as_chance((min(members) == entrants[0], 1 / len(members)) for entrants, members in drawn)
 
 
+def test_every_line_up_of_entrants_is_equally_likely(spark):
+    scored = spark.range(15_000).selectExpr("id div 5 AS route_id", "1 AS generation", "int(id % 5) AS cand_id", "0 AS dist_mm")
+    line_ups = [tuple(row.entrants) for row in breeding.select_parents(scored, SearchParams(tournament=3)).collect()]
+    assert set(line_ups) == set(permutations(range(5), 3))
+    for line_up in set(line_ups):
+        assert_as_often_as_chance((drawn == line_up, 1 / 60) for drawn in line_ups)
+
+
 def test_neighbours_are_crossed_or_copied(spark, data_dir):
     populations, rows = read_populations(data_dir), search.crossover_routes(spark, data_dir).collect()
     ids = {key: sorted(members) for key, members in populations.items()}

@@ -2,7 +2,7 @@ import math
 import struct
 from collections import Counter
 from datetime import date
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
 
 import numpy as np
 import pytest
@@ -104,8 +104,7 @@ def test_changes_at_every_pair_of_positions(spark):
     ("draw", "outcomes"),
     [
         (lambda draws: draws.shuffle(F.lit([0, 1, 2, 3])), permutations(range(4))),
-        (lambda draws: draws.sample(3, F.lit(5)), permutations(range(5), 3)),
-        (lambda draws: draws.sample(4, F.lit(2)), permutations(range(2))),
+        (lambda draws: F.array(*(draws.below(number, F.lit(3)) for number in range(3))), product(range(3), repeat=3)),
         (lambda draws: draws.span(F.lit(5), 1.0), combinations(range(5), 2)),
     ],
 )

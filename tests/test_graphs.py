@@ -63,7 +63,8 @@ def test_weak_components(spark, task_edges):
     star = [(1000, leaf, 1, 0) for leaf in range(60)]
     graphs = {1: town(1, 9) + [(2000, 2000, 0, 0), (2002, 2001, 0, 0)], 2: town(2, 2), 3: star, 4: ring_with_tail(70)}
     expected = [(graph, *label) for graph, edges in graphs.items() for label in lowest_mutual(both_ways(edges)).items()]
-    assert_rows(weak_components(as_table(spark, graphs).select("graph", "src", "dst"), task_edges), expected)
+    found = weak_components(as_table(spark, graphs).select("graph", "src", "dst"), task_edges)
+    assert_rows(found.select("graph", "node", "component"), expected)
 
 
 @pytest.mark.parametrize("task_edges", [TASK_EDGES, 60])
@@ -71,7 +72,8 @@ def test_weak_components(spark, task_edges):
 def test_strong_components(spark, large, task_edges):
     graphs = {1: large, 2: town(2, 3)}
     expected = [(graph, *label) for graph, edges in graphs.items() for label in lowest_mutual(edges).items()]
-    assert_rows(strong_components(as_table(spark, graphs).drop("cost"), task_edges), expected)
+    found = strong_components(as_table(spark, graphs).drop("cost"), task_edges)
+    assert_rows(found.select("graph", "node", "component"), expected)
 
 
 @pytest.mark.parametrize("task_edges", [TASK_EDGES, 100])
@@ -83,4 +85,4 @@ def test_nearest_sources(spark, task_edges):
         for node, cost in cheapest_costs((edge[:3] for edge in graphs[graph]), origin).items():
             best[graph, node] = min(best.get((graph, node), (cost, name)), (cost, name))
     found = nearest_sources(as_table(spark, graphs), spark.createDataFrame(sources, "graph bigint, node bigint, name int"), task_edges)
-    assert_rows(found, [(*node, *label) for node, label in best.items()])
+    assert_rows(found.select("graph", "node", "cost", "name"), [(*node, *label) for node, label in best.items()])

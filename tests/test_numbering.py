@@ -1,8 +1,10 @@
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
 from routeledger.operators.numbering import SPAN, assign_ids, cut_into_spans, running_sums
+from routeledger.operators.rows import find_oversized
 from tests.support import assert_rows
 
 
@@ -25,3 +27,12 @@ def test_a_dominant_group_is_summed_in_several_spans(spark):
             for value, so_far in zip(values, accumulate(values), strict=True)
         ],
     )
+
+
+@pytest.mark.parametrize("most_listed", [1, 1000])
+def test_oversized_groups_are_told_from_the_rest(spark, most_listed):
+    rows = spark.createDataFrame([(key,) for key in [1, 1, 1, 2, 2, 3, 3, 3, 3]], "key int")
+    large = find_oversized(rows, "key", 2, most_listed)
+    assert large.row_count == large.inside(rows).count() == 7
+    assert_rows(large.outside(rows), [(2,), (2,)])
+    assert find_oversized(rows, "key", 4, most_listed) is None
