@@ -12,18 +12,22 @@ from typing import Any, get_args, get_origin, get_type_hints
 from routeledger.jobs import JOBS
 from routeledger.search_params import DEFAULT_SEARCH, SearchParams
 from routeledger.session import build_session
+from routeledger.sources.scratch import temporary_steps
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
-    job, master, result_dir, shown = JOBS[options.pop("job")], *map(options.pop, ("master", "result_dir", "show"))
+    job = JOBS[options.pop("job")]
+    master, result_dir, shown = (options.pop(name) for name in ("master", "result_dir", "show"))
     if "params" in inspect.signature(job).parameters:
         options["params"] = SearchParams(**{name: options.pop(name) for name in asdict(DEFAULT_SEARCH)})
-    result = job(build_session(master), **options)
-    if result_dir:
-        result.write.parquet(result_dir)
-    else:
-        result.show(shown, truncate=60)
+    spark = build_session(master)
+    with temporary_steps(spark):
+        result = job(spark, **options)
+        if result_dir:
+            result.write.parquet(result_dir)
+        else:
+            result.show(shown, truncate=60)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -38,4 +38,6 @@ _MODULES = (
     predictions,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {name: getattr(module, name) for module in _MODULES for name in module.__all__}
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: getattr(module, name) for module in _MODULES for name in module.__all__
+}

@@ -22,7 +22,9 @@ class StreetGraph:
         dst_ids, length_mm = (column.to_numpy() for column in exits.flatten().flatten())
         dst = np.searchsorted(self.node_ids, dst_ids).clip(max=self.size - 1)
         inside = self.node_ids[dst] == dst_ids
-        self._src, self._dst, length_mm = exits.value_parent_indices().to_numpy()[inside], dst[inside], length_mm[inside]
+        self._src, self._dst, length_mm = (
+            exits.value_parent_indices().to_numpy()[inside], dst[inside], length_mm[inside]
+        )
         self._first_edge = np.searchsorted(self._src, np.arange(self.size + 1))
         if (length_mm.sum(dtype=np.float64) + 1) * self.size >= UNREACHED / 2:
             raise OverflowError("street lengths are too great to be added exactly")

@@ -100,8 +100,8 @@ def _move_via(
     is_target = (owner != owner[here]) & (step > 0)
 
     # The first row of each array is for moving the via, the second for swapping it.
-    at_home = np.stack([np.full(len(stop), usable[before[here], after[here]]), usable[before[here], stop] + usable[stop, after[here]]])
-    at_home -= around[here]
+    closed_up = np.full(len(stop), usable[before[here], after[here]])
+    at_home = np.stack([closed_up, usable[before[here], stop] + usable[stop, after[here]]]) - around[here]
     away = usable[before, via] + np.stack([usable[via, stop] - legs[before, stop], usable[via, after] - around])
     fits = np.stack([(sizes[owner] - 2 < most) & (sizes[owner[here]] - 2 > fewest), step < sizes[owner] - 1])
     change = np.where(fits & is_target & (away <= room) & (at_home <= room[here]), at_home + away, 0)

@@ -20,7 +20,7 @@ _SEASON_LINES = 60
 
 
 def monthly_demand(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """For each SKU and month with demand: its `units`, its `line_count`, and the sums of squared and cubed line sizes."""
+    """Each SKU's `units` and `line_count` by month, with the sums of the squared and cubed line sizes."""
     quantity = F.col("qty_ordered")
     size = quantity.cast("double")
     return (
@@ -60,5 +60,7 @@ def forecast(demand: DataFrame, first_month: date, months: int) -> DataFrame:
             F.greatest(expected - lumpiness, F.lit(0.0)).alias("forecast_units"),
         )
 
-    skus = demand.groupBy("sku_id").agg(F.bool_or(offset < 0).alias("is_known"), F.array(*map(month, range(months))).alias("months"))
+    skus = demand.groupBy("sku_id").agg(
+        F.bool_or(offset < 0).alias("is_known"), F.array(*map(month, range(months))).alias("months")
+    )
     return skus.where("is_known").select("sku_id", F.inline("months"))

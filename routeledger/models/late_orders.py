@@ -39,16 +39,25 @@ def due_orders(orders: DataFrame, lines: DataFrame, receipts: DataFrame, as_of:
 def vendor_records(past_orders: DataFrame) -> DataFrame:
     """Each vendor's orders, how many of them were late, and the time that they usually allow."""
     return past_orders.groupBy("vendor_id").agg(
-        F.count("*").alias("order_count"), F.count_if("is_late").alias("late_count"), F.avg("log_days").alias("usual_log_days")
+        F.count("*").alias("order_count"),
+        F.count_if("is_late").alias("late_count"),
+        F.avg("log_days").alias("usual_log_days"),
     )
 
 
 def fit(past_orders: DataFrame, records: DataFrame) -> LogisticRegressionModel:
-    """Fit on the orders that `records` sums up. Each is taken out of its own vendor's record, or it would give itself away."""
+    """Fit on the orders that `records` sums up.
+
+    Each order is taken out of its own vendor's record, which would otherwise give its outcome away.
+    """
     label = F.col("is_late").cast("double")
-    examples = _with_features(past_orders, records, own_order=1, own_late=label).select("features", label.alias("label"))
+    examples = _with_features(past_orders, records, own_order=1, own_late=label).select(
+        "features", label.alias("label")
+    )
     # One unremarkable order of each outcome keeps the fit defined when the history is empty or one-sided.
-    prior = past_orders.sparkSession.range(2, numPartitions=1).select(array_to_vector(F.lit([0.0] * 3)), F.col("id").cast("double"))
+    prior = past_orders.sparkSession.range(2, numPartitions=1).select(
+        array_to_vector(F.lit([0.0] * 3)), F.col("id").cast("double")
+    )
     return LogisticRegression(regParam=0.001, tol=1e-4).fit(examples.union(prior))
 
 
@@ -60,7 +69,9 @@ def predict(orders: DataFrame, records: DataFrame, model: LogisticRegressionMode
 
 def _with_features(orders: DataFrame, records: DataFrame, own_order: int, own_late: Column) -> DataFrame:
     overall = records.agg((F.sum("late_count") + 1) / (F.sum("order_count") + 2)).first()[0] or 0.5
-    share = (F.col("late_count") - own_late + _PRIOR_ORDERS * overall) / (F.col("order_count") - own_order + _PRIOR_ORDERS)
+    share = (F.col("late_count") - own_late + _PRIOR_ORDERS * overall) / (
+        F.col("order_count") - own_order + _PRIOR_ORDERS
+    )
     features = F.array(
         F.coalesce(F.log(share / (1 - share) * (1 - overall) / overall), F.lit(0.0)),
         F.coalesce(F.tanh(F.col("log_days") - F.col("usual_log_days")), F.lit(0.0)),

@@ -26,7 +26,10 @@ def fit(trips: DataFrame) -> dict[str, DataFrame]:
     """The model's tables, from trips with `area_id`, `from_lat`, `from_lng`, `to_lat`, `to_lng` and `road_m`."""
     described = _describe(trips).where(F.col("direct_m") > 0).withColumn("detour", F.col("road_m") / F.col("direct_m"))
     typical = F.percentile_approx("detour", 0.5, 1000).alias("detour"), F.count("*").alias("trips")
-    return {"lengths": described.groupBy("band").agg(*typical), "headings": described.groupBy("area_id", "sector").agg(*typical)}
+    return {
+        "lengths": described.groupBy("band").agg(*typical),
+        "headings": described.groupBy("area_id", "sector").agg(*typical),
+    }
 
 
 def predict(trips: DataFrame, model: Mapping[str, DataFrame]) -> DataFrame:
@@ -37,7 +40,11 @@ def predict(trips: DataFrame, model: Mapping[str, DataFrame]) -> DataFrame:
         weight = F.col("trips") / (F.col("trips") + _PRIOR_TRIPS)
         return model[table].withColumn(table, 1 + weight * (F.col("detour") / overall - 1)).drop("detour", "trips")
 
-    known = _describe(trips).join(factors("lengths"), "band", "left").join(factors("headings"), ["area_id", "sector"], "left")
+    known = (
+        _describe(trips)
+        .join(factors("lengths"), "band", "left")
+        .join(factors("headings"), ["area_id", "sector"], "left")
+    )
     detour = F.greatest(overall * F.col("lengths") * F.col("headings"), F.lit(1.0))
     return known.fillna(1.0, list(model)).select(*trips.columns, (F.col("direct_m") * detour).alias("predicted_m"))
 
@@ -48,5 +55,7 @@ def _describe(trips: DataFrame) -> DataFrame:
 
 
 def _sector() -> Column:
-    north, east = F.col("to_lat") - F.col("from_lat"), (F.col("to_lng") - F.col("from_lng")) * F.cos(F.radians("from_lat"))
+    north, east = (
+        F.col("to_lat") - F.col("from_lat"), (F.col("to_lng") - F.col("from_lng")) * F.cos(F.radians("from_lat"))
+    )
     return F.pmod(F.floor(F.atan2(north, east) / (math.pi / 2) * _SECTORS), F.lit(_SECTORS))

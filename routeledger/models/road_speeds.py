@@ -17,7 +17,9 @@ from routeledger.operators.routing.network import drivable_edges, posted_kph
 def edges_with_folds(raw_edges: DataFrame) -> DataFrame:
     """The drivable edges with their `posted_kph` and `fold`. Both directions of a street are held out together."""
     edges = drivable_edges(raw_edges, "highway", posted_kph().alias("posted_kph"))
-    fold = F.when(F.col("posted_kph").isNull(), "unposted").when(F.least("src", "dst") % 5 == 0, "test").otherwise("train")
+    fold = (
+        F.when(F.col("posted_kph").isNull(), "unposted").when(F.least("src", "dst") % 5 == 0, "test").otherwise("train")
+    )
     return edges.withColumn("fold", fold)
 
 

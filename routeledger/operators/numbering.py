@@ -41,7 +41,9 @@ def running_sums(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
         *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in values),
     )
     within_spans = rows.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
-    summed = within_spans.join(carried, span).withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in values})
+    summed = within_spans.join(carried, span).withColumns(
+        {name: F.col(name) + F.col(f"_before_{name}") for name in values}
+    )
     return summed.drop(SPAN, *(f"_before_{name}" for name in values))
 
 

@@ -30,6 +30,11 @@ LARGE_BASKET = 100
 # How many of their rarest SKUs two vendors must be seen to share before their ranges are compared in full.
 _EARLY_MATCHES = 2
 
+_RAREST_FIRST = ["sellers", "sku_id"]
+
+# A pair of SKUs, each with its number of baskets, and how many they must share to make a rule.
+_RULE = ["sku_id", "with_sku_id", "support", "with_support", "needed"]
+
 
 def similar_vendors(
     lines: DataFrame, orders: DataFrame, min_similarity: Decimal = MIN_SIMILARITY, min_range: int = MIN_RANGE
@@ -39,32 +44,28 @@ def similar_vendors(
     With each range sorted from its rarest SKU, similar ranges must meet near their beginnings (Xiao, Wang, Lin and
     Yu, 2008). The SKUs that nearly everyone sells come last and are never joined on.
     """
-    threshold = F.lit(Decimal(str(min_similarity)))
-    sold = lines.join(live_orders(orders, "vendor_id"), "order_id").select("vendor_id", "sku_id").dropna().distinct()
-    sellers = sold.groupBy("sku_id").agg(F.count("*").alias("sellers"))
-    ranges = cut_into_spans(join_back(sold, sellers, "sku_id"), ["vendor_id", "sellers", "sku_id"])
-    ranked = running_sums(ranges, ["vendor_id"], ["sellers", "sku_id"], skus=F.lit(1)).select(
-        "vendor_id",
-        "sku_id",
-        F.col("skus_total").alias("size"),
-        # The most SKUs that a vendor can share with another if this is among the first that they share.
-        (F.col("skus_total") - F.col("skus") + _EARLY_MATCHES).alias("most"),
-    )
-    beginnings = ranked.where((F.col("size") >= min_range) & (F.col("most") >= threshold * F.col("size")))
-    a, b = (beginnings.toDF(f"vendor_{side}", "sku_id", f"size_{side}", f"most_{side}") for side in "ab")
-
-    pair, sizes = ["vendor_a", "vendor_b", "size_a", "size_b"], F.col("size_a") + F.col("size_b")
+    threshold, sizes = F.lit(Decimal(str(min_similarity))), F.col("size_a") + F.col("size_b")
 
     def is_enough(shared: Column) -> Column:
         return shared >= threshold * (sizes - shared)
 
-    could_qualify = is_enough(F.least("most_a", "most_b", "size_a", "size_b"))
-    meetings = a.join(b, "sku_id").where((F.col("vendor_a") < F.col("vendor_b")) & could_qualify).groupBy(*pair).count()
-    shared = F.col("shared_skus")
+    sold = lines.join(live_orders(orders, "vendor_id"), "order_id").select("vendor_id", "sku_id").dropna().distinct()
+    sellers = sold.groupBy("sku_id").agg(F.count("*").alias("sellers"))
+    ranges = cut_into_spans(join_back(sold, sellers, "sku_id"), ["vendor_id", *_RAREST_FIRST])
+
+    rarest = _rank_skus(ranges).where((F.col("size") >= min_range) & (F.col("most") >= threshold * F.col("size")))
+    a, b = (rarest.toDF(f"vendor_{side}", "sku_id", f"size_{side}", f"most_{side}") for side in "ab")
+    pair, shared = ["vendor_a", "vendor_b", "size_a", "size_b"], F.col("shared_skus")
+    likely_pairs = (
+        a.join(b, "sku_id")
+        .where((F.col("vendor_a") < F.col("vendor_b")) & is_enough(F.least("most_a", "most_b", "size_a", "size_b")))
+        .groupBy(*pair)
+        .count()
+        .where((F.col("count") >= _EARLY_MATCHES) | is_enough(F.col("count")))
+    )
     return (
-        meetings.where((F.col("count") >= _EARLY_MATCHES) | is_enough(F.col("count")))
-        .join(ranges.select(F.col("vendor_id").alias("vendor_a"), "sku_id"), "vendor_a")
-        .join(ranges.select(F.col("vendor_id").alias("vendor_b"), "sku_id"), ["vendor_b", "sku_id"], "left_semi")
+        likely_pairs.join(ranges.select(F.col("vendor_id").alias("vendor_a"), "sku_id"), "vendor_a")
+        .join(ranges.select(F.col("vendor_id").alias("vendor_b"), "sku_id"), ["sku_id", "vendor_b"], "left_semi")
         .groupBy(*pair)
         .agg(F.count("*").alias("shared_skus"))
         .where(is_enough(shared))
@@ -89,35 +90,50 @@ def skus_ordered_together(
     baskets = items.groupBy("order_id").agg(F.count("*").alias("size"))
     basket_count, largest = baskets.agg(F.count("*"), F.max("size")).first()
 
-    needed = F.greatest(F.lit(min_together), F.ceil(F.col("support") * F.lit(Decimal(str(min_confidence))))).cast("long")
+    needed = F.greatest(F.lit(min_together), F.ceil(F.col("support") * F.lit(Decimal(str(min_confidence)))))
     skus = items.groupBy("sku_id").agg(F.count("*").alias("support")).where(F.col("support") >= min_together)
-    skus = skus.withColumn("needed", needed)
-    frequent = join_back(items, skus, "sku_id")
-    partners = frequent.select("order_id", F.col("sku_id").alias("with_sku_id"), F.col("support").alias("with_support"))
-    rule, together = ["sku_id", "support", "needed", "with_sku_id", "with_support"], F.col("together_count")
-
-    def count_pairs(anchors: DataFrame) -> DataFrame:
-        is_possible = (F.col("sku_id") != F.col("with_sku_id")) & (F.col("with_support") >= F.col("needed"))
-        return anchors.join(partners, "order_id").where(is_possible).groupBy(*rule).agg(F.count("*").alias("together_count"))
-
-    if (largest or 0) <= large_basket:
-        counts = count_pairs(frequent)
+    frequent = join_back(items, skus.withColumn("needed", needed.cast("long")), "sku_id")
+    if basket_count and largest > large_basket:
+        counts = _count_around(frequent, baskets.where(F.col("size") > large_basket), min_together)
     else:
-        place = F.row_number().over(Window.partitionBy("sku_id").orderBy(F.desc("size"), "order_id"))
-        in_large = join_back(frequent, baskets.where(F.col("size") > large_basket), "order_id").withColumn("place", place)
-        allowance = F.greatest(F.lit(min_together - 1), F.floor(F.col("needed") / 2))
-        skipped = materialize(in_large.where(F.col("place") <= allowance).select("order_id", "sku_id"))
-        hopeful = materialize(
-            count_pairs(frequent.join(skipped, ["order_id", "sku_id"], "left_anti"))
-            .join(skipped.groupBy("sku_id").count(), "sku_id", "left")
-            .where(together + F.coalesce("count", F.lit(0)) >= F.col("needed"))
-            .drop("count")
-        )
-        found = hopeful.join(skipped, "sku_id").join(items.toDF("order_id", "with_sku_id"), ["order_id", "with_sku_id"], "left_semi")
-        sightings = hopeful.unionByName(found.select(*rule, F.lit(1).alias("together_count")))
-        counts = sightings.groupBy(*rule).agg(F.sum(together).alias("together_count"))
-
-    confidence = together / F.col("support")
+        counts = _count_partners(frequent, frequent)
+
+    confidence = F.col("together_count") / F.col("support")
     lift = confidence / (F.col("with_support") / basket_count)
-    rules = counts.where(together >= F.col("needed"))
-    return rules.select("sku_id", "with_sku_id", together, confidence.alias("confidence"), lift.alias("lift"))
+    rules = counts.where(F.col("together_count") >= F.col("needed"))
+    return rules.select("sku_id", "with_sku_id", "together_count", confidence.alias("confidence"), lift.alias("lift"))
+
+
+def _rank_skus(ranges: DataFrame) -> DataFrame:
+    """Each vendor's SKUs with the `size` of its range, and the `most` it can share if this is an early match."""
+    ranked = running_sums(ranges, ["vendor_id"], _RAREST_FIRST, skus=F.lit(1))
+    size = F.col("skus_total")
+    return ranked.select(
+        "vendor_id", "sku_id", size.alias("size"), (size - F.col("skus") + _EARLY_MATCHES).alias("most")
+    )
+
+
+def _count_partners(anchors: DataFrame, items: DataFrame) -> DataFrame:
+    """How often each anchor's SKU shares a basket with another that is frequent enough to make a rule with it."""
+    partners = items.select("order_id", F.col("sku_id").alias("with_sku_id"), F.col("support").alias("with_support"))
+    is_possible = (F.col("sku_id") != F.col("with_sku_id")) & (F.col("with_support") >= F.col("needed"))
+    pairs = anchors.join(partners, "order_id").where(is_possible)
+    return pairs.groupBy(*_RULE).agg(F.count("*").alias("together_count"))
+
+
+def _count_around(items: DataFrame, large_baskets: DataFrame, min_together: int) -> DataFrame:
+    """The full counts of all pairs that could make a rule, without unfolding each SKU's largest baskets."""
+    place = F.row_number().over(Window.partitionBy("sku_id").orderBy(F.desc("size"), "order_id"))
+    allowance = F.greatest(F.lit(min_together - 1), F.floor(F.col("needed") / 2))
+    in_large = join_back(items, large_baskets, "order_id").withColumn("place", place)
+    skipped = materialize(in_large.where(F.col("place") <= allowance).select("order_id", "sku_id"))
+    hopeful = materialize(
+        _count_partners(items.join(skipped, ["order_id", "sku_id"], "left_anti"), items)
+        .join(skipped.groupBy("sku_id").count(), "sku_id", "left")
+        .where(F.col("together_count") + F.coalesce("count", F.lit(0)) >= F.col("needed"))
+        .drop("count")
+    )
+    partners = items.select("order_id", F.col("sku_id").alias("with_sku_id"))
+    found = hopeful.join(skipped, "sku_id").join(partners, partners.columns, "left_semi")
+    sightings = hopeful.unionByName(found.select(*_RULE, F.lit(1).alias("together_count")))
+    return sightings.groupBy(*_RULE).agg(F.sum("together_count").alias("together_count"))

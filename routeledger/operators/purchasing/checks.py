@@ -41,7 +41,9 @@ def row_rules(rows: DataFrame, spec: TableSpec, kinds: Collection[str] = ROW_KIN
         rules += [Rule("not_null", field.name, F.col(field.name).isNull()) for field in spec.fields if field.required]
     if "type" in kinds:
         rules += _type_rules(rows, spec)
-    return rules + [Rule(check.kind, check.name, ~F.expr(check.condition)) for check in spec.checks if check.kind in kinds]
+    return (
+        rules + [Rule(check.kind, check.name, ~F.expr(check.condition)) for check in spec.checks if check.kind in kinds]
+    )
 
 
 def check_rows(rows: DataFrame, spec: TableSpec, kinds: Collection[str] = ROW_KINDS, as_of: date = AS_OF) -> DataFrame:
@@ -64,12 +66,14 @@ def with_declared_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def check_foreign_key(rows: DataFrame, spec: TableSpec, key: Field, parent: DataFrame) -> DataFrame:
-    """The rows whose non-null `key` is missing from the parent's column of that name. A resent row is reported again."""
+    """The rows whose non-null `key` is not in the parent's column of that name. Resent rows recur."""
     orphans = rows.where(F.col(key.name).isNotNull()).join(parent.select(key.name), key.name, "left_anti")
     return _violations(orphans, spec, F.lit("foreign_key"), F.lit(key.name))
 
 
-def check_rows_and_parents(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], as_of: date) -> DataFrame:
+def check_rows_and_parents(
+    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], as_of: date
+) -> DataFrame:
     """The violations of everything but the table's keys. A resent row is reported again."""
     orphans = [check_foreign_key(rows, spec, key, parents[key.parent]) for key in spec.foreign_keys]
     return union_all([check_rows(rows, spec, as_of=as_of), *orphans])

@@ -1,44 +1,90 @@
 """The purchasing tables in Spark's catalog.
 
-They are external tables, so dropping one removes no file, and each rebuild points them at a new folder.
+They are external tables, so dropping one removes no file.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from routeledger.operators.purchasing.loading import conform
-from routeledger.operators.purchasing.schema import NOW, ORDER_LINES, TABLES, Field, TableSpec
+from routeledger.operators.numbering import assign_ids, highest_id
+from routeledger.operators.purchasing import loading
+from routeledger.operators.purchasing.schema import AS_OF, MASTER_DATA, NOW, ORDER_LINES, TABLES, Field, TableSpec
 from routeledger.operators.purchasing.views import LINE_SUBTOTAL, line_subtotal
 from routeledger.sources import files
+from routeledger.sources.scratch import materialize
 
+_FOLDER_PROPERTY = "routeledger.folder"
 
-def create_tables(spark: SparkSession, database: str, folder: str) -> None:
-    """Drop the six tables if they exist, children first, and create them empty under `folder`."""
-    if not re.fullmatch(r"\w+", database, re.ASCII):
-        raise ValueError(f"not a plain database name: {database!r}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(files.make_folder(spark, folder))}")
-    for spec in reversed(TABLES):
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{spec.name}")
-    for spec in TABLES:
-        columns = [_definition(field) for field in spec.fields]
-        if spec is ORDER_LINES:
-            columns.append(f"subtotal decimal(21,2) COMMENT {_quoted(LINE_SUBTOTAL)}")
-        location = files.make_folder(spark, files.join(folder, spec.name))
-        spark.sql(f"CREATE TABLE {database}.{spec.name} ({', '.join(columns)}) USING parquet LOCATION {_quoted(location)}")
-
-
-def fill_table(rows: DataFrame, spec: TableSpec, database: str, folder: str) -> None:
-    """Store checked rows in a table that `create_tables` made.
-
-    The files are written directly, since an INSERT would cut trailing spaces and could so make two keys equal.
-    """
-    typed = conform(rows, spec)
-    stored = line_subtotal(typed) if spec is ORDER_LINES else typed
-    stored.write.mode("append").parquet(files.join(folder, spec.name))
-    rows.sparkSession.catalog.refreshTable(f"{database}.{spec.name}")
+
+class Database:
+    """A catalog database that holds the six purchasing tables. It has one writer at a time."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        if not re.fullmatch(r"\w+", name, re.ASCII):
+            raise ValueError(f"not a plain database name: {name!r}")
+        self.spark = spark
+        self.name = name
+        self.relations = {spec.name: f"{name}.{spec.name}" for spec in TABLES}
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.table(f"{self.name}.{table}")
+
+    def create_tables(self, parent_folder: str) -> str:
+        """Drop the tables if they exist, children first, and create them empty in a new folder, which is returned."""
+        parent_folder = files.make_folder(self.spark, parent_folder)
+        folder = files.join(parent_folder, uuid.uuid4().hex)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(parent_folder)}")
+        for spec in reversed(TABLES):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.relations[spec.name]}")
+        for spec in TABLES:
+            columns = [_definition(field) for field in spec.fields]
+            if spec is ORDER_LINES:
+                columns.append(f"subtotal decimal(21,2) COMMENT {_quoted(LINE_SUBTOTAL)}")
+            location = _quoted(files.make_folder(self.spark, files.join(folder, spec.name)))
+            self.spark.sql(
+                f"CREATE TABLE {self.relations[spec.name]} ({', '.join(columns)}) USING parquet "
+                f"LOCATION {location} TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {location})"
+            )
+        return folder
+
+    def append_rows(
+        self,
+        spec: TableSpec,
+        batch: DataFrame,
+        master_data: Mapping[str, DataFrame],
+        as_of: date = AS_OF,
+        order: Sequence[Column | str] | None = None,
+    ) -> DataFrame:
+        """Insert a batch whole or, if any row breaks a constraint, not at all. Returns the violations.
+
+        The batch may omit columns. If it omits the id, its rows are numbered on from the highest stored id along
+        `order`, which is all of its columns unless given. `master_data` has the parents that other systems keep.
+        """
+        stored, rows = self.read(spec.name), loading.apply_defaults(batch, spec, as_of)
+        if spec.id not in rows.columns:
+            rows = assign_ids(rows, spec.id, order or batch.columns, highest_id(stored, spec.id))
+        parent_names = (key.parent for key in spec.foreign_keys)
+        parents = {name: master_data[name] if name in MASTER_DATA else self.read(name) for name in parent_names}
+        violations = materialize(loading.check_insert(rows, spec, stored, parents, as_of))
+        if violations.isEmpty():
+            self.store(spec, rows)
+        return violations
+
+    def store(self, spec: TableSpec, checked_rows: DataFrame) -> None:
+        """Add rows that are known to break no constraint.
+
+        The files are written directly, since an INSERT would cut trailing spaces and could so make two keys equal.
+        """
+        relation, rows = self.relations[spec.name], loading.conform(checked_rows, spec)
+        folder = self.spark.sql(f"SHOW TBLPROPERTIES {relation} ('{_FOLDER_PROPERTY}')").first()["value"]
+        (line_subtotal(rows) if spec is ORDER_LINES else rows).write.mode("append").parquet(folder)
+        self.spark.catalog.refreshTable(relation)
 
 
 def _definition(field: Field) -> str:

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeledger.operators.numbering import assign_ids, highest_id
 from routeledger.operators.purchasing import checks
 from routeledger.operators.purchasing.schema import AS_OF, NOW, TableSpec
-from routeledger.operators.rows import union_all
-from routeledger.sources.scratch import materialize
-from routeledger.sources.tables import Table
 
 VERDICTS = INVALID, ORPHAN, DUPLICATE = "invalid", "orphan", "duplicate"
 
@@ -21,7 +17,7 @@ VERDICTS = INVALID, ORPHAN, DUPLICATE = "invalid", "orphan", "duplicate"
 def apply_defaults(batch: DataFrame, spec: TableSpec, as_of: date = AS_OF) -> DataFrame:
     """Add the columns that an insert omits, with their defaults or else null. A null that is given stays null.
 
-    `as_of`, a day or a moment, stands for the clock. An omitted id is left to `append_rows`.
+    `as_of`, a day or a moment, stands for the clock. An omitted id stays omitted.
     """
     if unknown := sorted(set(batch.columns) - set(spec.columns)):
         raise ValueError(f"{spec.name} has no column {', '.join(unknown)}")
@@ -38,40 +34,18 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return checks.with_declared_types(rows, spec).select(*spec.columns)
 
 
-def check_insert(rows: DataFrame, spec: TableSpec, table: Table, parents: Mapping[str, DataFrame], as_of: date) -> DataFrame:
-    """The violations that adding complete `rows` to a stored table would cause."""
-    keys = list(dict.fromkeys([spec.id, *spec.unique]))
-    together = conform(rows, spec).select(*keys)
-    if table.exists():
-        together = together.unionByName(table.read().select(*keys))
-    clashes = [checks.check_primary_key(together, spec)] + ([checks.check_unique_key(together, spec)] if spec.unique else [])
-    clashes = union_all(clash.drop("copies", "first_id") for clash in clashes)
-    if table.exists():
-        clashes = clashes.join(rows.select(F.col(spec.id).alias("row_id")), "row_id", "left_semi")
-    return checks.check_rows_and_parents(rows, spec, parents, as_of).unionByName(clashes).distinct()
-
-
-def append_rows(
-    table: Table,
-    spec: TableSpec,
-    batch: DataFrame,
-    parents: Mapping[str, DataFrame],
-    as_of: date = AS_OF,
-    order: Sequence[Column | str] | None = None,
+def check_insert(
+    rows: DataFrame, spec: TableSpec, stored: DataFrame | None, parents: Mapping[str, DataFrame], as_of: date
 ) -> DataFrame:
-    """Insert a batch whole or, if any row breaks a constraint, not at all. Returns the violations.
-
-    The batch may omit columns. If it omits the id, its rows are numbered on from the highest stored id along
-    `order`, which is all of its columns unless given.
-    """
-    rows = apply_defaults(batch, spec, as_of)
-    if spec.id not in rows.columns:
-        after = highest_id(table.read(), spec.id) if table.exists() else 0
-        rows = assign_ids(rows, spec.id, order or batch.columns, after)
-    violations = materialize(check_insert(rows, spec, table, parents, as_of))
-    if violations.isEmpty():
-        table.append(conform(rows, spec))
-    return violations
+    """The violations that adding complete `rows` to the `stored` ones, if there are any, would cause."""
+    keys = conform(rows, spec).select(spec.id, *spec.unique)
+    together = keys if stored is None else keys.unionByName(stored.select(*keys.columns))
+    clashes = checks.check_primary_key(together, spec).drop("copies")
+    if spec.unique:
+        clashes = clashes.unionByName(checks.check_unique_key(together, spec).select(*clashes.columns))
+    if stored is not None:
+        clashes = clashes.join(keys.withColumnRenamed(spec.id, "row_id"), "row_id", "left_semi")
+    return checks.check_rows_and_parents(rows, spec, parents, as_of).unionByName(clashes).distinct()
 
 
 def screen_feed(feed: DataFrame, spec: TableSpec, as_of: date) -> DataFrame:

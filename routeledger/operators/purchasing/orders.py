@@ -37,9 +37,13 @@ def deliveries(receipt_lines: DataFrame, *columns: str) -> DataFrame:
 
 def with_delivered(lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
     """The order lines with a positive quantity, with `qty_delivered`: what has arrived, at most what was ordered."""
-    arrived = deliveries(receipt_lines, "order_line_id").groupBy("order_line_id").agg(F.sum("qty_received").alias("arrived"))
+    arrived = (
+        deliveries(receipt_lines, "order_line_id").groupBy("order_line_id").agg(F.sum("qty_received").alias("arrived"))
+    )
     joined = lines.where(F.col("qty_ordered") > 0).join(arrived, "order_line_id", "left")
-    return joined.withColumn("qty_delivered", F.least(F.coalesce("arrived", F.lit(0)), "qty_ordered").cast("int")).drop("arrived")
+    return joined.withColumn(
+        "qty_delivered", F.least(F.coalesce("arrived", F.lit(0)), "qty_ordered").cast("int")
+    ).drop("arrived")
 
 
 def order_progress(orders: DataFrame, delivered_lines: DataFrame) -> DataFrame:

@@ -48,7 +48,9 @@ def audit_receipts(receipt_lines: DataFrame, receipts: DataFrame, lines: DataFra
 def duplicate_invoices(receipts: DataFrame, orders: DataFrame) -> DataFrame:
     """The invoices of a vendor that stand on more than one receipt, whatever their case, spaces and punctuation."""
     invoiced = receipts.withColumn("invoice_key", invoice_key("invoice_no")).where(F.col("invoice_key") != "")
-    invoices = invoiced.join(once(orders, "order_id", "vendor_id").dropna(), "order_id").groupBy("vendor_id", "invoice_key")
+    invoices = invoiced.join(once(orders, "order_id", "vendor_id").dropna(), "order_id").groupBy(
+        "vendor_id", "invoice_key"
+    )
     return invoices.agg(
         F.sort_array(F.collect_set("receipt_id")).alias("receipt_ids"),
         F.size(F.collect_set("order_id")).cast("long").alias("order_count"),
@@ -76,7 +78,9 @@ def price_variance(receipt_lines: DataFrame, receipts: DataFrame, lines: DataFra
     ).withColumn("variance", (F.col("paid_value") - F.col("agreed_value")).cast(MONEY))
 
 
-def payables_schedule(receipt_lines: DataFrame, receipts: DataFrame, orders: DataFrame, vendors: DataFrame) -> DataFrame:
+def payables_schedule(
+    receipt_lines: DataFrame, receipts: DataFrame, orders: DataFrame, vendors: DataFrame
+) -> DataFrame:
     """What falls due to each vendor on each day, without tax. Unknown terms count as cash and are marked."""
     credit_days = F.coalesce(*(F.when(F.col("payment_terms") == terms, days) for terms, days in CREDIT_DAYS.items()))
     due_on = F.date_add("received_on", F.coalesce("credit_days", F.lit(0)))
@@ -104,9 +108,14 @@ def lead_time_quantiles(receipts: DataFrame, orders: DataFrame) -> DataFrame:
         .withColumn("hours", lead_time.cast("decimal(18,6)").cast("double") / 3600)
         .where(F.col("hours") >= 0)
         .groupBy("vendor_id")
-        .agg(F.count("*").alias("receipt_count"), F.percentile_approx("hours", shares, _PERCENTILE_ACCURACY).alias("hours"))
+        .agg(
+            F.count("*").alias("receipt_count"),
+            F.percentile_approx("hours", shares, _PERCENTILE_ACCURACY).alias("hours"),
+        )
+    )
+    estimates = (
+        F.col("hours")[place].alias(f"p{percentile}_hours") for place, percentile in enumerate(LEAD_TIME_PERCENTILES)
     )
-    estimates = (F.col("hours")[place].alias(f"p{percentile}_hours") for place, percentile in enumerate(LEAD_TIME_PERCENTILES))
     return vendors.select("vendor_id", "receipt_count", *estimates)
 
 

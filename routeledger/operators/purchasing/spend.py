@@ -41,7 +41,9 @@ def spend_rollup(lines: DataFrame, orders: DataFrame, skus: DataFrame) -> DataFr
 
 def sku_abc_classes(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each SKU's spend, its `place` by spend, the share up to and including it, and its class."""
-    bought = join_back(priced_lines(lines, "sku_id").dropna(subset="sku_id"), live_orders(orders), "order_id", "left_semi")
+    bought = join_back(
+        priced_lines(lines, "sku_id").dropna(subset="sku_id"), live_orders(orders), "order_id", "left_semi"
+    )
     by_spend = [F.desc("spend"), "sku_id"]
     spans = cut_into_spans(bought.groupBy("sku_id").agg(money_sum("subtotal").alias("spend")), by_spend)
     ranked = running_sums(spans, [], by_spend, place=F.lit(1), spent=F.col("spend"))
@@ -75,7 +77,12 @@ def missed_savings(lines: DataFrame, orders: DataFrame, lookback_days: int = LOO
     best = bought.groupBy(*day).agg(F.min(offer).alias("offer")).withColumn("offer", F.min("offer").over(days_before))
     markup = F.col("unit_price") - F.col("best_price")
     return bought.join(best.select(*day, "offer.*"), day).where(markup > 0).select(
-        "order_line_id", "sku_id", "unit_price", "best_price", "best_vendor_id", (markup * F.col("qty_ordered")).alias("excess")
+        "order_line_id",
+        "sku_id",
+        "unit_price",
+        "best_price",
+        "best_vendor_id",
+        (markup * F.col("qty_ordered")).alias("excess"),
     )
 
 

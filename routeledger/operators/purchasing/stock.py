@@ -35,14 +35,18 @@ def assign_lots(receipt_lines: DataFrame, lines: DataFrame, known_lots: DataFram
 
     That is the lowest known id of their lot. New lots are numbered on from the highest, by their first line.
     """
-    arrivals = materialize(unregistered(receipt_lines).drop("lot_id").distinct().join(line_skus(lines), "order_line_id"))
+    arrivals = materialize(
+        unregistered(receipt_lines).drop("lot_id").distinct().join(line_skus(lines), "order_line_id")
+    )
     matched = materialize(
         arrivals.groupBy(*LOT)
         .agg(F.min("receipt_line_id").alias("first_line_id"))
         .join(known_lots.groupBy(*LOT).agg(F.min("lot_id").alias("lot_id")), LOT, "left")
     )
     is_new = F.col("lot_id").isNull()
-    created = assign_ids(matched.where(is_new).drop("lot_id"), "lot_id", ["first_line_id"], highest_id(known_lots, "lot_id"))
+    created = assign_ids(
+        matched.where(is_new).drop("lot_id"), "lot_id", ["first_line_id"], highest_id(known_lots, "lot_id")
+    )
     return arrivals.join(matched.where(~is_new).unionByName(created), LOT).select(*receipt_lines.columns, "sku_id")
 
 
@@ -53,14 +57,18 @@ def lot_changes(lots: DataFrame, postings: DataFrame) -> DataFrame:
     lot that postings created has their earliest dates; any other keeps its own.
     """
     posted = postings.groupBy("lot_id", *LOT).agg(
-        F.sum("qty_received").alias("posted_qty"), F.min("expires_on").alias("expires_on"), F.min("made_on").alias("made_on")
+        F.sum("qty_received").alias("posted_qty"),
+        F.min("expires_on").alias("expires_on"),
+        F.min("made_on").alias("made_on"),
     )
     joined = posted.join(lots.select("lot_id", F.struct(*lots.columns).alias("old")), "lot_id", "left")
     is_new = F.col("old").isNull() | (F.col("old.action") == "inserted")
     added = F.col("posted_qty") - F.coalesce("old.posted_qty", F.lit(0))
     dates = {name: F.when(is_new, F.col(name)).otherwise(F.col(f"old.{name}")) for name in ("expires_on", "made_on")}
     action = F.when(is_new, "inserted").otherwise("updated")
-    changed = joined.where(added != 0).withColumns({**dates, "qty": F.coalesce("old.qty", F.lit(0)) + added, "action": action})
+    changed = joined.where(added != 0).withColumns(
+        {**dates, "qty": F.coalesce("old.qty", F.lit(0)) + added, "action": action}
+    )
     return changed.select(*lots.columns)
 
 

@@ -63,7 +63,11 @@ def vendor_changes(stored: DataFrame, registrations: DataFrame, as_of: date) ->
     )
     # Vendors without an id sort first, so they take the next numbers; the others keep their own.
     numbered = assign_ids(merged.drop("old"), "next_id", ["new_id", "first_vendor_id"], highest_id(stored, "new_id"))
-    return numbered.withColumn("new_id", F.coalesce("new_id", "next_id")).fillna({"is_active": True}).select(*stored.columns)
+    return (
+        numbered.withColumn("new_id", F.coalesce("new_id", "next_id"))
+        .fillna({"is_active": True})
+        .select(*stored.columns)
+    )
 
 
 def duplicate_vendors(vendors: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -74,7 +78,9 @@ def duplicate_vendors(vendors: DataFrame, task_edges: int = TASK_EDGES) -> DataF
     marks = _marks(vendors)
     shared = marks.groupBy("mark").agg(F.min("vendor_id").alias("dst"), F.max("vendor_id").alias("highest"))
     linked = join_back(marks, shared.where(F.col("dst") < F.col("highest")), "mark")
-    links = materialize(linked.select(F.lit(0).cast("long").alias("graph"), F.col("vendor_id").alias("src"), "dst").distinct())
+    links = materialize(
+        linked.select(F.lit(0).cast("long").alias("graph"), F.col("vendor_id").alias("src"), "dst").distinct()
+    )
     members = materialize(weak_components(links, task_edges))
     groups = join_back(members, component_sizes(members), COMPONENT).withColumnRenamed("node", "vendor_id")
     return vendors.join(groups, "vendor_id", "left").select(
@@ -116,7 +122,9 @@ def _marks(vendors: DataFrame) -> DataFrame:
     name, place = F.col("name"), F.col("place")
     exact = F.array(*(F.when(F.col(key) != "", F.concat(F.lit(f"{key}:"), key)) for key in ("tax", "name")))
     gapped = F.array(*(F.overlay(name, F.lit("?"), place, replaced) for replaced in (0, 1)))
-    places = keys.where(F.length(name) >= FUZZY_NAME_LENGTH).withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
+    places = keys.where(F.length(name) >= FUZZY_NAME_LENGTH).withColumn(
+        "place", F.explode(F.sequence(F.lit(1), F.length(name) + 1))
+    )
 
     def listed(rows: DataFrame, marks: Column) -> DataFrame:
         return rows.select("vendor_id", F.explode(marks).alias("mark")).dropna()

@@ -45,13 +45,17 @@ def line_subtotal(lines: DataFrame) -> DataFrame:
 def order_overview(orders: DataFrame, vendors: DataFrame, users: DataFrame) -> DataFrame:
     """Orders with their vendor and author. Cancelled orders and inactive vendors stay."""
     orders = orders.dropDuplicates(["order_id"])
-    return orders.sparkSession.sql(VIEWS["order_overview"], purchase_orders=orders, vendor_master=vendors, staff_users=users)
+    return orders.sparkSession.sql(
+        VIEWS["order_overview"], purchase_orders=orders, vendor_master=vendors, staff_users=users
+    )
 
 
 def order_line_details(lines: DataFrame, orders: DataFrame, skus: DataFrame) -> DataFrame:
     """Order lines with their product, the quantity still to receive and their subtotal."""
     orders = orders.select("order_id", "order_no", "status").distinct()
-    return lines.sparkSession.sql(VIEWS["order_line_details"], order_lines=lines.distinct(), purchase_orders=orders, sku_catalog=skus)
+    return lines.sparkSession.sql(
+        VIEWS["order_line_details"], order_lines=lines.distinct(), purchase_orders=orders, sku_catalog=skus
+    )
 
 
 def active_vendors(vendors: DataFrame, contacts: DataFrame) -> DataFrame:

@@ -131,7 +131,8 @@ def changed_pairs(old_stops: DataFrame, new_stops: DataFrame) -> DataFrame:
 
     Only a changed stop is paired with the others of its route, so the work follows the size of the change.
     """
-    old, new = (stops.select(*STOP, F.struct("lat", "lng").alias(name)) for name, stops in (("old", old_stops), ("new", new_stops)))
+    position = F.struct("lat", "lng")
+    old, new = old_stops.select(*STOP, position.alias("old")), new_stops.select(*STOP, position.alias("new"))
     stop = F.struct("stop_id", "old", "new", (~F.col("old").eqNullSafe(F.col("new"))).alias("changed"))
     stops = old.join(new, STOP, "full").select("route_id", stop.alias("stop"))
     changed = spread(stops.where("stop.changed").withColumnRenamed("stop", "moved"))
@@ -207,7 +208,8 @@ def _on_streets(
 ) -> DataFrame:
     """Bring each stripe together with its route's streets and add the lists that `search` returns.
 
-    `search` is given the streets, the node of every stop and the stripe's origins. Without streets, the lists are null.
+    `search` is given the streets, the node of every stop and the stripe's origins. A route without streets gets
+    null lists.
     """
     added = StructType.fromDDL(schema)
     added_fields, stripe_origins = list(to_arrow_schema(added)), _STRIPE_ORIGINS

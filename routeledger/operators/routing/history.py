@@ -77,7 +77,9 @@ def last_generations(history: DataFrame, count: int = LAST_GENERATIONS) -> DataF
 def best_generation(history: DataFrame) -> DataFrame:
     """The first generation in which each search reached its least length."""
     best = history.groupBy("route_id").agg(F.min(F.struct("best_mm", "generation")).alias("best"))
-    return best.select("route_id", F.col("best.generation").alias("best_generation"), metres("best.best_mm").alias("best_m"))
+    return best.select(
+        "route_id", F.col("best.generation").alias("best_generation"), metres("best.best_mm").alias("best_m")
+    )
 
 
 def search_diversity(candidates: DataFrame) -> DataFrame:

@@ -13,6 +13,10 @@ START_COLOR, START_LABEL = "green", "INICIO | %s"
 END_COLOR, END_LABEL = "red", "FIN | %s"
 VIA_COLOR, VIA_LABEL = "blue", "Paso %d: %s"
 
+_DESCRIPTION = """
+    geometry struct<type: string>, properties struct<route_id: bigint, seq: int, label: string, color: string>
+"""
+
 
 def route_features(tours: DataFrame, traced_legs: DataFrame) -> DataFrame:
     """One `feature` per leg and per stop, with the properties `route_id`, `seq`, `label` and `color`."""
@@ -22,10 +26,11 @@ def route_features(tours: DataFrame, traced_legs: DataFrame) -> DataFrame:
 
 def describe_features(features: DataFrame) -> DataFrame:
     """Put each feature's properties beside it as columns, with its `kind`: "leg" or "stop"."""
-    schema = "geometry struct<type: string>, properties struct<route_id: bigint, seq: int, label: string, color: string>"
-    parsed = features.select(F.inline(F.array(F.from_json("feature", schema))), "feature")
+    parsed = features.select(F.inline(F.array(F.from_json("feature", _DESCRIPTION))), "feature")
     kind = F.when(F.col("geometry.type") == "Point", "stop").otherwise("leg").alias("kind")
-    return parsed.select("properties.route_id", kind, "properties.seq", "properties.label", "properties.color", "feature")
+    return parsed.select(
+        "properties.route_id", kind, "properties.seq", "properties.label", "properties.color", "feature"
+    )
 
 
 def _leg_lines(legs: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def junctions(raw_edges: DataFrame) -> DataFrame:
         return F.struct(F.col(name).alias("node_id"), position.alias("position"), way_out.alias("exit"))
 
     way_out = F.struct("dst", millimetres("length_m").alias("length_mm"))
-    ends = raw_edges.where(is_drivable()).select("area_id", F.inline(F.array(end("src", way_out), end("dst", F.lit(None)))))
+    both_ends = F.inline(F.array(end("src", way_out), end("dst", F.lit(None))))
+    ends = raw_edges.where(is_drivable()).select("area_id", both_ends)
     nodes = ends.groupBy("node_id", "area_id").agg(F.min("position").alias("at"), F.collect_set("exit").alias("exits"))
     return nodes.select("area_id", "node_id", "at.lat", "at.lng", "exits")
 
@@ -143,7 +144,9 @@ def clip_points(points: DataFrame, centres: DataFrame, clip_m: float, lat: str =
         return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
 
     boxes = centres.withColumn("tile_row", tiles("center_lat", F.lit(side), 90.0, F.lit(side)))
-    boxes = boxes.withColumn("tile_column", tiles("center_lng", side / F.cos(F.radians("center_lat")), 180.0, tile_width))
+    boxes = boxes.withColumn(
+        "tile_column", tiles("center_lng", side / F.cos(F.radians("center_lat")), 180.0, tile_width)
+    )
     tiled = points.withColumn("tile_row", F.floor(F.col(lat) / side))
     tiled = tiled.withColumn("tile_column", F.floor(F.col(lng) / tile_width))
     near = tiled.join(boxes, ["tile_row", "tile_column", "area_id"])

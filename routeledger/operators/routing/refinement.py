@@ -31,7 +31,9 @@ def optimality_gap(routes: DataFrame, solutions: DataFrame, exact_vias: int = EX
         optimum = shortest_length(legs) if via_count <= exact_vias else None
         return route.route_id, via_count, mean_length(legs), spanning_length(legs), optimum
 
-    judged = _map_matrices(routes, bounds, "route_id bigint, via_count int, mean_mm double, tree_mm bigint, optimum_mm bigint")
+    judged = _map_matrices(
+        routes, bounds, "route_id bigint, via_count int, mean_mm double, tree_mm bigint, optimum_mm bigint"
+    )
     target = F.coalesce("optimum_mm", "tree_mm")
     return judged.join(solutions.select("route_id", "dist_mm"), "route_id", "left").select(
         "route_id",
@@ -56,11 +58,17 @@ def improve_by_reversal(routes: DataFrame, solutions: DataFrame) -> DataFrame:
     return _map_matrices(starts, polish, schema, "visits", "dist_mm")
 
 
-def _map_matrices(routes: DataFrame, solve: Callable[[NamedTuple, np.ndarray], tuple], schema: str, *columns: str) -> DataFrame:
+def _map_matrices(
+    routes: DataFrame, solve: Callable[[NamedTuple, np.ndarray], tuple], schema: str, *columns: str
+) -> DataFrame:
     """One row from each route, made by `solve` from the route's `columns` and its square matrix."""
 
     def solve_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([solve(route, route.leg_mm.reshape(len(route.stop_ids), -1)) for route in batch.itertuples()])
+            yield pd.DataFrame(
+                [solve(route, route.leg_mm.reshape(len(route.stop_ids), -1)) for route in batch.itertuples()]
+            )
 
-    return ensure_matrix(spread(routes)).select("route_id", "stop_ids", "leg_mm", *columns).mapInPandas(solve_all, schema)
+    return (
+        ensure_matrix(spread(routes)).select("route_id", "stop_ids", "leg_mm", *columns).mapInPandas(solve_all, schema)
+    )

@@ -24,7 +24,9 @@ def in_driving_order(routes: DataFrame, solutions: DataFrame) -> DataFrame:
     """The tour of each route that has a solution, with the length of each leg in `driven_mm`."""
     solved = routes.join(solutions.select("route_id", "visits"), "route_id")
     ends = F.array(F.lit(0)), F.array(F.size("stop_ids") - 1)
-    solved = solved.withColumn("places", F.concat(ends[0], F.transform("visits", lambda stop: stop_place(stop)), ends[1]))
+    solved = solved.withColumn(
+        "places", F.concat(ends[0], F.transform("visits", lambda stop: stop_place(stop)), ends[1])
+    )
     places = F.col("places")
 
     def reordered(name: str) -> Column:
@@ -70,7 +72,9 @@ def saved_pct(dist_mm: str = "dist_mm") -> Column:
 
 
 def route_improvement(outcomes: DataFrame) -> DataFrame:
-    return outcomes.select("route_id", metres("random_mm").alias("random_m"), metres("dist_mm").alias("best_m"), saved_pct())
+    return outcomes.select(
+        "route_id", metres("random_mm").alias("random_m"), metres("dist_mm").alias("best_m"), saved_pct()
+    )
 
 
 def compare_routes(outcomes: DataFrame) -> DataFrame:
@@ -116,7 +120,9 @@ def run_summary(outcomes: DataFrame, params: SearchParams | None = None) -> Data
 def street_usage(traced_legs: DataFrame) -> DataFrame:
     """How often, and by how many routes, each street is driven in each direction."""
     passes = _passes(traced_legs).where(F.col("dst").isNotNull())
-    return passes.groupBy(*_STREET).agg(F.count("*").alias("pass_count"), F.count_distinct("route_id").alias("route_count"))
+    return passes.groupBy(*_STREET).agg(
+        F.count("*").alias("pass_count"), F.count_distinct("route_id").alias("route_count")
+    )
 
 
 def drive_times(traced_legs: DataFrame, timed_edges: DataFrame) -> DataFrame:

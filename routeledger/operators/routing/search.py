@@ -68,11 +68,12 @@ def optimize_routes(
     Legs are great circles unless the routes carry a matrix. The state is saved every `save_every` generations, or
     only at the end; either way a lost task repeats only its own searches.
     """
-    settings = F.array(*(F.struct(F.lit(trial.seed).alias("seed"), F.lit(trial.population).alias("size")) for trial in trials))
-    searches = ensure_matrix(spread(routes)).select("*", F.posexplode(settings).alias("trial", "settings"))
-    cand_ids = F.sequence(F.lit(0), F.col("settings.size") - 1)
-    population = F.transform(cand_ids, lambda cand_id: random_order(F.col("settings.seed"), cand_id))
-    return _run_in_rows(searches.withColumns({"generation": F.lit(1), "population": population}), trials, save_every, save)
+    seed = F.lit([trial.seed for trial in trials])[F.col("trial")]
+    size = F.lit([trial.population for trial in trials])[F.col("trial")]
+    population = F.transform(F.sequence(F.lit(0), size - 1), lambda cand_id: random_order(seed, cand_id))
+    searches = ensure_matrix(spread(routes)).withColumn("trial", F.explode(F.lit(list(range(len(trials))))))
+    searches = searches.withColumns({"generation": F.lit(1), "population": population})
+    return _run_in_rows(searches, trials, save_every, save)
 
 
 def resume_searches(
@@ -104,14 +105,14 @@ def resume_searches(
     return SearchResult(solutions.join(before, "route_id"), union_all(result.history for result in results))
 
 
-def _run_in_rows(searches: DataFrame, trials: Sequence[SearchParams], save_every: int | None, save: Save) -> SearchResult:
+def _run_in_rows(
+    searches: DataFrame, trials: Sequence[SearchParams], save_every: int | None, save: Save
+) -> SearchResult:
     if save_every is not None and save_every < 1:
         raise ValueError("save_every must be at least 1")
     schema = StructType.fromDDL(STATE_SCHEMA)
-    given = searches.columns
-    searches = searches.select(
-        *((F.col(field.name) if field.name in given else F.lit(None)).cast(field.dataType).alias(field.name) for field in schema)
-    )
+    searches = searches.withColumns({name: F.lit(None) for name in schema.names if name not in searches.columns})
+    searches = searches.select(*(F.col(field.name).cast(field.dataType) for field in schema))
     advance = partial(evolution.advance, trials=trials, steps=save_every)
     is_running, states = F.col("population").isNotNull(), []
     for number in count(1):
@@ -125,12 +126,15 @@ def _run_in_rows(searches: DataFrame, trials: Sequence[SearchParams], save_every
     return SearchResult(_as_solutions(saved.where(~is_running)), saved.select("route_id", "trial", F.inline("history")))
 
 
-def _run_in_tables(members: DataFrame, running: DataFrame, routes: DataFrame, params: SearchParams, save: Save) -> SearchResult:
+def _run_in_tables(
+    members: DataFrame, running: DataFrame, routes: DataFrame, params: SearchParams, save: Save
+) -> SearchResult:
     """Advance scored populations one generation per step, each spread over the cluster."""
     routes = materialize(routes.join(running, "route_id", "left_semi"))
     progress, history = running, _as_history(members)
     for number in count(1):
-        members = save(f"generation_{number}", next_generation(members, routes, params).select(*CANDIDATE, "visits", "dist_mm"))
+        bred = next_generation(members, routes, params).select(*CANDIDATE, "visits", "dist_mm")
+        members = save(f"generation_{number}", bred)
         progress = save(f"progress_{number}", _merge_progress(progress.unionByName(_progress(members))))
         history = save(f"history_{number}", history.unionByName(_as_history(members)))
         running = progress.where(_goes_on(params))
@@ -147,7 +151,9 @@ def _progress(scored: DataFrame) -> DataFrame:
 def _merge_progress(rows: DataFrame, *tie_break: str) -> DataFrame:
     best = F.min(F.struct("dist_mm", "best_generation", *tie_break, "visits"))
     routes = rows.groupBy("route_id").agg(F.max("generation").alias("generation"), best.alias("best"))
-    return routes.select("route_id", F.lit(0).alias("trial"), "generation", "best.visits", "best.dist_mm", "best.best_generation")
+    return routes.select(
+        "route_id", F.lit(0).alias("trial"), "generation", "best.visits", "best.dist_mm", "best.best_generation"
+    )
 
 
 def _goes_on(params: SearchParams) -> Column:

@@ -29,7 +29,9 @@ _MAX_PASSES = 20
 _ZONE = ["area_id", "zone_no"]
 
 
-def cluster_zones(points: DataFrame, zone_points: int = ZONE_POINTS, block_zones: int = BLOCK_ZONES, seed: int = 42) -> DataFrame:
+def cluster_zones(
+    points: DataFrame, zone_points: int = ZONE_POINTS, block_zones: int = BLOCK_ZONES, seed: int = 42
+) -> DataFrame:
     """Give each point that has an area its `zone_no` and the zone's centre. An area has one zone per `zone_points`.
 
     A large area is cut into blocks of neighbouring points, which are clustered on their own. Passes over the whole

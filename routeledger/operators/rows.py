@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeledger.session import fixed_task_count
 from routeledger.sources.scratch import materialize
 
 
@@ -75,6 +76,4 @@ def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
 
     Adaptive execution sizes tasks by bytes and would leave such rows to a few cores; a fixed count prevents that.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *key)
+    return rows.repartition(fixed_task_count(rows.sparkSession), *key)

@@ -43,7 +43,10 @@ def plan_collection_routes(
     searched = feed_tag(spark, data_dir, *feeds, settings=(clip_m, params, save_every))
 
     raw_stops = read_feed(spark, data_dir, "route_stops")
-    raw_edges = read_feed(spark, data_dir, "road_edges") if use_roads else spark.createDataFrame([], FEED_SCHEMAS["road_edges"])
+    if use_roads:
+        raw_edges = read_feed(spark, data_dir, "road_edges")
+    else:
+        raw_edges = spark.createDataFrame([], FEED_SCHEMAS["road_edges"])
     validated = {
         "routes": stops.pack_routes(raw_stops, with_names=True),
         "junctions": network.junctions(raw_edges),
@@ -71,11 +74,15 @@ def plan_collection_routes(
 
     tables = {"snaps": snapped_nodes(matrix), **_report_tables(outcomes, tours, result.history, params)}
     features = maps.route_features(tours, distances.trace_legs(tours, junctions, clip_m))
-    writes = [partial(out.publish_all, tables, searched), partial(out.publish_lines, "map_features", features, searched)]
+    writes = [
+        partial(out.publish_all, tables, searched), partial(out.publish_lines, "map_features", features, searched)
+    ]
     return side_by_side(spark, writes)[0]["solutions"]
 
 
-def _report_tables(outcomes: DataFrame, tours: DataFrame, generations: DataFrame, params: SearchParams) -> dict[str, DataFrame]:
+def _report_tables(
+    outcomes: DataFrame, tours: DataFrame, generations: DataFrame, params: SearchParams
+) -> dict[str, DataFrame]:
     solutions = outcomes.select(
         "route_id",
         F.size("visits").alias("via_count"),

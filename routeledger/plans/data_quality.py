@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,8 +82,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rows that name a parent which does not exist."""
+    feed = cache(partial(read_feed, spark, data_dir))
     orphans = (
-        checks.check_foreign_key(read_feed(spark, data_dir, spec.name), spec, key, read_feed(spark, data_dir, key.parent))
+        checks.check_foreign_key(feed(spec.name), spec, key, feed(key.parent))
         for spec in TABLES
         for key in spec.foreign_keys
     )

@@ -1,4 +1,7 @@
-"""The results of the data quality jobs in DuckDB SQL. The rules are stated afresh, so a slip in their declaration shows."""
+"""The results of the data quality jobs in DuckDB SQL.
+
+The rules are stated afresh here, so that a slip in their declaration shows.
+"""
 
 _IDS = {
     "vendor_master": "vendor_id",
@@ -38,13 +41,16 @@ KNOWN_ORDER_STATUS = "status IN ('Pendiente', 'Aprobada', 'Recibida', 'Recibida
 
 
 def _failing(table: str, rule: str, condition: str) -> str:
-    return f"SELECT DISTINCT '{table}' AS table_name, '{rule}' AS rule, {_IDS[table]} AS row_id FROM {table} WHERE {condition}"
+    return f"""
+    SELECT DISTINCT '{table}' AS table_name, '{rule}' AS rule, {_IDS[table]} AS row_id
+    FROM {table} WHERE {condition}"""
 
 
 def _sharing(table: str, rule: str, *key: str) -> str:
     return f"""
     SELECT '{table}', '{rule}', {_IDS[table]}, count(*) OVER (PARTITION BY {", ".join(key)}) AS copies
-    FROM (SELECT DISTINCT * FROM {table}) WHERE {" AND ".join(f"{name} IS NOT NULL" for name in key)} QUALIFY copies > 1"""
+    FROM (SELECT DISTINCT * FROM {table}) WHERE {" AND ".join(f"{name} IS NOT NULL" for name in key)}
+    QUALIFY copies > 1"""
 
 
 def _union(*queries: str) -> str:

@@ -23,7 +23,9 @@ def read_road_matrix(spark: SparkSession, data_dir: str, clip_m: float = network
 
 def snapped_nodes(matrix: DataFrame) -> DataFrame:
     """The node that each stop of a road matrix was snapped to."""
-    return matrix.where(F.col("from_id") == F.col("to_id")).select("route_id", F.col("from_id").alias("stop_id"), "node_id")
+    return matrix.where(F.col("from_id") == F.col("to_id")).select(
+        "route_id", F.col("from_id").alias("stop_id"), "node_id"
+    )
 
 
 def haversine_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,9 @@ def build_distance_matrix(
     Writes `distances` and `snaps`. The path search has no step limit, so "no path" is never an unfinished search.
     """
     out = Output(spark, out_dir)
-    matrix = out.publish("distances", read_road_matrix(spark, data_dir, clip_m).select(*PAIR, "dist_m", "source", "node_id"))
+    matrix = out.publish(
+        "distances", read_road_matrix(spark, data_dir, clip_m).select(*PAIR, "dist_m", "source", "node_id")
+    )
     out.publish("snaps", snapped_nodes(matrix))
     return matrix.drop("node_id")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date, datetime, timezone
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -28,7 +27,8 @@ def learn_road_speeds(spark: SparkSession, data_dir: str, out_dir: str | None =
     A fifth of the posted streets are held out as the "test" fold. The model is saved under `road_speed_model`.
     """
     edges = materialize(road_speeds.edges_with_folds(read_feed(spark, data_dir, "road_edges")))
-    model = _save_tables(road_speeds.fit(edges.where(F.col("fold") == "train")), Output(spark, out_dir), "road_speed_model")
+    fitted = road_speeds.fit(edges.where(F.col("fold") == "train"))
+    model = Output(spark, out_dir).subfolder("road_speed_model").publish_all(fitted)
     return road_speeds.predict(edges, model).select(*EDGE, "fold", "predicted_kph")
 
 
@@ -41,7 +41,8 @@ def learn_road_distance(spark: SparkSession, data_dir: str, out_dir: str | None
     pairs = read_road_matrix(spark, data_dir).where(F.col("from_id") != F.col("to_id"))
     places = "area_id", "from_lat", "from_lng", "to_lat", "to_lng"
     trips = materialize(pairs.select(*PAIR, fold.alias("fold"), metres("road_mm").alias("road_m"), *places))
-    model = _save_tables(road_distance.fit(trips.where(F.col("fold") == "train")), Output(spark, out_dir), "road_distance_model")
+    fitted = road_distance.fit(trips.where(F.col("fold") == "train"))
+    model = Output(spark, out_dir).subfolder("road_distance_model").publish_all(fitted)
     return road_distance.predict(trips, model).drop(*places)
 
 
@@ -53,7 +54,8 @@ def predict_late_orders(
     Each run saves its model, the vendors' records and the regression, in a new folder under `late_order_model`.
     """
     out = Output(spark, out_dir)
-    due = materialize(late_orders.due_orders(*read_feeds(spark, data_dir, "purchase_orders", "order_lines", "receipts"), as_of))
+    feeds = read_feeds(spark, data_dir, "purchase_orders", "order_lines", "receipts")
+    due = materialize(late_orders.due_orders(*feeds, as_of))
     past, recent = due.where(F.col("expected_on") < cutoff), due.where(F.col("issued_on") >= cutoff)
 
     folder = f"late_order_model/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
@@ -63,10 +65,9 @@ def predict_late_orders(
     return late_orders.predict(recent, records, model).select("order_id", "is_late", "late_probability")
 
 
-def forecast_sku_demand(spark: SparkSession, data_dir: str, first_month: date = date(2026, 4, 1), months: int = 3) -> DataFrame:
+def forecast_sku_demand(
+    spark: SparkSession, data_dir: str, first_month: date = date(2026, 4, 1), months: int = 3
+) -> DataFrame:
     """Forecast every SKU's monthly order quantity from the orders issued before `first_month`."""
-    return demand.forecast(demand.monthly_demand(*read_feeds(spark, data_dir, "order_lines", "purchase_orders")), first_month, months)
-
-
-def _save_tables(tables: Mapping[str, DataFrame], out: Output, name: str) -> dict[str, DataFrame]:
-    return Output(out.spark, out.path(name)).publish_all(tables)
+    monthly = demand.monthly_demand(*read_feeds(spark, data_dir, "order_lines", "purchase_orders"))
+    return demand.forecast(monthly, first_month, months)

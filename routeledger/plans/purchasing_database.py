@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from routeledger.operators.purchasing import loading, views
-from routeledger.operators.purchasing.database import create_tables, fill_table
+from routeledger.operators.purchasing.database import Database
 from routeledger.operators.purchasing.schema import AS_OF, MASTER_DATA, TABLES, TIERS, TableSpec
 from routeledger.operators.rows import as_lookup, union_all
 from routeledger.sources import files
@@ -19,7 +17,7 @@ from routeledger.sources.feeds import read_feed
 from routeledger.sources.scratch import materialize
 from routeledger.sources.tables import Output, side_by_side
 
-__all__ = ["rebuild_purchasing_database"]
+__all__ = ["rebuild_purchasing_database", "register_views"]
 
 # The master data that the views join. They get their own copy, so they stay as they are when a feed is replaced.
 _VIEWED_MASTER_DATA = ("staff_users", "sku_catalog")
@@ -34,30 +32,41 @@ def rebuild_purchasing_database(
     their verdict and the rules they break. Every run starts from empty tables, so it ends in the same state whatever
     an earlier run left behind. Returns the loaded and rejected rows of each table and view, counted from storage.
     """
-    out = Output(spark, out_dir)
-    folder = files.make_folder(spark, out.path("tables", uuid.uuid4().hex))
-    create_tables(spark, database, folder)
-    relations = {spec.name: f"{database}.{spec.name}" for spec in TABLES}
-    feeds = {name: read_feed(spark, data_dir, name) for name in (*relations, *MASTER_DATA)}
+    out, target = Output(spark, out_dir), Database(spark, database)
+    folder = target.create_tables(out.path("tables"))
+    feeds = {name: read_feed(spark, data_dir, name) for name in (*target.relations, *MASTER_DATA)}
     rejects = _find_rejects(spark, feeds, as_of)
 
     def load(spec: TableSpec) -> None:
-        fill_table(feeds[spec.name].join(rejects[spec], spec.id, "left_anti").distinct(), spec, database, folder)
+        target.store(spec, feeds[spec.name].join(rejects[spec], spec.id, "left_anti").distinct())
 
     refused = {spec.name: feeds[spec.name].join(rejects[spec], spec.id).distinct() for spec in TABLES}
     copies = {name: files.join(folder, name) for name in _VIEWED_MASTER_DATA}
     quarantine, *_ = side_by_side(
         spark,
         [
-            partial(Output(spark, out.path("quarantine")).publish_all, refused),
+            partial(out.subfolder("quarantine").publish_all, refused),
             *(partial(load, spec) for spec in TABLES),
             *(partial(feeds[name].write.parquet, path) for name, path in copies.items()),
         ],
     )
-    views.register_views(spark, relations | {name: f"parquet.`{path}`" for name, path in copies.items()}, database)
+    relations = target.relations | {name: f"parquet.`{path}`" for name, path in copies.items()}
+    views.register_views(spark, relations, database)
     return _count_rows(spark, database, quarantine)
 
 
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the three views for this session straight on the feeds, without loading them, and count their rows."""
+    relations = {name: f"{name}_feed" for name in (*(spec.name for spec in TABLES), *_VIEWED_MASTER_DATA)}
+    for name, relation in relations.items():
+        feed = read_feed(spark, data_dir, name)
+        feed.dropDuplicates(feed.columns[:1]).createOrReplaceTempView(relation)
+    views.register_views(spark, relations)
+    return union_all(
+        spark.sql(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}") for name in views.VIEWS
+    )
+
+
 def _find_rejects(spark: SparkSession, feeds: Mapping[str, DataFrame], as_of: date) -> dict[TableSpec, DataFrame]:
     """The ids that each table refuses. Parents are decided first, and only ids and keys are shuffled for it."""
 

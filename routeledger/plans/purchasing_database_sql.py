@@ -1,15 +1,18 @@
-"""The result of rebuilding the purchasing database in DuckDB SQL."""
+"""The results of the purchasing database jobs in DuckDB SQL."""
 
 from routeledger.plans.data_quality_sql import CHECK_NOT_NULL, CHECK_SHELF_LIFE, CHECK_TYPES, CHECK_VALUE_RULES
+from routeledger.plans.purchasing_reports_sql import ACTIVE_VENDORS, ORDER_LINE_DETAILS, ORDER_OVERVIEW
 
 
 def _load(table: str, row_id: str, unique: str, **parents: str) -> str:
     """Defines `judged_<table>`, with each row's verdict, and `loaded_<table>`."""
-    orphaned = " OR ".join(f"({key} IS NOT NULL AND {key} NOT IN (SELECT {key} FROM {parent}))" for key, parent in parents.items())
+    orphaned = " OR ".join(
+        f"({key} IS NOT NULL AND {key} NOT IN (SELECT {key} FROM {parent}))" for key, parent in parents.items()
+    )
     return f"""
     judged_{table} AS (
-        SELECT *, coalesce(fault, if({row_id} = min({row_id}) OVER (PARTITION BY fault, {unique}), 'loaded', 'duplicate'))
-                  AS verdict
+        SELECT *, {row_id} = min({row_id}) OVER (PARTITION BY fault, {unique}) AS is_first,
+               coalesce(fault, if(is_first, 'loaded', 'duplicate')) AS verdict
         FROM (SELECT *, CASE WHEN {row_id} IN (SELECT row_id FROM invalid WHERE table_name = '{table}') THEN 'invalid'
                              WHEN {orphaned or "false"} THEN 'orphan' END AS fault
               FROM (SELECT DISTINCT * FROM {table}))
@@ -47,3 +50,9 @@ UNION ALL SELECT 'order_line_details', count(*), 0, 0, 0 FROM loaded_order_lines
 UNION ALL SELECT 'active_vendors', count(*), 0, 0, 0
 FROM loaded_vendor_master LEFT JOIN (FROM loaded_vendor_contacts WHERE is_primary) USING (vendor_id) WHERE is_active
 """
+
+REGISTER_VIEWS = f"""
+SELECT 'order_overview' AS view_name, count(*) AS row_count FROM ({ORDER_OVERVIEW})
+UNION ALL SELECT 'order_line_details', count(*) FROM ({ORDER_LINE_DETAILS})
+UNION ALL SELECT 'active_vendors', count(*) FROM ({ACTIVE_VENDORS})
+"""

@@ -82,7 +82,9 @@ def price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payables_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out what falls due to each vendor on which day, from its deliveries and its payment terms."""
-    return receiving.payables_schedule(*read_feeds(spark, data_dir, *_DELIVERY_FEEDS, "purchase_orders", "vendor_master"))
+    return receiving.payables_schedule(
+        *read_feeds(spark, data_dir, *_DELIVERY_FEEDS, "purchase_orders", "vendor_master")
+    )
 
 
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +145,9 @@ def duplicate_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendors.duplicate_vendors(read_feed(spark, data_dir, "vendor_master"))
 
 
-def approx_similar_vendors(spark: SparkSession, data_dir: str, min_similarity: Decimal = affinity.MIN_SIMILARITY) -> DataFrame:
+def approx_similar_vendors(
+    spark: SparkSession, data_dir: str, min_similarity: Decimal = affinity.MIN_SIMILARITY
+) -> DataFrame:
     """Find vendors that supply largely the same SKUs and could stand in for each other."""
     return affinity.similar_vendors(*read_feeds(spark, data_dir, *_ORDER_FEEDS), min_similarity)
 

@@ -143,7 +143,9 @@ FROM traced GROUP BY ALL
 
 UNITS_ON_ORDER = f"""
 WITH {DISTINCT_FEEDS},
-ordered AS (FROM lines JOIN live USING (order_id) WHERE qty_ordered > 0 AND sku_id IS NOT NULL AND issued_on IS NOT NULL),
+ordered AS (
+    FROM lines JOIN live USING (order_id) WHERE qty_ordered > 0 AND sku_id IS NOT NULL AND issued_on IS NOT NULL
+),
 moves AS (
     SELECT sku_id, issued_on AS moved_on, qty_ordered AS units_in, 0 AS units_out FROM ordered
     UNION ALL
@@ -182,7 +184,8 @@ ranked AS (
     FROM skus WINDOW by_spend AS (ORDER BY spend DESC, sku_id)
 )
 SELECT sku_id, spend, place, spent::DOUBLE / total::DOUBLE AS cumulative_share,
-       CASE WHEN spent - spend < total * 0.8 THEN 'A' WHEN spent - spend < total * 0.95 THEN 'B' ELSE 'C' END AS abc_class
+       CASE WHEN spent - spend < total * 0.8 THEN 'A'
+            WHEN spent - spend < total * 0.95 THEN 'B' ELSE 'C' END AS abc_class
 FROM ranked
 """
 
@@ -222,7 +225,8 @@ WITH {DISTINCT_FEEDS},
 rated AS (
     FROM live
     LEFT JOIN (SELECT order_id, min(received_on) AS arrived_on FROM arrivals GROUP BY ALL) USING (order_id)
-    LEFT JOIN (SELECT order_id, sum(qty_ordered) AS asked, sum(delivered) AS got FROM filled GROUP BY ALL) USING (order_id)
+    LEFT JOIN (SELECT order_id, sum(qty_ordered) AS asked, sum(delivered) AS got FROM filled GROUP BY ALL)
+    USING (order_id)
 )
 SELECT vendor_id, count(order_id) AS order_count, count(arrived_on) AS delivered_count,
        avg(arrived_on - issued_on) FILTER (arrived_on >= issued_on) AS mean_lead_days,

@@ -1,4 +1,7 @@
-"""Jobs that insert into stored purchasing tables or correct them. Run again on the same `out_dir`, each changes nothing."""
+"""Jobs that insert into stored purchasing tables or correct them.
+
+Run again on the same feeds and the same `out_dir`, each leaves its tables as they are.
+"""
 
 from __future__ import annotations
 
@@ -44,13 +47,15 @@ def append_order_line_batches(spark: SparkSession, data_dir: str, out_dir: str |
     table = out.table("order_lines", schema=FEED_SCHEMAS["order_lines"])
     sent = read_feed(spark, data_dir, "order_lines").dropna(subset="order_id").drop("qty_received").distinct()
     lines = materialize(loading.apply_defaults(sent, ORDER_LINES))
-    new_lines = lines.join(table.read(), "order_line_id", "left_anti") if table.exists() else lines
+    earlier = table.read() if table.exists() else None
+    new_lines = lines if earlier is None else lines.join(earlier, "order_line_id", "left_anti")
 
     parents = {key.parent: read_feed(spark, data_dir, key.parent) for key in ORDER_LINES.foreign_keys}
-    faults = loading.check_insert(new_lines, ORDER_LINES, table, parents, AS_OF)
-    violations = out.publish("violations", faults.join(lines.select(F.col("order_line_id").alias("row_id"), "order_id"), "row_id"))
+    faults = loading.check_insert(new_lines, ORDER_LINES, earlier, parents, AS_OF)
+    line_orders = lines.select(F.col("order_line_id").alias("row_id"), "order_id")
+    violations = out.publish("violations", faults.join(line_orders, "row_id"))
     accepted = new_lines.join(violations, "order_id", "left_anti")
-    if not (table.exists() and accepted.isEmpty()):
+    if earlier is None or not accepted.isEmpty():
         table.append(accepted.select(*ORDER_LINES.columns))
 
     bad = violations.groupBy("order_id").agg(F.count_distinct("row_id").alias("bad_lines"))
@@ -79,7 +84,9 @@ def assign_line_ids(
         batches = batches.join(table.read(), "order_line_id", "left_anti")
     for number in (1, 2):
         batch, after = batches.where(F.col("batch_no") == number), highest_id(table.read(), "new_id")
-        table.append(assign_ids(batch, "new_id", [F.asc_nulls_last(key) for key in keys], after).select(*table.schema.names))
+        table.append(
+            assign_ids(batch, "new_id", [F.asc_nulls_last(key) for key in keys], after).select(*table.schema.names)
+        )
     return table.read()
 
 
@@ -153,7 +160,11 @@ def merge_order_totals(
     feed, lines = read_feeds(spark, data_dir, "purchase_orders", "order_lines")
     copy = feed.distinct().withColumns({name: F.col(name).cast(MONEY) for name in orders.AMOUNTS})
     tag = feed_tag(spark, data_dir, "purchase_orders", "order_lines", settings=tax_rate)
-    table = Output(spark, out_dir).table("order_totals", ["order_id"]).replace(copy.withColumn("action", F.lit("kept")), tag)
+    table = (
+        Output(spark, out_dir)
+        .table("order_totals", ["order_id"])
+        .replace(copy.withColumn("action", F.lit("kept")), tag)
+    )
     derived = orders.derive_totals(table.read(), lines, tax_rate)
     table.merge(derived.where(F.col("action") != "kept"), "totals-derived")
     return table.read().select("order_id", *orders.AMOUNTS, "action")

@@ -46,7 +46,10 @@ posted AS (
 
 UPSERT_STOCK_LOTS = f"""
 WITH {DISTINCT_FEEDS}, {UNREGISTERED_GOODS},
-matches AS (SELECT min(lot_id) AS lot_id, added FROM posted JOIN stock_lots USING (sku_id, lot_no) GROUP BY sku_id, lot_no, added)
+matches AS (
+    SELECT min(lot_id) AS lot_id, added FROM posted JOIN stock_lots USING (sku_id, lot_no)
+    GROUP BY sku_id, lot_no, added
+)
 SELECT lot_id, sku_id, lot_no, expires_on, made_on, if(added IS NULL, qty, coalesce(qty, 0) + added) AS qty,
        if(added IS NULL, 'kept', 'updated') AS action
 FROM stock_lots LEFT JOIN matches USING (lot_id)

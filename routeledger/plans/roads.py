@@ -31,7 +31,9 @@ def load_road_network(spark: SparkSession, data_dir: str, out_dir: str | None =
     raw, out = read_feed(spark, data_dir, "road_edges"), Output(spark, out_dir)
     nodes = network.network_nodes(raw).orderBy("area_id", "node_id")
     stored = out.publish_all({"road_nodes": nodes, "rejected_edges": network.broken_edges(raw)})
-    edges = network.place_edges(network.drivable_edges(raw, "length_m", "highway", "maxspeed_kph"), stored["road_nodes"])
+    edges = network.place_edges(
+        network.drivable_edges(raw, "length_m", "highway", "maxspeed_kph"), stored["road_nodes"]
+    )
     return out.publish("road_edges", edges.select(*raw.columns).orderBy(*network.EDGE))
 
 

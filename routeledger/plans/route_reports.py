@@ -70,7 +70,9 @@ def publish_route_reports(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def leg_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each leg of each route's best order along the streets, or as a straight line where there is no path."""
-    return _read_traced_legs(spark, data_dir).select("route_id", "leg_no", "from_id", "to_id", "source", "dist_m", "points")
+    return _read_traced_legs(spark, data_dir).select(
+        "route_id", "leg_no", "from_id", "to_id", "source", "dist_m", "points"
+    )
 
 
 def route_drive_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,4 +158,9 @@ def _read_valid_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _solution_columns() -> list[Column | str]:
-    return ["visits", metres("dist_mm").alias("best_m"), "best_generation", F.col("last_generation").alias("generations_run")]
+    return [
+        "visits",
+        metres("dist_mm").alias("best_m"),
+        "best_generation",
+        F.col("last_generation").alias("generations_run"),
+    ]

@@ -94,7 +94,9 @@ def convergence(spark: SparkSession, data_dir: str, patience: int = DEFAULT_SEAR
 
 def convergence_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the lines of each search's convergence chart: best, mean and overall best length, and best fitness."""
-    return Output(spark, out_dir).publish("convergence_series", history.convergence_series(_read_history(spark, data_dir)))
+    return Output(spark, out_dir).publish(
+        "convergence_series", history.convergence_series(_read_history(spark, data_dir))
+    )
 
 
 def last_generations(spark: SparkSession, data_dir: str, count: int = history.LAST_GENERATIONS) -> DataFrame:

@@ -32,7 +32,9 @@ def route_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return stops.route_centroids(read_feed(spark, data_dir, "route_stops")).drop("area_id")
 
 
-def convert_dms_coordinates(spark: SparkSession, data_dir: str, tolerance: float = stops.DMS_TOLERANCE_DEGREES) -> DataFrame:
+def convert_dms_coordinates(
+    spark: SparkSession, data_dir: str, tolerance: float = stops.DMS_TOLERANCE_DEGREES
+) -> DataFrame:
     """Check each stop's stored position against its field reading in degrees, minutes and seconds."""
     return stops.convert_dms(read_feed(spark, data_dir, "route_stops"), tolerance)
 

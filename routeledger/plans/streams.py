@@ -26,38 +26,50 @@ __all__ = [
 ]
 
 
-def stream_order_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_order_intake(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Take in purchase orders as they arrive: drop resent rows, store good orders and set bad ones aside."""
     out, parents = Output(spark, out_dir), read_feeds(spark, data_dir, "vendor_master", "staff_users")
     return purchasing.order_intake(open_feed(data_dir, "purchase_orders", out, batches), *parents, out)
 
 
-def stream_daily_receipts(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_daily_receipts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep daily counts of deliveries by status up to date while receipts arrive late and out of order."""
     out = Output(spark, out_dir)
     return purchasing.daily_receipts(open_feed(data_dir, "receipts", out, batches), out)
 
 
-def stream_line_fulfilment(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_line_fulfilment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Track, as goods are booked in, whether each order line is partly delivered, complete or over-delivered."""
     out, lines = Output(spark, out_dir), read_feed(spark, data_dir, "order_lines")
     return purchasing.line_fulfilment(open_feed(data_dir, "receipt_lines", out, batches), lines, out)
 
 
-def stream_order_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_order_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Match the live feed of orders with the live feed of receipts to report lead times and late deliveries."""
     out = Output(spark, out_dir)
     orders, receipts = (open_feed(data_dir, name, out, batches) for name in ("purchase_orders", "receipts"))
     return purchasing.order_deliveries(orders, receipts, out)
 
 
-def stream_lot_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_lot_balances(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep lot balances current as unregistered deliveries arrive, adding to known lots and opening new ones."""
     out, static = Output(spark, out_dir), read_feeds(spark, data_dir, "order_lines", "stock_lots")
     return purchasing.lot_balances(open_feed(data_dir, "receipt_lines", out, batches), *static, out)
 
 
-def stream_best_routes(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_best_routes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep the best order found so far for every route while running searches log their candidates."""
     out, routes = Output(spark, out_dir), materialize(read_routes(spark, data_dir))
     best = routing.best_routes(open_feed(data_dir, "route_candidates", out, batches), routes, out)

@@ -1,28 +1,71 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark session that the jobs are meant to run on."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # One vendor, SKU or area can hold a large share of a table, so a skewed join is split even at the
-    # price of another shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These change how well the jobs scale, never what they return.
+SCALE_SETTINGS = {
+    # One vendor, SKU or area can hold a large share of a table, so a skewed join is split even at the price of
+    # another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams remember every key they have seen, which must not be limited by the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("routeledger").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("routeledger").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return prepare_session((builder.master(master) if master else builder).getOrCreate())
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Give a running session those of `SCALE_SETTINGS` that nobody has chosen a value for."""
+    for name, value in SCALE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def fixed_task_count(spark: SparkSession) -> int:
+    """How many tasks to use where adaptive execution cannot choose: the cores of one machine, or more on a cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+@contextmanager
+def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the duration of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -20,13 +21,13 @@ def join(folder: str, *names: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -34,18 +35,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is missing, and return its full address."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
     return file_system.makeQualified(location).toString()
 
 
 def describe(spark: SparkSession, path: str) -> FileInfo:
     """Size and age of a file, or of a folder with everything below it."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
     return FileInfo(status.isDirectory(), content.getFileCount(), content.getLength(), status.getModificationTime())
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path in Hadoop's form."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import atexit
-import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routeledger.session import is_local
 from routeledger.sources import files
 
+_stored_steps: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -19,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     own_folder = tempfile.mkdtemp(prefix="routeledger-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
@@ -39,5 +43,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
+    _stored_steps.append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that this process stores during the block. Use a job's result inside it."""
+    first = len(_stored_steps)
+    try:
+        yield
+    finally:
+        while len(_stored_steps) > first:
+            file_system, location = files.resolve(spark, _stored_steps.pop())
+            file_system.delete(location, True)

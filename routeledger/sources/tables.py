@@ -148,6 +148,9 @@ class Output:
     def path(self, *names: str) -> str:
         return files.join(self.folder, *names)
 
+    def subfolder(self, name: str) -> Output:
+        return Output(self.spark, self.path(name))
+
     def table(self, name: str, key: Sequence[str] = (), schema: str | StructType | None = None) -> Table:
         return Table(self.spark, self.path(name), key, schema)
 

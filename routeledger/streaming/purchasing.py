@@ -69,7 +69,7 @@ def daily_receipts(receipts: DataFrame, out: Output) -> DataFrame:
 
 
 def line_fulfilment(receipt_lines: DataFrame, lines: DataFrame, out: Output) -> DataFrame:
-    """Keep `line_fulfilment`: how much of each order line has arrived, and whether that is partial, complete or over."""
+    """Keep `line_fulfilment`: how much of each order line has arrived: part of it, all, or too much."""
     schema = "order_line_id bigint, delivery_count bigint, qty_delivered bigint, qty_pending bigint, progress string"
     table = out.table("line_fulfilment", ["order_line_id"], schema)
     totals = (
@@ -92,7 +92,9 @@ def line_fulfilment(receipt_lines: DataFrame, lines: DataFrame, out: Output) ->
     return table.read()
 
 
-def order_deliveries(orders: DataFrame, receipts: DataFrame, out: Output, max_lead_days: int = MAX_LEAD_DAYS) -> DataFrame:
+def order_deliveries(
+    orders: DataFrame, receipts: DataFrame, out: Output, max_lead_days: int = MAX_LEAD_DAYS
+) -> DataFrame:
     """Append each receipt to `order_deliveries` as soon as both it and its order have arrived, in either order."""
     placed = orders.select("order_id", "vendor_id", "issued_on", "expected_on").dropna(subset="issued_on")
     arrived = receipts.select("receipt_id", "order_id", received_on().alias("received_on")).dropna()
@@ -112,7 +114,9 @@ def order_deliveries(orders: DataFrame, receipts: DataFrame, out: Output, max_le
 def lot_balances(receipt_lines: DataFrame, lines: DataFrame, lots: DataFrame, out: Output) -> DataFrame:
     """Keep `lot_balances`: the registered stock of each SKU and lot number, plus the unregistered deliveries."""
     in_stock = lots.dropna(subset=LOT).groupBy(*LOT).agg(F.coalesce(F.sum("qty"), F.lit(0)).alias("opening_qty"))
-    opening = in_stock.withColumns({"added_qty": F.lit(0).cast("long"), "qty": F.col("opening_qty"), "is_new": F.lit(False)})
+    opening = in_stock.withColumns(
+        {"added_qty": F.lit(0).cast("long"), "qty": F.col("opening_qty"), "is_new": F.lit(False)}
+    )
     table = out.table("lot_balances", LOT).replace(opening, "opening")
     added = (
         unregistered(receipt_lines)
@@ -123,7 +127,9 @@ def lot_balances(receipt_lines: DataFrame, lines: DataFrame, lots: DataFrame, ou
     def store(batch: DataFrame, tag: str) -> None:
         skus = line_skus(lines.join(batch, "order_line_id", "left_semi"))
         arrived = batch.join(skus, "order_line_id").groupBy(*LOT).agg(F.sum("qty_received").alias("arrived"))
-        known = arrived.join(table.read(), LOT, "left").fillna({"opening_qty": 0, "added_qty": 0, "qty": 0, "is_new": True})
+        known = arrived.join(table.read(), LOT, "left").fillna(
+            {"opening_qty": 0, "added_qty": 0, "qty": 0, "is_new": True}
+        )
         upsert(table, known.withColumns({name: F.col(name) + F.col("arrived") for name in ("added_qty", "qty")}), tag)
 
     drain(added, out, "lot_balances", store)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from routeledger.session import SHUFFLE_PARTITIONS, fixed_task_count, settings_changed
 from routeledger.sources import files
 from routeledger.sources.feeds import feed_tag, locate_feed, read_feed
 from routeledger.sources.schemas import FEED_SCHEMAS
@@ -39,7 +40,9 @@ def open_feed(data_dir: str, name: str, out: Output, batches: int = BATCHES) ->
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
-def drain(stream: DataFrame, out: Output, name: str, store: Callable[[DataFrame, str], object], mode: str = "append") -> None:
+def drain(
+    stream: DataFrame, out: Output, name: str, store: Callable[[DataFrame, str], object], mode: str = "append"
+) -> None:
     """Hand each batch that has arrived since the last run to `store`, with a tag, and then stop.
 
     After a failure Spark replays the unfinished batch under the same tag, so tagged writes happen exactly once.
@@ -54,7 +57,11 @@ def drain(stream: DataFrame, out: Output, name: str, store: Callable[[DataFrame,
             batch.unpersist()
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", out.path("checkpoints", name))
-    writer.foreachBatch(run_batch).trigger(availableNow=True).start().awaitTermination()
+    # Every partition commits its state in every batch, so a single machine gets no more of them than it has cores.
+    partitions = min(int(out.spark.conf.get(SHUFFLE_PARTITIONS)), fixed_task_count(out.spark))
+    with settings_changed(out.spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+        query = writer.foreachBatch(run_batch).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def upsert(table: Table, changes: DataFrame, tag: str) -> None:

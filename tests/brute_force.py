@@ -15,7 +15,9 @@ Route = dict[int, Position]
 
 def great_circle_m(a: Position, b: Position) -> float:
     north, east = (math.sin(math.radians(q - p) / 2) ** 2 for p, q in zip(a, b, strict=True))
-    return 2 * 6371000 * math.asin(min(1, math.sqrt(north + math.prod(math.cos(math.radians(p[0])) for p in (a, b)) * east)))
+    return 2 * 6371000 * math.asin(
+        min(1, math.sqrt(north + math.prod(math.cos(math.radians(p[0])) for p in (a, b)) * east))
+    )
 
 
 def leg_mm(route: Route, a: int, b: int) -> int:

@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from routeledger.session import build_session
+from routeledger.session import build_session, settings_changed
 from tests.odd_rows import odd_feeds
 from tests.support import write_feeds
 
@@ -25,19 +26,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(settings_changed(spark, settings))
 
 
 @pytest.fixture(scope="session")

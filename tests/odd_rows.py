@@ -15,7 +15,9 @@ NAN, INFINITY, INT_MAX, BIG_ID = math.nan, math.inf, 2**31 - 1, 2**60
 # Area ids with the position of their south-western corner.
 CORNERS = {1: (-12.05, -77.04), 2: (-0.004, -0.004), 3: (64.0, 179.99), -4: (89.985, 20.0), BIG_ID: (40.0, 3.0)}
 
-RESENT_FEEDS = ("route_stops", "road_edges", "route_candidates", "purchase_orders", "order_lines", "receipts", "receipt_lines")
+RESENT_FEEDS = (
+    "route_stops", "road_edges", "route_candidates", "purchase_orders", "order_lines", "receipts", "receipt_lines"
+)
 
 
 def odd_feeds(seed: int) -> dict[str, list[tuple]]:
@@ -45,7 +47,10 @@ def _edges(random: Random) -> list[tuple]:
     for area in CORNERS:
         cells = [(row, column) for row in range(6) for column in range(8)]
         ids = dict(zip(cells, random.sample([*range(-5, 60), BIG_ID], len(cells)), strict=True))
-        spots = {cell: _position(area, cell[0] * 250 + random.random() * 40, cell[1] * 450 + random.random() * 40) for cell in cells}
+        spots = {
+            cell: _position(area, cell[0] * 250 + random.random() * 40, cell[1] * 450 + random.random() * 40)
+            for cell in cells
+        }
         spots[2, 2] = spots[2, 3]
         for a in cells:
             for b in cells:
@@ -54,9 +59,17 @@ def _edges(random: Random) -> list[tuple]:
                     continue
                 for key in range(_mostly(random, 1, 2, 3)):
                     lat = _mostly(random, spots[a][0], None, NAN, 91.0, spots[a][0] - 1e-6, odds=0.05)
-                    length = _mostly(random, 400.0, 0.0, 0.0, 800.0, 399.9996, 412.345, -1.0, NAN, INFINITY, None, odds=0.25)
-                    highway = _mostly(random, "residential", "primary", "primary", "Footway", "", "service", None, odds=0.25)
-                    limit = None if area == 2 or highway == "" else random.choice([30.0, 50.0, None, None, 0.0, NAN, INFINITY])
+                    length = _mostly(
+                        random, 400.0, 0.0, 0.0, 800.0, 399.9996, 412.345, -1.0, NAN, INFINITY, None, odds=0.25
+                    )
+                    highway = _mostly(
+                        random, "residential", "primary", "primary", "Footway", "", "service", None, odds=0.25
+                    )
+                    limit = (
+                        None
+                        if area == 2 or highway == ""
+                        else random.choice([30.0, 50.0, None, None, 0.0, NAN, INFINITY])
+                    )
                     edges.append((area, ids[a], ids[b], key, lat, spots[a][1], *spots[b], length, highway, limit))
     return edges
 
@@ -68,7 +81,9 @@ def _stops(random: Random) -> list[tuple]:
         ids = range(count) if route % 2 else sorted(random.sample([-INT_MAX, *range(-20, 99), INT_MAX], count))
         for stop in ids:
             position = _position(area, random.random() * 1300, random.random() * 3200)
-            position = _mostly(random, position, _position(area, 500, 480 + random.random() * 20), CORNERS[area], odds=0.3)
+            position = _mostly(
+                random, position, _position(area, 500, 480 + random.random() * 20), CORNERS[area], odds=0.3
+            )
             position = _mostly(random, position, (0.0, 0.0), (-position[0], position[1]), odds=0.02)
             name = _mostly(random, f"Stop {stop}", None, "", ' Gate "B"\\2 ♻ ', "two\nlines", "100%s", odds=0.3)
             stops.append((route, stop, _mostly(random, area, None, 77, 999), name, *position, _reading(random)))
@@ -114,70 +129,149 @@ def _candidates(random: Random, stops: list[tuple]) -> list[tuple]:
         for generation in random.sample([*range(1, 12), 50, 62, 70, 100, 299, 300], random.choice([1, 2, 3, 14])):
             for cand_id in random.sample([*range(8), 5000, 9000, INT_MAX], random.choice([1, 2, 3, 4, 7])):
                 order = random.choice(orders)
-                visits = _mostly(random, order, None, [], order[1:], order * 2, [*order, None], [ids[0], *order], odds=0.15)
+                visits = _mostly(
+                    random, order, None, [], order[1:], order * 2, [*order, None], [ids[0], *order], odds=0.15
+                )
                 candidates.append((route, generation, cand_id, visits))
     return candidates
 
 
 def _master_data(random: Random) -> dict[str, list[tuple]]:
-    names = ["Botánica Ñandú S.A.", "BOTANICA NANDU SA", "Botanica Nandu SAC", "Botanika Nandu SAC", "abcdefghi", "abcdefghj"]
+    names = [
+        "Botánica Ñandú S.A.", "BOTANICA NANDU SA", "Botanica Nandu SAC", "Botanika Nandu SAC", "abcdefghi", "abcdefghj"
+    ]
     names += ["abcdefghij", "bacdefghij", "abcdefghijk", "---", "", None, "x" * 150 + " ", "x" * 151, "📦" * 150]
-    days = ["2024-02-29", "2023-02-29", "0000-01-01", "0001-01-01", "1582-10-10", "2024-1-05", "2024-01-05 ", "2024-13-01", None]
+    days = [
+        "2024-02-29",
+        "2023-02-29",
+        "0000-01-01",
+        "0001-01-01",
+        "1582-10-10",
+        "2024-1-05",
+        "2024-01-05 ",
+        "2024-13-01",
+        None,
+    ]
     vendors = [
         (
             vendor,
-            _mostly(random, f"{vendor % 10**10:011d}", "00000000001", "00000000002 ", " 0000000003", "12345", " ", None, odds=0.25),
+            _mostly(
+                random,
+                f"{vendor % 10**10:011d}",
+                "00000000001",
+                "00000000002 ",
+                " 0000000003",
+                "12345",
+                " ",
+                None,
+                odds=0.25,
+            ),
             _mostly(random, f"Supplier {random.getrandbits(40):x}", *names, odds=0.5),
             random.choice([None, "Trade", ""]),
             None,
             _mostly(random, "123456789", "123456789  ", "1234567890"),
             "desk@@example.org",
             None,
-            _mostly(random, random.choice(["Contado", "Credito 15 dias", "Credito 60 dias", None]), "contado", "Credito 90 dias"),
+            _mostly(
+                random,
+                random.choice(["Contado", "Credito 15 dias", "Credito 60 dias", None]),
+                "contado",
+                "Credito 90 dias",
+            ),
             _mostly(random, True, False, False, None, odds=0.25),
             _mostly(random, "2020-05-17", *days, odds=0.25),
         )
         for vendor in [*range(1, 60), BIG_ID]
     ]
     contacts = [
-        (contact, _key(random, 30), _mostly(random, "Ana", None, "n" * 101), None, None, "1", None, random.choice([True, False, None]))
+        (
+            contact,
+            _key(random, 30),
+            _mostly(random, "Ana", None, "n" * 101),
+            None,
+            None,
+            "1",
+            None,
+            random.choice([True, False, None]),
+        )
         for contact in range(1, 60)
     ]
     skus = [
-        (sku, sku % 4, _mostly(random, "Salve", None), sku % 3, "Brand", _mostly(random, "Box", None), _mostly(random, 12, None), "units")
+        (
+            sku,
+            sku % 4,
+            _mostly(random, "Salve", None),
+            sku % 3,
+            "Brand",
+            _mostly(random, "Box", None),
+            _mostly(random, 12, None),
+            "units",
+        )
         for sku in range(1, 13)
     ]
     lots = [
-        (lot, _key(random, 12), _lot_no(random), _expiry(random), None, _mostly(random, lot, None, 0, -3, 2**40, odds=0.3))
+        (
+            lot,
+            _key(random, 12),
+            _lot_no(random),
+            _expiry(random),
+            None,
+            _mostly(random, lot, None, 0, -3, 2**40, odds=0.3),
+        )
         for lot in range(1, 31)
     ]
     users = [(1, "Ana", "Paz"), (2, None, "Paz"), (3, " Ana ", ""), (4, "Ana", None)]
-    return {"vendor_master": vendors, "vendor_contacts": contacts, "sku_catalog": skus, "stock_lots": lots, "staff_users": users}
+    return {
+        "vendor_master": vendors,
+        "vendor_contacts": contacts,
+        "sku_catalog": skus,
+        "stock_lots": lots,
+        "staff_users": users,
+    }
 
 
 def _transactions(random: Random) -> dict[str, list[tuple]]:
     orders, lines, receipts, receipt_lines = [], [], [], []
     statuses = ["Pendiente", "Aprobada", "Recibida", "Recibida parcial", "Anulada"]
     for order in [*range(1, 150), BIG_ID]:
-        issued = date(2026, 7, 1) - timedelta(days=random.choice([0, 1, 30, 31, 90, 91, 92, 121, 181, 182, 200, 400, 560]))
-        expected = _mostly(random, issued + timedelta(days=random.choice([0, 0, 1, 10])), None, issued - timedelta(days=1))
-        amount = _mostly(random, Decimal(0), None, Decimal("1.50"), Decimal("9999999999.99"), Decimal(-(10**10)), odds=0.2)
+        issued = date(2026, 7, 1) - timedelta(
+            days=random.choice([0, 1, 30, 31, 90, 91, 92, 121, 181, 182, 200, 400, 560])
+        )
+        expected = _mostly(
+            random, issued + timedelta(days=random.choice([0, 0, 1, 10])), None, issued - timedelta(days=1)
+        )
+        amount = _mostly(
+            random, Decimal(0), None, Decimal("1.50"), Decimal("9999999999.99"), Decimal(-(10**10)), odds=0.2
+        )
         status = _mostly(random, random.choice(statuses), None, "anulada", "Anulada ")
         note = _mostly(random, None, "📦" * 300, "n" * 301)
         number = _mostly(random, f"PO-{order % 1000}", "PO-1", "po-1", None)
         parties = _key(random, 14), _key(random, 4)
-        orders.append((order, number, _mostly(random, issued, None), expected, status, note, amount, Decimal(0), amount, *parties))
+        orders.append(
+            (order, number, _mostly(random, issued, None), expected, status, note, amount, Decimal(0), amount, *parties)
+        )
         own_lines = range(len(lines) + 1, len(lines) + random.choice([1, 2, 4, 5, 7]))
         for line in own_lines:
             booked = _mostly(random, random.choice([0, 1]), None, -1, 50, -INT_MAX)
-            lines.append((line, _mostly(random, order, None, 999, odds=0.04), _key(random, 12), _quantity(random), booked, _price(random)))
+            lines.append(
+                (
+                    line,
+                    _mostly(random, order, None, 999, odds=0.04),
+                    _key(random, 12),
+                    _quantity(random),
+                    booked,
+                    _price(random),
+                )
+            )
         for _ in range(random.choice([0, 1, 1, 3])):
             receipt, day = len(receipts) + 1, issued + timedelta(days=random.choice([-1, 0, 1, 10, 90, 91]))
             moment = _mostly(random, datetime.combine(day, random.choice([time.min, time(2, 30), time.max])), None)
             number = _mostly(random, f"GR-{receipt}", "GR-1", None)
             invoice = random.choice(["f-001", "F 001", "F001ñ", "F002", "--", "", None])
             status = _mostly(random, random.choice(["Completa", "Parcial", "Con observacion"]), "parcial", None)
-            receipts.append((receipt, _mostly(random, order, None, 999, 1), number, moment, invoice, None, status, _key(random, 4)))
+            receipts.append(
+                (receipt, _mostly(random, order, None, 999, 1), number, moment, invoice, None, status, _key(random, 4))
+            )
             for line in own_lines:
                 parents = _mostly(random, receipt, None, 999), _mostly(random, line, None, 9999, 1)
                 made = _mostly(random, date(2025, 1, 1), None, date(2026, 7, 1), date(2026, 7, 2), odds=0.3)
@@ -195,7 +289,9 @@ def _quantity(random: Random) -> int | None:
 
 
 def _price(random: Random) -> Decimal | None:
-    return _mostly(random, Decimal(random.choice(["0.25", "1.50", "1.75"])), None, Decimal(0), Decimal(-1), Decimal("999999.99"))
+    return _mostly(
+        random, Decimal(random.choice(["0.25", "1.50", "1.75"])), None, Decimal(0), Decimal(-1), Decimal("999999.99")
+    )
 
 
 def _lot_no(random: Random) -> str | None:
@@ -203,4 +299,11 @@ def _lot_no(random: Random) -> str | None:
 
 
 def _expiry(random: Random) -> date | None:
-    return _mostly(random, date(2026, 7, 1) + timedelta(days=random.choice([1, 180, 181])), None, date(2026, 7, 1), date(2026, 1, 1), odds=0.2)
+    return _mostly(
+        random,
+        date(2026, 7, 1) + timedelta(days=random.choice([1, 180, 181])),
+        None,
+        date(2026, 7, 1),
+        date(2026, 1, 1),
+        odds=0.2,
+    )

@@ -36,7 +36,10 @@ def test_first_populations_are_uniform_orders(spark, data_dir):
 def test_tournaments_go_to_the_shortest_entrant(spark, data_dir):
     routes, populations = read_routes(data_dir), read_populations(data_dir)
     rows = search.select_parents(spark, data_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((*key, slot) for key in populations for slot in range(len(populations[key])))
+    assert (
+        sorted(row[:3] for row in rows)
+        == sorted((*key, slot) for key in populations for slot in range(len(populations[key])))
+    )
     for row in rows:
         members = populations[row[:2]]
         assert row.entrant_count == len(row.entrants) == len(set(row.entrants)) == min(4, len(members))
@@ -48,7 +51,9 @@ def test_tournaments_go_to_the_shortest_entrant(spark, data_dir):
 
 
 def test_every_line_up_of_entrants_is_equally_likely(spark):
-    scored = spark.range(15_000).selectExpr("id div 5 AS route_id", "1 AS generation", "int(id % 5) AS cand_id", "0 AS dist_mm")
+    scored = spark.range(15_000).selectExpr(
+        "id div 5 AS route_id", "1 AS generation", "int(id % 5) AS cand_id", "0 AS dist_mm"
+    )
     line_ups = [tuple(row.entrants) for row in breeding.select_parents(scored, SearchParams(tournament=3)).collect()]
     assert set(line_ups) == set(permutations(range(5), 3))
     for line_up in set(line_ups):
@@ -66,13 +71,18 @@ def test_neighbours_are_crossed_or_copied(spark, data_dir):
             assert (row.cut_j, row.child_a, row.child_b) == (None, a, b)
         else:
             assert 0 <= row.cut_i < row.cut_j < len(a)
-            assert (row.child_a, row.child_b) == (crossed(a, b, row.cut_i, row.cut_j), crossed(b, a, row.cut_i, row.cut_j))
+            assert (row.child_a, row.child_b) == (
+                crossed(a, b, row.cut_i, row.cut_j), crossed(b, a, row.cut_i, row.cut_j)
+            )
     assert_as_often_as_chance((row.cut_i is not None, 0.9) for row in rows if len(row.child_a) >= 2)
 
 
 def test_mutations_are_independent_and_as_reported(spark, data_dir):
     populations, rows = read_populations(data_dir), search.mutate_routes(spark, data_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((*key, cand_id) for key in populations for cand_id in populations[key])
+    assert (
+        sorted(row[:3] for row in rows)
+        == sorted((*key, cand_id) for key in populations for cand_id in populations[key])
+    )
     for row in rows:
         assert row.visits == mutated(populations[row[:2]][row.cand_id], *row[4:8])
         assert all(span == (None, None) or 0 <= span[0] < span[1] < row.via_count for span in (row[4:6], row[6:8]))
@@ -87,12 +97,18 @@ def test_each_mutation_alone(spark, odd_data, job, name):
     populations, rows = read_populations(odd_data), job(spark, odd_data).collect()
     assert len(rows) == sum(map(len, populations.values())) and any(row[f"{name}_i"] is not None for row in rows)
     for row in rows:
-        assert row.visits == mutated(populations[row[:2]][row.cand_id], **{end: row[end] for end in (f"{name}_i", f"{name}_j")})
+        assert (
+            row.visits
+            == mutated(populations[row[:2]][row.cand_id], **{end: row[end] for end in (f"{name}_i", f"{name}_j")})
+        )
 
 
 def test_next_generation_keeps_the_elite_and_the_size(spark, data_dir):
     routes, populations = read_routes(data_dir), read_populations(data_dir)
-    bred = {(row.route_id, row.generation - 1, row.cand_id): row for row in search.next_generation(spark, data_dir).collect()}
+    bred = {
+        (row.route_id, row.generation - 1, row.cand_id): row
+        for row in search.next_generation(spark, data_dir).collect()
+    }
     assert sorted(bred) == sorted((*key, cand_id) for key in populations for cand_id in range(len(populations[key])))
     changed = []
     for (route_id, generation, cand_id), row in bred.items():

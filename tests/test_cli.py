@@ -10,7 +10,10 @@ from routeledger.cli import build_parser, main
     ("arguments", "expected"),
     [
         ("merge_order_totals data --tax-rate 0.21", {"tax_rate": Decimal("0.21"), "out_dir": None}),
-        ("rebuild_purchasing_database data --database shop --as-of 2030-01-02", {"database": "shop", "as_of": date(2030, 1, 2)}),
+        (
+            "rebuild_purchasing_database data --database shop --as-of 2030-01-02",
+            {"database": "shop", "as_of": date(2030, 1, 2)},
+        ),
         ("tune_search_parameters data --populations 10 20", {"populations": [10, 20], "patience": 60}),
         ("plan_collection_routes data --no-use-roads --save-every 5", {"use_roads": False, "save_every": 5}),
     ],

@@ -15,29 +15,51 @@ from tests.support import assert_rows, rows_of, write_feeds
 
 NODES = {1: (10.0, 20.0), 2: (10.0, 20.001), 3: (10.001, 20.001), 4: (9.999, 20.0), 5: (10.1, 20.0)}
 # The last two edges are a short cut from 3 to 1 that leaves the route's box.
-STREETS = [(1, 2, 0, 100), (1, 2, 1, 150), (2, 3, 0, 100), (1, 3, 0, 250), (3, 1, 0, 400), (4, 1, 0, 50), (3, 5, 0, 1), (5, 1, 0, 1)]
+STREETS = [
+    (1, 2, 0, 100),
+    (1, 2, 1, 150),
+    (2, 3, 0, 100),
+    (1, 3, 0, 250),
+    (3, 1, 0, 400),
+    (4, 1, 0, 50),
+    (3, 5, 0, 1),
+    (5, 1, 0, 1),
+]
 STOPS = [NODES[1], (10.00101, 20.001), NODES[3], NODES[4]]
 
 
 @pytest.fixture(scope="module")
 def village(spark, tmp_path_factory):
     edges = [(1, src, dst, key, *NODES[src], *NODES[dst], length, "residential") for src, dst, key, length in STREETS]
-    edges += [(1, 1, 4, 0, *NODES[1], *NODES[4], 10, "footway"), (1, 1, 4, 1, *NODES[1], *NODES[4], -1, "primary"), (1, 1, 4, 2, 95, 0, 0, 0, 10, "primary")]
+    edges += [
+        (1, 1, 4, 0, *NODES[1], *NODES[4], 10, "footway"),
+        (1, 1, 4, 1, *NODES[1], *NODES[4], -1, "primary"),
+        (1, 1, 4, 2, 95, 0, 0, 0, 10, "primary"),
+    ]
     route_stops = [(7, stop, 1, f"Stop {stop}", *at) for stop, at in enumerate(STOPS)]
     route_stops += [(8, 0, 1, "Alone", 1.0, 1.0), (9, 0, 1, "Sound", 1.0, 1.0), (9, 1, 1, "Nowhere")]
-    return write_feeds(tmp_path_factory.mktemp("village"), road_edges=edges, route_stops=route_stops, route_candidates=[(7, 1, 0, [1, 2])])
+    return write_feeds(
+        tmp_path_factory.mktemp("village"),
+        road_edges=edges,
+        route_stops=route_stops,
+        route_candidates=[(7, 1, 0, [1, 2])],
+    )
 
 
 def test_road_distances_follow_one_way_streets_within_the_box(spark, village, tmp_path):
     matrix = {row[1:3]: row[3:] for row in rows_of(distances.build_distance_matrix(spark, village, tmp_path))}
     assert len(matrix) == 16
-    assert [matrix[pair] for pair in [(0, 2), (2, 0), (3, 2), (1, 2)]] == [(200, "road"), (400, "road"), (250, "road"), (0, "road")]
+    assert [matrix[pair] for pair in [(0, 2), (2, 0), (3, 2), (1, 2)]] == [
+        (200, "road"), (400, "road"), (250, "road"), (0, "road")
+    ]
     assert matrix[1, 3] == (pytest.approx(great_circle_m(STOPS[1], STOPS[3])), "haversine")
     assert_rows(Output(spark, tmp_path).table("snaps").read(), [(7, 0, 1), (7, 1, 3), (7, 2, 3), (7, 3, 4)])
 
 
 def test_legs_follow_the_streets_or_a_straight_line(spark, village):
-    courses = [[tuple(point.values()) for point in leg[-1]] for leg in rows_of(route_reports.leg_geometry(spark, village))]
+    courses = [
+        [tuple(point.values()) for point in leg[-1]] for leg in rows_of(route_reports.leg_geometry(spark, village))
+    ]
     assert courses == [[NODES[1], NODES[2], NODES[3]], [NODES[3]], [STOPS[2], STOPS[3]]]
 
 
@@ -47,7 +69,9 @@ def test_unusable_rows_are_set_aside_with_a_reason(spark, village, tmp_path):
     out = Output(spark, tmp_path)
     reasons = [("Alone", "too_few_stops"), ("Sound", "bad_position"), ("Nowhere", "bad_position")]
     assert_rows(out.table("rejected_stops").read().select("name", "reason"), reasons)
-    assert_rows(out.table("rejected_edges").read().select("edge_key", "reason"), [(1, "bad_length"), (2, "bad_position")])
+    assert_rows(
+        out.table("rejected_edges").read().select("edge_key", "reason"), [(1, "bad_length"), (2, "bad_position")]
+    )
     assert_rows(out.table("road_nodes").read(), [(1, node, *at) for node, at in NODES.items()])
 
 
@@ -59,8 +83,12 @@ def test_an_incomplete_matrix_is_refused(spark, village):
 
 def test_a_refreshed_matrix_equals_a_rebuilt_one(spark, tmp_path):
     def refresh(name, route_stops):
-        data_dir = write_feeds(tmp_path / name, route_stops=[(route, stop, 1, None, lat, 5.0) for route, stop, lat in route_stops])
-        actions = distances.refresh_distance_matrix(spark, data_dir, tmp_path / "out").groupBy("route_id", "action").count()
+        data_dir = write_feeds(
+            tmp_path / name, route_stops=[(route, stop, 1, None, lat, 5.0) for route, stop, lat in route_stops]
+        )
+        actions = (
+            distances.refresh_distance_matrix(spark, data_dir, tmp_path / "out").groupBy("route_id", "action").count()
+        )
         stored = Output(spark, tmp_path / "out").table("great_circle_distances", PAIR).read()
         assert_rows(stored.select(*PAIR, "dist_m"), rows_of(distances.haversine_matrix(spark, data_dir)))
         return actions
@@ -68,7 +96,9 @@ def test_a_refreshed_matrix_equals_a_rebuilt_one(spark, tmp_path):
     before = [(1, 0, 1.0), (1, 1, 1.1), (1, 2, 1.2), (2, 0, 2.0), (2, 1, 2.1), (3, 0, 3.0), (3, 1, 3.1)]
     after = [(1, 0, 1.0), (1, 1, 1.15), (1, 3, 1.3), (2, 0, 2.0), (2, 1, 2.1), (3, 0, 3.0), (3, 1, None)]
     assert_rows(refresh("before", before), [(1, "inserted", 9), (2, "inserted", 4), (3, "inserted", 4)])
-    changes = [(1, "kept", 1), (1, "updated", 3), (1, "inserted", 5), (1, "deleted", 5), (2, "kept", 4), (3, "deleted", 4)]
+    changes = [
+        (1, "kept", 1), (1, "updated", 3), (1, "inserted", 5), (1, "deleted", 5), (2, "kept", 4), (3, "deleted", 4)
+    ]
     assert_rows(refresh("after", after), changes)
     written = sorted((tmp_path / "out").rglob("*"))
     assert_rows(refresh("again", after), [(1, "kept", 9), (2, "kept", 4)])
@@ -78,7 +108,9 @@ def test_a_refreshed_matrix_equals_a_rebuilt_one(spark, tmp_path):
 def street_graph(size, edges):
     exits = [[{"dst": dst, "length_mm": length} for src, dst, length in edges if src == node] for node in range(size)]
     kind = pa.list_(pa.struct([("dst", pa.int64()), ("length_mm", pa.int64())]))
-    return StreetGraph(pa.table({"node_id": range(size), "lat": [0.0] * size, "lng": [0.0] * size, "exits": pa.array(exits, kind)}))
+    return StreetGraph(
+        pa.table({"node_id": range(size), "lat": [0.0] * size, "lng": [0.0] * size, "exits": pa.array(exits, kind)})
+    )
 
 
 @given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 5), st.integers(0, 2)), max_size=14))
@@ -88,7 +120,11 @@ def test_paths_are_shortest_then_fewest_edges_then_lowest_nodes(edges):
         assert streets.lengths_mm(costs).to_pylist() == list(map(cheapest_costs(inside, origin).get, range(5)))
         walks = [(0, 1, [origin])]
         for length, size, back in walks:
-            walks += [(length + more, size + 1, [dst, *back]) for src, dst, more in inside if src == back[0] and dst not in back]
+            walks += [
+                (length + more, size + 1, [dst, *back])
+                for src, dst, more in inside
+                if src == back[0] and dst not in back
+            ]
         for target in range(5):
             best = min((walk for walk in walks if walk[2][0] == target), default=(0, 0, []))
             assert streets.path(costs, target) == best[2][::-1]

@@ -58,7 +58,10 @@ def test_degrees_minutes_and_seconds(evaluate):
 
 
 def test_z_order_finishes_one_quadrant_before_the_next(evaluate):
-    places = {(row, column): evaluate(z_order, (row + 0.5) / 1e4 - 90, (column + 0.5) / 1e4 - 180) for row, column in [(0, 0), (0, 1), (1, 0), (1, 1), (0, 2)]}
+    places = {
+        (row, column): evaluate(z_order, (row + 0.5) / 1e4 - 90, (column + 0.5) / 1e4 - 180)
+        for row, column in [(0, 0), (0, 1), (1, 0), (1, 1), (0, 2)]
+    }
     assert list(places.values()) == [0, 1, 2, 3, 4]
 
 
@@ -69,7 +72,13 @@ def test_text_keys(evaluate):
 
 @pytest.mark.parametrize(
     ("text", "day"),
-    [("2024-02-29", date(2024, 2, 29)), ("2023-02-29", None), ("2024-2-9", None), ("0000-01-01", None), ("2024-02-29\n", None)],
+    [
+        ("2024-02-29", date(2024, 2, 29)),
+        ("2023-02-29", None),
+        ("2024-2-9", None),
+        ("0000-01-01", None),
+        ("2024-02-29\n", None),
+    ],
 )
 def test_iso_date_is_strict(evaluate, text, day):
     assert evaluate(iso_date, text) == day
@@ -91,7 +100,9 @@ def test_order_crossover(evaluate, i, j, children):
 def test_changes_at_every_pair_of_positions(spark):
     a, b, i, j = F.lit(A), F.lit(B), F.col("i"), F.col("j")
     cuts = spark.createDataFrame([*combinations(range(8), 2), (None, None)], "i int, j int")
-    for low, high, *changed in cuts.select(i, j, order_crossover(a, b, i, j), swap_entries(a, i, j), reverse_stretch(a, i, j)).collect():
+    for low, high, *changed in cuts.select(
+        i, j, order_crossover(a, b, i, j), swap_entries(a, i, j), reverse_stretch(a, i, j)
+    ).collect():
         if low is None:
             assert changed == [A, A, A]
             continue

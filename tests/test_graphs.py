@@ -38,7 +38,9 @@ def ring_with_tail(size):
 
 def as_table(spark, graphs):
     rows = [(graph, *edge) for graph, edges in graphs.items() for edge in edges]
-    return materialize(spark.createDataFrame(rows, "graph bigint, src bigint, dst bigint, cost bigint, place bigint").coalesce(1))
+    return materialize(
+        spark.createDataFrame(rows, "graph bigint, src bigint, dst bigint, cost bigint, place bigint").coalesce(1)
+    )
 
 
 def lowest_mutual(edges):
@@ -55,7 +57,10 @@ def both_ways(edges):
 def test_components_within_a_task(edges):
     src, dst, _ = np.array(edges).T
     assert lowest_mutual(edges).items() <= dict(enumerate(connectivity.strong_components(NODES, src, dst))).items()
-    assert lowest_mutual(both_ways(edges)).items() <= dict(enumerate(connectivity.weak_components(NODES, src, dst))).items()
+    assert (
+        lowest_mutual(both_ways(edges)).items()
+        <= dict(enumerate(connectivity.weak_components(NODES, src, dst))).items()
+    )
 
 
 @pytest.mark.parametrize("task_edges", [TASK_EDGES, 25])
@@ -84,5 +89,7 @@ def test_nearest_sources(spark, task_edges):
     for graph, origin, name in sources:
         for node, cost in cheapest_costs((edge[:3] for edge in graphs[graph]), origin).items():
             best[graph, node] = min(best.get((graph, node), (cost, name)), (cost, name))
-    found = nearest_sources(as_table(spark, graphs), spark.createDataFrame(sources, "graph bigint, node bigint, name int"), task_edges)
+    found = nearest_sources(
+        as_table(spark, graphs), spark.createDataFrame(sources, "graph bigint, node bigint, name int"), task_edges
+    )
     assert_rows(found.select("graph", "node", "cost", "name"), [(*node, *label) for node, label in best.items()])

@@ -60,7 +60,9 @@ def area_under_curve(is_true, score):
 def test_learned_speeds_beat_class_means(spark, sample_data, tmp_path):
     result = predictions.learn_road_speeds(spark, sample_data, tmp_path)
     edges = matched(result, run_sql(LOAD_ROAD_NETWORK, sample_data), "area_id", "src", "dst", "edge_key")
-    folds = np.where(edges.maxspeed_kph > 0, np.where(np.minimum(edges.src, edges.dst) % 5 == 0, "test", "train"), "unposted")
+    folds = np.where(
+        edges.maxspeed_kph > 0, np.where(np.minimum(edges.src, edges.dst) % 5 == 0, "test", "train"), "unposted"
+    )
     assert (edges.fold == folds).all() and (edges.predicted_kph > 0).all()
     train, test = edges[edges.fold == "train"], edges[edges.fold == "test"]
     class_means = test.highway.map(train.groupby("highway").maxspeed_kph.mean())
@@ -80,17 +82,25 @@ def test_held_out_speeds_do_not_reach_the_model(spark, odd_data, tmp_path):
 def test_learned_distances_beat_the_straight_line(spark, sample_data):
     sql = f"""SELECT m.*, h.dist_m AS straight_m FROM ({BUILD_DISTANCE_MATRIX}) m
               JOIN ({HAVERSINE_MATRIX}) h USING (route_id, from_id, to_id) WHERE from_id <> to_id"""
-    pairs = matched(predictions.learn_road_distance(spark, sample_data), run_sql(sql, sample_data), "route_id", "from_id", "to_id")
-    assert (pairs.fold == np.where(pairs.source == "road", np.where(pairs.route_id % 5 == 0, "test", "train"), "fallback")).all()
+    pairs = matched(
+        predictions.learn_road_distance(spark, sample_data), run_sql(sql, sample_data), "route_id", "from_id", "to_id"
+    )
+    assert (
+        pairs.fold == np.where(pairs.source == "road", np.where(pairs.route_id % 5 == 0, "test", "train"), "fallback")
+    ).all()
     assert pairs.road_m.equals(pairs.dist_m.where(pairs.source == "road")) and np.isfinite(pairs.predicted_m).all()
     test = pairs[(pairs.fold == "test") & (pairs.road_m > 0)]
-    assert (test.predicted_m / test.road_m - 1).abs().median() <= 0.5 * (test.straight_m / test.road_m - 1).abs().median()
+    assert (
+        (test.predicted_m / test.road_m - 1).abs().median() <= 0.5 * (test.straight_m / test.road_m - 1).abs().median()
+    )
 
 
 def test_lateness_is_ranked_better_than_by_the_vendors_record_alone(spark, sample_data):
     orders = matched(predictions.predict_late_orders(spark, sample_data), run_sql(LATE_ORDERS, sample_data), "order_id")
     assert (orders.is_late == orders.was_late).all() and orders.late_probability.between(0, 1).all()
-    assert area_under_curve(orders.is_late, orders.late_probability) > area_under_curve(orders.is_late, orders.vendor_share)
+    assert area_under_curve(orders.is_late, orders.late_probability) > area_under_curve(
+        orders.is_late, orders.vendor_share
+    )
 
 
 def test_later_receipts_do_not_change_a_probability(spark, odd_data, tmp_path):
@@ -104,7 +114,9 @@ def test_later_receipts_do_not_change_a_probability(spark, odd_data, tmp_path):
 
 
 def test_the_forecast_beats_repeating_the_last_month(spark, sample_data):
-    months = matched(predictions.forecast_sku_demand(spark, sample_data), run_sql(DEMAND, sample_data), "sku_id", "month_start")
+    months = matched(
+        predictions.forecast_sku_demand(spark, sample_data), run_sql(DEMAND, sample_data), "sku_id", "month_start"
+    )
     assert (months.actual_units == months.true_units).all() and (months.forecast_units >= 0).all()
     error = (months.forecast_units - months.true_units).abs().mean()
     assert error <= 0.85 * (months.march_units - months.true_units).abs().mean() and error < months.true_units.mean()

@@ -31,7 +31,9 @@ def test_nearest_at_every_distance(spark):
     ]
     expected = [(9, 1.0, 1.0, None, None), (None, 1.0, 1.0, None, None)]
     for probe in probes:
-        gap, target_id = min((great_circle_m(probe[1:], target[1:3]), target[3]) for target in targets if target[0] == probe[0])
+        gap, target_id = min(
+            (great_circle_m(probe[1:], target[1:3]), target[3]) for target in targets if target[0] == probe[0]
+        )
         expected.append((*probe, target_id, gap))
     found = nearest(
         spark.createDataFrame([row[:3] for row in expected], "area int, lat double, lng double"),
@@ -45,7 +47,12 @@ def test_nearest_at_every_distance(spark):
 def test_pairs_within_reach_including_a_crowded_spot(spark):
     random = Random(4)
     positions = [scatter(random, centre, 0.0006) for centre in CENTRES for _ in range(60)] + [(0.0, 0.0)] * 300
-    points = spark.createDataFrame([(number, *at) for number, at in enumerate(positions)], "id int, lat double, lng double")
+    points = spark.createDataFrame(
+        [(number, *at) for number, at in enumerate(positions)], "id int, lat double, lng double"
+    )
     gaps = ((a, b, great_circle_m(positions[a], positions[b])) for a, b in combinations(range(len(positions)), 2))
     found = pairs_within(points, 25.0, F.col("a.id") < F.col("b.id"))
-    assert_rows(found.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), "dist_m"), [gap for gap in gaps if gap[2] <= 25])
+    assert_rows(
+        found.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), "dist_m"),
+        [gap for gap in gaps if gap[2] <= 25],
+    )

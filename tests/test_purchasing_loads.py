@@ -10,7 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from routeledger.operators.purchasing import checks, loading, schema, views
-from routeledger.operators.purchasing.schema import AS_OF, CONTACTS, ORDER_LINES, ORDERS, RECEIPT_LINES, RECEIPTS, VENDORS
+from routeledger.operators.purchasing.database import Database
+from routeledger.operators.purchasing.schema import (
+    AS_OF,
+    CONTACTS,
+    ORDER_LINES,
+    ORDERS,
+    RECEIPT_LINES,
+    RECEIPTS,
+    VENDORS,
+)
 from routeledger.operators.rows import union_all
 from routeledger.plans import purchasing_updates as updates
 from routeledger.plans import purchasing_updates_sql as updates_sql
@@ -20,17 +29,29 @@ from routeledger.plans.purchasing_reports_sql import DISTINCT_FEEDS
 from routeledger.sources.feeds import read_feed
 from routeledger.sources.schemas import FEED_SCHEMAS
 from routeledger.sources.tables import Output
-from tests.support import assert_matches_sql, assert_rows, modified_times, rows_of, run_sql, stop_before_writing, write_feeds
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    modified_times,
+    rows_of,
+    run_sql,
+    stop_before_writing,
+    write_feeds,
+)
 
 DAY, CENT, ZERO = timedelta(days=1), Decimal("0.01"), Decimal(0)
 
 SOUND_ROWS = {
     VENDORS: dict(tax_id="00000000001", legal_name="Acme", is_active=True, registered_on="2026-01-31"),
     CONTACTS: dict(vendor_id=1, full_name="Ana", email="ana@@example.org", is_primary=False),
-    ORDERS: dict(order_no="1", issued_on=AS_OF, status="Anulada", subtotal=ZERO, tax=ZERO, total=ZERO, vendor_id=1, user_id=1),
+    ORDERS: dict(
+        order_no="1", issued_on=AS_OF, status="Anulada", subtotal=ZERO, tax=ZERO, total=ZERO, vendor_id=1, user_id=1
+    ),
     ORDER_LINES: dict(order_id=1, sku_id=1, qty_ordered=10, qty_received=0, unit_price=CENT),
     RECEIPTS: dict(order_id=1, receipt_no="1", received_at=datetime(2026, 1, 1), status="Parcial", user_id=1),
-    RECEIPT_LINES: dict(receipt_id=1, order_line_id=1, qty_received=1, paid_price=CENT, lot_no="", expires_on=AS_OF + DAY),
+    RECEIPT_LINES: dict(
+        receipt_id=1, order_line_id=1, qty_received=1, paid_price=CENT, lot_no="", expires_on=AS_OF + DAY
+    ),
 }
 
 # Changes to a sound row, each with the rules that it then breaks.
@@ -72,7 +93,9 @@ def test_rules_at_their_boundaries(spark, spec):
     cases = [({}, []), *BOUNDARIES[spec]]
     rows = [{spec.id: number, **SOUND_ROWS[spec], **change} for number, (change, _) in enumerate(cases)]
     found = checks.check_rows(spark.createDataFrame(rows, FEED_SCHEMAS[spec.name]), spec)
-    assert_rows(found, [(spec.name, *rule.split(":"), number) for number, (_, rules) in enumerate(cases) for rule in rules])
+    assert_rows(
+        found, [(spec.name, *rule.split(":"), number) for number, (_, rules) in enumerate(cases) for rule in rules]
+    )
 
 
 def test_all_eleven_defaults(spark):
@@ -97,30 +120,55 @@ def test_a_given_null_stays_and_an_unknown_column_is_refused(spark):
 
 
 def test_inserts_are_whole_or_nothing_and_feed_the_views(spark, tmp_path):
-    out, users = Output(spark, tmp_path), spark.createDataFrame([(5, "Ana", "Paz")], FEED_SCHEMAS["staff_users"])
+    database = Database(spark, "shop")
+    database.create_tables(tmp_path / "a folder's name")
+    master_rows = {"staff_users": [(5, "Ana", "Paz")], "sku_catalog": [(7, 1, "Salve", 1, "Brand", "Box", 12, "units")]}
+    master_data = {name: spark.createDataFrame(rows, FEED_SCHEMAS[name]) for name, rows in master_rows.items()}
 
     def insert(spec, columns, *rows):
-        parents = {key.parent: users if key.name == "user_id" else out.table(key.parent).read() for key in spec.foreign_keys}
-        return rows_of(loading.append_rows(out.table(spec.name), spec, spark.createDataFrame(list(rows), columns), parents))
+        return rows_of(database.append_rows(spec, spark.createDataFrame(list(rows), columns), master_data))
 
     vendor = "tax_id string, legal_name string"
     assert insert(VENDORS, vendor, ("00000000001", "Alpha"), ("00000000002", "Beta")) == []
-    assert insert(VENDORS, vendor, ("00000000001", "Again"), ("00000000009", "Sound")) == [("vendor_master", "unique", "tax_id", 3)]
-    assert insert(VENDORS, f"vendor_id int, {vendor}", (2, "00000000008", "Taken")) == [("vendor_master", "primary_key", "primary_key", 2)]
+    assert insert(VENDORS, vendor, ("00000000001", "Again"), ("00000000009", "Sound")) == [
+        ("vendor_master", "unique", "tax_id", 3)
+    ]
+    assert insert(VENDORS, f"vendor_id int, {vendor}", (2, "00000000008", "Taken")) == [
+        ("vendor_master", "primary_key", "primary_key", 2)
+    ]
     assert insert(VENDORS, vendor, ("00000000003", "Gamma")) == []
-    assert insert(CONTACTS, "vendor_id int, full_name string, is_primary boolean", (1, "A", True), (1, "B", True), (2, "C", False)) == []
+    assert (
+        insert(
+            CONTACTS,
+            "vendor_id int, full_name string, is_primary boolean",
+            (1, "A", True),
+            (1, "B", True),
+            (2, "C", False),
+        )
+        == []
+    )
     order = "order_no string, issued_on string, vendor_id int, user_id int"
     assert insert(ORDERS, order, ("PO-1", "2026-05-01", 4, 5)) == [("purchase_orders", "foreign_key", "vendor_id", 1)]
-    assert insert(ORDERS, f"{order}, expected_on date", ("PO-1", "soon", 3, 5, AS_OF)) == [("purchase_orders", "type", "issued_on", 1)]
+    assert insert(ORDERS, f"{order}, expected_on date", ("PO-1", "soon", 3, 5, AS_OF)) == [
+        ("purchase_orders", "type", "issued_on", 1)
+    ]
     assert insert(ORDERS, order, ("PO-1", "2026-05-01", 3, 5)) == []
-
-    for name, columns in FEED_SCHEMAS.items():
-        rows = users if name == "staff_users" else out.table(name, schema=None if out.table(name).exists() else columns).read()
-        rows.createOrReplaceTempView(f"stored_{name}")
-    views.register_views(spark, {name: f"stored_{name}" for name in FEED_SCHEMAS})
-    assert_rows(spark.table("order_overview"), [(1, "PO-1", date(2026, 5, 1), None, "Pendiente", "Gamma", None, "Ana Paz", 0, None)])
-    assert_rows(spark.table("order_line_details"), [])
-    assert_rows(spark.sql("SELECT vendor_id, contact_name FROM active_vendors"), [(1, "A"), (1, "B"), (2, None), (3, None)])
+    assert insert(ORDER_LINES, "order_id int, sku_id int, qty_ordered int, unit_price string", (1, 7, 3, "2.50")) == []
+
+    for name, rows in master_data.items():
+        rows.createOrReplaceTempView(name)
+    views.register_views(spark, database.relations | {name: name for name in master_data})
+    assert_rows(
+        spark.table("order_overview"),
+        [(1, "PO-1", date(2026, 5, 1), None, "Pendiente", "Gamma", None, "Ana Paz", 0, None)],
+    )
+    assert_rows(
+        spark.table("order_line_details"),
+        [(1, "PO-1", "Pendiente", "Salve", "Brand", "Box x 12 units", 3, 0, 3, 2.5, 7.5)],
+    )
+    assert_rows(
+        spark.sql("SELECT vendor_id, contact_name FROM active_vendors"), [(1, "A"), (1, "B"), (2, None), (3, None)]
+    )
 
 
 def test_a_rebuilt_database_breaks_no_constraint_even_after_a_stop(spark, small_data, odd_data, tmp_path):
@@ -171,7 +219,10 @@ def test_a_stop_between_journal_and_lots_posts_nothing_twice(spark, odd_data, tm
     lots = updates.upsert_stock_lots(spark, odd_data, tmp_path)
     assert_matches_sql(lots, updates_sql.UPSERT_STOCK_LOTS, odd_data)
     posted = Output(spark, tmp_path).table("posted_lines").read()
-    assert posted.join(lots, ["lot_id", "sku_id", "lot_no"]).count() == posted.select("receipt_line_id").distinct().count() > 0
+    assert (
+        posted.join(lots, ["lot_id", "sku_id", "lot_no"]).count()
+        == posted.select("receipt_line_id").distinct().count() > 0
+    )
 
 
 def test_numbering_again_keeps_the_ids(spark, odd_data, tmp_path):
@@ -190,6 +241,7 @@ def test_posted_receipts_reach_the_stored_lines_and_orders(spark, odd_data, tmp_
     statuses = out.table("purchase_orders", ["order_id"]).read().select("order_id", "status")
     assert_rows(statuses, rows_of(result.select("order_id", "new_status")))
     sql = f"""WITH {DISTINCT_FEEDS}
-              SELECT order_line_id, coalesce(delivered, lines.qty_received) FROM lines LEFT JOIN filled USING (order_line_id)"""
+              SELECT order_line_id, coalesce(delivered, lines.qty_received)
+              FROM lines LEFT JOIN filled USING (order_line_id)"""
     quantities = out.table("order_lines", ["order_line_id"]).read().select("order_line_id", "qty_received")
     assert dict(rows_of(quantities)) == dict(rows_of(run_sql(sql, odd_data)))

@@ -27,8 +27,11 @@ def test_lead_time_percentiles_are_within_a_hundredth_of_their_rank(spark, data_
     sql = f"""
         WITH {DISTINCT_FEEDS}
         SELECT vendor_id, list_sort(list((epoch_us(received_at) - epoch_us(issued_on)) / 3600e6))
-        FROM arrivals JOIN placed USING (order_id) WHERE vendor_id IS NOT NULL AND received_at >= issued_on GROUP BY 1"""
-    exact, rows = dict(rows_of(run_sql(sql, data_dir))), rows_of(purchasing_reports.approx_lead_time_quantiles(spark, data_dir))
+        FROM arrivals JOIN placed USING (order_id)
+        WHERE vendor_id IS NOT NULL AND received_at >= issued_on GROUP BY 1"""
+    exact, rows = (
+        dict(rows_of(run_sql(sql, data_dir))), rows_of(purchasing_reports.approx_lead_time_quantiles(spark, data_dir))
+    )
     assert {row[0]: row[1] for row in rows} == {vendor: len(hours) for vendor, hours in exact.items()}
     for vendor, count, *estimates in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
@@ -40,7 +43,8 @@ def test_assortment_estimates(spark, data_dir):
     sql = f"""
         WITH {DISTINCT_FEEDS},
         bought AS (SELECT date_trunc('month', issued_on)::DATE AS first_day, sku_id, count(*) AS n
-                   FROM lines JOIN live USING (order_id) WHERE sku_id IS NOT NULL AND issued_on IS NOT NULL GROUP BY ALL)
+                   FROM lines JOIN live USING (order_id)
+                   WHERE sku_id IS NOT NULL AND issued_on IS NOT NULL GROUP BY ALL)
         SELECT m.first_day, sum(n) FILTER (b.first_day = m.first_day)::BIGINT,
                count(*) FILTER (b.first_day = m.first_day), count(DISTINCT sku_id)
         FROM (SELECT DISTINCT first_day FROM bought) m
@@ -60,7 +64,9 @@ def test_search_diversity_estimates(spark, data_dir):
 
 def test_orders_that_differ_only_in_their_nulls_are_different(spark, tmp_path):
     orders = [[], [None], [1], [1, None], [None, 1], [None, None], [1, None]]
-    data_dir = write_feeds(tmp_path, route_candidates=[(1, 1, cand_id, visits) for cand_id, visits in enumerate(orders)])
+    data_dir = write_feeds(
+        tmp_path, route_candidates=[(1, 1, cand_id, visits) for cand_id, visits in enumerate(orders)]
+    )
     assert rows_of(search_logs.approx_search_diversity(spark, data_dir)) == [(1, 7, 6)]
 
 
@@ -74,7 +80,9 @@ def feeds_with_baskets(folder, baskets):
 @pytest.mark.parametrize("threshold", ["0.5", "0.1", "0.8"])
 def test_no_similar_vendors_are_missed(spark, tmp_path, threshold):
     random = Random(2)
-    ranges = [{0, *random.sample(range(low, low + 14), random.randint(3, 14))} for low in random.choices(range(1, 40), k=150)]
+    ranges = [
+        {0, *random.sample(range(low, low + 14), random.randint(3, 14))} for low in random.choices(range(1, 40), k=150)
+    ]
     data_dir = feeds_with_baskets(tmp_path, ranges)
     found = purchasing_reports.approx_similar_vendors(spark, data_dir, Decimal(threshold))
     assert_matches_sql(found, purchasing_reports_sql.APPROX_SIMILAR_VENDORS.replace("0.5", threshold), data_dir)
@@ -84,7 +92,9 @@ def test_large_baskets_count_in_full_without_being_unfolded(spark, tmp_path):
     random = Random(3)
     baskets = [{0, *random.sample(range(1, 60), random.choice([1, 2, 3, 12]))} for _ in range(120)] + [range(3000)] * 2
     data_dir = feeds_with_baskets(tmp_path, baskets + [range(100, 110)] * 3)
-    rules = affinity.skus_ordered_together(*read_feeds(spark, data_dir, "order_lines", "purchase_orders"), large_basket=5)
+    rules = affinity.skus_ordered_together(
+        *read_feeds(spark, data_dir, "order_lines", "purchase_orders"), large_basket=5
+    )
     assert_matches_sql(rules, purchasing_reports_sql.SKUS_ORDERED_TOGETHER, data_dir)
 
 

@@ -41,7 +41,11 @@ def test_the_map_has_a_labelled_feature_for_every_leg_and_stop(spark, odd_data,
     expected, names = {}, {}
     for route_id, step, stop_id, role, name, lat, lng in rows_of(run_sql(route_reports_sql.ITINERARY, odd_data)):
         names[route_id, stop_id] = name = name or ""
-        styles = {"start": (f"INICIO | {name}", "green"), "via": (f"Paso {step}: {name}", "blue"), "end": (f"FIN | {name}", "red")}
+        styles = {
+            "start": (f"INICIO | {name}", "green"),
+            "via": (f"Paso {step}: {name}", "blue"),
+            "end": (f"FIN | {name}", "red"),
+        }
         expected[route_id, "stop", step] = (*styles[role], "Point", [lng, lat])
     for route_id, leg_no, a, b, _, dist_m, points in rows_of(run_sql(route_reports_sql.LEG_GEOMETRY, odd_data)):
         label = f"Tramo {leg_no}: {names[route_id, a]} → {names[route_id, b]} | {int(dist_m + 0.5)} m"
@@ -58,10 +62,14 @@ def test_the_map_has_a_labelled_feature_for_every_leg_and_stop(spark, odd_data,
             "geometry": {"type": shape, "coordinates": coordinates},
             "properties": {"route_id": row.route_id, "seq": row.seq, "label": label, "color": color},
         }
-    lines = [line for part in (tmp_path / "map_features").rglob("part-*") for line in part.read_text("utf-8").splitlines()]
+    lines = [
+        line for part in (tmp_path / "map_features").rglob("part-*") for line in part.read_text("utf-8").splitlines()
+    ]
     assert sorted(lines) == sorted(row.feature for row in rows)
     centres = [(route_id, lat, lng) for route_id, _, lat, lng in rows_of(run_sql(stops_sql.ROUTE_CENTROIDS, odd_data))]
-    assert_rows(Output(spark, tmp_path).table("map_centres").read(), [row for row in centres if (row[0], "stop", 0) in expected])
+    assert_rows(
+        Output(spark, tmp_path).table("map_centres").read(), [row for row in centres if (row[0], "stop", 0) in expected]
+    )
 
 
 def test_a_plan_survives_a_stop_and_its_tables_agree(spark, odd_data, tmp_path):
@@ -87,7 +95,9 @@ def test_a_plan_survives_a_stop_and_its_tables_agree(spark, odd_data, tmp_path):
         route = routes[row.route_id]
         for visits, length_m in [(row.visits, row.best_m), (row.random_visits, row.random_m)]:
             assert sorted(visits) == vias(route)
-            assert length_m == sum(legs[row.route_id, *leg] for leg in pairwise([min(route), *visits, max(route)])) / 1000
+            assert (
+                length_m == sum(legs[row.route_id, *leg] for leg in pairwise([min(route), *visits, max(route)])) / 1000
+            )
         assert {row.source} == (sources[row.route_id] if len(sources[row.route_id]) == 1 else {"mixed"})
         assert row.saved_pct == (pytest.approx(100 - 100 * row.best_m / row.random_m) if row.random_m else None)
         assert float(driven[row.route_id]) == row.best_m == bests[row.route_id][-1]

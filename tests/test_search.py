@@ -59,15 +59,21 @@ def test_results_do_not_depend_on_row_order_or_partitioning(spark, odd_data, tmp
     "params",
     [
         SearchParams(population=12, generations=4, patience=2),
-        SearchParams(seed=-5, population=5, generations=3, elite=0, tournament=7, swap=0.9, reversal=0.9, crossover=0.5),
+        SearchParams(
+            seed=-5, population=5, generations=3, elite=0, tournament=7, swap=0.9, reversal=0.9, crossover=0.5
+        ),
     ],
 )
 def test_searches_in_rows_and_in_tables_agree(spark, odd_data, params):
     routes = materialize(search_logs.read_routes(spark, odd_data))
     in_rows = optimize_routes(routes, [params], save_every=3)
-    in_tables = resume_searches(materialize(score_routes(sample_routes(routes, params), routes)), routes, params, row_candidates=1)
+    in_tables = resume_searches(
+        materialize(score_routes(sample_routes(routes, params), routes)), routes, params, row_candidates=1
+    )
     assert rows_of(in_tables.solutions.select(*in_rows.solutions.columns)) == rows_of(in_rows.solutions)
-    assert_rows(in_tables.history, rows_of(in_rows.history.join(routes.where("size(vias) >= 2"), "route_id", "left_semi")))
+    assert_rows(
+        in_tables.history, rows_of(in_rows.history.join(routes.where("size(vias) >= 2"), "route_id", "left_semi"))
+    )
 
 
 @pytest.mark.parametrize("data", ["sample_data", "odd_data"])
@@ -83,7 +89,9 @@ def test_resumed_searches_run_to_their_end(spark, request, data):
         route, (saved_mm, saved_in, _) = routes[row.route_id], min(logs[row.route_id])
         last, size = max(entry[1:] for entry in logs[row.route_id])
         assert (row.resumed_from, row.saved_best_m) == (last, saved_mm / 1000)
-        assert sorted(row.visits) == vias(route) and row.best_m == length_mm(route, row.visits) / 1000 <= row.saved_best_m
+        assert (
+            sorted(row.visits) == vias(route) and row.best_m == length_mm(route, row.visits) / 1000 <= row.saved_best_m
+        )
         assert row.best_generation > last if row.best_m < row.saved_best_m else row.best_generation == saved_in
         was_over = last >= min(300, saved_in + 60) or len(row.visits) < 2
         assert row.last_generation == (last if was_over else min(300, row.best_generation + 60))
@@ -143,7 +151,9 @@ def test_no_reversal_shortens_an_untangled_path(legs):
 def shortest_logged(data_dir):
     routes, best = read_routes(data_dir), {}
     for (route_id, _), members in read_populations(data_dir).items():
-        best[route_id] = min(best.get(route_id, np.inf), *(length_mm(routes[route_id], visits) for visits in members.values()))
+        best[route_id] = min(
+            best.get(route_id, np.inf), *(length_mm(routes[route_id], visits) for visits in members.values())
+        )
     return {route_id: length / 1000 for route_id, length in best.items()}
 
 

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from routeledger.sources.feeds import feed_tag, read_feed
-from routeledger.sources.scratch import materialize, shared_folder
+from routeledger.sources.scratch import materialize, shared_folder, temporary_steps
 from routeledger.sources.tables import DELETED, Table
 from tests.support import assert_rows, write_feeds
 
@@ -50,7 +50,9 @@ def test_a_tagged_write_happens_once_until_the_table_is_replaced(table, rows):
 
 def test_a_failed_write_is_never_read_and_can_be_repeated(spark, table, rows):
     table.replace(rows((1, "a")))
-    failing = spark.range(8, numPartitions=8).select(F.col("id").cast("int"), F.assert_true(F.col("id") < 7).cast("string").alias("value"))
+    failing = spark.range(8, numPartitions=8).select(
+        F.col("id").cast("int"), F.assert_true(F.col("id") < 7).cast("string").alias("value")
+    )
     with pytest.raises((PySparkException, Py4JJavaError)):
         table.replace(failing, "next")
     assert_rows(table.read(), [(1, "a")])
@@ -84,6 +86,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(path.startswith(folder) for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_a_blocks_own_intermediate_results_are_removed(spark):
+    earlier, folder = materialize(spark.range(3)), Path(shared_folder(spark))
+    before = set(folder.iterdir())
+    with temporary_steps(spark):
+        assert materialize(earlier).count() == 3
+    assert set(folder.iterdir()) == before and earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -22,7 +22,9 @@ STREAMED_FEEDS = {
 
 
 @pytest.mark.parametrize("name", STREAMED_FEEDS)
-def test_a_stream_survives_a_crash_and_takes_up_late_and_resent_rows(spark, odd_data, tmp_path, monkeypatch, set_conf, name):
+def test_a_stream_survives_a_crash_and_takes_up_late_and_resent_rows(
+    spark, odd_data, tmp_path, monkeypatch, set_conf, name
+):
     set_conf({"spark.sql.shuffle.partitions": "2"})
     job, landing, out_dir = getattr(streams, name), tmp_path / "landing", tmp_path / "out"
     feeds = {feed: pq.read_table(f"{odd_data}/{feed}.parquet").to_pylist() for feed in FEED_SCHEMAS}
@@ -53,5 +55,7 @@ def test_a_stream_survives_a_crash_and_takes_up_late_and_resent_rows(spark, odd_
 
 def test_a_single_extract_is_worked_off_in_batches_and_only_once(spark, odd_data, tmp_path):
     streams.stream_daily_receipts(spark, odd_data, tmp_path, batches=4)
-    assert_matches_sql(streams.stream_daily_receipts(spark, odd_data, tmp_path), streams_sql.STREAM_DAILY_RECEIPTS, odd_data)
+    assert_matches_sql(
+        streams.stream_daily_receipts(spark, odd_data, tmp_path), streams_sql.STREAM_DAILY_RECEIPTS, odd_data
+    )
     assert len(list((tmp_path / "checkpoints" / "daily_receipts" / "commits").glob("[0-9]*"))) == 4

@@ -39,7 +39,9 @@ def assert_compact_zones(rows, points):
         positions, centres = [at for zone in zones.values() for at in zone], list(map(centre, zones.values()))
         assert set(zones) <= set(range(math.ceil(len(positions) / 19)))
         for own, zone in zip(centres, zones.values(), strict=True):
-            well_placed += sum(great_circle_m(at, own) <= min(great_circle_m(at, other) for other in centres) + 1 for at in zone)
+            well_placed += sum(
+                great_circle_m(at, own) <= min(great_circle_m(at, other) for other in centres) + 1 for at in zone
+            )
         if len(positions) > 4 * 19:
             tighter.append(spread_of(zones.values()) <= spread_of(batched(sorted(positions), 19)))
     assert well_placed >= 0.95 * len(points) and all(tighter)
@@ -55,7 +57,9 @@ def test_zones_are_compact(spark, request, data):
 
 def test_an_area_too_large_for_one_task_is_zoned_as_well(spark):
     random = Random(1)
-    points = {(stop // 50, stop): (1 + stop // 800, (random.random() / 20, random.random() / 20)) for stop in range(830)}
+    points = {
+        (stop // 50, stop): (1 + stop // 800, (random.random() / 20, random.random() / 20)) for stop in range(830)
+    }
     schema = "route_id bigint, stop_id int, area_id bigint, lat double, lng double"
     table = spark.createDataFrame([(*stop, area, *at) for stop, (area, at) in points.items()], schema)
     assert_compact_zones(cluster_zones(table, block_zones=12).collect(), points)
@@ -65,10 +69,16 @@ def test_two_trucks_trade_the_points_at_each_others_depot(spark, tmp_path):
     def at(node):
         return 0.01, 0.001 + node / 1000
 
-    street = [(1, a, b, 0, *at(a), *at(b), 100.0, "residential") for a in range(20) for b in range(20) if abs(a - b) == 1]
+    street = [
+        (1, a, b, 0, *at(a), *at(b), 100.0, "residential") for a in range(20) for b in range(20) if abs(a - b) == 1
+    ]
     nodes = {1: [0, 1, 17, 2, 0], 2: [19, 18, 3, 16, 19]}
     route_stops = [(route, stop, 1, None, *at(node)) for route in nodes for stop, node in enumerate(nodes[route])]
-    west, east = sorted(rebalance_stops_between_routes(spark, write_feeds(tmp_path, route_stops=route_stops, road_edges=street)).collect())
+    west, east = sorted(
+        rebalance_stops_between_routes(
+            spark, write_feeds(tmp_path, route_stops=route_stops, road_edges=street)
+        ).collect()
+    )
     assert sorted(west.visits) == [(1, 1), (1, 3), (2, 2)] and sorted(east.visits) == [(1, 2), (2, 1), (2, 3)]
     assert west[3:] == (3, 3, 1, 3400, 3400, 600) and east[3:] == (3, 3, 1, 3200, 3200, 600)
 
@@ -76,11 +86,16 @@ def test_two_trucks_trade_the_points_at_each_others_depot(spark, tmp_path):
 def test_rebalancing_serves_every_point_once_and_never_adds_driving(spark, odd_data):
     routes, rows = read_routes(odd_data), rebalance_stops_between_routes(spark, odd_data).collect()
     assert sorted(row.route_id for row in rows) == sorted(routes)
-    assert sorted(visit for row in rows for visit in row.visits) == sorted((route, via) for route in routes for via in vias(routes[route]))
+    assert (
+        sorted(visit for row in rows for visit in row.visits)
+        == sorted((route, via) for route in routes for via in vias(routes[route]))
+    )
     assert any(row.vias_taken_over for row in rows)
     for crew_id in {row.crew_id for row in rows}:
         listed, reordered, rebalanced = np.array([row[-3:] for row in rows if row.crew_id == crew_id]).T
-        assert (reordered <= listed).all() and rebalanced.max() <= reordered.max() and rebalanced.sum() <= reordered.sum()
+        assert (
+            (reordered <= listed).all() and rebalanced.max() <= reordered.max() and rebalanced.sum() <= reordered.sum()
+        )
 
 
 @given(arrays(np.int64, (14, 14), elements=st.integers(0, 99)), arrays(bool, (14, 14)))
