@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
@@ -21,6 +22,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     master, result_dir, shown = (options.pop(name) for name in ("master", "result_dir", "show"))
     if "params" in inspect.signature(job).parameters:
         options["params"] = SearchParams(**{name: options.pop(name) for name in asdict(DEFAULT_SEARCH)})
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("routeledger").setLevel(logging.INFO)
     spark = build_session(master)
     with temporary_steps(spark):
         result = job(spark, **options)

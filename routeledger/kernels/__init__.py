@@ -6,7 +6,7 @@ The modules travel with the tasks that use them, so executors need NumPy and PyA
 from pyspark import cloudpickle
 
 from routeledger import search_params
-from routeledger.kernels import connectivity, evolution, paths, tours, zoning
+from routeledger.kernels import connectivity, evolution, legs, paths, tours, zoning
 
-for _module in (search_params, connectivity, evolution, paths, tours, zoning):
+for _module in (search_params, connectivity, evolution, legs, paths, tours, zoning):
     cloudpickle.register_pickle_by_value(_module)

@@ -14,6 +14,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 
+from routeledger.kernels.legs import GreatCircleLegs
 from routeledger.search_params import CROSSOVER, REVERSAL, SWAP, TOURNAMENT, SearchParams
 
 # Searches advance together if their routes are within a factor of two in size, up to about this many visits in all.
@@ -38,6 +39,8 @@ def advance(
         trial, width = batch["trial"].to_numpy(), batch["stop_ids"].value_lengths().to_numpy()
         visit_count = batch["population"].value_lengths().to_numpy() * width.astype(np.int64)
         kind = np.ceil(np.log2(width / _USUAL_STOPS)).clip(min=0) * len(trials) + trial
+        # A route that is too long to have a matrix advances alone.
+        kind = np.where(batch["leg_mm"].is_valid(), kind, -1 - np.arange(len(batch)))
         for alike in (np.flatnonzero(kind == value) for value in np.unique(kind)):
             parts = min(len(alike), visit_count[alike].sum() // _VISITS_AT_ONCE + 1)
             for rows in np.array_split(alike[np.argsort(width[alike])], parts):
@@ -65,8 +68,13 @@ class _Populations:
         self._index()
 
         matrix_sizes = (self.via_counts + 2) ** 2
-        self._legs, self._first_leg = searches["leg_mm"].flatten().to_numpy().copy(), _starts(matrix_sizes)
-        self._legs[matrix_sizes.cumsum() - 1] = 0
+        self._first_leg = _starts(matrix_sizes)
+        if searches["leg_mm"].null_count:
+            self._legs = GreatCircleLegs(*(searches[name].flatten().to_numpy() for name in ("lats", "lngs")))
+        else:
+            self._legs = searches["leg_mm"].flatten().to_numpy().copy()
+            self._legs[matrix_sizes.cumsum() - 1] = 0
+
         end_stops = (self.via_counts + 1).astype(np.int32)[self._owner]
         self._orders = np.repeat(end_stops[:, None], self.via_counts.max() + 1, axis=1)
         for search, order in enumerate(orders):
@@ -137,6 +145,8 @@ class _Populations:
         return tied[tied.searchsorted(self._first_row)]
 
     def _measure(self, orders: np.ndarray, search: np.ndarray) -> np.ndarray:
+        if isinstance(self._legs, GreatCircleLegs):
+            return self._legs[0, orders[:, 0]] + self._legs[orders[:, :-1], orders[:, 1:]].sum(axis=1)
         cells = orders + self._first_leg[search, None]
         cells[:, 1:] += orders[:, :-1] * (self.via_counts + 2).astype(np.int32)[search, None]
         return np.einsum("ij->i", self._legs.take(cells))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
+from routeledger.kernels.legs import haversine
+
 UNREACHED = np.iinfo(np.int64).max
 
-_POSITIONS_AT_ONCE = 256
+# On a large graph, stops are taken a few at a time, so that about this many stop and node pairs are in memory.
+_LABELS_AT_ONCE = 1_000_000
 
 
 class StreetGraph:
@@ -20,11 +25,10 @@ class StreetGraph:
 
         exits = junctions["exits"].combine_chunks()
         dst_ids, length_mm = (column.to_numpy() for column in exits.flatten().flatten())
+        src = exits.value_parent_indices().to_numpy()
         dst = np.searchsorted(self.node_ids, dst_ids).clip(max=self.size - 1)
         inside = self.node_ids[dst] == dst_ids
-        self._src, self._dst, length_mm = (
-            exits.value_parent_indices().to_numpy()[inside], dst[inside], length_mm[inside]
-        )
+        self._src, self._dst, length_mm = src[inside], dst[inside], length_mm[inside]
         self._first_edge = np.searchsorted(self._src, np.arange(self.size + 1))
         if (length_mm.sum(dtype=np.float64) + 1) * self.size >= UNREACHED / 2:
             raise OverflowError("street lengths are too great to be added exactly")
@@ -33,35 +37,13 @@ class StreetGraph:
 
     def nearest(self, lat: np.ndarray, lng: np.ndarray) -> np.ndarray:
         """The node nearest to each position by great circle, ties to the lowest id."""
-        node_parallels, found = np.cos(np.radians(self.lat)), []
-        for start in range(0, len(lat), _POSITIONS_AT_ONCE):
-            lats, lngs = lat[start : start + _POSITIONS_AT_ONCE, None], lng[start : start + _POSITIONS_AT_ONCE, None]
-            north = np.sin(np.radians(self.lat - lats) / 2) ** 2
-            east = np.sin(np.radians(self.lng - lngs) / 2) ** 2
-            found.append((north + np.cos(np.radians(lats)) * node_parallels * east).argmin(axis=1))
-        return np.concatenate(found)
-
-    def costs_from(self, origins: np.ndarray) -> np.ndarray:
-        """The cost of the best path from each origin (rows) to each node (columns), or `UNREACHED`.
-
-        All origins advance together. Only labels that have just improved are extended, until none does.
-        """
-        best = np.full(len(origins) * self.size, UNREACHED)
-        improved = np.arange(len(origins)) * self.size + origins
-        best[improved] = 0
-        degrees, last_offer = np.diff(self._first_edge), np.empty_like(best)
-        while len(improved):
-            node = improved % self.size
-            degree = degrees[node]
-            label = np.repeat(improved, degree)
-            edge = np.arange(len(label)) + np.repeat(self._first_edge[node] - degree.cumsum() + degree, degree)
-            offer, target = best[label] + self._cost[edge], label - self._src[edge] + self._dst[edge]
-            better = np.flatnonzero(offer < best[target])
-            target = target[better]
-            np.minimum.at(best, target, offer[better])
-            last_offer[target] = better
-            improved = target[last_offer[target] == better]
-        return best.reshape(len(origins), self.size)
+        parts = self._in_parts(np.arange(len(lat))[:, None])
+        return np.concatenate([haversine(lat[part], lng[part], self.lat, self.lng).argmin(axis=1) for part in parts])
+
+    def costs_from(self, origins: np.ndarray) -> Iterator[np.ndarray]:
+        """For each origin, the cost of its best path to every node, or `UNREACHED`."""
+        for part in self._in_parts(origins):
+            yield from self._search(part)
 
     def lengths_mm(self, costs: np.ndarray) -> pa.Array:
         """Path costs as millimetres, null where there is no path."""
@@ -81,3 +63,25 @@ class StreetGraph:
         while costs[nodes[-1]]:
             nodes.append(previous[nodes[-1]])
         return nodes[::-1]
+
+    def _in_parts(self, items: np.ndarray) -> list[np.ndarray]:
+        return np.array_split(items, min(len(items), len(items) * self.size // _LABELS_AT_ONCE) or 1)
+
+    def _search(self, origins: np.ndarray) -> np.ndarray:
+        """Advance all origins together. Only labels that have just improved are extended, until none does."""
+        best = np.full(len(origins) * self.size, UNREACHED)
+        improved = np.arange(len(origins)) * self.size + origins
+        best[improved] = 0
+        degrees, last_offer = np.diff(self._first_edge), np.empty_like(best)
+        while len(improved):
+            node = improved % self.size
+            degree = degrees[node]
+            label = np.repeat(improved, degree)
+            edge = np.arange(len(label)) + np.repeat(self._first_edge[node] - degree.cumsum() + degree, degree)
+            offer, target = best[label] + self._cost[edge], label - self._src[edge] + self._dst[edge]
+            better = np.flatnonzero(offer < best[target])
+            target = target[better]
+            np.minimum.at(best, target, offer[better])
+            last_offer[target] = better
+            improved = target[last_offer[target] == better]
+        return best.reshape(len(origins), self.size)

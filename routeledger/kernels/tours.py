@@ -8,30 +8,32 @@ from __future__ import annotations
 
 import numpy as np
 
+from routeledger.kernels.legs import Legs
+
 _NO_WAY = np.iinfo(np.int64).max // 2
 
 
-def mean_length(legs: np.ndarray) -> float:
+def mean_length(legs: Legs) -> float:
     """The mean length over all visit orders. With n vias, every possible leg is driven in one order out of n."""
-    via_count = len(legs) - 2
-    if not via_count:
+    vias, targets = np.arange(1, len(legs) - 1), np.arange(1, len(legs))
+    if not len(vias):
         return float(legs[0, 1])
-    return float(legs[:-1, 1:].sum() - legs[0, -1] - legs[1:-1, 1:-1].trace()) / via_count
+    from_vias = sum(int(legs[via, targets].sum()) for via in vias)
+    return (from_vias + int(legs[0, vias].sum() - legs[vias, vias].sum())) / len(vias)
 
 
-def spanning_length(legs: np.ndarray) -> int:
+def spanning_length(legs: Legs) -> int:
     """The least total length of legs that connect all stops, direction ignored (Prim, 1957)."""
-    legs = np.minimum(legs, legs.T)
-    outside, link, total = np.arange(1, len(legs)), legs[0, 1:], 0
+    outside, link = np.arange(1, len(legs)), _NO_WAY
+    newest = total = 0
     while len(outside):
-        nearest = link.argmin()
-        total += int(link[nearest])
-        rest = outside != outside[nearest]
-        outside, link = outside[rest], np.minimum(link, legs[outside[nearest], outside])[rest]
+        link = np.minimum(link, np.minimum(legs[newest, outside], legs[outside, newest]))
+        newest, total = outside[link.argmin()], total + int(link.min())
+        outside, link = outside[outside != newest], link[outside != newest]
     return total
 
 
-def shortest_length(legs: np.ndarray) -> int:
+def shortest_length(legs: Legs) -> int:
     """The least length over all visit orders (Held and Karp, 1962). The work doubles with each via."""
     via_count = len(legs) - 2
     if not via_count:
@@ -39,14 +41,14 @@ def shortest_length(legs: np.ndarray) -> int:
     vias, subsets = np.arange(via_count), np.arange(1 << via_count)
     members = (subsets[:, None] >> vias) & 1 == 1
     shortest = np.full(members.shape, _NO_WAY)
-    shortest[1 << vias, vias] = legs[0, 1:-1]
+    shortest[1 << vias, vias] = legs[0, vias + 1]
     for size in range(2, via_count + 1):
         subset, last = np.nonzero(members & (members.sum(axis=1, keepdims=True) == size))
-        shortest[subset, last] = (shortest[subset ^ (1 << last)] + legs[1:-1, last + 1].T).min(axis=1)
-    return int((shortest[-1] + legs[1:-1, -1]).min())
+        shortest[subset, last] = (shortest[subset ^ (1 << last)] + legs[vias + 1, last[:, None] + 1]).min(axis=1)
+    return int((shortest[-1] + legs[vias + 1, -1]).min())
 
 
-def untangle(legs: np.ndarray, path: np.ndarray) -> np.ndarray:
+def untangle(legs: Legs, path: np.ndarray) -> np.ndarray:
     """Reverse stretches between the ends of `path` until no reversal shortens it (Croes, 1958).
 
     A reversed stretch is charged for being driven backwards, so one-way streets are respected.
@@ -84,7 +86,7 @@ def exchange(legs: np.ndarray, barred: np.ndarray, paths: list[np.ndarray], fewe
     return paths
 
 
-def path_length(legs: np.ndarray, path: np.ndarray) -> int:
+def path_length(legs: Legs, path: np.ndarray) -> int:
     return int(legs[path[:-1], path[1:]].sum())
 
 

@@ -69,9 +69,8 @@ def predict(orders: DataFrame, records: DataFrame, model: LogisticRegressionMode
 
 def _with_features(orders: DataFrame, records: DataFrame, own_order: int, own_late: Column) -> DataFrame:
     overall = records.agg((F.sum("late_count") + 1) / (F.sum("order_count") + 2)).first()[0] or 0.5
-    share = (F.col("late_count") - own_late + _PRIOR_ORDERS * overall) / (
-        F.col("order_count") - own_order + _PRIOR_ORDERS
-    )
+    others, late_others = F.col("order_count") - own_order, F.col("late_count") - own_late
+    share = (late_others + _PRIOR_ORDERS * overall) / (others + _PRIOR_ORDERS)
     features = F.array(
         F.coalesce(F.log(share / (1 - share) * (1 - overall) / overall), F.lit(0.0)),
         F.coalesce(F.tanh(F.col("log_days") - F.col("usual_log_days")), F.lit(0.0)),

@@ -55,7 +55,6 @@ def _describe(trips: DataFrame) -> DataFrame:
 
 
 def _sector() -> Column:
-    north, east = (
-        F.col("to_lat") - F.col("from_lat"), (F.col("to_lng") - F.col("from_lng")) * F.cos(F.radians("from_lat"))
-    )
+    north = F.col("to_lat") - F.col("from_lat")
+    east = (F.col("to_lng") - F.col("from_lng")) * F.cos(F.radians("from_lat"))
     return F.pmod(F.floor(F.atan2(north, east) / (math.pi / 2) * _SECTORS), F.lit(_SECTORS))

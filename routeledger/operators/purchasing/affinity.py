@@ -25,7 +25,7 @@ MIN_TOGETHER = 5
 MIN_CONFIDENCE = Decimal("0.3")
 
 # An order with more SKUs than this is looked into rather than unfolded into pairs.
-LARGE_BASKET = 100
+LARGE_BASKET = 300
 
 # How many of their rarest SKUs two vendors must be seen to share before their ranges are compared in full.
 _EARLY_MATCHES = 2

@@ -41,9 +41,8 @@ def row_rules(rows: DataFrame, spec: TableSpec, kinds: Collection[str] = ROW_KIN
         rules += [Rule("not_null", field.name, F.col(field.name).isNull()) for field in spec.fields if field.required]
     if "type" in kinds:
         rules += _type_rules(rows, spec)
-    return (
-        rules + [Rule(check.kind, check.name, ~F.expr(check.condition)) for check in spec.checks if check.kind in kinds]
-    )
+    rules += [Rule(check.kind, check.name, ~F.expr(check.condition)) for check in spec.checks if check.kind in kinds]
+    return rules
 
 
 def check_rows(rows: DataFrame, spec: TableSpec, kinds: Collection[str] = ROW_KINDS, as_of: date = AS_OF) -> DataFrame:

@@ -41,9 +41,8 @@ def with_delivered(lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
         deliveries(receipt_lines, "order_line_id").groupBy("order_line_id").agg(F.sum("qty_received").alias("arrived"))
     )
     joined = lines.where(F.col("qty_ordered") > 0).join(arrived, "order_line_id", "left")
-    return joined.withColumn(
-        "qty_delivered", F.least(F.coalesce("arrived", F.lit(0)), "qty_ordered").cast("int")
-    ).drop("arrived")
+    capped = F.least(F.coalesce("arrived", F.lit(0)), "qty_ordered").cast("int")
+    return joined.withColumn("qty_delivered", capped).drop("arrived")
 
 
 def order_progress(orders: DataFrame, delivered_lines: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ PAIR = ["route_id", "from_id", "to_id"]
 
 ROAD, HAVERSINE, MIXED = "road", "haversine", "mixed"
 
+MATRIX_STOPS = 1000
+
 _STRIPE_ORIGINS = 64
 
 
@@ -47,7 +49,7 @@ def road_matrix(routes: DataFrame, junctions: DataFrame, clip_m: float = CLIP_M)
 
     def measure(streets: StreetGraph, nodes: np.ndarray, origins: slice) -> list[pa.Array]:
         distinct, origin = np.unique(nodes[origins], return_inverse=True)
-        costs = streets.costs_from(distinct)[np.ix_(origin, nodes)]
+        costs = np.stack([to_all[nodes] for to_all in streets.costs_from(distinct)])[origin]
         return [pa.array(streets.node_ids[nodes[origins]]), streets.lengths_mm(costs.ravel())]
 
     stripes = _on_streets(routes, junctions, clip_m, measure, "node_ids array<bigint>, roads_mm array<bigint>")
@@ -64,13 +66,14 @@ def trace_legs(tours: DataFrame, junctions: DataFrame, clip_m: float = CLIP_M) -
     """
 
     def trace(streets: StreetGraph, nodes: np.ndarray, origins: slice) -> list[pa.Array]:
-        targets = nodes[1:][origins]
-        costs = streets.costs_from(nodes[:-1][origins])
-        paths = pa.array([streets.path(*leg) for leg in zip(costs, targets, strict=True)], pa.list_(pa.int64()))
+        legs = zip(streets.costs_from(nodes[:-1][origins]), nodes[1:][origins], strict=True)
+        traced = [(to_all[target], streets.path(to_all, target)) for to_all, target in legs]
+        costs = np.array([cost for cost, _ in traced], dtype=np.int64)
+        paths = pa.array([path for _, path in traced], pa.list_(pa.int64()))
         passed = paths.values.to_numpy()
         points = pa.StructArray.from_arrays([streets.lat[passed], streets.lng[passed]], ["lat", "lng"])
         courses = [pa.ListArray.from_arrays(paths.offsets, values) for values in (streets.node_ids[passed], points)]
-        return [streets.lengths_mm(costs[np.arange(len(targets)), targets]), *courses]
+        return [streets.lengths_mm(costs), *courses]
 
     schema = "roads_mm array<bigint>, paths array<array<bigint>>, courses array<array<struct<lat:double,lng:double>>>"
     legs = _origins(_on_streets(tours, junctions, clip_m, trace, schema)).withColumn("j", F.col("i") + 1)
@@ -105,25 +108,34 @@ def with_matrix(routes: DataFrame, distances: DataFrame) -> DataFrame:
     `leg_mm` and `is_fallback` hold the route's matrix row after row. `source` is that of all its pairs, or "mixed".
     The job fails if a pair is missing or given twice.
     """
-    is_fallback = (F.col("source") == HAVERSINE).alias("is_fallback")
-    cell = F.struct("from_id", "to_id", millimetres("dist_m").alias("mm"), is_fallback)
-    matrices = distances.where(F.col("dist_m").isNotNull()).groupBy("route_id").agg(
-        F.sort_array(F.collect_list(cell)).alias("cells"),
-        F.when(F.min("source") == F.max("source"), F.min("source")).otherwise(MIXED).alias("source"),
+    from_id, to_id = (F.col(name).cast("int").alias(name) for name in ("from_id", "to_id"))
+    cell = F.struct(to_id, millimetres("dist_m").alias("mm"), (F.col("source") == HAVERSINE).alias("is_fallback"))
+    lists = (F.col(f"cells.{name}").alias(name) for name in ("mm", "is_fallback"))
+    row = F.struct("from_id", F.xxhash64("cells.to_id").alias("targets"), *lists)
+    matrices = (
+        distances.where(F.col("dist_m").isNotNull())
+        .groupBy("route_id", from_id)
+        .agg(F.sort_array(F.collect_list(cell)).alias("cells"), _common_source())
+        .groupBy("route_id")
+        .agg(F.sort_array(F.collect_list(row)).alias("rows"), _common_source())
     )
-    is_whole = F.col("cells.to_id") == F.flatten(F.array_repeat("stop_ids", F.size("stop_ids")))
+    has_all_targets = F.array_distinct("rows.targets") == F.array(F.xxhash64("stop_ids"))
+    is_whole = (F.col("rows.from_id") == F.col("stop_ids")) & has_all_targets
     complaint = F.format_string("the distances of route %s do not cover each pair of its stops once", "route_id")
-    lengths = F.when(is_whole, F.col("cells.mm")).otherwise(F.raise_error(complaint))
+    lengths = F.when(is_whole, F.flatten("rows.mm")).otherwise(F.raise_error(complaint))
     joined = routes.join(matrices, "route_id", "left")
-    return joined.withColumns({"leg_mm": lengths, "is_fallback": F.col("cells.is_fallback")}).drop("cells")
+    return joined.withColumns({"leg_mm": lengths, "is_fallback": F.flatten("rows.is_fallback")}).drop("rows")
 
 
 def ensure_matrix(routes: DataFrame) -> DataFrame:
-    """Give packed routes their great-circle matrix as `leg_mm`, unless they have a matrix already."""
+    """Give packed routes their great-circle matrix as `leg_mm`, unless they have a matrix already.
+
+    A route with more than `MATRIX_STOPS` stops gets null, and its legs are worked out as they are needed.
+    """
     if "leg_mm" in routes.columns:
         return routes
     rows = F.transform("stop_ids", lambda _, i: F.transform("stop_ids", lambda _, j: leg_mm(routes, i, j)))
-    return routes.withColumn("leg_mm", F.flatten(rows))
+    return routes.withColumn("leg_mm", F.when(F.size("stop_ids") <= MATRIX_STOPS, F.flatten(rows)))
 
 
 def changed_pairs(old_stops: DataFrame, new_stops: DataFrame) -> DataFrame:
@@ -170,6 +182,10 @@ def detour_audit(matrix: DataFrame) -> DataFrame:
     )
 
 
+def _common_source() -> Column:
+    return F.when(F.size(F.collect_set("source")) == 1, F.collect_set("source")[0]).otherwise(MIXED).alias("source")
+
+
 def _stripes(routes: DataFrame) -> DataFrame:
     """One row per stripe, with the place of its `first` origin."""
     return routes.withColumn("first", F.explode(F.sequence(F.lit(0), F.size("stop_ids") - 1, F.lit(_STRIPE_ORIGINS))))

@@ -60,9 +60,8 @@ def rebalance_routes(
 
     crews = materialize(_form_crews(routes, crew_routes))
     measured = with_matrix(crews, road_matrix(crews, junctions, 2 * CLIP_M))
-    plans = spread(
-        measured.select("route_id", "origin_routes", "origin_stops", "leg_mm", "is_fallback")
-    ).mapInPandas(plan, _PLAN_SCHEMA)
+    problems = measured.select("route_id", "origin_routes", "origin_stops", "leg_mm", "is_fallback")
+    plans = spread(problems).mapInPandas(plan, _PLAN_SCHEMA)
     visits = F.arrays_zip("origin_routes", "origin_stops").cast("array<struct<route_id: bigint, stop_id: int>>")
     return plans.select(
         "route_id",

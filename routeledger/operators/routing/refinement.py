@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeledger.functions.units import metres, percent
+from routeledger.kernels.legs import GreatCircleLegs, Legs
 from routeledger.kernels.tours import mean_length, path_length, shortest_length, spanning_length, untangle
 from routeledger.operators.routing.distances import ensure_matrix
 from routeledger.operators.rows import spread
@@ -26,16 +27,15 @@ def optimality_gap(routes: DataFrame, solutions: DataFrame, exact_vias: int = EX
     is known, and otherwise from the bound.
     """
 
-    def bounds(route: NamedTuple, legs: np.ndarray) -> tuple:
+    def bounds(route: NamedTuple, legs: Legs) -> tuple:
         via_count = len(legs) - 2
         optimum = shortest_length(legs) if via_count <= exact_vias else None
         return route.route_id, via_count, mean_length(legs), spanning_length(legs), optimum
 
-    judged = _map_matrices(
-        routes, bounds, "route_id bigint, via_count int, mean_mm double, tree_mm bigint, optimum_mm bigint"
-    )
+    schema = "route_id bigint, via_count int, mean_mm double, tree_mm bigint, optimum_mm bigint"
+    judged = _map_routes(routes, bounds, schema).join(solutions.select("route_id", "dist_mm"), "route_id", "left")
     target = F.coalesce("optimum_mm", "tree_mm")
-    return judged.join(solutions.select("route_id", "dist_mm"), "route_id", "left").select(
+    return judged.select(
         "route_id",
         "via_count",
         metres("dist_mm").alias("best_m"),
@@ -49,26 +49,26 @@ def optimality_gap(routes: DataFrame, solutions: DataFrame, exact_vias: int = EX
 def improve_by_reversal(routes: DataFrame, solutions: DataFrame) -> DataFrame:
     """Reverse stretches of each solution until no reversal shortens it. `start_mm` is its length before."""
 
-    def polish(route: NamedTuple, legs: np.ndarray) -> tuple:
+    def polish(route: NamedTuple, legs: Legs) -> tuple:
         path = untangle(legs, np.concatenate([[0], np.searchsorted(route.stop_ids, route.visits), [len(legs) - 1]]))
         return route.route_id, route.dist_mm, route.stop_ids[path[1:-1]], path_length(legs, path)
 
     starts = routes.join(solutions.select("route_id", "visits", "dist_mm"), "route_id")
     schema = "route_id bigint, start_mm bigint, visits array<int>, dist_mm bigint"
-    return _map_matrices(starts, polish, schema, "visits", "dist_mm")
+    return _map_routes(starts, polish, schema, "visits", "dist_mm")
+
 
+def _map_routes(routes: DataFrame, solve: Callable[[NamedTuple, Legs], tuple], schema: str, *columns: str) -> DataFrame:
+    """One row from each route, made by `solve` from the route's `columns` and its legs."""
 
-def _map_matrices(
-    routes: DataFrame, solve: Callable[[NamedTuple, np.ndarray], tuple], schema: str, *columns: str
-) -> DataFrame:
-    """One row from each route, made by `solve` from the route's `columns` and its square matrix."""
+    def solve_one(route: NamedTuple) -> tuple:
+        if route.leg_mm is None:
+            return solve(route, GreatCircleLegs(route.lats, route.lngs))
+        return solve(route, route.leg_mm.reshape(len(route.stop_ids), -1))
 
     def solve_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame(
-                [solve(route, route.leg_mm.reshape(len(route.stop_ids), -1)) for route in batch.itertuples()]
-            )
+            yield pd.DataFrame(map(solve_one, batch.itertuples()))
 
-    return (
-        ensure_matrix(spread(routes)).select("route_id", "stop_ids", "leg_mm", *columns).mapInPandas(solve_all, schema)
-    )
+    problems = ensure_matrix(spread(routes)).select("route_id", "stop_ids", "lats", "lngs", "leg_mm", *columns)
+    return problems.mapInPandas(solve_all, schema)

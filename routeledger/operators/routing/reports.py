@@ -22,11 +22,8 @@ _STREET = ["area_id", "src", "dst"]
 
 def in_driving_order(routes: DataFrame, solutions: DataFrame) -> DataFrame:
     """The tour of each route that has a solution, with the length of each leg in `driven_mm`."""
-    solved = routes.join(solutions.select("route_id", "visits"), "route_id")
-    ends = F.array(F.lit(0)), F.array(F.size("stop_ids") - 1)
-    solved = solved.withColumn(
-        "places", F.concat(ends[0], F.transform("visits", lambda stop: stop_place(stop)), ends[1])
-    )
+    in_order = F.concat(F.array(F.lit(0)), F.transform("visits", stop_place), F.array(F.size("stop_ids") - 1))
+    solved = routes.join(solutions.select("route_id", "visits"), "route_id").withColumn("places", in_order)
     places = F.col("places")
 
     def reordered(name: str) -> Column:

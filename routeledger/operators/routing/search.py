@@ -8,7 +8,7 @@ row is bred by the table operators instead, with the same draws and hence the sa
 
 A row of the state table has:
 
-- `route_id`, `stop_ids`, `leg_mm`: the problem;
+- `route_id`, `stop_ids`, `lats`, `lngs`, `leg_mm`: the problem;
 - `trial`: which of the job's parameter sets applies;
 - `generation`, `population`: the generation to be scored next, or the last one and null once the search is over;
 - `visits`, `dist_mm`, `best_generation`: the shortest order so far;
@@ -17,6 +17,7 @@ A row of the state table has:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import count
@@ -35,9 +36,11 @@ from routeledger.operators.rows import find_oversized, spread, union_all
 from routeledger.search_params import SearchParams
 from routeledger.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 STATE_SCHEMA = """
-    route_id bigint, stop_ids array<int>, leg_mm array<bigint>, trial int, generation int,
-    population array<array<int>>, visits array<int>, dist_mm bigint, best_generation int,
+    route_id bigint, stop_ids array<int>, lats array<double>, lngs array<double>, leg_mm array<bigint>,
+    trial int, generation int, population array<array<int>>, visits array<int>, dist_mm bigint, best_generation int,
     history array<struct<generation: int, best_mm: bigint, mean_mm: double>>
 """
 
@@ -118,6 +121,7 @@ def _run_in_rows(
     for number in count(1):
         state = searches.mapInArrow(advance, schema).withColumn("leg_mm", F.when(is_running, F.col("leg_mm")))
         states.append(save(f"pass_{number}", state))
+        _log.info("Search pass %d is done", number)
         running = states[-1].where(is_running)
         if save_every is None or running.isEmpty():
             break

@@ -9,6 +9,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 from routeledger.sources import files
 from routeledger.sources.scratch import new_folder
 
+_log = logging.getLogger(__name__)
+
 # Optional flag on merged rows: true removes the row's key from the table.
 DELETED = "is_deleted"
 
@@ -102,11 +105,14 @@ class Table:
         if tag is not None and not re.fullmatch(_TAG, tag):
             raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
         self.schema = rows.drop(DELETED).schema
-        if tag is None or not self.holds(tag):
-            number = max((write.number for write in self._writes()), default=0) + 1
-            folder = "-".join(filter(None, (f"{number:08d}", kind, tag)))
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.save(files.join(self.path, folder), self.file_format, **options)
+        if tag is not None and self.holds(tag):
+            _log.info("Skipped %s, which holds %s already", self.path, tag)
+            return self
+        number = max((write.number for write in self._writes()), default=0) + 1
+        folder = files.join(self.path, "-".join(filter(None, (f"{number:08d}", kind, tag))))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(folder, self.file_format, **options)
+        _log.info("Wrote %s", folder)
         return self
 
     def _latest_changes(self, writes: list[_Write]) -> DataFrame:

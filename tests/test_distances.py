@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from routeledger.kernels.paths import StreetGraph
+from routeledger.kernels import paths
 from routeledger.operators.routing.distances import PAIR, with_matrix
 from routeledger.plans import distances, roads, route_reports, stops
 from routeledger.plans.search_logs import read_routes
@@ -108,7 +108,7 @@ def test_a_refreshed_matrix_equals_a_rebuilt_one(spark, tmp_path):
 def street_graph(size, edges):
     exits = [[{"dst": dst, "length_mm": length} for src, dst, length in edges if src == node] for node in range(size)]
     kind = pa.list_(pa.struct([("dst", pa.int64()), ("length_mm", pa.int64())]))
-    return StreetGraph(
+    return paths.StreetGraph(
         pa.table({"node_id": range(size), "lat": [0.0] * size, "lng": [0.0] * size, "exits": pa.array(exits, kind)})
     )
 
@@ -130,6 +130,13 @@ def test_paths_are_shortest_then_fewest_edges_then_lowest_nodes(edges):
             assert streets.path(costs, target) == best[2][::-1]
 
 
+def test_a_large_graph_is_searched_a_few_origins_at_a_time(monkeypatch):
+    streets, origins = street_graph(5, [(node, (node + 1) % 5, node) for node in range(5)]), np.arange(5)
+    at_once = list(streets.costs_from(origins))
+    monkeypatch.setattr(paths, "_LABELS_AT_ONCE", 3)
+    assert np.array_equal(list(streets.costs_from(origins)), at_once)
+
+
 def test_lengths_beyond_exact_addition_fail_loudly():
     with pytest.raises(OverflowError):
         street_graph(2, [(0, 1, 2**62)])

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state returns exactly that, in columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -14,8 +15,20 @@ def expected_sql(name):
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.mark.parametrize("data", ["sample_data", "odd_data"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_data, odd_data):
+    """The comparisons of the selected jobs, run side by side, since one small job leaves most cores idle."""
+
+    def compare(name):
+        for data_dir in (sample_data, odd_data):
+            assert_matches_sql(JOBS[name](spark, data_dir), expected_sql(name), data_dir)
+
+    names = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if expected_sql(name)])
-def test_job_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(JOBS[name](spark, data_dir), expected_sql(name), data_dir)
+def test_job_matches_its_sql_on_the_sample_and_on_odd_rows(comparisons, name):
+    comparisons[name].result()

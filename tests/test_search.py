@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from routeledger.kernels import tours
+from routeledger.operators.routing import distances
 from routeledger.operators.routing.breeding import sample_routes
 from routeledger.operators.routing.scoring import score_routes
 from routeledger.operators.routing.search import optimize_routes, resume_searches
@@ -110,6 +111,13 @@ def test_an_interrupted_search_goes_on_from_its_last_save(spark, odd_data, tmp_p
     assert len(list((tmp_path / "search_state" / "pass_1").iterdir())) == 1
 
 
+@pytest.mark.parametrize("job", [search.optimize_routes, search.optimality_gap, search.improve_routes_by_reversal])
+def test_routes_too_long_for_a_matrix_get_the_same_result(spark, odd_data, monkeypatch, job):
+    expected = rows_of(job(spark, odd_data))
+    monkeypatch.setattr(distances, "MATRIX_STOPS", 5)
+    assert rows_of(job(spark, odd_data)) == expected
+
+
 def test_tuning_ranks_four_settings_and_includes_the_default(spark, odd_data):
     rows = search.tune_search_parameters(spark, odd_data).collect()
     for setting in [(50, 5), (50, 20), (100, 5), (100, 20)]:
