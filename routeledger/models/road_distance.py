@@ -2,7 +2,7 @@
 
 The estimate is the great circle times two detour factors. One depends on the length of the trip, since short
 trips wind more. The other depends on the area and the heading, since a trip across a street grid is longer than
-one along it. Both are medians, so the odd very long way round does not move them.
+one along it. Both are medians, so the odd very long detour does not move them.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Judging and polishing the orders that a search has found."""
+"""Assessing and polishing the orders that a search has found."""
 
 from __future__ import annotations
 

@@ -25,18 +25,19 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def as_lookup(per_key: DataFrame) -> DataFrame:
+def as_lookup(per_key: DataFrame, *key: str) -> DataFrame:
     """Prepare rows that are partitioned by a key for a join in which that key may be very frequent on the other side.
 
     Adaptive execution splits a skewed join only if both sides come straight from the join's own shuffle. A side that
-    is partitioned already would skip that shuffle, so it is rebalanced first.
+    is partitioned already would skip that shuffle, so its key is restated in a form that Spark takes for a new one.
     """
-    return per_key.hint("rebalance")
+    return per_key.withColumns({name: F.greatest(name, name) for name in key})
 
 
 def join_back(rows: DataFrame, per_key: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate by the same key, where one key may hold a large share of the rows."""
-    return rows.join(as_lookup(per_key), key if isinstance(key, str) else list(key), how)
+    names = [key] if isinstance(key, str) else list(key)
+    return rows.join(as_lookup(per_key, *names), names, how)
 
 
 class Oversized(NamedTuple):

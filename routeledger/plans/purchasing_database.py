@@ -14,6 +14,7 @@ from routeledger.operators.purchasing.schema import AS_OF, MASTER_DATA, TABLES,
 from routeledger.operators.rows import as_lookup, union_all
 from routeledger.sources import files
 from routeledger.sources.feeds import read_feed
+from routeledger.sources.schemas import RESENT_FEEDS
 from routeledger.sources.scratch import materialize
 from routeledger.sources.tables import Output, side_by_side
 
@@ -60,7 +61,9 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     relations = {name: f"{name}_feed" for name in (*(spec.name for spec in TABLES), *_VIEWED_MASTER_DATA)}
     for name, relation in relations.items():
         feed = read_feed(spark, data_dir, name)
-        feed.dropDuplicates(feed.columns[:1]).createOrReplaceTempView(relation)
+        if name in RESENT_FEEDS:
+            feed = as_lookup(feed.dropDuplicates(feed.columns[:1]), feed.columns[0])
+        feed.createOrReplaceTempView(relation)
     views.register_views(spark, relations)
     return union_all(
         spark.sql(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}") for name in views.VIEWS
@@ -81,15 +84,14 @@ def _find_rejects(spark: SparkSession, feeds: Mapping[str, DataFrame], as_of: da
     for tier in TIERS:
         rejects.update(zip(tier, side_by_side(spark, [partial(decide, spec) for spec in tier]), strict=True))
         for spec in tier:
-            loaded[spec.name] = as_lookup(feeds[spec.name].select(spec.id).join(rejects[spec], spec.id, "left_anti"))
+            loaded[spec.name] = as_lookup(feeds[spec.name].join(rejects[spec], spec.id, "left_anti"), spec.id)
     return rejects
 
 
 def _count_rows(spark: SparkSession, database: str, quarantine: Mapping[str, DataFrame]) -> DataFrame:
-    counts = [
-        spark.sql(f"SELECT '{name}' AS object_name, 'loaded' AS verdict, count(*) AS n FROM {database}.{name}")
-        for name in (*quarantine, *views.VIEWS)
-    ]
+    # The row that counts for 0 keeps an empty table or view in the result.
+    loaded = "SELECT '{1}' AS object_name, 'loaded' AS verdict, n FROM (SELECT 0 AS n UNION ALL SELECT 1 FROM {0}.{1})"
+    counts = [spark.sql(loaded.format(database, name)) for name in (*quarantine, *views.VIEWS)]
     counts += [rows.selectExpr(f"'{name}' AS object_name", "verdict", "1 AS n") for name, rows in quarantine.items()]
     names = {"loaded": "row_count"} | {verdict: f"{verdict}_rows" for verdict in loading.VERDICTS}
     by_verdict = union_all(counts).groupBy("object_name").pivot("verdict", list(names)).sum("n")

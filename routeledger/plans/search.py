@@ -1,4 +1,4 @@
-"""Jobs that run the genetic route search, step by step or to its end, and that judge and polish its results."""
+"""Jobs that run the genetic route search, step by step or to its end, and that assess and polish its results."""
 
 from __future__ import annotations
 
@@ -130,7 +130,7 @@ def tune_search_parameters(
 
 
 def optimality_gap(spark: SparkSession, data_dir: str, exact_vias: int = refinement.EXACT_VIAS) -> DataFrame:
-    """Judge each route's best logged order against chance, a lower bound and, for small routes, the optimum."""
+    """Measure each route's best logged order against chance, a lower bound and, for small routes, the optimum."""
     best = scoring.logged_outcomes(read_scored_log(spark, data_dir))
     return refinement.optimality_gap(read_routes(spark, data_dir), best, exact_vias)
 

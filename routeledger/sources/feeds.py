@@ -55,11 +55,19 @@ def feed_tag(spark: SparkSession, data_dir: str, *names: str, settings: object =
 
     Jobs tag what they write with it, which lets a restart tell finished work from work on other input.
     """
-    paths = [locate_feed(spark, data_dir, name) for name in names]
-    state = [(path, files.describe(spark, path)) for path in paths]
+    state = [_file_state(spark, locate_feed(spark, data_dir, name)) for name in names]
     return hashlib.sha256(repr((state, settings)).encode()).hexdigest()[:16]
 
 
+def _file_state(spark: SparkSession, path: str) -> tuple:
+    """The name, size and age of a file, or a hash of those of a folder's files. A folder's own age means little."""
+    info = files.describe(spark, path)
+    if not info.is_folder:
+        return path, info.size, info.modified
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return path, listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV with a header line. CSV has no lists, so these are written like `[3, 1, 2]`."""
     lists = {field.name: field.dataType for field in schema if isinstance(field.dataType, ArrayType)}

@@ -38,3 +38,14 @@ FEED_SCHEMAS = {
     "stock_lots": "lot_id bigint, sku_id bigint, lot_no string, expires_on date, made_on date, qty bigint",
     "staff_users": "user_id bigint, first_name string, last_name string",
 }
+
+# The feeds that may send a row again. In the others, the first column is unique.
+RESENT_FEEDS = (
+    "route_stops",
+    "road_edges",
+    "route_candidates",
+    "purchase_orders",
+    "order_lines",
+    "receipts",
+    "receipt_lines",
+)

@@ -30,6 +30,9 @@ _log = logging.getLogger(__name__)
 # Optional flag on merged rows: true removes the row's key from the table.
 DELETED = "is_deleted"
 
+# A table that is merged into is folded together once it is spread over this many writes, which keeps reading cheap.
+COMPACT_AFTER = 32
+
 _TAG = r"[A-Za-z0-9_.-]+"
 _WRITE_FOLDER = re.compile(rf"(\d{{8}})-(replace|compact|append|merge)(?:-({_TAG}))?")
 
@@ -95,7 +98,7 @@ class Table:
 
     def merge(self, changes: DataFrame, tag: str | None = None) -> Table:
         """Insert, overwrite or delete rows by key. Only `changes`, at most one per key, are written."""
-        return self._write("merge", changes, tag)
+        return self._write("merge", changes, tag).compact(COMPACT_AFTER)
 
     def compact(self, min_writes: int = 2) -> Table:
         """Fold the table into one write, if it is spread over at least `min_writes`."""

@@ -18,9 +18,6 @@ from routeledger.sources.tables import Output, Table
 BATCHES = 3
 MAX_BATCH_FILES = 2000
 
-# A stream's table is folded together once it is spread over this many writes, which keeps reading it cheap.
-COMPACT_AFTER = 32
-
 
 def open_feed(data_dir: str, name: str, out: Output, batches: int = BATCHES) -> DataFrame:
     """A feed as a stream of files.
@@ -65,4 +62,4 @@ def drain(
 
 
 def upsert(table: Table, changes: DataFrame, tag: str) -> None:
-    table.merge(changes.select(*table.schema.names), tag).compact(COMPACT_AFTER)
+    table.merge(changes.select(*table.schema.names), tag)

@@ -10,15 +10,13 @@ from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from random import Random
 
+from routeledger.sources.schemas import RESENT_FEEDS
+
 NAN, INFINITY, INT_MAX, BIG_ID = math.nan, math.inf, 2**31 - 1, 2**60
 
 # Area ids with the position of their south-western corner.
 CORNERS = {1: (-12.05, -77.04), 2: (-0.004, -0.004), 3: (64.0, 179.99), -4: (89.985, 20.0), BIG_ID: (40.0, 3.0)}
 
-RESENT_FEEDS = (
-    "route_stops", "road_edges", "route_candidates", "purchase_orders", "order_lines", "receipts", "receipt_lines"
-)
-
 
 def odd_feeds(seed: int) -> dict[str, list[tuple]]:
     random = Random(seed)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from routeledger.sources.feeds import feed_tag, read_feed
 from routeledger.sources.scratch import materialize, shared_folder, temporary_steps
 from routeledger.sources.tables import DELETED, Table
-from tests.support import assert_rows, write_feeds
+from tests.support import assert_rows, write_feeds, write_rows
 
 SCHEMA = "id int, value string"
 
@@ -81,6 +81,15 @@ def test_a_feed_tag_follows_the_data_and_the_settings(spark, tmp_path):
     assert feed_tag(spark, write_feeds(tmp_path, staff_users=[(1,)]), "staff_users") != first
 
 
+def test_a_feed_tag_follows_the_files_of_a_folder(spark, tmp_path):
+    part = tmp_path / "staff_users.parquet" / "part.parquet"
+    write_rows(part, "staff_users", [(1,)])
+    first = feed_tag(spark, tmp_path, "staff_users")
+    assert feed_tag(spark, tmp_path, "staff_users") == first
+    write_rows(part, "staff_users", [(2,)])
+    assert feed_tag(spark, tmp_path, "staff_users") != first
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(path.startswith(folder) for path in materialize(spark.range(3)).inputFiles())
