@@ -98,10 +98,12 @@ def skus_ordered_together(
     else:
         counts = _count_partners(frequent, frequent)
 
-    confidence = F.col("together_count") / F.col("support")
-    lift = confidence / (F.col("with_support") / basket_count)
-    rules = counts.where(F.col("together_count") >= F.col("needed"))
-    return rules.select("sku_id", "with_sku_id", "together_count", confidence.alias("confidence"), lift.alias("lift"))
+    together, sides = F.col("together_count"), ["sku_id", "support", "with_support", "with_sku_id"]
+    turned = F.struct(*(F.col(other).alias(name) for name, other in zip(sides, reversed(sides), strict=True)))
+    rules = counts.where(together >= F.col("needed")).select(together, F.inline(F.array(F.struct(*sides), turned)))
+    confidence = (together / F.col("support")).alias("confidence")
+    lift = (confidence / (F.col("with_support") / basket_count)).alias("lift")
+    return rules.where(together >= needed).select("sku_id", "with_sku_id", together, confidence, lift)
 
 
 def _rank_skus(ranges: DataFrame) -> DataFrame:
@@ -114,10 +116,14 @@ def _rank_skus(ranges: DataFrame) -> DataFrame:
 
 
 def _count_partners(anchors: DataFrame, items: DataFrame) -> DataFrame:
-    """How often each anchor's SKU shares a basket with another that is frequent enough to make a rule with it."""
+    """How often each anchor's SKU shares a basket with a more frequent one.
+
+    The rarer SKU needs fewer shared baskets, so a pair that fails from its side fails from both.
+    """
     partners = items.select("order_id", F.col("sku_id").alias("with_sku_id"), F.col("support").alias("with_support"))
-    is_possible = (F.col("sku_id") != F.col("with_sku_id")) & (F.col("with_support") >= F.col("needed"))
-    pairs = anchors.join(partners, "order_id").where(is_possible)
+    lead = F.col("with_support") - F.col("support")
+    is_rarer = (lead > 0) | ((lead == 0) & (F.col("sku_id") < F.col("with_sku_id")))
+    pairs = anchors.join(partners, "order_id").where(is_rarer)
     return pairs.groupBy(*_RULE).agg(F.count("*").alias("together_count"))
 
 

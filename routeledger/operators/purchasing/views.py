@@ -9,6 +9,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from routeledger.sources.schemas import FEED_SCHEMAS
 
 LINE_SUBTOTAL = "qty_ordered * unit_price"
 
@@ -42,6 +45,12 @@ def line_subtotal(lines: DataFrame) -> DataFrame:
     return lines.withColumn("subtotal", F.expr(LINE_SUBTOTAL))
 
 
+def sku_catalog(skus: DataFrame, products: DataFrame, brands: DataFrame, packs: DataFrame) -> DataFrame:
+    """The catalog that the views expect, for master data that keeps products, brands and packs in separate tables."""
+    described = skus.join(products, "product_id").join(brands, "brand_id").join(packs, "pack_id")
+    return described.select(*StructType.fromDDL(FEED_SCHEMAS["sku_catalog"]).names)
+
+
 def order_overview(orders: DataFrame, vendors: DataFrame, users: DataFrame) -> DataFrame:
     """Orders with their vendor and author. Cancelled orders and inactive vendors stay."""
     orders = orders.dropDuplicates(["order_id"])

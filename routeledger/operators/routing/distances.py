@@ -1,8 +1,8 @@
 """Distances between the stops of a route, by great circle and by road.
 
-Road distances are searched on the streets in a box around the route's centre. The box is three kilometres wide
-whatever the size of the area, so its graph always fits in a task. Each stop snaps to the graph's nearest node, and
-the gap to that node is not added. Where no path exists, the great circle between the stops stands in.
+Road distances are searched on the streets in a box around the route's centre. The box does not grow with the area,
+so its graph fits in a task. Each stop snaps to the graph's nearest node, and the gap to that node is not
+added. Where no path exists, the great circle between the stops stands in.
 
 A route is handled in stripes of origins, so the matrix of a very long route is shared among tasks.
 """
@@ -29,8 +29,12 @@ PAIR = ["route_id", "from_id", "to_id"]
 
 ROAD, HAVERSINE, MIXED = "road", "haversine", "mixed"
 
+# The longest route whose great-circle matrix is kept in its row.
 MATRIX_STOPS = 1000
 
+# The largest box that one task is given: 20 km a side, which is a few hundred thousand junctions of a dense city.
+MAX_CLIP_M = 10_000.0
+
 _STRIPE_ORIGINS = 64
 
 
@@ -227,6 +231,8 @@ def _on_streets(
     `search` is given the streets, the node of every stop and the stripe's origins. A route without streets gets
     null lists.
     """
+    if clip_m > MAX_CLIP_M:
+        raise ValueError(f"clip_m must be at most {MAX_CLIP_M:.0f}, so that a route's streets fit in one task")
     added = StructType.fromDDL(schema)
     added_fields, stripe_origins = list(to_arrow_schema(added)), _STRIPE_ORIGINS
 

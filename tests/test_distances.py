@@ -81,6 +81,12 @@ def test_an_incomplete_matrix_is_refused(spark, village):
         with_matrix(read_routes(spark, village), partial).collect()
 
 
+@pytest.mark.parametrize("clip_m", [0, 50_000])
+def test_a_box_must_have_a_size_that_a_task_can_hold(spark, village, clip_m):
+    with pytest.raises(ValueError, match="clip_m"):
+        distances.network_distances(spark, village, clip_m)
+
+
 def test_a_refreshed_matrix_equals_a_rebuilt_one(spark, tmp_path):
     def refresh(name, route_stops):
         data_dir = write_feeds(

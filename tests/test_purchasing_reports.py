@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from routeledger.operators.purchasing import affinity, vendors
+from routeledger.operators.purchasing import affinity, vendors, views
 from routeledger.plans import purchasing_reports, purchasing_reports_sql, search_logs
 from routeledger.plans.purchasing_reports_sql import DISTINCT_FEEDS
 from routeledger.sources.feeds import read_feed, read_feeds
@@ -98,6 +98,16 @@ def test_large_baskets_count_in_full_without_being_unfolded(spark, tmp_path):
     assert_matches_sql(rules, purchasing_reports_sql.SKUS_ORDERED_TOGETHER, data_dir)
 
 
+def test_a_catalog_is_joined_from_separate_master_tables(spark):
+    catalog = views.sku_catalog(
+        spark.createDataFrame([(1, 2, 3, 4), (5, 2, 3, 9)], "sku_id int, product_id int, brand_id int, pack_id int"),
+        spark.createDataFrame([(2, "Salve")], "product_id int, product_name string"),
+        spark.createDataFrame([(3, "Brand")], "brand_id int, brand_name string"),
+        spark.createDataFrame([(4, "Box", 12, None)], "pack_id int, pack_type string, pack_qty int, pack_unit string"),
+    )
+    assert rows_of(catalog) == [(1, 2, "Salve", 3, "Brand", "Box", 12, None)]
+
+
 def test_vendor_groups_too_large_for_one_task(spark, odd_data):
     groups = vendors.duplicate_vendors(read_feed(spark, odd_data, "vendor_master"), task_edges=4)
     assert_matches_sql(groups, purchasing_reports_sql.DUPLICATE_VENDORS, odd_data)

@@ -2,6 +2,7 @@ import json
 from collections import defaultdict
 from decimal import Decimal
 from itertools import pairwise
+from statistics import mean
 
 import pytest
 
@@ -107,6 +108,21 @@ def test_a_plan_survives_a_stop_and_its_tables_agree(spark, odd_data, tmp_path):
     assert features == sum(2 * len(route) - 1 for route in routes.values())
 
 
+def test_planned_routes_beat_driving_to_the_nearest_stop_by_road(spark, sample_data, tmp_path):
+    routes, rows = read_routes(sample_data), plan_collection_routes(spark, sample_data, tmp_path).collect()
+    metres, ratios = {row[:3]: row[3] for row in rows_of(Output(spark, tmp_path).table("distances").read())}, []
+    for row in rows:
+        route = routes[row.route_id]
+        path, left = [min(route)], vias(route)
+        while left:
+            path.append(min((metres[row.route_id, path[-1], via], via) for via in left)[1])
+            left.remove(path[-1])
+        greedy_m = sum(metres[row.route_id, *leg] for leg in pairwise([*path, max(route)]))
+        if len(route) <= 21 and greedy_m:
+            ratios.append(row.best_m / greedy_m)
+    assert mean(ratios) <= 1.0
+
+
 def test_without_roads_a_plan_is_the_great_circle_search(spark, small_data):
     params = SearchParams(generations=20)
     planned = plan_collection_routes(spark, small_data, params=params, use_roads=False)
