@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from routeledger.functions.text import iso_date
 from routeledger.operators.purchasing.schema import AS_OF, Field, TableSpec
-from routeledger.operators.rows import join_back, union_all
+from routeledger.operators.rows import join_back, once, union_all
+from routeledger.sources.schemas import RESENT_FEEDS
 
 FORM_KINDS = ("not_null", "type")
 VALUE_KINDS = ("length", "domain", "range", "date_order")
@@ -66,7 +67,8 @@ def with_declared_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def check_foreign_key(rows: DataFrame, spec: TableSpec, key: Field, parent: DataFrame) -> DataFrame:
     """The rows whose non-null `key` is not in the parent's column of that name. Resent rows recur."""
-    orphans = rows.where(F.col(key.name).isNotNull()).join(parent.select(key.name), key.name, "left_anti")
+    known = once(parent, key.name) if key.parent in RESENT_FEEDS else parent.select(key.name)
+    orphans = join_back(rows.where(F.col(key.name).isNotNull()), known, key.name, "left_anti")
     return _violations(orphans, spec, F.lit("foreign_key"), F.lit(key.name))
 
 

@@ -1,8 +1,8 @@
 """Distances between the stops of a route, by great circle and by road.
 
 Road distances are searched on the streets in a box around the route's centre. The box does not grow with the area,
-so its graph fits in a task. Each stop snaps to the graph's nearest node, and the gap to that node is not
-added. Where no path exists, the great circle between the stops stands in.
+so its graph fits in a task. Each stop snaps to the graph's nearest node, and the gap to that node is not added.
+Where no path exists, the great circle between the stops stands in.
 
 A route is handled in stripes of origins, so the matrix of a very long route is shared among tasks.
 """

@@ -74,10 +74,9 @@ def plan_collection_routes(
 
     tables = {"snaps": snapped_nodes(matrix), **_report_tables(outcomes, tours, result.history, params)}
     features = maps.route_features(tours, distances.trace_legs(tours, junctions, clip_m))
-    writes = [
-        partial(out.publish_all, tables, searched), partial(out.publish_lines, "map_features", features, searched)
-    ]
-    return side_by_side(spark, writes)[0]["solutions"]
+    write_map = partial(out.publish_lines, "map_features", features, searched)
+    published, _ = side_by_side(spark, [partial(out.publish_all, tables, searched), write_map])
+    return published["solutions"]
 
 
 def _report_tables(

@@ -83,8 +83,7 @@ def _find_rejects(spark: SparkSession, feeds: Mapping[str, DataFrame], as_of: da
     loaded, rejects = dict(feeds), {}
     for tier in TIERS:
         rejects.update(zip(tier, side_by_side(spark, [partial(decide, spec) for spec in tier]), strict=True))
-        for spec in tier:
-            loaded[spec.name] = as_lookup(feeds[spec.name].join(rejects[spec], spec.id, "left_anti"), spec.id)
+        loaded |= {spec.name: feeds[spec.name].join(rejects[spec], spec.id, "left_anti") for spec in tier}
     return rejects
 
 

@@ -18,7 +18,7 @@ from routeledger.operators.numbering import assign_ids, highest_id
 from routeledger.operators.purchasing import loading, orders, stock, vendors
 from routeledger.operators.purchasing.schema import AS_OF, ORDER_LINES, ORDERS, TableSpec
 from routeledger.operators.purchasing.views import line_subtotal
-from routeledger.operators.rows import once
+from routeledger.operators.rows import join_back, once
 from routeledger.sources.feeds import feed_tag, read_feed, read_feeds
 from routeledger.sources.schemas import FEED_SCHEMAS
 from routeledger.sources.scratch import materialize
@@ -54,13 +54,14 @@ def append_order_line_batches(spark: SparkSession, data_dir: str, out_dir: str |
     faults = loading.check_insert(new_lines, ORDER_LINES, earlier, parents, AS_OF)
     line_orders = lines.select(F.col("order_line_id").alias("row_id"), "order_id")
     violations = out.publish("violations", faults.join(line_orders, "row_id"))
-    accepted = new_lines.join(violations, "order_id", "left_anti")
+    bad = violations.groupBy("order_id").agg(F.count_distinct("row_id").alias("bad_lines"))
+    accepted = join_back(new_lines, bad, "order_id", "left_anti")
     if earlier is None or not accepted.isEmpty():
         table.append(accepted.select(*ORDER_LINES.columns))
 
-    bad = violations.groupBy("order_id").agg(F.count_distinct("row_id").alias("bad_lines"))
     stored = line_subtotal(table.read()).groupBy("order_id").agg(money_sum("subtotal").alias("value"))
-    return lines.groupBy("order_id").count().join(bad, "order_id", "left").join(stored, "order_id", "left").select(
+    batches = lines.groupBy("order_id").count().join(bad, "order_id", "left").join(stored, "order_id", "left")
+    return batches.select(
         "order_id",
         F.col("count").alias("line_count"),
         F.coalesce("bad_lines", F.lit(0)).alias("bad_lines"),

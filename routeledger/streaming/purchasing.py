@@ -125,7 +125,7 @@ def lot_balances(receipt_lines: DataFrame, lines: DataFrame, lots: DataFrame, ou
     )
 
     def store(batch: DataFrame, tag: str) -> None:
-        skus = line_skus(lines.join(batch, "order_line_id", "left_semi"))
+        skus = line_skus(lines.join(batch.select("order_line_id").distinct(), "order_line_id", "left_semi"))
         arrived = batch.join(skus, "order_line_id").groupBy(*LOT).agg(F.sum("qty_received").alias("arrived"))
         known = arrived.join(table.read(), LOT, "left").fillna(
             {"opening_qty": 0, "added_qty": 0, "qty": 0, "is_new": True}

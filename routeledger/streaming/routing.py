@@ -24,7 +24,7 @@ def best_routes(candidates: DataFrame, routes: DataFrame, out: Output) -> DataFr
         arrivals = score_routes(batch, routes).withColumns(
             {"best_generation": generation, "last_generation": generation, "valid_count": F.lit(1)}
         )
-        so_far = table.read().join(batch, "route_id", "left_semi")
+        so_far = table.read().join(batch.select("route_id").distinct(), "route_id", "left_semi")
         merged = arrivals.select(*so_far.columns).unionByName(so_far).groupBy("route_id").agg(
             F.min(F.struct("dist_mm", "best_generation", "cand_id", "visits")).alias("best"),
             F.sum("valid_count").alias("valid_count"),
