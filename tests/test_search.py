@@ -14,8 +14,10 @@ from routeledger.operators.routing import distances
 from routeledger.operators.routing.breeding import sample_routes
 from routeledger.operators.routing.scoring import score_routes
 from routeledger.operators.routing.search import optimize_routes, resume_searches
+from routeledger.operators.routing.stops import pack_routes
 from routeledger.plans import search, search_logs
 from routeledger.search_params import DEFAULT_SEARCH, SearchParams
+from routeledger.sources.schemas import FEED_SCHEMAS
 from routeledger.sources.scratch import materialize
 from routeledger.sources.tables import Output
 from tests.brute_force import length_mm, nearest_first, read_populations, read_routes, vias
@@ -49,6 +51,17 @@ def test_the_search_beats_driving_to_the_nearest_stop(spark, request, tmp_path,
         assert [entry.best_m for entry in own].index(row.best_m) + 1 == row.best_generation
 
 
+def test_the_search_runs_on_any_table_of_distances(spark):
+    stops = spark.createDataFrame(
+        [(1, stop, None, None, 0.0, 0.0, None) for stop in range(6)], FEED_SCHEMAS["route_stops"]
+    )
+    cheap = set(pairwise([0, 3, 1, 4, 2, 5]))
+    legs = [(1, a, b, 1.0 if (a, b) in cheap else 50.0, "tolls") for a in range(6) for b in range(6)]
+    table = spark.createDataFrame(legs, ["route_id", "from_id", "to_id", "dist_m", "source"])
+    solutions, _ = optimize_routes(distances.with_matrix(pack_routes(stops), table), [DEFAULT_SEARCH])
+    assert_rows(solutions.select("visits", "dist_mm"), [([3, 1, 4, 2], 5000)])
+
+
 def test_results_do_not_depend_on_row_order_or_partitioning(spark, odd_data, tmp_path, set_conf):
     expected = rows_of(search.optimize_routes(spark, odd_data))
     set_conf({"spark.sql.shuffle.partitions": "13", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
