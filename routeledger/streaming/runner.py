@@ -49,7 +49,9 @@ def drain(
         try:
             # Counting runs the whole batch, which commits its state even if `store` finds its work done.
             if batch.persist().count():
-                store(batch, f"batch-{batch_id}")
+                # A stream's session has adaptive execution off, but the joins in `store` need it to split hot keys.
+                with settings_changed(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                    store(batch, f"batch-{batch_id}")
         finally:
             batch.unpersist()
 
