@@ -11,9 +11,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routeledger.session import is_local
+from routeledger.session import is_local, settings_changed
 from routeledger.sources import files
 
+# Once a step is stored nothing reads its shuffles again, so they need not wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _stored_steps: list[str] = []
 
 
@@ -36,18 +39,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and read them back from Parquet.
+def materialize(rows: DataFrame, **options: object) -> DataFrame:
+    """Compute `rows` once and read them back from Parquet. `options` go to Spark's writer.
 
     This cuts the lineage, and later joins are planned from the real size of the rows instead of an estimate.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     _stored_steps.append(path)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_release(rows: DataFrame, **options: object) -> DataFrame:
+    """Like `materialize`, and free the disk of the step's shuffles at once. For steps that shuffle very much."""
+    with settings_changed(rows.sparkSession, _RELEASE_SHUFFLES):
+        return materialize(rows, **options)
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate results that this process stores during the block. Use a job's result inside it."""
