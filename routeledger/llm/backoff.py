@@ -10,6 +10,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from routeledger.llm.words import chain_hashes
 
@@ -18,7 +19,7 @@ END = 0
 ROOT = 0
 
 # The walk goes through this many tokens in a row, in as many lanes side by side as the block needs.
-_LANE_TOKENS = 256
+_LANE_TOKENS = 128
 
 
 class Smoothing(NamedTuple):
@@ -43,18 +44,18 @@ class Ngrams:
         self.token_kinds = token_kinds
         self.levels = [slice(1, token_kinds + 1)]
         # For each level, the node that ends at each token, or the root where it would begin before its text.
-        self.endings = [tokens.astype(np.int64) + 1]
-        arcs, suffixes = [np.arange(-1, token_kinds)], [np.zeros(token_kinds + 1, np.int64)]
+        self.endings = [tokens + 1]
+        arcs, suffixes = [np.arange(-1, token_kinds)], [np.zeros(token_kinds + 1, np.int32)]
         begins_text = np.roll(tokens, 1) == END
         for length in range(2, order + 1):
             histories = np.roll(self.endings[-1], 1)
             fits = (histories != ROOT) & (~begins_text if length > 2 else True)
-            distinct, numbers = np.unique(histories[fits] * token_kinds + tokens[fits], return_inverse=True)
+            numbers, distinct = pd.factorize(histories[fits] * np.int64(token_kinds) + tokens[fits])
             arcs.append(distinct)
-            suffixes.append(np.empty(len(distinct), np.int64))
+            suffixes.append(np.empty(len(distinct), np.int32))
             suffixes[-1][numbers] = self.endings[-1][fits]
             self.levels.append(slice(self.levels[-1].stop, self.levels[-1].stop + len(distinct)))
-            self.endings.append(np.full(len(tokens), ROOT))
+            self.endings.append(np.full(len(tokens), ROOT, np.int32))
             self.endings[-1][fits] = numbers + self.levels[-1].start
         self.arcs, self.suffix = np.concatenate(arcs), np.concatenate(suffixes)
         self.history, self.label = np.divmod(self.arcs, token_kinds)
@@ -90,7 +91,8 @@ class Automaton:
         is_arc[ROOT], is_arc[unigrams] = False, True
 
         self.token_kinds, self.memory = ngrams.token_kinds, len(ngrams.levels) - 1
-        self.arcs, self.targets, self.weights = ngrams.arcs[is_arc], targets[is_arc], np.log10(probability[is_arc])
+        self.arcs = pd.Index(ngrams.arcs[is_arc])
+        self.targets, self.weights = targets[is_arc], np.log10(probability[is_arc])
         self.failure_targets, self.failure_weights = ngrams.suffix, np.log10(backoff)
 
     def root_weights(self, tokens: np.ndarray) -> np.ndarray:
@@ -109,9 +111,8 @@ class Automaton:
             waiting = np.arange(len(lanes))
             while len(waiting):
                 here = states[waiting]
-                wanted = here * self.token_kinds + labels[waiting]
-                arcs = np.minimum(self.arcs.searchsorted(wanted), len(self.arcs) - 1)
-                found = self.arcs[arcs] == wanted
+                arcs = self.arcs.get_indexer(here * self.token_kinds + labels[waiting])
+                found = arcs >= 0
                 paid[waiting] += np.where(found, self.weights[arcs], self.failure_weights[here])
                 states[waiting] = np.where(found, self.targets[arcs], self.failure_targets[here])
                 waiting = waiting[~found]

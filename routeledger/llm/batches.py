@@ -30,6 +30,14 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def avoid_huge_pages() -> None:
+    """Keep NumPy in this worker from asking for huge pages, as NUMPY_MADVISE_HUGEPAGE=0 would.
+
+    The steps' arrays live for milliseconds. On virtual machines, getting a huge page can cost more than all their work.
+    """
+    np._core.multiarray._set_madvise_hugepage(False)
+
+
 def slices(values: pa.Array, most: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts, lists or structs of these into stretches of about equal size, of `most` bytes or elements."""
     ends = np.cumsum(_sizes(values))
@@ -61,6 +69,7 @@ def annotate(rows: DataFrame, source: Column, fields: str, step: Step, slice_byt
     arrow_fields = list(to_arrow_type(schema))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        avoid_huge_pages()
         for batch in batches:
             for part in slices(batch, slice_bytes):
                 found = step(batch[part])

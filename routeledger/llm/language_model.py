@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeledger.llm.backoff import END, Automaton, Ngrams, Smoothing
-from routeledger.llm.batches import as_lists, ranges, slices, text_of
-from routeledger.llm.words import split_words
+from routeledger.llm.batches import as_lists, avoid_huge_pages, ranges, slices, text_of
+from routeledger.llm.words import raw_bytes, split_words
 from routeledger.session import fixed_task_count
 from routeledger.sources.scratch import materialize, materialize_and_release
 
@@ -45,9 +45,10 @@ _END_HASH = np.uint64(0xEF46DB3751D8E999)
 # These rows are large. By default Parquet would gather a hundred of them before it looks at their size.
 _LARGE_ROWS = {"parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1, "compression": "zstd"}
 
+# Long lists of numbers travel as bytes, which Spark copies without looking at each number.
 _BLOCKS = "doc_ids array<bigint>, held_out array<boolean>, n_tokens bigint, vocabulary binary, tokens binary"
-_REQUESTS = "shard bigint, block bigint, n_unigrams bigint, keys array<bigint>, counts array<int>"
-_ANSWERS = "shard bigint, block bigint, counts array<bigint>, train_tokens bigint, train_words bigint"
+_REQUESTS = "shard bigint, block bigint, n_unigrams bigint, keys binary, counts binary"
+_ANSWERS = "shard bigint, block bigint, counts binary, train_tokens bigint, train_words bigint"
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
@@ -86,7 +87,7 @@ def score_texts(
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, owners, ngrams, keys = _open_block(block, order)
         counts = np.zeros(len(keys), np.int64)
-        counts[_by_shard(keys, shards)[0]] = pc.list_flatten(answers.sort_by("shard")["counts"])
+        counts[_by_shard(keys, shards)[0]] = _unpack(answers.sort_by("shard")["counts"], "<i8")[0]
         automaton = Automaton(ngrams, counts, train_tokens, train_words, smoothing)
         sizes = np.bincount(owners)
         return pa.table(
@@ -110,7 +111,20 @@ def _sums(rows: DataFrame, *names: str) -> tuple[int, ...]:
     return tuple(total or 0 for total in rows.agg(*map(F.sum, names)).first())
 
 
+def _pack(values: np.ndarray, sizes: np.ndarray, kind: str) -> pa.BinaryArray:
+    offsets = (np.append(0, np.cumsum(sizes)) * np.dtype(kind).itemsize).astype(np.int32)
+    data = values.astype(kind, copy=False)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _unpack(packed: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all rows, and how many each row has."""
+    data, bounds = raw_bytes(packed.combine_chunks())
+    return np.frombuffer(data, kind), np.diff(bounds) // np.dtype(kind).itemsize
+
+
 def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    avoid_huge_pages()
     for batch in batches:
         for part in slices(batch["text"], block_bytes):
             words = split_words(pc.ascii_lower(batch["text"][part]))
@@ -131,6 +145,7 @@ def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _open_block(block: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray, Ngrams, np.ndarray]:
     """A stored block's tokens, the text of each, its n-grams and their hashes."""
+    avoid_huge_pages()
     planes = np.frombuffer(zstandard.decompress(block["tokens"][0].as_py()), np.uint8)
     tokens = planes.reshape(4, -1).T.copy().view("<i4").ravel()
     vocabulary = np.frombuffer(block["vocabulary"][0].as_py(), "<u8")
@@ -158,24 +173,27 @@ def _request_counts(order: int, shards: int, batches: Iterator[pa.RecordBatch])
                 "shard": homes[starts],
                 "block": pa.repeat(block["block"][0], len(starts)),
                 "n_unigrams": np.add.reduceat(nodes < ngrams.levels[0].stop, starts, dtype=np.int64),
-                "keys": as_lists(keys[nodes].view(np.int64), sizes),
-                "counts": as_lists(counts[nodes].astype(np.int32), sizes),
+                "keys": _pack(keys[nodes], sizes, "<u8"),
+                "counts": _pack(counts[nodes], sizes, "<i4"),
             }
         )
 
 
 def _add_counts(requests: pa.Table) -> pa.Table:
     """A shard's answers. The first also carries the shard's share of the training tokens and distinct words."""
-    sizes = pc.list_value_length(requests["keys"]).to_numpy()
-    numbers = pc.list_flatten(requests["keys"]).combine_chunks().dictionary_encode().indices.to_numpy()
-    totals = np.bincount(numbers, pc.list_flatten(requests["counts"]).to_numpy()).astype(np.int64)
-    unigrams = totals[np.unique(numbers[ranges(np.cumsum(sizes) - sizes, requests["n_unigrams"].to_numpy())])]
+    avoid_huge_pages()
+    keys, sizes = _unpack(requests["keys"], "<u8")
+    numbers = pa.array(keys).dictionary_encode().indices.to_numpy()
+    totals = np.bincount(numbers, _unpack(requests["counts"], "<i4")[0]).astype(np.int64)
+    is_unigram = np.zeros(len(totals), bool)
+    is_unigram[numbers[ranges(np.cumsum(sizes) - sizes, requests["n_unigrams"].to_numpy())]] = True
+    unigrams = totals[is_unigram]
     is_first = np.arange(len(requests)) == 0
     return pa.table(
         {
             "shard": requests["shard"],
             "block": requests["block"],
-            "counts": as_lists(totals[numbers], sizes),
+            "counts": _pack(totals[numbers], sizes, "<i8"),
             "train_tokens": is_first * unigrams.sum(),
             "train_words": is_first * np.int64(np.count_nonzero(unigrams)),
         }
