@@ -18,15 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeledger.llm.batches import annotate, slices, text_of, unused_name
+from routeledger.llm.batches import annotate, avoid_huge_pages, slices, text_of, unused_name
 from routeledger.llm.words import WORDS_AND_MARKS, chain_hashes, split_words
 from routeledger.operators.numbering import assign_ids
 from routeledger.sources.scratch import materialize
 
-BUCKETS = 2**14
+BUCKETS = 2**16
 MAX_LABELS = 200_000
 SEED = 42
 
+# With fewer n-grams of the target in a bucket, a document's own counts in the raw model would weigh against it.
+_TARGET_PER_BUCKET = 128
+
 # The longest phrase, in words and marks, that is recognised when it stutters.
 _STUTTER_PERIOD = 4
 _DITTO = np.uint64(1)
@@ -81,10 +84,12 @@ def resample(
 def fit_log_ratios(labelled: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """For each bucket, the log of its probability in the `text`s that are marked `is_good` over that in all texts.
 
-    The target model leans on the raw one with the weight of one n-gram per bucket, so without a target all are 0.
+    The number of `buckets` is halved until the target fills them well. The target model leans on the raw one with the
+    weight of one n-gram per bucket, so without a target all ratios are 1.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        avoid_huge_pages()
         raw, target = np.zeros((2, buckets), np.int64)
         for batch in batches:
             is_good = batch["is_good"].fill_null(False).to_numpy(zero_copy_only=False)
@@ -98,8 +103,10 @@ def fit_log_ratios(labelled: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     counts = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
     raw, target = np.zeros((2, buckets))
     raw[counts["bucket"].to_numpy()], target[counts["bucket"].to_numpy()] = counts["raw"], counts["target"]
-    in_raw = (raw + 1) / (raw.sum() + buckets)
-    in_target = (target + buckets * in_raw) / (target.sum() + buckets)
+    while len(raw) % 2 == 0 and target.sum() < _TARGET_PER_BUCKET * len(raw):
+        raw, target = raw.reshape(2, -1).sum(0), target.reshape(2, -1).sum(0)
+    in_raw = (raw + 1) / (raw.sum() + len(raw))
+    in_target = (target + len(raw) * in_raw) / (target.sum() + len(raw))
     return np.log(in_target / in_raw)
 
 
