@@ -6,6 +6,7 @@ independent in that alphabet. Names, paths, counters and placeholders are not, a
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -35,18 +36,29 @@ def infer_encoding(token: Column) -> Column:
 
 
 def battery(token: Column, encoding: Column) -> Column:
-    """The natural logs of four p-values: `symbols` and `classes` (chi-squared), `runs` and `serial`."""
+    """The natural logs of four p-values: `classes` and `symbols` (chi-squared), `runs` and `serial`.
+
+    Two tests look at the classes of the symbols, and two at the symbols' places within their classes. One of each two
+    looks at frequencies and one at order. So the four are all but independent.
+    """
     known = F.create_map(*(part for name, classes in ENCODINGS.items() for part in (F.lit(name), _describe(classes))))
 
     def run(alphabet: Column, values: Column) -> Column:
+        shares, kinds = alphabet["shares"], F.length(alphabet["symbols"])
+        places = F.transform(values, lambda value: F.get(alphabet["places"], value))
+
+        def report(classes: Column, by_class: Column) -> Column:
+            within_classes = _symbol_statistic(values, kinds) - by_class
+            return F.struct(
+                _log_chi_squared_tail(by_class, F.size(shares) - 1).alias("classes"),
+                _log_chi_squared_tail(within_classes, kinds - F.size(shares)).alias("symbols"),
+                _runs(classes, shares).alias("runs"),
+                let(places, _serial_correlation).alias("serial"),
+            )
+
         return let(
-            F.transform(values, lambda value: F.get(alphabet["class_of"], value)),
-            lambda classes: F.struct(
-                _symbol_uniformity(values, F.size(alphabet["class_of"])).alias("symbols"),
-                _class_uniformity(classes, alphabet["shares"]).alias("classes"),
-                _runs(classes, alphabet["shares"]).alias("runs"),
-                _serial_correlation(values, F.size(alphabet["class_of"])).alias("serial"),
-            ),
+            F.transform(values, lambda value: F.get(alphabet["classes"], value)),
+            lambda classes: let(_class_statistic(classes, shares), lambda by_class: report(classes, by_class)),
         )
 
     def read(alphabet: Column) -> Column:
@@ -63,39 +75,40 @@ def combine(tests: Column) -> Column:
 
 
 def _describe(classes: tuple[str, ...]) -> Column:
-    symbols = "".join(classes)
-    class_of = [number for number, members in enumerate(classes) for _ in members]
-    return F.struct(
-        F.lit(symbols).alias("symbols"),
-        F.expr(f"array{tuple(class_of)}").alias("class_of"),
-        F.lit([len(members) / len(symbols) for members in classes]).alias("shares"),
-    )
-
-
-def _symbol_uniformity(values: Column, kinds: Column) -> Column:
+    """An alphabet: each class's share, and each symbol's class and its place in that, scaled to a variance of 1."""
+    sizes = [len(members) for members in classes]
+    alphabet = {
+        "symbols": "".join(classes),
+        "shares": [size / sum(sizes) for size in sizes],
+        "classes": [number for number, size in enumerate(sizes) for _ in range(size)],
+        "places": [(at - (size - 1) / 2) / math.sqrt((size * size - 1) / 12) for size in sizes for at in range(size)],
+    }
+    schema = "symbols string, shares array<double>, classes array<int>, places array<double>"
+    return F.from_json(F.lit(json.dumps(alphabet)), schema)
+
+
+def _symbol_statistic(values: Column, kinds: Column) -> Column:
     squares = total(F.transform(F.array_distinct(values), lambda value: F.pow(_occurrences(values, value), 2)))
-    return _log_chi_squared_tail(squares * kinds / F.size(values) - F.size(values), kinds - 1)
+    return squares * kinds / F.size(values) - F.size(values)
 
 
-def _class_uniformity(classes: Column, shares: Column) -> Column:
+def _class_statistic(classes: Column, shares: Column) -> Column:
     """A short token has too few symbols to fill its alphabet, but enough to show the shares of digits and cases."""
-    terms = F.transform(shares, lambda share, number: F.pow(_occurrences(classes, number), 2) / share)
-    return _log_chi_squared_tail(total(terms) / F.size(classes) - F.size(classes), F.size(shares) - 1)
+    length = F.size(classes)
+    return total(F.transform(shares, lambda p, number: F.pow(_occurrences(classes, number) - p * length, 2) / p)) / length
 
 
 def _runs(classes: Column, shares: Column) -> Column:
-    """Whether there are too few or too many runs of one class, by the exact mean and variance for the length."""
+    """Whether runs of one class are too few or too many, beyond what the frequencies of the classes explain."""
     two_alike, three_alike = (total(F.transform(shares, lambda share: F.pow(share, power))) for power in (2, 3))
     pairs = F.size(classes) - 1
-    alike = total(_with_next(classes, lambda one, following: (one == following).cast("int")))
-    variance = pairs * two_alike * (1 - two_alike) + 2 * (pairs - 1) * (three_alike - two_alike * two_alike)
-    return _log_both_tails(F.try_divide(alike - pairs * two_alike, F.sqrt(variance)))
+    alike = total(_with_next(classes, lambda a, b: (a == b).cast("int") - F.get(shares, a) - F.get(shares, b)))
+    variance = pairs * (two_alike - 2 * three_alike + two_alike * two_alike)
+    return _log_both_tails(F.try_divide(alike + pairs * two_alike, F.sqrt(variance)))
 
 
-def _serial_correlation(values: Column, kinds: Column) -> Column:
-    mean, variance = (kinds - 1) / 2, (kinds * kinds - 1) / 12
-    products = total(_with_next(values, lambda one, following: (one - mean) * (following - mean)))
-    return _log_both_tails(F.try_divide(products, variance * F.sqrt(F.size(values) - 1)))
+def _serial_correlation(places: Column) -> Column:
+    return _log_both_tails(F.try_divide(total(_with_next(places, lambda a, b: a * b)), F.sqrt(F.size(places) - 1)))
 
 
 def _occurrences(values: Column, value: Column) -> Column:
