@@ -1,9 +1,10 @@
 """Judging URLs by rules and by a tree of path templates learned from labelled pages, with Spark's own functions only.
 
-Each host has a tree with a level for each path segment. Numbers and ids in a segment become wildcards. A branch keeps
-its name only if its share of bad pages differs significantly from its siblings'. All others, the rare and the alike,
-merge into the branch `*`, and their subtrees merge with them. A template is rejected if its smoothed share of bad
-pages is high. So `/tag/*` can be rejected on a host whose articles are fine, for tags that were never seen too.
+Each host has a tree with a level for each path segment. Numbers and ids in a segment become wildcards. Branches that
+are rare, or whose share of bad pages does not differ significantly from their siblings', merge into the branch `*`. Of
+the others, those that do not differ significantly from each other merge too, as in `news|...`. Subtrees merge with
+their branches. A template is rejected if its smoothed share of bad pages is high. So `/tag/*` can be rejected on a
+host whose articles are fine, for tags that were never seen too.
 
 Learning works on counts per host and path shape, so a host with a third of all pages is combined before any shuffle.
 """
@@ -33,7 +34,7 @@ class Rule(NamedTuple):
 class TreeSettings(NamedTuple):
     """How a tree is grown and read.
 
-    A branch needs `min_labelled` pages, and a difference of `min_z` standard errors, to keep its name. The last of the
+    A branch needs `min_labelled` pages, and a difference of `min_z` standard errors, to stay out of `*`. The last of the
     `levels` holds all the rest of a longer path. A template's share of bad pages leans on its host's, and that on the
     share of all hosts, each with the weight of `prior_pages`. From `reject_from` on, the template is rejected.
     """
@@ -49,7 +50,10 @@ TREE_SETTINGS = TreeSettings()
 
 
 class TemplateTree(NamedTuple):
-    """`branches` has, for each level, those that keep their names. `overall` is the purity of an unknown host."""
+    """`branches` has, for each level, the segments outside `*` with the `name` of their branch.
+
+    `overall` is the purity of an unknown host.
+    """
 
     branches: list[DataFrame]
     templates: DataFrame
@@ -58,7 +62,8 @@ class TemplateTree(NamedTuple):
     settings: TreeSettings
 
 
-_BRANCH = ["host", "template", "segment"]
+_PARENT = ["host", "template"]
+_BRANCH = [*_PARENT, "segment"]
 
 # UUIDs, and hexadecimal ids of eight digits or more.
 _ID = r"\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?=[a-f]*[0-9])[0-9a-f]{8,})\b"
@@ -75,8 +80,7 @@ def host_and_path(url: Column | str) -> tuple[Column, Column]:
 
 def learn_templates(labelled: DataFrame, settings: TreeSettings = TREE_SETTINGS, url: str = "url") -> TemplateTree:
     """Grow the trees from all URLs whose `is_bad` is not null. Repeated rows count each time."""
-    counts = F.sum("pages").alias("pages"), F.sum("bad").alias("bad")
-    host, path = host_and_path(url)
+    counts, (host, path) = _totals(), host_and_path(url)
     pages = labelled.select(host.alias("host"), _segments(path).alias("segments"), F.col("is_bad").cast("int"))
     pages = pages.dropna().groupBy("host", "segments").agg(F.count("*").alias("pages"), F.sum("is_bad").alias("bad"))
     shapes = materialize(pages.withColumn("template", F.lit("")))
@@ -85,7 +89,7 @@ def learn_templates(labelled: DataFrame, settings: TreeSettings = TREE_SETTINGS,
     for level in range(min(deepest, settings.levels)):
         shapes = shapes.withColumn("segment", _segment(level, settings))
         children = shapes.where(F.col("segment").isNotNull()).groupBy(*_BRANCH).agg(*counts)
-        branches.append(materialize(_distinct_branches(children, settings)))
+        branches.append(materialize(_merge_alike(_distinct_branches(children, settings), settings)))
         shapes = materialize(_descend(shapes, branches[-1]))
 
     overall = (all_bad + 1) / (all_pages + 2) if all_pages else 0.0
@@ -137,21 +141,55 @@ def _segment(level: int, settings: TreeSettings) -> Column:
 
 
 def _distinct_branches(children: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The children whose share of bad pages differs from that of all their siblings, by the test of two proportions."""
-    totals = F.sum("pages").cast("double").alias("all_pages"), F.sum("bad").alias("all_bad")
-    parents = children.groupBy("host", "template").agg(*totals)
-    compared = join_back(children.where(F.col("pages") >= settings.min_labelled), parents, ["host", "template"])
-    pages, share = F.col("pages"), F.col("all_bad") / F.col("all_pages")
-    variance = pages * (1 - pages / F.col("all_pages")) * share * (1 - share)
-    z = F.try_divide(F.col("bad") - pages * share, F.sqrt(variance))
-    return compared.where(F.abs(z) >= settings.min_z).select(*_BRANCH)
+    """The children whose share of bad pages differs significantly from that of all their siblings."""
+    parents = children.groupBy(*_PARENT).agg(F.struct(*_totals()).alias("parent"))
+    compared = join_back(children.where(F.col("pages") >= settings.min_labelled), parents, _PARENT)
+    siblings = F.struct(*((F.col(f"parent.{name}") - F.col(name)).alias(name) for name in ("pages", "bad")))
+    return compared.where(_differ(F.struct("pages", "bad"), siblings, settings)).drop("parent")
+
+
+def _merge_alike(children: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Give each child the `name` of its merged branch.
+
+    From the cleanest up, children join the branch before them unless they differ from it. They are first summed up by
+    their rounded share, so a parent has a short list however many children it has.
+    """
+
+    def add(merged: Column, step: Column) -> Column:
+        last = F.try_element_at(merged, F.lit(-1))
+        sums = ((last[name] + step[name]).alias(name) for name in ("members", "pages", "bad"))
+        joined = F.struct(step["share"].alias("share"), F.least(last["first"], step["first"]).alias("first"), *sums)
+        apart = F.when(last.isNull() | _differ(last, step, settings), F.array_append(merged, step))
+        return apart.otherwise(F.array_append(F.slice(merged, 1, F.size(merged) - 1), joined))
+
+    children = children.withColumn("share", F.round(F.col("bad") / F.col("pages"), 2))
+    names = F.min("segment").alias("first"), F.count("*").alias("members")
+    steps = children.groupBy(*_PARENT, "share").agg(*names, *_totals())
+    kind = "array<struct<share: double, first: string, members: bigint, pages: bigint, bad: bigint>>"
+    ascending = F.sort_array(F.collect_list(F.struct("share", "first", "members", "pages", "bad")))
+    parents = steps.groupBy(*_PARENT).agg(F.aggregate(ascending, F.array().cast(kind), add).alias("merged"))
+    own = F.get(F.filter("merged", lambda branch: branch["share"] >= F.col("share")), 0)
+    name = F.concat_ws("|", own["first"], F.when(own["members"] > 1, "..."))
+    return join_back(children, parents, _PARENT).select(*_BRANCH, name.alias("name"))
+
+
+def _differ(one: Column, other: Column, settings: TreeSettings) -> Column:
+    """The test of two proportions on counts of `pages` and `bad` ones."""
+    pages = one["pages"] + other["pages"]
+    share = (one["bad"] + other["bad"]) / pages
+    variance = one["pages"] * (other["pages"] / pages) * share * (1 - share)
+    return F.abs(F.try_divide(one["bad"] - one["pages"] * share, F.sqrt(variance))) >= settings.min_z
+
+
+def _totals() -> tuple[Column, Column]:
+    return F.sum("pages").alias("pages"), F.sum("bad").alias("bad")
 
 
 def _descend(rows: DataFrame, branches: DataFrame) -> DataFrame:
-    """Lengthen each row's `template` by its `segment`, or by `*` if that is none of the named branches."""
-    placed = rows.join(branches.withColumn("is_named", F.lit(True)), _BRANCH, "left")
-    step = F.when(F.col("is_named"), F.col("segment")).when(F.col("segment").isNotNull(), "*")
-    return placed.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "is_named")
+    """Lengthen each row's `template` by the name of its `segment`'s branch."""
+    step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
+    placed = rows.join(branches, _BRANCH, "left").withColumn("template", F.concat_ws("/", "template", step))
+    return placed.drop("segment", "name")
 
 
 def _smoothed(prior: Column, settings: TreeSettings) -> Column:
