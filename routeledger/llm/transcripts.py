@@ -49,8 +49,8 @@ _ASSUMED = {
         "user": (0, 60, 0, 0.3, 0.3, 0.3),
         "assistant": (0, 0, 60, 0.3, 0.3, 0.3),
         "heading": (0, 0, 0, 2, 2, 2),
-        "first stranger": (2, 20, 4, 0.3, 0.3, 0.3),
-        "second stranger": (0, 3, 20, 0.3, 0.3, 0.3),
+        "first stranger": (1, 20, 0.3, 0.3, 0.3, 0.3),
+        "second stranger": (0, 0.3, 20, 0.3, 0.3, 0.3),
         "later stranger": (0, 2, 2, 1, 1, 1),
         "stray": (0.1, 0.1, 0.1, 3, 3, 3),
         "quoted": (0, 0, 0, 8, 8, 8),
