@@ -69,7 +69,9 @@ class Index:
 
     def search(self, lists: list[int], threshold: float) -> Iterator[tuple[int, float]]:
         """Every (entry, score) that reaches the threshold, for a query with these distinct posting lists."""
-        entries, impacts_of, bounds, maxima = map(memoryview, (self.entries, self.impacts, self.list_bounds, self.list_maxima))
+        entries, impacts_of, bounds, maxima = map(
+            memoryview, (self.entries, self.impacts, self.list_bounds, self.list_maxima)
+        )
         cursors, threshold = [(entries[bounds[term]], bounds[term], term) for term in lists], threshold - _ROUNDING
         while True:
             cursors.sort()

@@ -60,7 +60,9 @@ def split_items(benchmark: DataFrame, text: str = "text") -> DataFrame:
     """
     whole = text_of(text)
     marked, last_sentence = r"(?is)\A(.*)\banswer:(.*)", r"(?s)\A(.*[.?!])\s+(\S.*)"
-    pattern = F.when(whole.rlike(marked), marked).when(whole.rlike(last_sentence), last_sentence).otherwise("(?s)(.*)()")
+    pattern = F.when(whole.rlike(marked), marked).when(
+        whole.rlike(last_sentence), last_sentence
+    ).otherwise("(?s)(.*)()")
     question, answer = (F.get(F.regexp_extract_all(whole, pattern, group), 0) for group in (1, 2))
     return benchmark.withColumns({"question": question, "answer": answer})
 
@@ -84,7 +86,9 @@ def find_leaks(
     return docs.withColumn("leaks", F.sort_array(so_far)).drop(so_far)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, criteria: Criteria = CRITERIA, text: str = "text") -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, criteria: Criteria = CRITERIA, text: str = "text"
+) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, as they came."""
     row = unused_name()
     searched = find_leaks(docs.select(F.struct("*").alias(row)), items, criteria, text=f"{row}.{text}")
@@ -129,7 +133,9 @@ def _shards(items: DataFrame, criteria: Criteria, shard_bytes: int) -> Iterator[
     postings = materialize(impacts(materialize(postings)).select("entry.*", "term", "impact"))
     count = -(-size // shard_bytes)
     for number in range(count):
-        own_postings, own_items = (rows.where(F.pmod("key", F.lit(count)) == number).toArrow() for rows in (postings, items))
+        own_postings, own_items = (
+            rows.where(F.pmod("key", F.lit(count)) == number).toArrow() for rows in (postings, items)
+        )
         if len(own_postings):
             yield _Shard(own_items.sort_by("key").combine_chunks().to_batches()[0], own_postings, criteria)
 

@@ -38,7 +38,9 @@ class Neighbours:
         verdicts, unknown = known_verdicts[slots], np.flatnonzero(known_pairs[slots] != pairs)
         if len(unknown):
             new, first, numbers = np.unique(pairs[unknown], return_index=True, return_inverse=True)
-            found = np.fromiter(map(self._stay_apart, lefts[unknown[first]].tolist(), rights[unknown[first]].tolist()), bool)
+            found = np.fromiter(
+                map(self._stay_apart, lefts[unknown[first]].tolist(), rights[unknown[first]].tolist()), bool
+            )
             known_pairs[new % _SLOTS], known_verdicts[new % _SLOTS], verdicts[unknown] = new, found, found[numbers]
         return verdicts
 

@@ -94,7 +94,9 @@ class PieceCodec:
 
         self.normalizer = SentencePieceProcessor(model_proto=model.SerializeToString())
         self.unknown = self.normalizer.unk_id()
-        self.byte_tokens = [spellings.index(f"<0x{byte:02X}>") for byte in range(256 * model.trainer_spec.byte_fallback)]
+        self.byte_tokens = [
+            spellings.index(f"<0x{byte:02X}>") for byte in range(256 * model.trainer_spec.byte_fallback)
+        ]
         self.prefix = _SPACE if model.normalizer_spec.add_dummy_prefix else ""
         self.surfaces = pa.array([_surface(piece, model.trainer_spec.unk_surface) for piece in model.pieces])
 

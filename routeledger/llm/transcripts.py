@@ -100,7 +100,9 @@ def fit(labelled: DataFrame, text: str = "text", openings: str = "openings") ->
         counts = np.zeros((_STATES + 1 + len(_FEATURES), _STATES), np.int64)
         for batch in batches:
             for transcript, turns in zip(*batch.columns, strict=True):
-                _count_lines(transcript.as_py(), {turn["line"]: turn["role"] for turn in turns.as_py() or () if turn}, counts)
+                _count_lines(
+                    transcript.as_py(), {turn["line"]: turn["role"] for turn in turns.as_py() or () if turn}, counts
+                )
         yield pa.record_batch({"cell": np.arange(counts.size), "count": counts.ravel()})
 
     cells = labelled.select(text_of(text).alias("text"), openings).mapInArrow(count, "cell bigint, count bigint")
@@ -144,14 +146,18 @@ def _model(counts: np.ndarray) -> Model:
     seen = counts[_STATES + 1 :] + [_ASSUMED[name][value] for name, value in _FEATURES] + 0.01
     by_feature = np.split(seen, np.cumsum([len(values) for values in _ASSUMED.values()])[:-1])
     with np.errstate(divide="ignore"):
-        return Model(np.log(moves / moves.sum(1, keepdims=True)), np.log(np.vstack([part / part.sum(0) for part in by_feature])))
+        return Model(
+            np.log(moves / moves.sum(1, keepdims=True)), np.log(np.vstack([part / part.sum(0) for part in by_feature]))
+        )
 
 
 def _observe(lines: list[str]) -> list[_Line]:
     """The features of the lines that are not blank."""
     filled = [number for number, line in enumerate(lines) if line.strip()]
     fences = [number for number in filled if lines[number].count("```") % 2]
-    quoted = {number for start, end in zip(fences[::2], fences[1::2], strict=False) for number in range(start + 1, end + 1)}
+    quoted = {
+        number for start, end in zip(fences[::2], fences[1::2], strict=False) for number in range(start + 1, end + 1)
+    }
     markers = {n: found for n in filled if n not in quoted and (found := _MARKER.match(lines[n].rstrip("\r")))}
     speakers = _speakers(markers)
     has_gaps = any(b - a > 1 for a, b in pairwise(filled))
@@ -220,5 +226,10 @@ def _read_turns(transcript: str, model: Model) -> list[tuple[str, str]]:
     states = likeliest_states(model.moves, model.emissions[[line.features for line in observed]].sum(1))
     openings = [(line, ROLES[state]) for line, state in zip(observed, states, strict=True) if state < len(ROLES)]
     ends = [*(line.number for line, _ in openings[1:]), len(lines)]
-    contents = ("\n".join(lines[line.number : end])[line.marker_length :] for (line, _), end in zip(openings, ends, strict=True))
-    return [(role, content.strip().removesuffix(_TURN_END).rstrip()) for (_, role), content in zip(openings, contents, strict=True)]
+    contents = (
+        "\n".join(lines[line.number : end])[line.marker_length :] for (line, _), end in zip(openings, ends, strict=True)
+    )
+    return [
+        (role, content.strip().removesuffix(_TURN_END).rstrip())
+        for (_, role), content in zip(openings, contents, strict=True)
+    ]

@@ -34,7 +34,7 @@ class Rule(NamedTuple):
 class TreeSettings(NamedTuple):
     """How a tree is grown and read.
 
-    A branch needs `min_labelled` pages, and a difference of `min_z` standard errors, to stay out of `*`. The last of the
+    A branch needs `min_labelled` pages, and a difference of `min_z` standard errors, to stay apart. The last of the
     `levels` holds all the rest of a longer path. A template's share of bad pages leans on its host's, and that on the
     share of all hosts, each with the weight of `prior_pages`. From `reject_from` on, the template is rejected.
     """

@@ -26,9 +26,13 @@ def test_block_max_wand_retrieves_what_scoring_everything_does(seed, threshold):
     index, asked = bm25.Index(terms * 7, entries, weights[terms, entries] / 10), random.random((6, 12)) < 0.6
     numbers, wanted = np.nonzero(asked)
     places, lists = index.look_up(wanted * 7)
-    found = {hit[:2]: hit[2] for hit in index.search_all(np.tile(numbers[places], 2), np.tile(lists, 2), threshold / 10)}
+    found = {
+        hit[:2]: hit[2] for hit in index.search_all(np.tile(numbers[places], 2), np.tile(lists, 2), threshold / 10)
+    }
     scores = asked @ weights
-    assert found == pytest.approx({cell: scores[cell] / 10 for cell in zip(*np.nonzero(scores >= threshold), strict=True)})
+    assert found == pytest.approx(
+        {cell: scores[cell] / 10 for cell in zip(*np.nonzero(scores >= threshold), strict=True)}
+    )
 
 
 def test_impacts_are_bm25_as_shares_of_an_entrys_own_score(spark):
@@ -49,21 +53,30 @@ def test_the_documents_with_a_benchmark_passage_are_found_and_no_others(spark, s
     def plain(text):
         return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
 
-    items = {item["item_id"]: plain(item["text"]) for item in pq.read_table(f"{sample_data}/benchmark.parquet").to_pylist()}
+    items = {
+        item["item_id"]: plain(item["text"]) for item in pq.read_table(f"{sample_data}/benchmark.parquet").to_pylist()
+    }
     rows = by_id(queries.find_benchmark_leaks(spark, sample_data))
-    expected = [sorted(number for number, item in items.items() if item in text) for text in map(plain, read_texts(sample_data))]
+    expected = [
+        sorted(number for number, item in items.items() if item in text) for text in map(plain, read_texts(sample_data))
+    ]
     assert any(expected) and [[leak["item_id"] for leak in row["leaks"]] for row in rows] == expected
     assert [row["contaminated"] for row in rows] == list(map(bool, expected))
 
 
 def test_leaks_are_found_anywhere_and_in_any_number_of_shards(spark):
     random = Random(1)
-    items = [(number, prose(random, random.choice([12, 40, 200])), prose(random, random.choice([1, 5, 30]))) for number in range(70)]
+    items = [
+        (number, prose(random, random.choice([12, 40, 200])), prose(random, random.choice([1, 5, 30])))
+        for number in range(70)
+    ]
     planted = [f"{prose(random, 3 * n)} {question} {answer} {prose(random, n)}" for n, question, answer in items]
     docs = documents(spark, planted + [prose(random, 2000) for _ in range(30)])
     table = spark.createDataFrame(items + items[:5], ITEMS)
     rows = by_id(decontamination.find_leaks(docs, table))
-    assert [[tuple(leak.values()) for leak in row["leaks"]] for row in rows] == [[(n, 1, 1, 1)] for n in range(70)] + [[]] * 30
+    assert [
+        [tuple(leak.values()) for leak in row["leaks"]] for row in rows
+    ] == [[(n, 1, 1, 1)] for n in range(70)] + [[]] * 30
     assert by_id(decontamination.find_leaks(docs, table, shard_bytes=15_000)) == rows
 
 
@@ -80,9 +93,13 @@ def test_question_and_answer_are_verified_apart(spark):
         "Two plus two? Four.",
         "Two plus two is hard.",
     ]
-    items = spark.createDataFrame([(1, question, answer), (None, "two plus two", "four"), (3, None, None), (4, "", "!")], ITEMS)
+    items = spark.createDataFrame(
+        [(1, question, answer), (None, "two plus two", "four"), (3, None, None), (4, "", "!")], ITEMS
+    )
     rows = by_id(decontamination.find_leaks(documents(spark, texts), items))
-    found = [[(leak["item_id"], leak["question_overlap"], leak["answer_overlap"]) for leak in row["leaks"]] for row in rows]
+    found = [
+        [(leak["item_id"], leak["question_overlap"], leak["answer_overlap"]) for leak in row["leaks"]] for row in rows
+    ]
     assert found == [[(1, 1, 0)], [(1, 0, 1)], [(1, 16 / 17, 1)], [], [], [(None, 1, 1)], []]
 
 

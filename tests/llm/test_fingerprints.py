@@ -38,7 +38,9 @@ def test_a_sketch_is_every_hash_below_the_fraction(spark):
 def test_containment_is_estimated_between_very_unequal_texts(spark):
     random = Random(3)
     quoted, own, book = prose(random, 1200), prose(random, 400), prose(random, 150_000)
-    whole, partly = compare(spark, [(quoted, f"{book} {quoted}"), (f"{quoted} {own}", f"{quoted.upper()} {book} {quoted}")])
+    whole, partly = compare(
+        spark, [(quoted, f"{book} {quoted}"), (f"{quoted} {own}", f"{quoted.upper()} {book} {quoted}")]
+    )
     assert whole["containment"] == 1 and whole["resemblance"] < 0.02
     assert partly["containment"] == pytest.approx(0.75, abs=0.1)
 
@@ -54,5 +56,7 @@ def test_sketches_merge_into_that_of_a_corpus(spark):
     corpus = fingerprints.merge_groups(fingerprints.fingerprint(documents(spark, [first, second] * 50), fraction=1))
     docs = fingerprints.fingerprint(documents(spark, [f"{first} {second}", new, None]), fraction=1)
     assert corpus.count() == 200
-    assert [row["containment"] for row in by_id(fingerprints.containment_in_corpus(docs, corpus))] == [200 / 204, 0, None]
+    assert [
+        row["containment"] for row in by_id(fingerprints.containment_in_corpus(docs, corpus))
+    ] == [200 / 204, 0, None]
     assert docs.where(F.col("doc_id") == 2).select(fingerprints.spell("fingerprint")).first()[0] == "ef46db3751d8e999:"

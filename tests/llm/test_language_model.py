@@ -31,7 +31,9 @@ class PlainModel:
         if len(ngram) == 1:
             return (self.counts[ngram] + added) / (self.total + added * (self.distinct + 1))
         shorter = self.probability(ngram[1:])
-        return (1 - share) * (self.counts[ngram] + prior * shorter) / (self.counts[ngram[:-1]] + prior) + share * shorter
+        return (1 - share) * (self.counts[ngram] + prior * shorter) / (
+            self.counts[ngram[:-1]] + prior
+        ) + share * shorter
 
     def row(self, text):
         ngrams = self.ngrams(text)
@@ -53,7 +55,9 @@ def assert_scores(rows, texts, held_out, order):
 
 def test_the_documents_match_the_definition_and_held_out_ones_gain_from_context(spark, sample_data):
     rows, texts = by_id(queries.score_by_language_model(spark, sample_data)), read_texts(sample_data)
-    assert_scores(rows, texts, [zlib.crc32(str(row["doc_id"]).encode()) % 10 == 0 for row in rows], language_model.ORDER)
+    assert_scores(
+        rows, texts, [zlib.crc32(str(row["doc_id"]).encode()) % 10 == 0 for row in rows], language_model.ORDER
+    )
     assert sum(row["score"] - row["base_score"] for row in rows if row["held_out"]) > 0
 
 
@@ -70,12 +74,16 @@ def test_any_order_and_block_size_match_the_definition(spark, order, block_bytes
 def test_the_probabilities_after_any_history_add_up_to_one():
     model = PlainModel(["a b a c", "b a b", "", "a"], 3)
     for history in [(), (END,), (END, b"a"), (b"b", b"a"), (b"c", b"c"), (b"a", b"unseen")]:
-        assert sum(model.probability((*history, word)) for word in (b"a", b"b", b"c", END, b"unseen")) == pytest.approx(1)
+        assert sum(
+            model.probability((*history, word)) for word in (b"a", b"b", b"c", END, b"unseen")
+        ) == pytest.approx(1)
 
 
 def test_repeated_rows_null_ids_and_nothing_to_learn_from(spark):
     docs = documents(spark, ["a b", "a b", "a c"], [1, 1, None])
-    assert_scores(by_id(language_model.score_texts(docs, F.col("doc_id") > 5)), ["a b", "a b", "a c"], [False, False, True], 2)
+    assert_scores(
+        by_id(language_model.score_texts(docs, F.col("doc_id") > 5)), ["a b", "a b", "a c"], [False, False, True], 2
+    )
     rows = language_model.score_texts(docs, F.lit(True)).collect()
     assert [row[2:] for row in rows] == [(3, 0, 0, 0, 0, 1)] * 3
     assert language_model.score_texts(docs.limit(0), F.lit(False)).isEmpty()

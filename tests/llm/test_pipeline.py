@@ -22,9 +22,13 @@ JUNK = [prose(RANDOM, 300).replace(" ", " $$$ ") for _ in range(10)]
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    texts = [*CLEAN[:38], f"{CLEAN[38]} password = hunter2hunter2", f"{CLEAN[39]} {ITEM}", CLEAN[0], f"{CLEAN[1]} ba", *JUNK]
+    texts = [
+        *CLEAN[:38], f"{CLEAN[38]} password = hunter2hunter2", f"{CLEAN[39]} {ITEM}", CLEAN[0], f"{CLEAN[1]} ba", *JUNK
+    ]
     tables = {
-        "documents": [dict(doc_id=n, text=text, lang="xx", source="a", n_chars=len(text)) for n, text in enumerate(texts)],
+        "documents": [
+            dict(doc_id=n, text=text, lang="xx", source="a", n_chars=len(text)) for n, text in enumerate(texts)
+        ],
         "labels": [dict(doc_id=n, quality=int(n < 42), toxic=0) for n in [*range(0, 42, 2), *range(42, 52)]],
         "benchmark": [dict(item_id=0, text=ITEM)],
     }

@@ -19,10 +19,14 @@ LABELS = "doc_id bigint, quality int"
 def test_held_out_labels_are_predicted(spark, sample_data):
     docs, labels = (read_table(spark, sample_data, name) for name in ("documents", "labels"))
     sample = quality.resample(docs, labels.where("doc_id % 3 != 0"))
-    judged = Counter((row.quality, row.keep) for row in sample.decisions.join(labels.where("doc_id % 3 = 0"), "doc_id").collect())
+    judged = Counter(
+        (row.quality, row.keep) for row in sample.decisions.join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
+    )
     assert judged[1, True] >= 0.98 * (judged[1, True] + judged[1, False])
     assert judged[0, False] >= 0.85 * (judged[0, True] + judged[0, False]) > 0
-    assert sorted(sample.kept(docs).select("doc_id").collect()) == sorted(sample.decisions.where("keep").select("doc_id").collect())
+    assert sorted(sample.kept(docs).select("doc_id").collect()) == sorted(
+        sample.decisions.where("keep").select("doc_id").collect()
+    )
 
 
 def test_weights_are_the_ratio_of_two_counted_models_and_the_top_keys_are_kept(spark):
@@ -31,7 +35,9 @@ def test_weights_are_the_ratio_of_two_counted_models_and_the_top_keys_are_kept(s
     labels = spark.createDataFrame([(number, number % 4) for number in range(100)], LABELS)
     rows = by_id(quality.resample(documents(spark, texts), labels, size=60, buckets=buckets).decisions)
 
-    counts = np.array([np.bincount(quality.hashed_ngrams(pa.array([text]), buckets)[0], minlength=buckets) for text in texts])
+    counts = np.array(
+        [np.bincount(quality.hashed_ngrams(pa.array([text]), buckets)[0], minlength=buckets) for text in texts]
+    )
     target = counts[[number for number in range(100) if number % 4]].sum(0)
     in_raw = (counts.sum(0) + 1) / (counts.sum() + buckets)
     in_target = (target + buckets * in_raw) / (target.sum() + buckets)
@@ -60,5 +66,7 @@ def test_features_are_words_marks_and_pairs_with_stutters_made_alike():
 def test_without_both_kinds_of_label_only_blank_texts_go(spark, labels):
     docs = with_clutter(documents(spark, ODD_TEXTS, [0, 1, 2, 3, 4, 4, None, *range(7, 11)]), "log_weight", "is_good")
     sample = quality.resample(docs, spark.createDataFrame(labels, LABELS))
-    assert [(row["log_weight"] == -inf, row["keep"]) for row in by_id(sample.decisions)] == [(True, False)] * 3 + [(False, True)] * 8
+    assert [
+        (row["log_weight"] == -inf, row["keep"]) for row in by_id(sample.decisions)
+    ] == [(True, False)] * 3 + [(False, True)] * 8
     assert Counter(sample.kept(docs).collect()) == Counter(row for row in docs.collect() if (row.text or "").strip())

@@ -117,7 +117,9 @@ def test_the_battery_matches_its_formulas_and_is_about_uniform_on_random_keys(sp
         runs = sum((a == b) - shares[a] - shares[b] + two for a, b in pairwise(kinds))
         sizes = [len(classes[kind]) for kind in kinds]
         ranks = [classes[kind].index(symbol) for kind, symbol in zip(kinds, token, strict=True)]
-        places = [(rank - (size - 1) / 2) / math.sqrt((size**2 - 1) / 12) for rank, size in zip(ranks, sizes, strict=True)]
+        places = [
+            (rank - (size - 1) / 2) / math.sqrt((size**2 - 1) / 12) for rank, size in zip(ranks, sizes, strict=True)
+        ]
         by_class = pearson([kinds.count(n) for n in range(len(classes))], shares)
         by_symbol = pearson([token.count(symbol) for symbol in symbols], [1 / len(symbols)] * len(symbols))
         expected = {
@@ -136,7 +138,9 @@ def test_dismissals_follow_benjamini_and_hochberg_within_each_range_of_lengths(s
     fair = ["".join(random.choices("0123456789ABCDEF", k=length)) for length in (24, 100) for _ in range(150)]
     loaded = ["".join(random.choices("0123456789ABCDEF" + "AB" * 8, k=24)) for _ in range(300)]
     tokens = [token for token in fair + loaded if not token.isalpha()]
-    tested, rows = battery_of(spark, tokens), by_id(secret_scan.scan(documents(spark, tokens + tokens[-1:] * 500), rate))
+    tested, rows = battery_of(spark, tokens), by_id(
+        secret_scan.scan(documents(spark, tokens + tokens[-1:] * 500), rate)
+    )
     cuts = {}
     for length in (24, 100):
         values = sorted(math.exp(row["log_p"]) for row in tested if len(row["text"]) == length)

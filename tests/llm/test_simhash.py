@@ -31,7 +31,9 @@ def plain_groups(prints):
 
 
 def test_the_documents_match_comparing_all_pairs(spark, sample_data):
-    rows, prints = by_id(queries.group_near_duplicates(spark, sample_data)), list(map(plain_simhash, read_texts(sample_data)))
+    rows, prints = by_id(queries.group_near_duplicates(spark, sample_data)), list(
+        map(plain_simhash, read_texts(sample_data))
+    )
     assert [row["fingerprint"] for row in rows] == [f"{value:016x}" for value in prints]
     assert [row["component_id"] for row in rows] == plain_groups(prints)
     assert len({row["component_id"] for row in rows}) < len(set(prints))

@@ -73,9 +73,15 @@ def test_unseen_urls_are_judged_by_their_templates(spark):
 
 
 def test_purity_is_smoothed_so_that_one_bad_page_rejects_nothing(spark):
-    labelled = [("http://once.example/a", True), *[("http://often.example/a", True)] * 20, *[("http://fine.example/", False)] * 87]
+    labelled = [
+        ("http://once.example/a", True),
+        *[("http://often.example/a", True)] * 20,
+        *[("http://fine.example/", False)] * 87,
+    ]
     rule = urls.Rule("allow", "often.example", "/b")
-    asked = pages(spark, [(f"http://{rest}", None) for rest in ("once.example/a", "often.example/a", "often.example/b")])
+    asked = pages(
+        spark, [(f"http://{rest}", None) for rest in ("once.example/a", "often.example/a", "often.example/b")]
+    )
     rows = by_id(urls.judge_urls(asked, urls.learn_templates(pages(spark, labelled)), [rule]), "page_id")
     assert [row["verdict"] for row in rows] == ["allow", "block", "allow"]
     assert rows[0]["purity"] == pytest.approx((1 + 5 * (1 + 5 * 0.2) / 6) / 6)
@@ -88,7 +94,11 @@ def test_every_page_is_judged_without_any_python_step(spark, sample_data, capsys
     table = pq.read_table(f"{sample_data}/pages.parquet").sort_by("page_id")
     for row, url in zip(by_id(result, "page_id"), table["url"].to_pylist(), strict=True):
         host, path = re.match(r"\w+://([^/]*)([^?#]*)", url).groups()
-        fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        fitting = [
+            rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
         rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
-        expected = (rule.host + rule.path, rule.verdict) if rule else (None, "block" if row["purity"] >= 0.7 else "allow")
+        expected = (rule.host + rule.path, rule.verdict) if rule else (
+            None, "block" if row["purity"] >= 0.7 else "allow"
+        )
         assert (row["host"], row["path"], row["rule"], row["verdict"]) == (host, path, *expected)
