@@ -32,7 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secrets in each text, and correct `n_chars` where that changes it. Every row stays, nulls as they are."""
+    """Mask the secrets in each text, and correct `n_chars` where that changes it. All rows stay, nulls as nulls."""
     before = unused_name()
     masked = secret_scan.redact(docs.withColumn(before, F.col("text")))
     n_chars = F.when(F.col("text") != F.col(before), F.length("text")).otherwise(F.col("n_chars"))
