@@ -39,8 +39,17 @@ class Draws:
         tickets = F.transform(values, lambda value: F.struct(self._bits(value).alias("ticket"), value.alias("value")))
         return F.sort_array(tickets)["value"]
 
+    def key(self, number: Column | int) -> Column:
+        """What the draws 2 * `number` and 2 * `number` + 1 of the subject have in common on all occasions."""
+        return F.xxhash64(*self._subject, _as_long(number))
+
     def _bits(self, number: Column | int) -> Column:
-        return F.xxhash64(*self._subject, _as_long(number), self._occasion)
+        return bits_on(self.key(number), self._occasion)
+
+
+def bits_on(key: Column, occasion: Column) -> Column:
+    """The 64 random bits of a `Draws.key` on one occasion, which is a long."""
+    return F.xxhash64(key, occasion)
 
 
 def _as_long(value: Column | str | int) -> Column:

@@ -9,6 +9,8 @@ from routeledger.functions.units import as_column
 
 EARTH_RADIUS_M = 6_371_000.0
 
+_DEGREES, _SUM_OF_DEGREES = "decimal(23,20)", "decimal(33,20)"
+
 _ANGLE = r"""([0-9]{1,3})°([0-5]?[0-9])'([0-5]?[0-9](?:\.[0-9]+)?)\""""
 _DMS_PATTERN = rf"\A{_ANGLE}([NSns]){_ANGLE}([EWew])\z"
 
@@ -29,7 +31,14 @@ def great_circle_m(lat_a: Column | str, lng_a: Column | str, lat_b: Column | str
 
 def mean_degrees(angle: Column | str) -> Column:
     """Aggregate: the plain mean, summed in decimals so that the order of the rows cannot change its last digit."""
-    return F.avg(as_column(angle).cast("decimal(23,20)")).cast("double")
+    return F.try_divide(F.sum(as_column(angle).cast(_DEGREES)).cast("double"), F.count(angle))
+
+
+def mean_of_list(angles: Column | str) -> Column:
+    """The same as `mean_degrees`, over an array."""
+    zero = F.lit(0).cast(_SUM_OF_DEGREES)
+    total = F.aggregate(angles, zero, lambda so_far, angle: (so_far + angle.try_cast(_DEGREES)).cast(_SUM_OF_DEGREES))
+    return F.try_divide(total.cast("double"), F.size(angles))
 
 
 def space_position(lat: Column | str, lng: Column | str) -> dict[str, Column]:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(31,2)"
 
+# Path searches add lengths exactly below this many millimetres, and stay at it from there on.
+TOO_LONG_MM = 2**61
+
 # Keeps the fitness of a route of length 0 finite.
 FITNESS_EPSILON_M = 1e-9
 
@@ -29,6 +32,12 @@ def millimetres(length_m: Column | str) -> Column:
     return F.floor(as_column(length_m) * 1000 + 0.5)
 
 
+def exact_mm(searched_mm: Column | str) -> Column:
+    """A searched length. An absurdly long edge does no harm unless a result leads over it; then the job fails."""
+    length = as_column(searched_mm)
+    return F.when(length >= TOO_LONG_MM, F.raise_error("a drive is too long to be measured exactly")).otherwise(length)
+
+
 def metres(length_mm: Column | str) -> Column:
     return as_column(length_mm) / 1000.0
 

@@ -6,6 +6,8 @@ import heapq
 
 import numpy as np
 
+from routeledger.functions.units import TOO_LONG_MM
+
 
 def weak_components(node_count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """For each node, the lowest node joined to it by edges in either direction."""
@@ -45,7 +47,7 @@ def nearest_seeds(
     """Dijkstra's search from many seeds at once.
 
     Seeds and the rows of the result are (cost, seed number, node). Each reached node has one row, with the least
-    cost and then the lowest seed number.
+    cost and then the lowest seed number. Costs stop growing at `TOO_LONG_MM`.
     """
     first, targets, costs = _adjacency(node_count, src, dst, cost)
     queue, settled, reached = sorted(seeds), [False] * node_count, []
@@ -57,7 +59,7 @@ def nearest_seeds(
         reached.append(label)
         for edge in range(first[node], first[node + 1]):
             if not settled[targets[edge]]:
-                heapq.heappush(queue, (so_far + costs[edge], seed, targets[edge]))
+                heapq.heappush(queue, (min(so_far + costs[edge], TOO_LONG_MM), seed, targets[edge]))
     return np.array(reached, dtype=np.int64).reshape(-1, 3)
 
 

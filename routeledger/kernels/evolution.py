@@ -1,212 +1,115 @@
-"""Consecutive generations of a few route searches, without a shuffle between them.
+"""The breeding step of the route search, repeated within a task for as many generations as Spark has drawn for.
 
-This makes the same draws as the table operators in `operators.routing.breeding` and so breeds the same rows.
+It breeds exactly what the table operators in `operators.routing.breeding` do. It draws nothing and decides nothing.
 
-The candidates of all searches are the rows of one matrix. A row lists places in its route's stop list, without the
+The candidates of several searches are the rows of one matrix. A row lists places in its route's stop list, without the
 start, and is filled up with the end stop, which adds no length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
 from routeledger.kernels.legs import GreatCircleLegs
-from routeledger.search_params import CROSSOVER, REVERSAL, SWAP, TOURNAMENT, SearchParams
+from routeledger.search_params import SearchParams
 
-# Searches advance together if their routes are within a factor of two in size, up to about this many visits in all.
-# Routes below the usual size count as being of that size.
+# Searches are bred together if their routes are within a factor of two in size, up to about this many visits in all.
 _VISITS_AT_ONCE = 300_000
 _USUAL_STOPS = 24
 
-_UNKNOWN = np.iinfo(np.int64).max
 
-# The five primes of the XXH64 hash function, and the seed with which Spark's `xxhash64` starts.
-_PRIME_1, _PRIME_2, _PRIME_3, _PRIME_4, _PRIME_5 = np.array(
-    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
-)
-_HASH_SEED = np.array([42], np.uint64)
-
-
-def advance(
-    batches: Iterator[pa.RecordBatch], trials: Sequence[SearchParams], steps: int | None
-) -> Iterator[pa.RecordBatch]:
-    """Run each search for `steps` generations, or to its end. See `operators.routing.search` for the columns."""
+def breed(batches: Iterator[pa.RecordBatch], trials: Sequence[SearchParams]) -> Iterator[pa.RecordBatch]:
+    """Replace each `population` by its descendants, and its `draws` by the list of the generations `bred` from."""
     for batch in batches:
-        trial, width = batch["trial"].to_numpy(), batch["stop_ids"].value_lengths().to_numpy()
-        visit_count = batch["population"].value_lengths().to_numpy() * width.astype(np.int64)
-        kind = np.ceil(np.log2(width / _USUAL_STOPS)).clip(min=0) * len(trials) + trial
-        # A route that is too long to have a matrix advances alone.
-        kind = np.where(batch["leg_mm"].is_valid(), kind, -1 - np.arange(len(batch)))
-        for alike in (np.flatnonzero(kind == value) for value in np.unique(kind)):
-            parts = min(len(alike), visit_count[alike].sum() // _VISITS_AT_ONCE + 1)
-            for rows in np.array_split(alike[np.argsort(width[alike])], parts):
-                yield _advance_together(batch.take(rows), trials[trial[rows[0]]], steps)
-
-
-def extend_key(key: np.ndarray, part: np.ndarray | int) -> np.ndarray:
-    """Hash one more whole number into the keys of some draws: XXH64 of its eight bytes, seeded with the key."""
-    lane = np.atleast_1d(part).astype(np.int64).view(np.uint64) * _PRIME_2
-    bits = (key + (_PRIME_5 + 8)) ^ ((lane << 31 | lane >> 33) * _PRIME_1)
-    bits = (bits << 27 | bits >> 37) * _PRIME_1 + _PRIME_4
-    bits ^= bits >> 33
-    bits *= _PRIME_2
-    bits ^= bits >> 29
-    bits *= _PRIME_3
-    return bits ^ bits >> 32
-
-
-class _Populations:
-    """The present generation of several searches. A slot is a child's place, counted from after the elite."""
-
-    def __init__(self, searches: pa.RecordBatch, orders: list[np.ndarray], params: SearchParams):
-        self._params = params
-        self.sizes, self.via_counts = np.array([order.shape for order in orders]).T
-        self._index()
-
-        matrix_sizes = (self.via_counts + 2) ** 2
-        self._first_leg = _starts(matrix_sizes)
-        if searches["leg_mm"].null_count:
-            self._legs = GreatCircleLegs(*(searches[name].flatten().to_numpy() for name in ("lats", "lngs")))
-        else:
-            self._legs = searches["leg_mm"].flatten().to_numpy().copy()
-            self._legs[matrix_sizes.cumsum() - 1] = 0
-
-        end_stops = (self.via_counts + 1).astype(np.int32)[self._owner]
-        self._orders = np.repeat(end_stops[:, None], self.via_counts.max() + 1, axis=1)
-        for search, order in enumerate(orders):
-            self.orders(search)[:] = order
-        self._lengths = self._measure(self._orders, self._owner)
-
-        # A draw's key ends with the generation, so everything before that is hashed only once.
-        slot, route_id = self._slot, searches["route_id"].to_numpy()[self._slot_owner]
-        parts = [(CROSSOVER, slot // 2, 0), (SWAP, slot + params.elite, 0), (REVERSAL, slot + params.elite, 0)]
-        parts += [(TOURNAMENT, slot, number) for number in range((params.tournament + 1) // 2)]
-        self._keys = np.stack([reduce(extend_key, (params.seed, route_id, *part), _HASH_SEED) for part in parts])
-
-    def orders(self, search: int) -> np.ndarray:
-        """All candidates of one search."""
-        first = self._first_row[search]
-        return self._orders[first : first + self.sizes[search], : self.via_counts[search]]
-
-    def shortest(self) -> tuple[np.ndarray, np.ndarray]:
-        """The length and the filled-up row of each search's shortest candidate, ties to the first."""
-        rows = self._shortest_rows(self._lengths)
-        return self._lengths[rows], self._orders[rows]
-
-    def mean_lengths(self) -> np.ndarray:
-        return np.add.reduceat(self._lengths, self._first_row) / self.sizes
-
-    def keep(self, searches: np.ndarray) -> None:
-        """Go on with only the searches marked true."""
-        rows, self._keys = searches[self._owner], self._keys.compress(searches[self._slot_owner], axis=1)
-        self._orders, self._lengths = self._orders.compress(rows, axis=0), self._lengths[rows]
-        self.sizes, self.via_counts = self.sizes[searches], self.via_counts[searches]
-        self._first_leg = self._first_leg[searches]
-        self._index()
-
-    def breed(self, generations: np.ndarray) -> None:
-        """Replace each population, which is of the given generation, by its elite and mutated children."""
-        params, via_count = self._params, self.via_counts[self._slot_owner]
-        bits = extend_key(self._keys, generations[self._slot_owner])
-        winners = self._hold_tournaments([draw for pair in bits[3:] for draw in _two_draws(pair)][: params.tournament])
-        children, lengths = self._orders.take(winners, axis=0), self._lengths[winners]
-        changed = np.zeros(len(children), dtype=bool)
-        changed[_cross(children, *_spans(bits[0], via_count, params.crossover))] = True
-        changed[_swap(children, *_spans(bits[1], via_count, params.swap))] = True
-        changed[_reverse(children, *_spans(bits[2], via_count, params.reversal))] = True
-        changed = np.flatnonzero(changed)
-        lengths[changed] = self._measure(children.take(changed, axis=0), self._slot_owner[changed])
-
-        # The new generation is picked from the old rows, for the elite, followed by the children.
-        rows, unplaced = len(self._orders) + self._row_slot, self._lengths.copy()
-        for place in range(min(params.elite, self.sizes.max(initial=0))):
-            shortest = self._shortest_rows(unplaced)[self.sizes > place]
-            rows[self._first_row[self.sizes > place] + place], unplaced[shortest] = shortest, _UNKNOWN
-        self._orders = np.concatenate([self._orders, children]).take(rows, axis=0)
-        self._lengths = np.concatenate([self._lengths, lengths])[rows]
-
-    def _hold_tournaments(self, draws: list[np.ndarray]) -> np.ndarray:
-        """The row of each slot's shortest entrant, ties to the first drawn."""
-        size, first_row = self.sizes[self._slot_owner], self._first_row[self._slot_owner]
-        picks = [(draw * (size - turn)).astype(np.int64) for turn, draw in enumerate(draws)]
-        winner = first_row + picks[0]
-        for turn, pick in enumerate(picks[1:], start=1):
-            position = reduce(lambda later, earlier: later + (later >= earlier), reversed(picks[:turn]), pick)
-            entrant = np.where(turn < size, first_row + position, winner)
-            winner += (entrant - winner) * (self._lengths[entrant] < self._lengths[winner])
-        return winner
-
-    def _shortest_rows(self, lengths: np.ndarray) -> np.ndarray:
-        tied = np.flatnonzero(lengths == np.minimum.reduceat(lengths, self._first_row)[self._owner])
-        return tied[tied.searchsorted(self._first_row)]
-
-    def _measure(self, orders: np.ndarray, search: np.ndarray) -> np.ndarray:
-        if isinstance(self._legs, GreatCircleLegs):
-            return self._legs[0, orders[:, 0]] + self._legs[orders[:, :-1], orders[:, 1:]].sum(axis=1)
-        cells = orders + self._first_leg[search, None]
-        cells[:, 1:] += orders[:, :-1] * (self.via_counts + 2).astype(np.int32)[search, None]
-        return np.einsum("ij->i", self._legs.take(cells))
-
-    def _index(self) -> None:
-        """Work out which search each row and each slot belongs to. Slots come in pairs, so the last may be spare."""
-        searches, slot_counts = np.arange(len(self.sizes)), (self.sizes - self._params.elite + 1).clip(min=0) // 2 * 2
-        self._owner, self._slot_owner = np.repeat(searches, self.sizes), np.repeat(searches, slot_counts)
-        self._first_row, first_slot = _starts(self.sizes), _starts(slot_counts)
-        self._slot = np.arange(len(self._slot_owner)) - first_slot[self._slot_owner]
-        self._row_slot = np.arange(len(self._owner)) + (first_slot - self._first_row - self._params.elite)[self._owner]
-
-
-def _advance_together(searches: pa.RecordBatch, params: SearchParams, steps: int | None) -> pa.RecordBatch:
-    stop_ids = [ids.values.to_numpy() for ids in searches["stop_ids"]]
-    first_orders = [
-        ids.searchsorted(population.values.flatten()).reshape(len(population), len(ids) - 2)
-        for ids, population in zip(stop_ids, searches["population"], strict=True)
-    ]
-    populations, visits = _Populations(searches, first_orders, params), searches["visits"].to_pylist()
-    generation = searches["generation"].to_numpy().copy()
-    best_mm = searches["dist_mm"].fill_null(_UNKNOWN).to_numpy().copy()
-    best_generation = searches["best_generation"].fill_null(0).to_numpy().astype(np.int64)
-
-    running, records = np.arange(len(searches)), []
-    while len(running) and len(records) != steps:
-        shortest, orders = populations.shortest()
-        records.append((running, generation[running], shortest, populations.mean_lengths()))
-        for place in np.flatnonzero(shortest < best_mm[running]):
-            row = running[place]
-            best_mm[row], best_generation[row] = shortest[place], generation[row]
-            visits[row] = stop_ids[row][orders[place, : len(stop_ids[row]) - 2]]
-        last_generation = np.minimum(best_generation[running] + params.patience, params.generations)
-        going_on = (generation[running] < last_generation) & (populations.via_counts >= 2)
-        if not going_on.all():
-            running = running[going_on]
-            populations.keep(going_on)
-        populations.breed(generation[running])
-        generation[running] += 1
-
-    unscored = {row: list(stop_ids[row][populations.orders(place)]) for place, row in enumerate(running)}
-    owner, *history = map(np.concatenate, zip(*records, strict=True))
-    by_owner = np.argsort(owner, kind="stable")
-    changed = {
-        "generation": generation,
-        "population": [unscored.get(row) for row in range(len(searches))],
-        "visits": visits,
-        "dist_mm": best_mm,
-        "best_generation": best_generation,
-        "history": pa.ListArray.from_arrays(
-            owner[by_owner].searchsorted(np.arange(len(searches) + 1)),
-            pa.StructArray.from_arrays(history, ["generation", "best_mm", "mean_mm"]).take(by_owner),
-        ),
-    }
-    columns = {name: changed.get(name, searches[name]) for name in searches.schema.names}
-    return pa.RecordBatch.from_pydict(columns, searches.schema)
-
-
-def _starts(sizes: np.ndarray) -> np.ndarray:
-    return sizes.cumsum() - sizes
+        widths, sizes, steps = (batch[name].value_lengths().to_numpy() for name in ("stop_ids", "population", "draws"))
+        # A route that is too long to have a matrix is bred alone.
+        scales = np.where(
+            batch["leg_mm"].is_valid(), np.ceil(np.log2(widths / _USUAL_STOPS)).clip(0), ~np.arange(len(batch))
+        )
+        kinds = np.column_stack([batch["trial"], sizes, steps, scales])
+        for alike in (np.flatnonzero((kinds == kind).all(axis=1)) for kind in np.unique(kinds, axis=0)):
+            parts = min(len(alike), int(sizes[alike[0]]) * int(widths[alike].sum()) // _VISITS_AT_ONCE + 1)
+            for rows in np.array_split(alike[np.argsort(widths[alike])], parts):
+                yield _breed_together(batch.take(rows), trials[batch["trial"][rows[0]].as_py()])
+
+
+def _breed_together(searches: pa.RecordBatch, params: SearchParams) -> pa.RecordBatch:
+    count, size, steps = len(searches), len(searches["population"][0]), len(searches["draws"][0])
+    vias = searches["stop_ids"].value_lengths().to_numpy() - 2
+    stop_ids = np.zeros((count, vias.max() + 2), np.int32)
+    orders = np.tile(vias[:, None, None] + 1, (1, size, vias.max() + 1))
+    for row, (ids, population) in enumerate(zip(searches["stop_ids"], searches["population"], strict=True)):
+        stop_ids[row, : len(ids)] = ids.values
+        orders[row, :, : vias[row]] = np.searchsorted(ids.values, population.values.flatten()).reshape(size, -1)
+    draws, measure = searches["draws"].flatten().flatten().to_numpy().reshape(count, steps, -1), _measurer(searches)
+    lengths = measure(orders.reshape(count * size, -1), np.repeat(np.arange(count), size)).reshape(count, size)
+
+    summaries = []
+    for step in range(steps):
+        summaries.append((lengths.min(1), lengths.sum(1) / size, orders[np.arange(count), lengths.argmin(1)]))
+        orders, lengths = _next_generation(orders, lengths, draws[:, step], vias, measure, params)
+
+    def as_visits(places: np.ndarray) -> pa.ListArray:
+        ids = stop_ids[np.arange(count)[:, None, None], places][places <= vias[:, None, None]]
+        return pa.ListArray.from_arrays(np.append(0, np.repeat(vias, places.shape[1]).cumsum()), ids)
+
+    best_mm, mean_mm, best = (np.stack(column, axis=1) for column in zip(*summaries, strict=True))
+    bred = pa.StructArray.from_arrays(
+        [best_mm.ravel(), mean_mm.ravel(), as_visits(best)], ["best_mm", "mean_mm", "visits"]
+    )
+    population = pa.ListArray.from_arrays(np.arange(count + 1) * size, as_visits(orders))
+    kept = searches.drop_columns(["population", "draws"]).append_column("population", population)
+    return kept.append_column("bred", pa.ListArray.from_arrays(np.arange(count + 1) * steps, bred))
+
+
+def _measurer(searches: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """The lengths of filled-up rows, given the search of each."""
+    if searches["leg_mm"].null_count:
+        arcs = GreatCircleLegs(*(searches[name].flatten().to_numpy() for name in ("lats", "lngs")))
+        return lambda orders, _: arcs[0, orders[:, 0]] + arcs[orders[:, :-1], orders[:, 1:]].sum(axis=1)
+    widths, legs = searches["stop_ids"].value_lengths().to_numpy(), searches["leg_mm"].flatten().to_numpy().copy()
+    bounds = np.append(0, np.cumsum(widths.astype(np.int64) ** 2))
+    legs[bounds[1:] - 1] = 0
+
+    def measure(orders: np.ndarray, search: np.ndarray) -> np.ndarray:
+        cells = orders + bounds[search, None]
+        cells[:, 1:] += orders[:, :-1] * widths[search, None]
+        return np.einsum("ij->i", legs.take(cells))
+
+    return measure
+
+
+def _next_generation(
+    orders: np.ndarray, lengths: np.ndarray, bits: np.ndarray, vias: np.ndarray, measure: Callable, params: SearchParams
+) -> tuple[np.ndarray, np.ndarray]:
+    """The elite and the mutated children. `bits` are laid out as `breeding.draw_keys` says."""
+    count, size, width = orders.shape
+    cuts, swaps, reversals, *entries = bits.reshape(-1, 3 + (params.tournament + 1) // 2).T.view(np.uint64)
+    search = np.repeat(np.arange(count), len(cuts) // count)
+    draws = [draw for pair in entries for draw in _two_draws(pair)][: min(params.tournament, size)]
+    picks = [(draw * (size - turn)).astype(np.int64) for turn, draw in enumerate(draws)]
+    winners = search * size + picks[0]
+    for turn, pick in enumerate(picks[1:], start=1):
+        # A pick counts only the members not yet drawn, so it steps over the picks that were made before it.
+        entrants = search * size + reduce(
+            lambda later, earlier: later + (later >= earlier), picks[turn - 1 :: -1], pick
+        )
+        winners += (entrants - winners) * (lengths.take(entrants) < lengths.take(winners))
+
+    children, child_lengths = orders.reshape(-1, width).take(winners, axis=0), lengths.take(winners)
+    is_changed = np.zeros(len(children), bool)
+    changes = (_cross, cuts, params.crossover), (_swap, swaps, params.swap), (_reverse, reversals, params.reversal)
+    for change, own_bits, probability in changes:
+        is_changed[change(children, *_spans(own_bits, vias[search], probability))] = True
+    child_lengths[is_changed] = measure(children.compress(is_changed, axis=0), search[is_changed])
+
+    elite = np.arange(count)[:, None], np.argsort(lengths, axis=1, kind="stable")[:, : params.elite]
+    orders = np.concatenate([orders[elite], children.reshape(count, -1, width)], axis=1)
+    return orders[:, :size], np.concatenate([lengths[elite], child_lengths.reshape(count, -1)], axis=1)[:, :size]
 
 
 def _two_draws(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,15 +1,18 @@
-"""Shortest drives on the streets cut out for one route, from several origins at once."""
+"""Shortest drives on the streets cut out for one route."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import heapq
+from collections.abc import Collection
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
+from routeledger.functions.units import TOO_LONG_MM
 from routeledger.kernels.legs import haversine
 
-UNREACHED = np.iinfo(np.int64).max
+_UNREACHED = np.iinfo(np.int64).max
 
 # On a large graph, stops are taken a few at a time, so that about this many stop and node pairs are in memory.
 _LABELS_AT_ONCE = 1_000_000
@@ -18,58 +21,62 @@ _LABELS_AT_ONCE = 1_000_000
 class StreetGraph:
     """Junctions (`node_id`, `lat`, `lng`, `exits`), numbered from 0 by id. Exits to other junctions are left out."""
 
-    def __init__(self, junctions: pa.Table):
-        junctions = junctions.sort_by("node_id")
-        self.node_ids, self.lat, self.lng = (junctions[name].to_numpy() for name in ("node_id", "lat", "lng"))
+    def __init__(self, junctions: pa.StructArray):
+        *columns, exits = junctions.take(np.argsort(junctions.field("node_id"))).flatten()
+        self.node_ids, self.lat, self.lng = (column.to_numpy() for column in columns)
         self.size = len(self.node_ids)
 
-        exits = junctions["exits"].combine_chunks()
         dst_ids, length_mm = (column.to_numpy() for column in exits.flatten().flatten())
         src = exits.value_parent_indices().to_numpy()
         dst = np.searchsorted(self.node_ids, dst_ids).clip(max=self.size - 1)
         inside = self.node_ids[dst] == dst_ids
-        self._src, self._dst, length_mm = src[inside], dst[inside], length_mm[inside]
+        self._src, self._dst, self._length = src[inside], dst[inside], length_mm[inside].clip(max=TOO_LONG_MM)
         self._first_edge = np.searchsorted(self._src, np.arange(self.size + 1))
-        if (length_mm.sum(dtype=np.float64) + 1) * self.size >= UNREACHED / 2:
-            raise OverflowError("street lengths are too great to be added exactly")
-        # A path has fewer edges than the graph has nodes, so one sum orders paths by length and then by edge count.
-        self._cost = length_mm * self.size + 1
 
     def nearest(self, lat: np.ndarray, lng: np.ndarray) -> np.ndarray:
         """The node nearest to each position by great circle, ties to the lowest id."""
         parts = self._in_parts(np.arange(len(lat))[:, None])
         return np.concatenate([haversine(lat[part], lng[part], self.lat, self.lng).argmin(axis=1) for part in parts])
 
-    def costs_from(self, origins: np.ndarray) -> Iterator[np.ndarray]:
-        """For each origin, the cost of its best path to every node, or `UNREACHED`."""
-        for part in self._in_parts(origins):
-            yield from self._search(part)
+    def lengths_mm(self, origins: np.ndarray, targets: np.ndarray) -> pa.Array:
+        """The shortest drive from each origin to each target, origin after origin; null where there is none."""
+        distinct, origin = np.unique(origins, return_inverse=True)
+        lengths = np.concatenate([self._search(part)[:, targets] for part in self._in_parts(distinct)])[origin].ravel()
+        return pa.array(lengths, mask=lengths == _UNREACHED)
 
-    def lengths_mm(self, costs: np.ndarray) -> pa.Array:
-        """Path costs as millimetres, null where there is no path."""
-        return pa.array(costs // self.size, mask=costs == UNREACHED)
+    def drive(self, origin: int, target: int, closed: Collection[int] = ()) -> tuple[int | None, list[int]]:
+        """The length and the nodes of the best path that avoids the street between two `closed` nodes, if any.
 
-    def path(self, costs: np.ndarray, target: int) -> list[int]:
-        """The nodes on the best path to `target`, given one origin's costs; none if it is not reached.
-
-        Where paths are equal in length and edge count, each step back takes the lowest node.
+        Of equally short paths it is one with the fewest edges, and then each step back takes the lowest node. The
+        search ends as soon as the target is settled.
         """
-        if costs[target] == UNREACHED:
-            return []
-        on_best_path = costs[self._dst] - self._cost == costs[self._src]
-        previous = np.full(self.size, self.size)
-        np.minimum.at(previous, self._dst[on_best_path], self._src[on_best_path])
-        nodes = [target]
-        while costs[nodes[-1]]:
-            nodes.append(previous[nodes[-1]])
-        return nodes[::-1]
+        first_edge, dst, length = self._as_lists
+        queue, previous = [(0, 0, origin, origin)], {}
+        while queue:
+            so_far, edge_count, node, before = heapq.heappop(queue)
+            if node in previous:
+                continue
+            previous[node] = before
+            if node == target:
+                nodes = [target]
+                while nodes[-1] != origin:
+                    nodes.append(previous[nodes[-1]])
+                return min(so_far, TOO_LONG_MM), nodes[::-1]
+            for edge in range(first_edge[node], first_edge[node + 1]):
+                if dst[edge] not in previous and not (node in closed and dst[edge] in closed):
+                    heapq.heappush(queue, (so_far + length[edge], edge_count + 1, dst[edge], node))
+        return None, []
+
+    @cached_property
+    def _as_lists(self) -> tuple[list[int], ...]:
+        return self._first_edge.tolist(), self._dst.tolist(), self._length.tolist()
 
     def _in_parts(self, items: np.ndarray) -> list[np.ndarray]:
         return np.array_split(items, min(len(items), len(items) * self.size // _LABELS_AT_ONCE) or 1)
 
     def _search(self, origins: np.ndarray) -> np.ndarray:
         """Advance all origins together. Only labels that have just improved are extended, until none does."""
-        best = np.full(len(origins) * self.size, UNREACHED)
+        best = np.full(len(origins) * self.size, _UNREACHED)
         improved = np.arange(len(origins)) * self.size + origins
         best[improved] = 0
         degrees, last_offer = np.diff(self._first_edge), np.empty_like(best)
@@ -78,7 +85,8 @@ class StreetGraph:
             degree = degrees[node]
             label = np.repeat(improved, degree)
             edge = np.arange(len(label)) + np.repeat(self._first_edge[node] - degree.cumsum() + degree, degree)
-            offer, target = best[label] + self._cost[edge], label - self._src[edge] + self._dst[edge]
+            offer = np.minimum(best[label] + self._length[edge], TOO_LONG_MM)
+            target = label - self._src[edge] + self._dst[edge]
             better = np.flatnonzero(offer < best[target])
             target = target[better]
             np.minimum.at(best, target, offer[better])

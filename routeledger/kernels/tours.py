@@ -69,14 +69,17 @@ def untangle(legs: Legs, path: np.ndarray) -> np.ndarray:
     return path
 
 
-def exchange(legs: np.ndarray, barred: np.ndarray, paths: list[np.ndarray], fewest: int, most: int) -> list[np.ndarray]:
+def exchange(
+    legs: np.ndarray, barred: np.ndarray, paths: list[np.ndarray], fewest: np.ndarray | int, most: np.ndarray | int
+) -> list[np.ndarray]:
     """Move and swap vias between paths, reordering them in between, until no such change shortens their total.
 
-    A path gives up vias only down to `fewest` and takes on more only up to `most`. None becomes longer than the
-    longest is now, and no via is moved over a leg that is `barred`.
+    A path gives up vias only down to its `fewest` and takes on more only up to its `most`. None becomes longer than
+    the longest is now, and no via is moved over a leg that is `barred`.
     """
     longest = max(path_length(legs, path) for path in paths)
     usable = np.where(barred, _NO_WAY // 4, legs)
+    fewest, most = np.broadcast_to(fewest, len(paths)), np.broadcast_to(most, len(paths))
     paths, changed = list(paths), True
     while changed:
         changed = False
@@ -91,7 +94,9 @@ def path_length(legs: Legs, path: np.ndarray) -> int:
 
 
 def _move_via(
-    legs: np.ndarray, usable: np.ndarray, paths: list[np.ndarray], via: int, fewest: int, most: int, longest: int
+    legs: np.ndarray, usable: np.ndarray, paths: list[
+        np.ndarray
+    ], via: int, fewest: np.ndarray, most: np.ndarray, longest: int
 ) -> bool:
     """Put a via before, or swap it with, the stop of another path at which that saves most. True if it moved."""
     sizes, stop = np.array([len(path) for path in paths]), np.concatenate(paths)
@@ -105,7 +110,7 @@ def _move_via(
     closed_up = np.full(len(stop), usable[before[here], after[here]])
     at_home = np.stack([closed_up, usable[before[here], stop] + usable[stop, after[here]]]) - around[here]
     away = usable[before, via] + np.stack([usable[via, stop] - legs[before, stop], usable[via, after] - around])
-    fits = np.stack([(sizes[owner] - 2 < most) & (sizes[owner[here]] - 2 > fewest), step < sizes[owner] - 1])
+    fits = np.stack([(sizes - 2 < most)[owner] & (sizes - 2 > fewest)[owner[here]], step < sizes[owner] - 1])
     change = np.where(fits & is_target & (away <= room) & (at_home <= room[here]), at_home + away, 0)
     if change.min() >= 0:
         return False

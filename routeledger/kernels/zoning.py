@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import numpy as np
 
-_MAX_PASSES = 100
-
 
 def cluster(lat: np.ndarray, lng: np.ndarray, zone_count: int, seed: int) -> np.ndarray:
-    """Each position's zone. A zone's centre is the plain mean of its latitudes and longitudes."""
+    """Each position's zone. A zone's centre is the plain mean of its latitudes and longitudes.
+
+    Points move to their nearest centres until an assignment recurs, which as a rule means that none moves any more.
+    """
     points = _unit_vectors(lat, lng)
-    centres, zones = _scattered(points, zone_count, np.random.default_rng(seed)), None
-    for _ in range(_MAX_PASSES):
-        nearest = np.unique((points @ centres.T).argmax(axis=1), return_inverse=True)[1]
-        if np.array_equal(nearest, zones):
-            break
-        zones, sizes = nearest, np.bincount(nearest)
+    centres, seen = _scattered(points, zone_count, np.random.default_rng(seed)), set()
+    while True:
+        zones = np.unique((points @ centres.T).argmax(axis=1), return_inverse=True)[1]
+        if zones.tobytes() in seen:
+            return zones
+        seen.add(zones.tobytes())
+        sizes = np.bincount(zones)
         centres = _unit_vectors(np.bincount(zones, lat) / sizes, np.bincount(zones, lng) / sizes)
-    return zones
 
 
 def _scattered(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:

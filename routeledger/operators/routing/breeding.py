@@ -111,6 +111,21 @@ def next_generation(scored: DataFrame, routes: DataFrame, params: SearchParams)
     return elite.unionByName(children.select(*elite.columns)).withColumn("generation", F.col("generation") + 1)
 
 
+def draw_keys(params: SearchParams, size: Column) -> Column:
+    """The keys of all draws that `next_generation` makes for a population of this size, in any generation.
+
+    They come child by child, in whole pairs: its crossover, its swap, its reversal, and then its tournament.
+    """
+
+    def of_child(slot: Column) -> Column:
+        purposes = (CROSSOVER, F.shiftright(slot, 1)), (SWAP, slot + params.elite), (REVERSAL, slot + params.elite)
+        entries = (_draws(params, TOURNAMENT, slot).key(number) for number in range((params.tournament + 1) // 2))
+        return F.array(*(_draws(params, *purpose).key(0) for purpose in purposes), *entries)
+
+    slots = F.array_repeat(F.lit(0), F.shiftright(size - params.elite + 1, 1) * 2)
+    return F.flatten(F.transform(slots, lambda _, slot: of_child(slot)))
+
+
 def _children(scored: DataFrame, params: SearchParams) -> DataFrame:
     """Two tournaments and a crossover for every two places after the elite. A surplus last child is dropped."""
     members = _number_members(scored.select(*CANDIDATE, "dist_mm"))
@@ -166,7 +181,7 @@ def _pair_up(parents: DataFrame) -> DataFrame:
     return couples.withColumns(sides).drop("couple")
 
 
-def _draws(params: SearchParams, purpose: int, item: str) -> Draws:
+def _draws(params: SearchParams, purpose: int, item: Column | str) -> Draws:
     return Draws(params.seed, "route_id", purpose, item, "generation")
 
 

@@ -1,28 +1,18 @@
 """Distances between the stops of a route, by great circle and by road.
 
-Road distances are searched on the streets in a box around the route's centre. The box does not grow with the area,
-so its graph fits in a task. Each stop snaps to the graph's nearest node, and the gap to that node is not added.
+Road distances are searched between the nodes that `streets` has snapped the stops to; the gap to a node is not added.
 Where no path exists, the great circle between the stops stands in.
-
-A route is handled in stripes of origins, so the matrix of a very long route is shared among tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from routeledger.functions.geo import great_circle_m
-from routeledger.functions.units import metres, millimetres
-from routeledger.kernels.paths import StreetGraph
-from routeledger.operators.routing.network import CLIP_M, clip_points
+from routeledger.functions.units import exact_mm, metres, millimetres
 from routeledger.operators.routing.stops import STOP
+from routeledger.operators.routing.streets import Streets, measure, origins, stripes, trace
 from routeledger.operators.rows import spread
 
 PAIR = ["route_id", "from_id", "to_id"]
@@ -32,64 +22,45 @@ ROAD, HAVERSINE, MIXED = "road", "haversine", "mixed"
 # The longest route whose great-circle matrix is kept in its row.
 MATRIX_STOPS = 1000
 
-# The largest box that one task is given: 20 km a side, which is a few hundred thousand junctions of a dense city.
-MAX_CLIP_M = 10_000.0
-
-_STRIPE_ORIGINS = 64
-
 
 def great_circle_matrix(routes: DataFrame) -> DataFrame:
     """Every ordered pair of stops of each packed route, with both positions and the great-circle `dist_m`."""
-    stripes = spread(_stripes(routes.select("route_id", "stop_ids", "lats", "lngs")), "route_id", "first")
-    return _pairs(stripes).select(*_pair_columns(), straight_m(F.col("i"), F.col("j")).alias("dist_m"))
+    striped = spread(stripes(routes.select("route_id", "stop_ids", "lats", "lngs")), "route_id", "first")
+    return _pairs(striped).select(*_pair_columns(), straight_m(F.col("i"), F.col("j")).alias("dist_m"))
 
 
-def road_matrix(routes: DataFrame, junctions: DataFrame, clip_m: float = CLIP_M) -> DataFrame:
-    """Every ordered pair of stops of each packed route, with its `dist_m` and the `source` of that.
+def road_matrix(streets: Streets) -> DataFrame:
+    """Every ordered pair of stops of each route, in ranges of routes, with its `dist_m` and the `source` of that.
 
-    The rows also have both positions, the origin's `node_id`, the great-circle `straight_m`, and `road_mm`, which
-    is null without a path.
+    The rows also have both positions, the great-circle `straight_m`, and `road_mm`, which is null without a path.
     """
+    road_mm = F.col("roads_mm")[(F.col("i") - F.col("first")) * F.size("stop_ids") + F.col("j")]
+    return _with_fallback(_pairs(measure(streets)), road_mm)
 
-    def measure(streets: StreetGraph, nodes: np.ndarray, origins: slice) -> list[pa.Array]:
-        distinct, origin = np.unique(nodes[origins], return_inverse=True)
-        costs = np.stack([to_all[nodes] for to_all in streets.costs_from(distinct)])[origin]
-        return [pa.array(streets.node_ids[nodes[origins]]), streets.lengths_mm(costs.ravel())]
 
-    stripes = _on_streets(routes, junctions, clip_m, measure, "node_ids array<bigint>, roads_mm array<bigint>")
-    origin = F.col("i") - F.col("first")
-    road_mm = F.col("roads_mm")[origin * F.size("stop_ids") + F.col("j")]
-    return _with_fallback(_pairs(stripes), road_mm, F.col("node_ids")[origin].alias("node_id"))
+def snapped_nodes(streets: Streets) -> DataFrame:
+    """The node that each stop was snapped to; null if its route has no streets."""
+    stops = streets.routes.select("route_id", "node_ids", F.posexplode("stop_ids").alias("place", "stop_id"))
+    return stops.select("route_id", "stop_id", F.col("node_ids")[F.col("place")].alias("node_id"))
 
 
-def trace_legs(tours: DataFrame, junctions: DataFrame, clip_m: float = CLIP_M) -> DataFrame:
+def trace_legs(streets: Streets, with_detours: bool = False) -> DataFrame:
     """The legs of routes whose lists are in driving order, with the columns of `road_matrix` and their course.
 
     `path` has the ids of the nodes passed, and is empty without a road. `points` has their positions, or else those
-    of the two stops. Of equally short paths, the one with the fewest edges and then the lowest nodes is taken.
+    of the two stops. For `detours_mm`, and for the choice among equally short paths, see `streets.trace`.
     """
-
-    def trace(streets: StreetGraph, nodes: np.ndarray, origins: slice) -> list[pa.Array]:
-        legs = zip(streets.costs_from(nodes[:-1][origins]), nodes[1:][origins], strict=True)
-        traced = [(to_all[target], streets.path(to_all, target)) for to_all, target in legs]
-        costs = np.array([cost for cost, _ in traced], dtype=np.int64)
-        paths = pa.array([path for _, path in traced], pa.list_(pa.int64()))
-        passed = paths.values.to_numpy()
-        points = pa.StructArray.from_arrays([streets.lat[passed], streets.lng[passed]], ["lat", "lng"])
-        courses = [pa.ListArray.from_arrays(paths.offsets, values) for values in (streets.node_ids[passed], points)]
-        return [streets.lengths_mm(costs), *courses]
-
-    schema = "roads_mm array<bigint>, paths array<array<bigint>>, courses array<array<struct<lat:double,lng:double>>>"
-    legs = _origins(_on_streets(tours, junctions, clip_m, trace, schema)).withColumn("j", F.col("i") + 1)
-    leg = F.col("i") - F.col("first")
-    road_mm = F.col("roads_mm")[leg]
+    legs = origins(trace(streets, with_detours)).withColumn("j", F.col("i") + 1)
+    leg = F.col("legs")[F.col("i") - F.col("first")]
     ends = (F.struct(F.col("lats")[F.col(end)].alias("lat"), F.col("lngs")[F.col(end)].alias("lng")) for end in "ij")
+    course = F.transform(leg["course"], lambda node: node.dropFields("node_id"))
     return _with_fallback(
         legs.where(F.col("j") < F.size("stop_ids")),
-        road_mm,
+        leg["road_mm"],
         F.col("j").alias("leg_no"),
-        F.coalesce(F.col("paths")[leg], F.array()).alias("path"),
-        F.when(road_mm.isNotNull(), F.col("courses")[leg]).otherwise(F.array(*ends)).alias("points"),
+        F.coalesce(leg["course"]["node_id"], F.array()).alias("path"),
+        F.when(leg["road_mm"].isNotNull(), course).otherwise(F.array(*ends)).alias("points"),
+        leg["detours_mm"].alias("detours_mm"),
     )
 
 
@@ -106,16 +77,21 @@ def leg_mm(routes: DataFrame, i: Column, j: Column) -> Column:
     return millimetres(straight_m(i, j))
 
 
+def leg_lengths(routes: DataFrame, places: Column) -> Column:
+    """The `leg_mm` between each two consecutive places of a list."""
+    count = F.size("stop_ids") - 1
+    return F.zip_with(F.slice(places, 1, count), F.slice(places, 2, count), lambda i, j: leg_mm(routes, i, j))
+
+
 def with_matrix(routes: DataFrame, distances: DataFrame) -> DataFrame:
-    """Attach any distance table (`PAIR`, `dist_m`, `source`) to packed routes, to be scored or searched on.
+    """Attach any distance table (`PAIR`, `dist_m`, `source`) to packed routes, to be searched on.
 
-    `leg_mm` and `is_fallback` hold the route's matrix row after row. `source` is that of all its pairs, or "mixed".
+    `leg_mm` holds the route's matrix row after row. `source` is that of all its pairs, or "mixed".
     The job fails if a pair is missing or given twice.
     """
     from_id, to_id = (F.col(name).cast("int").alias(name) for name in ("from_id", "to_id"))
-    cell = F.struct(to_id, millimetres("dist_m").alias("mm"), (F.col("source") == HAVERSINE).alias("is_fallback"))
-    lists = (F.col(f"cells.{name}").alias(name) for name in ("mm", "is_fallback"))
-    row = F.struct("from_id", F.xxhash64("cells.to_id").alias("targets"), *lists)
+    cell = F.struct(to_id, millimetres("dist_m").alias("mm"))
+    row = F.struct("from_id", F.xxhash64("cells.to_id").alias("targets"), F.col("cells.mm").alias("mm"))
     matrices = (
         distances.where(F.col("dist_m").isNotNull())
         .groupBy("route_id", from_id)
@@ -127,8 +103,7 @@ def with_matrix(routes: DataFrame, distances: DataFrame) -> DataFrame:
     is_whole = (F.col("rows.from_id") == F.col("stop_ids")) & has_all_targets
     complaint = F.format_string("the distances of route %s do not cover each pair of its stops once", "route_id")
     lengths = F.when(is_whole, F.flatten("rows.mm")).otherwise(F.raise_error(complaint))
-    joined = routes.join(matrices, "route_id", "left")
-    return joined.withColumns({"leg_mm": lengths, "is_fallback": F.flatten("rows.is_fallback")}).drop("rows")
+    return routes.join(matrices, "route_id", "left").withColumn("leg_mm", lengths).drop("rows")
 
 
 def ensure_matrix(routes: DataFrame) -> DataFrame:
@@ -190,18 +165,8 @@ def _common_source() -> Column:
     return F.when(F.size(F.collect_set("source")) == 1, F.collect_set("source")[0]).otherwise(MIXED).alias("source")
 
 
-def _stripes(routes: DataFrame) -> DataFrame:
-    """One row per stripe, with the place of its `first` origin."""
-    return routes.withColumn("first", F.explode(F.sequence(F.lit(0), F.size("stop_ids") - 1, F.lit(_STRIPE_ORIGINS))))
-
-
-def _origins(stripes: DataFrame) -> DataFrame:
-    last = F.least(F.col("first") + _STRIPE_ORIGINS, F.size("stop_ids")) - 1
-    return stripes.withColumn("i", F.explode(F.sequence("first", last)))
-
-
-def _pairs(stripes: DataFrame) -> DataFrame:
-    return _origins(stripes).withColumn("j", F.explode(F.sequence(F.lit(0), F.size("stop_ids") - 1)))
+def _pairs(striped: DataFrame) -> DataFrame:
+    return origins(striped).withColumn("j", F.explode(F.sequence(F.lit(0), F.size("stop_ids") - 1)))
 
 
 def _pair_columns() -> list[Column]:
@@ -214,39 +179,6 @@ def _pair_columns() -> list[Column]:
 
 def _with_fallback(pairs: DataFrame, road_mm: Column, *more: Column) -> DataFrame:
     direct = straight_m(F.col("i"), F.col("j")).alias("straight_m")
-    measured = pairs.select(*_pair_columns(), "area_id", road_mm.alias("road_mm"), direct, *more)
+    measured = pairs.select(*_pair_columns(), "area_id", exact_mm(road_mm).alias("road_mm"), direct, *more)
     source = F.when(F.col("road_mm").isNull(), HAVERSINE).otherwise(ROAD)
     return measured.withColumns({"dist_m": F.coalesce(metres("road_mm"), "straight_m"), "source": source})
-
-
-def _on_streets(
-    routes: DataFrame,
-    junctions: DataFrame,
-    clip_m: float,
-    search: Callable[[StreetGraph, np.ndarray, slice], list[pa.Array]],
-    schema: str,
-) -> DataFrame:
-    """Bring each stripe together with its route's streets and add the lists that `search` returns.
-
-    `search` is given the streets, the node of every stop and the stripe's origins. A route without streets gets
-    null lists.
-    """
-    if clip_m > MAX_CLIP_M:
-        raise ValueError(f"clip_m must be at most {MAX_CLIP_M:.0f}, so that a route's streets fit in one task")
-    added = StructType.fromDDL(schema)
-    added_fields, stripe_origins = list(to_arrow_schema(added)), _STRIPE_ORIGINS
-
-    def run(stripe: pa.Table, nearby: pa.Table) -> pa.Table:
-        lists = [pa.nulls(len(stripe), field.type) for field in added_fields]
-        if len(nearby):
-            streets, first = StreetGraph(nearby), stripe["first"][0].as_py()
-            nodes = streets.nearest(*(stripe[name][0].values.to_numpy() for name in ("lats", "lngs")))
-            found = search(streets, nodes, slice(first, first + stripe_origins))
-            lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in found]
-        return pa.table([*stripe.columns, *lists], [*stripe.column_names, *(field.name for field in added_fields)])
-
-    boxes = _stripes(routes).select(F.col("route_id").alias("box"), "first", "area_id", "center_lat", "center_lng")
-    nearby = clip_points(junctions, boxes, clip_m).select("box", "first", "node_id", "lat", "lng", "exits")
-    stripes = _stripes(routes).select("route_id", "first", "area_id", "stop_ids", "lats", "lngs")
-    grouped = stripes.groupBy("route_id", "first").cogroup(nearby.groupBy("box", "first"))
-    return grouped.applyInArrow(run, StructType([*stripes.schema, *added]))

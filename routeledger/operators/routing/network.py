@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeledger.functions.geo import EARTH_RADIUS_M, is_position, z_order
-from routeledger.functions.units import is_finite, metres, millimetres
+from routeledger.functions.units import exact_mm, is_finite, metres, millimetres
 from routeledger.operators.graphs.blocks import NODE, TASK_EDGES, end_nodes, turn_around
 from routeledger.operators.graphs.components import COMPONENT, component_sizes, strong_components, weak_components
 from routeledger.operators.graphs.reach import nearest_sources
@@ -126,30 +126,31 @@ def within_box(lat: Column, lng: Column, clip_m: float) -> Column:
     return (F.abs(lat - F.col("center_lat")) <= half_side) & (F.abs(lng - F.col("center_lng")) <= half_width)
 
 
-def clip_points(points: DataFrame, centres: DataFrame, clip_m: float, lat: str = "lat", lng: str = "lng") -> DataFrame:
-    """Join each centre to the points of its area that lie in its box.
+def box_tiles(centres: DataFrame, clip_m: float) -> DataFrame:
+    """One row for each centre and each map tile (`tile_row`, `tile_column`) that its box touches.
 
-    The join is on map tiles, so a route meets only its surroundings however large its area is. Tiles widen towards
-    the poles as the boxes do, which keeps a box on about nine of them.
+    Tiles widen towards the poles as the boxes do, which keeps a box on about nine of them.
     """
-    if clip_m <= 0:
-        raise ValueError("clip_m must be positive")
-    side = math.degrees(clip_m / EARTH_RADIUS_M)
-    poleward_lat = F.least((F.abs(F.col("tile_row") + 0.5) + 1.5) * side, F.lit(90.0))
-    tile_width = side / F.cos(F.radians(poleward_lat))
+    side, tile_width = _tile_size(clip_m)
 
     def tiles(centre: str, reach: Column, limit: float, size: Column) -> Column:
         reach = reach * (1 + 1e-6)
         low, high = F.greatest(F.col(centre) - reach, F.lit(-limit)), F.least(F.col(centre) + reach, F.lit(limit))
         return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
 
-    boxes = centres.withColumn("tile_row", tiles("center_lat", F.lit(side), 90.0, F.lit(side)))
-    boxes = boxes.withColumn(
-        "tile_column", tiles("center_lng", side / F.cos(F.radians("center_lat")), 180.0, tile_width)
-    )
+    rows = centres.withColumn("tile_row", tiles("center_lat", F.lit(side), 90.0, F.lit(side)))
+    return rows.withColumn("tile_column", tiles("center_lng", side / F.cos(F.radians("center_lat")), 180.0, tile_width))
+
+
+def clip_points(points: DataFrame, centres: DataFrame, clip_m: float, lat: str = "lat", lng: str = "lng") -> DataFrame:
+    """Join each centre to the points of its area that lie in its box.
+
+    The join is on map tiles, so a route meets only its surroundings however large its area is.
+    """
+    side, tile_width = _tile_size(clip_m)
     tiled = points.withColumn("tile_row", F.floor(F.col(lat) / side))
     tiled = tiled.withColumn("tile_column", F.floor(F.col(lng) / tile_width))
-    near = tiled.join(boxes, ["tile_row", "tile_column", "area_id"])
+    near = tiled.join(box_tiles(centres, clip_m), ["tile_row", "tile_column", "area_id"])
     return near.where(within_box(F.col(lat), F.col(lng), clip_m)).drop("tile_row", "tile_column")
 
 
@@ -193,7 +194,17 @@ def stop_coverage(snaps: DataFrame, raw_edges: DataFrame, task_edges: int = TASK
     edges = _as_graph(raw_edges)
     points = snaps.withColumnsRenamed(_GRAPH_NAMES).where(F.col("node").isNotNull()).select(*NODE, *STOP)
     served = end_nodes(edges).join(nearest_sources(turn_around(edges), points, task_edges), NODE, "left")
-    return served.select("graph", "node", *STOP, metres("cost").alias("dist_m")).withColumnsRenamed(_STREET_NAMES)
+    dist_m = metres(exact_mm("cost")).alias("dist_m")
+    return served.select("graph", "node", *STOP, dist_m).withColumnsRenamed(_STREET_NAMES)
+
+
+def _tile_size(clip_m: float) -> tuple[float, Column]:
+    """The degrees of latitude that a tile spans, and those of longitude in its `tile_row`."""
+    if clip_m <= 0:
+        raise ValueError("clip_m must be positive")
+    side = math.degrees(clip_m / EARTH_RADIUS_M)
+    poleward_lat = F.least((F.abs(F.col("tile_row") + 0.5) + 1.5) * side, F.lit(90.0))
+    return side, side / F.cos(F.radians(poleward_lat))
 
 
 def _as_graph(raw_edges: DataFrame) -> DataFrame:

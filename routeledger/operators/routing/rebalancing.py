@@ -1,103 +1,148 @@
-"""Sharing collection points out better among trucks that work the same neighbourhood.
+"""Sharing collection points out better among the trucks of an area.
 
-Routes of one area whose centres lie on the same map tile form crews of a few trucks. A crew is treated as one
-large route to get the road distances between all its stops, and its points are then exchanged within one task.
+An area's routes are cut into squads of neighbouring routes, which for a usual area is one squad. First each squad
+exchanges points within itself. Then squads whose streets may touch work in pairs, and pair up anew until none of these
+pairs saves anything. So every two neighbouring routes meet, wherever the cuts fall.
+
+The squad or pair at work is a crew. It is measured like one large route, on the streets of all its routes together,
+and its points are exchanged within one task. Every change shortens the total, so the regrouping comes to an end.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeledger.functions.geo import EARTH_RADIUS_M, z_order
-from routeledger.functions.units import metres
+from routeledger.functions.geo import z_order
+from routeledger.functions.units import metres, millimetres
 from routeledger.kernels.tours import exchange, path_length, untangle
 from routeledger.operators.numbering import cut_into_spans, running_sums
-from routeledger.operators.routing.distances import road_matrix, with_matrix
-from routeledger.operators.routing.network import CLIP_M
+from routeledger.operators.routing.distances import road_matrix
+from routeledger.operators.routing.network import CLIP_M, box_tiles
+from routeledger.operators.routing.streets import cut_streets
 from routeledger.operators.rows import spread
 from routeledger.sources.scratch import materialize
 
-CREW_ROUTES = 6
+# A squad ends with the route that takes it to this many stops.
+SQUAD_STOPS = 500
 
-# How far from its crew's mean a route's number of points may be taken.
+# How far from its area's mean a route's number of points may be taken, unless it was farther off to begin with.
 LOAD_TOLERANCE = 0.1
 
-_PLAN_SCHEMA = """
-    route_id bigint, crew_id bigint, vias_before int, origin_routes array<bigint>, origin_stops array<int>,
-    listed_mm bigint, reordered_mm bigint, rebalanced_mm bigint
-"""
+_LENGTHS = ("listed", "reordered", "rebalanced")
+_PAIR = ["squad", "partner"]
 
 
 def rebalance_routes(
-    routes: DataFrame, junctions: DataFrame, crew_routes: int = CREW_ROUTES, tolerance: float = LOAD_TOLERANCE
+    routes: DataFrame, junctions: DataFrame, squad_stops: int = SQUAD_STOPS, tolerance: float = LOAD_TOLERANCE
 ) -> DataFrame:
     """A new list of `visits` for each packed route, naming each point by the route and stop id that it has now.
 
     Each route keeps its start and end. `listed_m` is its length as listed, `reordered_m` that after reordering it
-    alone, and `rebalanced_m` that after the exchange. Neither a crew's total nor its longest route ever grows.
+    alone, and `rebalanced_m` that after the exchange. Neither an area's total nor its longest route ever grows. A route
+    without an area has no streets to share and stays alone.
     """
-
-    def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame([row for crew in batch.itertuples() for row in plan_crew(crew)])
-
-    def plan_crew(crew: tuple) -> Iterator[tuple]:
-        owners, size = crew.origin_routes, len(crew.origin_routes)
-        legs, barred = crew.leg_mm.reshape(size, size), crew.is_fallback.reshape(size, size)
-        listed = np.split(np.arange(size), np.flatnonzero(np.diff(owners)) + 1)
-        reordered = [untangle(legs, path) for path in listed]
-        mean_load = size / len(listed) - 2
-        loads = math.floor(mean_load * (1 - tolerance)), math.ceil(mean_load * (1 + tolerance))
-        for paths in zip(listed, reordered, exchange(legs, barred, reordered, *loads), strict=True):
-            vias, lengths = paths[-1][1:-1], (path_length(legs, path) for path in paths)
-            yield owners[paths[0][0]], crew.route_id, len(paths[0]) - 2, owners[vias], crew.origin_stops[vias], *lengths
-
-    crews = materialize(_form_crews(routes, crew_routes))
-    measured = with_matrix(crews, road_matrix(crews, junctions, 2 * CLIP_M))
-    problems = measured.select("route_id", "origin_routes", "origin_stops", "leg_mm", "is_fallback")
-    plans = spread(problems).mapInPandas(plan, _PLAN_SCHEMA)
-    visits = F.arrays_zip("origin_routes", "origin_stops").cast("array<struct<route_id: bigint, stop_id: int>>")
-    return plans.select(
+    plan, junctions = materialize(_form_squads(routes, squad_stops, tolerance)), materialize(junctions)
+    plan = _work(plan.withColumn("crew", F.col("squad")), junctions)
+    neighbours = waiting = materialize(_neighbouring_squads(plan))
+    for turn in count():
+        if waiting.isEmpty():
+            break
+        pairs = materialize(_disjoint_pairs(waiting, turn))
+        crews = pairs.select(F.col("squad").alias("crew"), F.explode(F.array(*_PAIR)).alias("squad"))
+        worked = _work(plan.drop("crew").join(crews, "squad"), junctions)
+        plan = materialize(plan.join(crews, "squad", "left_anti").unionByName(worked))
+        ends = neighbours.select("*", F.explode(F.array(*_PAIR)).alias("end"))
+        reopened = ends.join(worked.where("has_changed").select(F.col("squad").alias("end")), "end", "left_semi")
+        waiting = materialize(waiting.unionByName(reopened.select(*_PAIR)).subtract(pairs))
+
+    visits = F.transform(F.slice("stops", 2, F.size("stops") - 2), lambda stop: stop.dropFields("lat", "lng"))
+    return plan.select(
         "route_id",
-        "crew_id",
+        "area_id",
         visits.alias("visits"),
         "vias_before",
-        F.size("origin_stops").alias("vias_after"),
-        F.size(F.array_remove("origin_routes", F.col("route_id"))).alias("vias_taken_over"),
-        *(metres(f"{name}_mm").alias(f"{name}_m") for name in ("listed", "reordered", "rebalanced")),
+        F.size(visits).alias("vias_after"),
+        F.size(F.array_remove(visits["route_id"], F.col("route_id"))).alias("vias_taken_over"),
+        *(metres(f"{name}_mm").alias(f"{name}_m") for name in _LENGTHS),
     )
 
 
-def _form_crews(routes: DataFrame, crew_routes: int) -> DataFrame:
-    """Each crew as a packed route under its lowest route id, its stops renumbered from 0.
-
-    A box of twice the usual size around its centre holds the boxes of all its routes. A route without an area has no
-    streets to share and stays alone.
-    """
-    side = math.degrees(2 * CLIP_M / EARTH_RADIUS_M)
-    row = F.floor(F.col("center_lat") / side)
-    column = F.floor(F.col("center_lng") * F.cos(F.radians(row * side)) / side)
-    tile = F.struct("area_id", F.when(F.col("area_id").isNull(), F.col("route_id")), row, column)
+def _form_squads(routes: DataFrame, squad_stops: int, tolerance: float) -> DataFrame:
+    """Each route with its `stops`, the limits of its load, and its `squad`, which is named after its lowest route."""
+    region = F.struct("area_id", F.when(F.col("area_id").isNull(), F.col("route_id")))
     nearby_first = [z_order("center_lat", "center_lng"), "route_id"]
-    spans = cut_into_spans(routes.withColumn("tile", tile), ["tile", *nearby_first])
-    numbered = running_sums(spans, ["tile"], nearby_first, place=F.lit(1))
-
-    owners = F.array_repeat("route_id", F.size("stop_ids")).alias("owners")
-    crews = numbered.groupBy("tile", F.ceil(F.col("place") / crew_routes)).agg(
-        F.sort_array(F.collect_list(F.struct("route_id", owners, "stop_ids", "lats", "lngs"))).alias("routes"),
-        *(((F.min(name) + F.max(name)) / 2).alias(name) for name in ("center_lat", "center_lng")),
-    )
-    lists = {"origin_routes": "owners", "origin_stops": "stop_ids", "lats": "lats", "lngs": "lngs"}
-    return crews.select(
-        F.col("routes.route_id")[0].alias("route_id"),
-        "tile.area_id",
+    spans = cut_into_spans(routes.withColumn("region", region), ["region", *nearby_first])
+    counted = running_sums(spans, ["region"], nearby_first, so_far=F.size("stop_ids"), routes=F.lit(1))
+    load, mean_load = F.size("vias"), F.col("so_far_total") / F.col("routes_total") - 2
+    counted = counted.withColumn("cut", F.floor((F.col("so_far") - F.size("stop_ids")) / squad_stops))
+    squads = counted.groupBy("region", "cut").agg(F.min("route_id").alias("squad"))
+    stops = F.arrays_zip(F.array_repeat("route_id", F.size("stop_ids")), "stop_ids", "lats", "lngs")
+    return counted.join(squads, ["region", "cut"]).select(
+        "route_id",
+        "area_id",
+        "squad",
         "center_lat",
         "center_lng",
-        *(F.flatten(f"routes.{field}").alias(name) for name, field in lists.items()),
-    ).withColumn("stop_ids", F.sequence(F.lit(0), F.size("lats") - 1))
+        stops.cast("array<struct<route_id: bigint, stop_id: int, lat: double, lng: double>>").alias("stops"),
+        load.alias("vias_before"),
+        F.least(load, F.floor(mean_load * (1 - tolerance))).alias("fewest"),
+        F.greatest(load, F.ceil(mean_load * (1 + tolerance))).alias("most"),
+        *(F.lit(None).cast("long").alias(f"{name}_mm") for name in _LENGTHS),
+        F.lit(False).alias("has_changed"),
+    )
+
+
+def _neighbouring_squads(plan: DataFrame) -> DataFrame:
+    tile = ["tile_row", "tile_column", "area_id"]
+    covered = box_tiles(plan, CLIP_M).select(*tile, "squad").distinct()
+    pairs = covered.join(covered.withColumnRenamed("squad", "partner"), tile)
+    return pairs.where(F.col("squad") < F.col("partner")).select(*_PAIR).distinct()
+
+
+def _disjoint_pairs(pairs: DataFrame, turn: int) -> DataFrame:
+    """The pairs that come first, in a new random order, for both their squads."""
+    ends = pairs.select(F.struct(*_PAIR).alias("pair"), F.explode(F.array(*_PAIR)).alias("end"))
+    chosen = ends.groupBy("end").agg(F.min_by("pair", F.xxhash64("pair", F.lit(turn))).alias("pair"))
+    return chosen.groupBy("pair").count().where(F.col("count") == 2).select("pair.*")
+
+
+def _work(plan: DataFrame, junctions: DataFrame) -> DataFrame:
+    """Let the routes of each `crew` exchange points. A crew that gains nothing stays as it is."""
+
+    def improve(crew: pa.Table, cells: pa.Table) -> pa.Table:
+        crew = crew.sort_by("route_id").combine_chunks()
+        stops, sizes = crew["stops"].chunk(0).flatten(), crew["stops"].chunk(0).value_lengths().to_numpy()
+        legs, barred = (np.zeros((len(stops), len(stops)), kind) for kind in (np.int64, bool))
+        cell = cells["from_id"].to_numpy(), cells["to_id"].to_numpy()
+        legs[cell], barred[cell] = cells["mm"], cells["is_fallback"]
+        listed = np.split(np.arange(len(stops)), sizes.cumsum()[:-1])
+        reordered = [untangle(legs, path) for path in listed]
+        loads = crew["fewest"].to_numpy(), crew["most"].to_numpy()
+        paths = dict(zip(_LENGTHS, (listed, reordered, exchange(legs, barred, reordered, *loads)), strict=True))
+        new = {f"{name}_mm": [path_length(legs, path) for path in paths[name]] for name in _LENGTHS}
+        order, ends = np.concatenate(paths["rebalanced"]), np.cumsum([0, *map(len, paths["rebalanced"])])
+        if not crew["rebalanced_mm"].null_count:
+            before, after = crew["rebalanced_mm"].to_pylist(), new["rebalanced_mm"]
+            if sum(after) >= min(sum(before), sum(new["reordered_mm"])) or max(after) > max(before):
+                return crew
+            new = {"rebalanced_mm": after, "has_changed": [True] * len(crew)}
+        new["stops"] = pa.ListArray.from_arrays(ends, stops.take(order))
+        return pa.table({name: new.get(name, crew[name]) for name in crew.column_names}, crew.schema)
+
+    plan = materialize(plan.withColumn("has_changed", F.lit(False)))
+    centres = plan.select(F.col("crew").alias("route_id"), "area_id", "center_lat", "center_lng")
+    stops = F.flatten(F.sort_array(F.collect_list(F.struct("route_id", "stops")))["stops"])
+    crews = plan.groupBy("crew", "area_id").agg(stops["lat"].alias("lats"), stops["lng"].alias("lngs"))
+    crews = crews.withColumnRenamed("crew", "route_id").withColumn("stop_ids", F.sequence(F.lit(0), F.size("lats") - 1))
+    cells = road_matrix(cut_streets(crews, junctions, centres=centres)).select(
+        "route_id", "from_id", "to_id", millimetres("dist_m").alias("mm"), F.col("road_mm").isNull().alias(
+            "is_fallback"
+        )
+    )
+    together = spread(plan, "crew").groupBy("crew").cogroup(spread(cells, "route_id").groupBy("route_id"))
+    return materialize(together.applyInArrow(improve, plan.schema))

@@ -6,33 +6,30 @@ random order to compare with (`random_visits`, `random_mm`). A tour is a packed
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeledger.functions.units import metres, millimetres, percent, rounded_kilometres, rounded_metres
-from routeledger.operators.routing.distances import HAVERSINE, leg_mm
-from routeledger.operators.routing.stops import stop_place, stop_role
+from routeledger.functions.units import exact_mm, metres, millimetres, percent, rounded_kilometres, rounded_metres
+from routeledger.operators.routing.distances import HAVERSINE, leg_lengths
+from routeledger.operators.routing.stops import driving_places, stop_role
 from routeledger.operators.rows import join_back
-from routeledger.search_params import SearchParams
 
 _STREET = ["area_id", "src", "dst"]
 
 
 def in_driving_order(routes: DataFrame, solutions: DataFrame) -> DataFrame:
     """The tour of each route that has a solution, with the length of each leg in `driven_mm`."""
-    in_order = F.concat(F.array(F.lit(0)), F.transform("visits", stop_place), F.array(F.size("stop_ids") - 1))
-    solved = routes.join(solutions.select("route_id", "visits"), "route_id").withColumn("places", in_order)
+    solved = routes.join(solutions.select("route_id", "visits"), "route_id").withColumn("places", driving_places())
     places = F.col("places")
 
     def reordered(name: str) -> Column:
         return F.transform(places, lambda place: F.col(name)[place]).alias(name)
 
-    lists = [reordered(name) for name in ("stop_ids", "lats", "lngs", "names") if name in routes.columns]
-    lengths = F.transform(F.slice(places, 2, F.size(places)), lambda place, leg: leg_mm(routes, places[leg], place))
-    measured = solved.withColumn("driven_mm", lengths)
-    return measured.select("route_id", "area_id", "center_lat", "center_lng", *lists, "driven_mm")
+    lists = [reordered(name) for name in ("stop_ids", "lats", "lngs", "names", "node_ids") if name in routes.columns]
+    lengths = leg_lengths(routes, places).alias("driven_mm")
+    return solved.select("route_id", "area_id", "center_lat", "center_lng", lengths, *lists)
 
 
 def itinerary(tours: DataFrame) -> DataFrame:
@@ -92,13 +89,12 @@ def compare_routes(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def run_summary(outcomes: DataFrame, params: SearchParams | None = None) -> DataFrame:
-    """One rounded line per outcome, followed by the search's parameters if they are known.
+def run_summary(outcomes: DataFrame, settings: Mapping[str, object] | None = None) -> DataFrame:
+    """One rounded line per outcome, followed by the search's `settings`, which may be values or columns.
 
     Distances are taken to be great circles unless the outcomes have a `source`.
     """
     random, best = F.col("random_mm").cast("decimal(16,0)"), F.col("dist_mm").cast("decimal(16,0)")
-    settings = asdict(params) if params else {}
     return outcomes.select(
         "route_id",
         F.size("visits").alias("via_count"),
@@ -110,7 +106,7 @@ def run_summary(outcomes: DataFrame, params: SearchParams | None = None) -> Data
         rounded_kilometres("random_mm").alias("random_km"),
         rounded_kilometres("dist_mm").alias("best_km"),
         F.try_divide((random - best) * 100, random).try_cast("decimal(5,2)").alias("saved_pct"),
-        *(F.lit(value).alias(name) for name, value in settings.items()),
+        *(F.lit(value).alias(name) for name, value in (settings or {}).items()),
     )
 
 
@@ -122,6 +118,18 @@ def street_usage(traced_legs: DataFrame) -> DataFrame:
     )
 
 
+def closure_impact(traced_legs: DataFrame) -> DataFrame:
+    """For each street that legs with `detours_mm` use: how many its closure cuts off, and the others' detours."""
+    street = F.least("src", "dst").alias("node_a"), F.greatest("src", "dst").alias("node_b")
+    extra = exact_mm(F.col("detours_mm")[F.col("hop")]) - F.col("road_mm")
+    return _passes(traced_legs).where(F.col("dst").isNotNull()).groupBy("area_id", *street).agg(
+        F.count("*").alias("leg_count"),
+        F.count_distinct("route_id").alias("route_count"),
+        F.count_if(extra.isNull()).alias("cut_legs"),
+        metres(F.coalesce(F.sum(extra), F.lit(0))).alias("extra_m"),
+    )
+
+
 def drive_times(traced_legs: DataFrame, timed_edges: DataFrame) -> DataFrame:
     """Each route's metres on and off the streets, and the seconds on them, null if a street has no speed.
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeledger.operators.routing.distances import leg_mm
-from routeledger.operators.routing.stops import stop_place
+from routeledger.functions.units import millimetres
+from routeledger.operators.routing.distances import HAVERSINE, PAIR, leg_lengths
+from routeledger.operators.routing.stops import driving_places
 from routeledger.operators.rows import join_back
 
 POPULATION = ["route_id", "generation"]
@@ -38,27 +39,29 @@ def valid_candidates(candidates: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def score_routes(candidates: DataFrame, routes: DataFrame, validate: bool = True) -> DataFrame:
-    """Each valid candidate once, with its `dist_mm`. Orders that are valid by construction can skip `validate`.
+    """Each valid candidate once, with its `dist_mm`. Orders that are valid and distinct as made can skip `validate`.
 
-    Legs are great circles unless the packed routes carry a matrix; then `fallback_legs` is added too. The legs are
-    unrolled and summed again within one stage, so they are never shuffled.
+    Legs are great circles unless the packed routes carry a matrix.
     """
-    leg, visits, stop_count = F.col("leg"), F.col("visits"), F.size("stop_ids")
     valid = _valid_on_routes(candidates, routes) if validate else join_back(candidates, routes, "route_id")
-    legs = valid.withColumn("leg", F.explode(F.sequence(F.lit(0), F.size(visits)))).withColumns(
-        {
-            "i": F.when(leg == 0, 0).otherwise(stop_place(visits[leg - 1])),
-            "j": F.when(leg == F.size(visits), stop_count - 1).otherwise(stop_place(visits[leg])),
-        }
+    length = F.aggregate(leg_lengths(routes, F.col("places")), F.lit(0).cast("long"), lambda total, leg: total + leg)
+    scored = valid.withColumn("places", driving_places()).select(*candidates.columns, length.alias("dist_mm"))
+    return scored.distinct() if validate else scored
+
+
+def score_on_distances(valid: DataFrame, routes: DataFrame, distances: DataFrame) -> DataFrame:
+    """The `dist_mm` and the `fallback_legs` of distinct valid candidates, on a table (`PAIR`, `dist_m`, `source`).
+
+    The legs are joined to the table, so no row holds a route's matrix.
+    """
+    ids, visits = F.col("stop_ids"), F.col("visits")
+    starts, ends = F.array_prepend(visits, ids[0]), F.array_append(visits, F.element_at(ids, -1))
+    legs = F.inline(F.arrays_zip(starts.alias("from_id"), ends.alias("to_id")))
+    measured = join_back(valid, routes, "route_id").select(*CANDIDATE, legs).join(distances, PAIR, "left")
+    length = F.coalesce(millimetres("dist_m"), F.raise_error("the distances lack a leg of a candidate"))
+    return measured.groupBy(*CANDIDATE).agg(
+        F.sum(length).alias("dist_mm"), F.count_if(F.col("source") == HAVERSINE).cast("int").alias("fallback_legs")
     )
-    i, j = F.col("i"), F.col("j")
-    # The copies of a resent row fall into one group, and each brings one first leg.
-    copies = F.count_if(leg == 0)
-    totals = [F.call_function("div", F.sum(leg_mm(routes, i, j)), copies).alias("dist_mm")]
-    if "is_fallback" in routes.columns:
-        fallbacks = F.count_if(F.col("is_fallback")[i * stop_count + j])
-        totals.append((fallbacks / copies).cast("int").alias("fallback_legs"))
-    return legs.groupBy(*candidates.columns).agg(*totals)
 
 
 def top_routes(scored: DataFrame, count: int) -> DataFrame:

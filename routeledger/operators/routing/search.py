@@ -2,15 +2,16 @@
 
 A search scores its population, records the generation, stops if it has reached the generation cap or run out of
 patience, and otherwise breeds. As a Spark job per generation, that would shuffle every candidate hundreds of times.
-So searches are rows of a state table, and one pass over it advances each by many generations. Between passes the
-table can be saved, finished searches leave, and the others are dealt out afresh. A population too large for one
-row is bred by the table operators instead, with the same draws and hence the same result.
+So searches are rows of a state table, and one pass over it advances each by many generations. In a pass, Spark makes
+the draws, a task breeds with them, and Spark goes through the generations that came of it: it records them, keeps the
+shortest order and applies the stop rule. Then the table is saved, finished searches leave, and the others are dealt out
+afresh. A population with too many visits for one row is bred by the table operators instead, with the same result.
 
 A row of the state table has:
 
 - `route_id`, `stop_ids`, `lats`, `lngs`, `leg_mm`: the problem;
 - `trial`: which of the job's parameter sets applies;
-- `generation`, `population`: the generation to be scored next, or the last one and null once the search is over;
+- `generation`: the last one that was scored, and `population`: the one after it, or null once the search is over;
 - `visits`, `dist_mm`, `best_generation`: the shortest order so far;
 - `history`: the generations scored in the latest pass.
 """
@@ -25,27 +26,28 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from routeledger.functions.draws import bits_on
 from routeledger.kernels import evolution
-from routeledger.operators.routing.breeding import next_generation, random_order
+from routeledger.operators.routing.breeding import draw_keys, next_generation, random_order, sample_routes
 from routeledger.operators.routing.distances import ensure_matrix
 from routeledger.operators.routing.history import generation_stats
-from routeledger.operators.routing.scoring import CANDIDATE, POPULATION
-from routeledger.operators.rows import find_oversized, spread, union_all
+from routeledger.operators.routing.scoring import CANDIDATE, POPULATION, score_routes
+from routeledger.operators.rows import spread, union_all
 from routeledger.search_params import SearchParams
 from routeledger.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
-STATE_SCHEMA = """
-    route_id bigint, stop_ids array<int>, lats array<double>, lngs array<double>, leg_mm array<bigint>,
-    trial int, generation int, population array<array<int>>, visits array<int>, dist_mm bigint, best_generation int,
-    history array<struct<generation: int, best_mm: bigint, mean_mm: double>>
-"""
+# How many generations a search advances between two saves of its state.
+SAVE_EVERY = 100
+
+# The most numbers in one list of the state table: the candidates times the stops, or the draws of a pass.
+ROW_VALUES = 1_000_000
 
-# The most candidates that are packed into one row of the state table.
-ROW_CANDIDATES = 10_000
+_PROBLEM = ["route_id", "trial", "stop_ids", "lats", "lngs", "leg_mm"]
+_PROGRESS = "struct<generation: int, visits: array<int>, dist_mm: bigint, best_generation: int>"
+_BRED = "array<struct<best_mm: bigint, mean_mm: double, visits: array<int>>>"
 
 # Stores the rows under the given name and returns them as stored. If it finds them stored already, they are
 # never computed, which is how a search restarts.
@@ -64,87 +66,141 @@ def save_to_scratch(_name: str, rows: DataFrame) -> DataFrame:
 
 
 def optimize_routes(
-    routes: DataFrame, trials: Sequence[SearchParams], save_every: int | None = None, save: Save = save_to_scratch
+    routes: DataFrame,
+    trials: Sequence[SearchParams],
+    save_every: int = SAVE_EVERY,
+    save: Save = save_to_scratch,
+    row_values: int = ROW_VALUES,
 ) -> SearchResult:
     """Search every packed route from a random population, once for each parameter set.
 
-    Legs are great circles unless the routes carry a matrix. The state is saved every `save_every` generations, or
-    only at the end; either way a lost task repeats only its own searches.
+    Legs are great circles unless the routes carry a matrix. A lost task repeats only one pass of its own searches.
     """
-    seed = F.lit([trial.seed for trial in trials])[F.col("trial")]
-    size = F.lit([trial.population for trial in trials])[F.col("trial")]
+    results, stop_count = [], F.size("stop_ids").cast("long")
+    longest = routes.agg(F.max(stop_count)).first()[0] or 0
+    for number, params in enumerate(trials):
+        if longest * params.population > row_values:
+            long = routes.where(stop_count * params.population > row_values)
+            members = save(f"trial_{number}/sample", score_routes(sample_routes(long, params), long, validate=False))
+            results.append(_run_in_tables(members, _progress(members), long, params, save, number))
+    seed, size = _setting(trials, "seed"), _setting(trials, "population")
+    searches = routes.withColumn("trial", F.explode(F.lit(list(range(len(trials)))))).where(
+        stop_count * size <= row_values
+    )
     population = F.transform(F.sequence(F.lit(0), size - 1), lambda cand_id: random_order(seed, cand_id))
-    searches = ensure_matrix(spread(routes)).withColumn("trial", F.explode(F.lit(list(range(len(trials))))))
-    searches = searches.withColumns({"generation": F.lit(1), "population": population})
-    return _run_in_rows(searches, trials, save_every, save)
+    unknown = {"visits": F.lit(None), "dist_mm": F.lit(None), "best_generation": F.lit(None)}
+    searches = ensure_matrix(_deal(searches)).withColumns({"generation": F.lit(0), "population": population, **unknown})
+    results.append(_run_in_rows(searches, trials, save_every, save, row_values))
+    return SearchResult(*map(union_all, zip(*results, strict=True)))
 
 
 def resume_searches(
     scored: DataFrame,
     routes: DataFrame,
     params: SearchParams,
-    save_every: int | None = None,
+    save_every: int = SAVE_EVERY,
     save: Save = save_to_scratch,
-    row_candidates: int = ROW_CANDIDATES,
+    row_values: int = ROW_VALUES,
 ) -> SearchResult:
     """Breed on from the last generation of each route's scored log. Searches that are over stay as they are.
 
     The solutions also have the generation that a search was `resumed_from`, and `saved_mm`, its best length then.
     """
     logged = save("logged", _progress(scored))
-    running = logged.where(_goes_on(params))
-    members = scored.join(running, POPULATION, "left_semi")
-    results = []
-    if large := find_oversized(members, "route_id", row_candidates):
-        results.append(_run_in_tables(large.inside(members), large.inside(running), routes, params, save))
-        members = large.outside(members)
+    running = logged.where(_goes_on(logged, [params]))
+    members, results = scored.join(running, POPULATION, "left_semi"), []
+    sizes = members.groupBy("route_id").agg(F.sum(F.size("visits") + 2).alias("size"))
+    if not (large := materialize(sizes.where(F.col("size") > row_values))).isEmpty():
+        inside = (rows.join(large, "route_id", "left_semi") for rows in (members, running, routes))
+        results.append(_run_in_tables(*inside, params, save))
+        members = members.join(large, "route_id", "left_anti")
     population = F.sort_array(F.collect_list(F.struct("cand_id", "visits")))["visits"]
     searches = members.groupBy("route_id").agg(population.alias("population")).join(running, "route_id")
-    searches = ensure_matrix(spread(searches.join(routes, "route_id")))
-    results.append(_run_in_rows(searches, [params], save_every, save))
+    searches = searches.withColumns({"trial": F.lit(0), "generation": F.col("generation") - 1}).join(routes, "route_id")
+    results.append(_run_in_rows(ensure_matrix(_deal(searches)), [params], save_every, save, row_values))
 
-    solutions = union_all([_as_solutions(logged.where(~_goes_on(params))), *(result.solutions for result in results)])
+    over = _as_solutions(logged.where(~_goes_on(logged, [params])).withColumn("trial", F.lit(0)))
+    solutions = union_all([over, *(result.solutions for result in results)])
     before = logged.select("route_id", F.col("generation").alias("resumed_from"), F.col("dist_mm").alias("saved_mm"))
     return SearchResult(solutions.join(before, "route_id"), union_all(result.history for result in results))
 
 
 def _run_in_rows(
-    searches: DataFrame, trials: Sequence[SearchParams], save_every: int | None, save: Save
+    searches: DataFrame, trials: Sequence[SearchParams], save_every: int, save: Save, row_values: int
 ) -> SearchResult:
-    if save_every is not None and save_every < 1:
+    if save_every < 1:
         raise ValueError("save_every must be at least 1")
-    schema = StructType.fromDDL(STATE_SCHEMA)
-    searches = searches.withColumns({name: F.lit(None) for name in schema.names if name not in searches.columns})
-    searches = searches.select(*(F.col(field.name).cast(field.dataType) for field in schema))
-    advance = partial(evolution.advance, trials=trials, steps=save_every)
+    progress = F.struct("generation", "visits", "dist_mm", "best_generation").cast(_PROGRESS).alias("progress")
+    draws, review = _draws(trials, save_every, row_values).alias("draws"), _reviewer(trials)
     is_running, states = F.col("population").isNotNull(), []
     for number in count(1):
-        state = searches.mapInArrow(advance, schema).withColumn("leg_mm", F.when(is_running, F.col("leg_mm")))
-        states.append(save(f"pass_{number}", state))
+        drawn = searches.select(*_PROBLEM, progress, F.col("population").cast("array<array<int>>"), draws)
+        schema = drawn.drop("draws").withColumn("bred", F.lit(None).cast(_BRED)).schema
+        states.append(save(f"pass_{number}", review(drawn.mapInArrow(partial(evolution.breed, trials=trials), schema))))
         _log.info("Search pass %d is done", number)
         running = states[-1].where(is_running)
-        if save_every is None or running.isEmpty():
+        if running.isEmpty():
             break
-        searches = spread(running, "route_id", "trial")
+        searches = _deal(running)
     saved = union_all(states)
     return SearchResult(_as_solutions(saved.where(~is_running)), saved.select("route_id", "trial", F.inline("history")))
 
 
+def _deal(searches: DataFrame) -> DataFrame:
+    return spread(searches, "route_id", "trial")
+
+
+def _draws(trials: Sequence[SearchParams], save_every: int, row_values: int) -> Column:
+    """For each generation of the next pass, the bits of all the draws that breed its successor."""
+    size, done = F.size("population"), F.col("generation").cast("long")
+    keys = F.coalesce(*(F.when(F.col("trial") == n, draw_keys(params, size)) for n, params in enumerate(trials)))
+
+    def for_pass(keys: Column) -> Column:
+        steps = F.least(
+            F.lit(save_every), _setting(trials, "generations") - done, F.ceil(row_values / (F.size(keys) + 1))
+        )
+        generations = F.sequence(done + 1, done + steps)
+        return F.transform(generations, lambda generation: F.transform(keys, lambda key: bits_on(key, generation)))
+
+    # As the one element of a list, the keys are worked out once and not for every generation.
+    return F.transform(F.array(keys), for_pass)[0]
+
+
+def _reviewer(trials: Sequence[SearchParams]) -> Callable[[DataFrame], DataFrame]:
+    """Takes the generations `bred` in a pass into each search's progress, up to the one with which it stops."""
+
+    def take(state: Column, bred: Column) -> Column:
+        generation = state["generation"] + 1
+        improved = F.struct(generation, bred["visits"], bred["best_mm"], generation).cast(_PROGRESS)
+        as_before = F.when(state["dist_mm"] <= bred["best_mm"], state.withField("generation", generation))
+        return F.when(
+            state["dist_mm"].isNull() | _goes_on(state, trials), as_before.otherwise(improved)
+        ).otherwise(state)
+
+    def record(bred: Column, step: Column) -> Column:
+        return F.struct((F.col("progress.generation") + step + 1).alias("generation"), bred["best_mm"], bred["mean_mm"])
+
+    reached = F.inline(F.array(F.aggregate("bred", F.col("progress"), take)))
+    history = F.transform(F.slice("bred", 1, F.col("generation") - F.col("progress.generation")), record)
+    is_running = _goes_on(F.struct("generation", "best_generation", "visits"), trials)
+    changes = {name: F.when(is_running, F.col(name)) for name in ("population", "leg_mm")}
+    changes["history"] = history.cast("array<struct<generation: int, best_mm: bigint, mean_mm: double>>")
+    return lambda searches: searches.select("*", reached).withColumns(changes).drop("progress", "bred")
+
+
 def _run_in_tables(
-    members: DataFrame, running: DataFrame, routes: DataFrame, params: SearchParams, save: Save
+    members: DataFrame, progress: DataFrame, routes: DataFrame, params: SearchParams, save: Save, trial: int = 0
 ) -> SearchResult:
     """Advance scored populations one generation per step, each spread over the cluster."""
-    routes = materialize(routes.join(running, "route_id", "left_semi"))
-    progress, history = running, _as_history(members)
-    for number in count(1):
-        bred = next_generation(members, routes, params).select(*CANDIDATE, "visits", "dist_mm")
-        members = save(f"generation_{number}", bred)
-        progress = save(f"progress_{number}", _merge_progress(progress.unionByName(_progress(members))))
-        history = save(f"history_{number}", history.unionByName(_as_history(members)))
-        running = progress.where(_goes_on(params))
-        if running.isEmpty():
-            return SearchResult(_as_solutions(progress), history)
-        members = members.join(running, "route_id", "left_semi")
+    routes, generations = materialize(routes), [members]
+    while not (running := progress.where(_goes_on(progress, [params]))).isEmpty():
+        bred = next_generation(generations[-1].join(running, "route_id", "left_semi"), routes, params)
+        folder = f"trial_{trial}/step_{len(generations)}"
+        generations.append(save(f"{folder}/members", bred.select(*CANDIDATE, "visits", "dist_mm")))
+        progress = save(f"{folder}/progress", _merge_progress(progress.unionByName(_progress(generations[-1]))))
+    history = generation_stats(union_all(generations)).withColumn("trial", F.lit(trial))
+    solutions = _as_solutions(progress.withColumn("trial", F.lit(trial)))
+    return SearchResult(solutions, history.select("route_id", "trial", "generation", "best_mm", "mean_mm"))
 
 
 def _progress(scored: DataFrame) -> DataFrame:
@@ -155,21 +211,21 @@ def _progress(scored: DataFrame) -> DataFrame:
 def _merge_progress(rows: DataFrame, *tie_break: str) -> DataFrame:
     best = F.min(F.struct("dist_mm", "best_generation", *tie_break, "visits"))
     routes = rows.groupBy("route_id").agg(F.max("generation").alias("generation"), best.alias("best"))
-    return routes.select(
-        "route_id", F.lit(0).alias("trial"), "generation", "best.visits", "best.dist_mm", "best.best_generation"
-    )
+    return routes.select("route_id", "generation", "best.visits", "best.dist_mm", "best.best_generation")
+
 
+def _setting(trials: Sequence[SearchParams], name: str) -> Column:
+    values = [getattr(params, name) for params in trials]
+    return F.lit(values[0]) if len(set(values)) == 1 else F.lit(values)[F.col("trial")]
 
-def _goes_on(params: SearchParams) -> Column:
-    generation = F.col("generation").cast("long")
-    has_patience = generation - F.col("best_generation") < params.patience
-    return (generation < params.generations) & has_patience & (F.size("visits") >= 2)
+
+def _goes_on(progress: Column | DataFrame, trials: Sequence[SearchParams]) -> Column:
+    """The stop rule."""
+    generation = progress["generation"].cast("long")
+    has_patience = generation - progress["best_generation"] < _setting(trials, "patience")
+    return (generation < _setting(trials, "generations")) & has_patience & (F.size(progress["visits"]) >= 2)
 
 
 def _as_solutions(finished: DataFrame) -> DataFrame:
     last_generation = F.col("generation").alias("last_generation")
     return finished.select("route_id", "trial", "visits", "dist_mm", "best_generation", last_generation)
-
-
-def _as_history(scored: DataFrame) -> DataFrame:
-    return generation_stats(scored).select("route_id", F.lit(0).alias("trial"), "generation", "best_mm", "mean_mm")

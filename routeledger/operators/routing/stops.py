@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeledger.functions.geo import is_position, mean_degrees, parse_dms
+from routeledger.functions.geo import is_position, mean_degrees, mean_of_list, parse_dms
 from routeledger.operators.proximity import pairs_within
 from routeledger.operators.rows import join_back, once
 
@@ -77,22 +77,29 @@ def pack_routes(raw_stops: DataFrame, with_names: bool = False) -> DataFrame:
     )
     lists = (F.col("stops")[field].alias(name) for field, name in fields.items())
     routes = routes.where(F.col("fault").isNull()).select("route_id", "area_id", *lists)
-    stop_count = F.size("stop_ids")
     return routes.withColumns(
         {
-            "vias": F.slice("stop_ids", 2, F.greatest(stop_count - 2, F.lit(0))),
-            "center_lat": F.aggregate("lats", F.lit(0.0), lambda total, lat: total + lat) / stop_count,
-            "center_lng": F.aggregate("lngs", F.lit(0.0), lambda total, lng: total + lng) / stop_count,
+            "vias": F.slice("stop_ids", 2, F.greatest(F.size("stop_ids") - 2, F.lit(0))),
+            "center_lat": mean_of_list("lats"),
+            "center_lng": mean_of_list("lngs"),
         }
     )
 
 
-def stop_place(stop_id: Column) -> Column:
-    """Where a stop stands in the lists of its packed route, from 0. Consecutive ids need no search."""
+def driving_places() -> Column:
+    """Where the start, the valid `visits` and the end stand in the lists of their packed route, from 0.
+
+    A via's place is its rank among the visits. Consecutive ids need no sorting for that.
+    """
     ids = F.col("stop_ids")
-    offset = stop_id.cast("long") - ids[0]
     is_consecutive = F.element_at(ids, -1).cast("long") - ids[0] == F.size(ids) - 1
-    return F.when(is_consecutive, offset).otherwise(F.array_position(ids, stop_id) - 1).cast("int")
+
+    def sorting_order(values: Column | str) -> Column:
+        return F.sort_array(F.transform(values, lambda value, at: F.struct(value, (at + 1).alias("at"))))["at"]
+
+    offsets = F.transform("visits", lambda stop_id: stop_id - ids[0])
+    places = F.when(is_consecutive, offsets).otherwise(sorting_order(sorting_order("visits")))
+    return F.concat(F.array(F.lit(0)), places, F.array(F.size(ids) - 1))
 
 
 def convert_dms(raw_stops: DataFrame, tolerance: float = DMS_TOLERANCE_DEGREES) -> DataFrame:

@@ -13,7 +13,7 @@ from routeledger.kernels.zoning import cluster
 from routeledger.operators.numbering import cut_into_spans, running_sums
 from routeledger.operators.proximity import nearest
 from routeledger.operators.routing.stops import STOP
-from routeledger.operators.rows import find_oversized, join_back
+from routeledger.operators.rows import join_back, union_all
 from routeledger.sources.scratch import materialize
 
 # A truck's usual load of collection points.
@@ -22,9 +22,10 @@ ZONE_POINTS = 19
 # The most zones that one task lays out.
 BLOCK_ZONES = 256
 
-# Zones laid out in different blocks are adjusted until a pass moves no more than this share of the points.
-_SETTLED_SHARE = 0.03
-_MAX_PASSES = 20
+# An area is settled when at most this share of its points is more than `_SLACK_M` nearer to another zone's centre.
+_MISPLACED_SHARE = 0.05
+_SLACK_M = 1.0
+_MAX_PASSES = 50
 
 _ZONE = ["area_id", "zone_no"]
 
@@ -34,11 +35,10 @@ def cluster_zones(
 ) -> DataFrame:
     """Give each point that has an area its `zone_no` and the zone's centre. An area has one zone per `zone_points`.
 
-    A large area is cut into blocks of neighbouring points, which are clustered on their own. Passes over the whole
-    area then let points cross the blocks' borders.
+    Every area is cut into blocks of neighbouring points, usually just one, which are clustered on their own. Passes
+    over the whole area then let points cross the blocks' borders until it is settled. The job fails if it never is.
     """
-    points = materialize(points.where(F.col("area_id").isNotNull()).select(*STOP, "area_id", "lat", "lng"))
-    block_points = zone_points * block_zones
+    points = points.where(F.col("area_id").isNotNull()).select(*STOP, "area_id", "lat", "lng")
 
     def lay_out(block: pa.Table) -> pa.Table:
         block = block.sort_by([("route_id", "ascending"), ("stop_id", "ascending")])
@@ -46,33 +46,31 @@ def cluster_zones(
         numbers = pa.array(zones + block["block"][0].as_py() * block_zones, pa.int32())
         return block.drop_columns("block").append_column("zone_no", numbers)
 
-    def cluster_blocks(blocks: DataFrame) -> DataFrame:
-        grouped = blocks.select(*points.columns, "block").groupBy("area_id", "block")
-        return materialize(grouped.applyInArrow(lay_out, points.withColumn("zone_no", F.lit(0)).schema))
-
-    large = find_oversized(points, "area_id", block_points)
-    zoned = cluster_blocks((large.outside(points) if large else points).withColumn("block", F.lit(0)))
-    if large:
-        order = [z_order("lat", "lng"), *STOP]
-        spans = cut_into_spans(large.inside(points), ["area_id", *order])
-        numbered = running_sums(spans, ["area_id"], order, place=F.lit(1))
-        blocks = numbered.withColumn("block", F.floor((F.col("place") - 1) / block_points))
-        zoned = zoned.unionByName(_settle(cluster_blocks(blocks), large.row_count))
-    return _with_centres(zoned).select(*STOP, *_ZONE, "center_lat", "center_lng")
-
-
-def _settle(zoned: DataFrame, point_count: int) -> DataFrame:
-    """Move every point to the nearest centre of its area until few points move."""
-    from_centre = great_circle_m("lat", "lng", "center_lat", "center_lng")
-    usual_gap_m = max(_with_centres(zoned).agg(F.percentile_approx(from_centre, 0.9, 100)).first()[0] * 1.5, 1.0)
+    order = [z_order("lat", "lng"), *STOP]
+    numbered = running_sums(cut_into_spans(points, ["area_id", *order]), ["area_id"], order, place=F.lit(1))
+    blocks = numbered.select(
+        *points.columns, F.floor((F.col("place") - 1) / (zone_points * block_zones)).alias("block")
+    )
+    zoned = blocks.groupBy("area_id", "block").applyInArrow(lay_out, points.withColumn("zone_no", F.lit(0)).schema)
+    return _settle(materialize(zoned)).select(*STOP, *_ZONE, "center_lat", "center_lng")
+
+
+def _settle(zoned: DataFrame) -> DataFrame:
+    """Add the zones' centres, after moving the points of unsettled areas to their nearest ones as often as needed."""
+    from_centre, settled = great_circle_m("lat", "lng", "center_lat", "center_lng"), []
+    usual_gap_m = 1.5 * max(_with_centres(zoned).agg(F.percentile_approx(from_centre, 0.9, 100)).first()[0] or 0, 1)
+    is_misplaced = (from_centre > F.col("gap_m") + _SLACK_M).cast("int")
     for _ in range(_MAX_PASSES):
-        centres = _centres(zoned).withColumnsRenamed({"center_lat": "lat", "center_lng": "lng"})
-        points = zoned.withColumnRenamed("zone_no", "former")
-        moved = materialize(nearest(points, centres, "area_id", "zone_no", usual_gap_m))
+        centres = _centres(zoned).toDF("area_id", "nearest_zone", "lat", "lng")
+        compared = materialize(nearest(_with_centres(zoned), centres, "area_id", "nearest_zone", usual_gap_m))
+        shares = compared.groupBy("area_id").agg(F.avg(is_misplaced).alias("share"))
+        unsettled = materialize(shares.where(F.col("share") > _MISPLACED_SHARE))
+        settled.append(compared.join(unsettled, "area_id", "left_anti"))
+        if unsettled.isEmpty():
+            return union_all(settled)
+        moved = compared.join(unsettled, "area_id", "left_semi").withColumn("zone_no", F.col("nearest_zone"))
         zoned = moved.select(*zoned.columns)
-        if moved.where(F.col("zone_no") != F.col("former")).count() <= _SETTLED_SHARE * point_count:
-            break
-    return zoned
+    raise RuntimeError(f"the zones of area {unsettled.first().area_id} did not settle in {_MAX_PASSES} passes")
 
 
 def _with_centres(zoned: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from routeledger.functions.units import metres
 from routeledger.operators.routing import breeding, distances, history, maps, network, reports, search, stops
-from routeledger.plans.distances import snapped_nodes
+from routeledger.operators.routing.streets import cut_streets
 from routeledger.plans.stops import stop_tables
 from routeledger.search_params import DEFAULT_SEARCH, SearchParams
 from routeledger.sources.feeds import feed_tag, read_feed
@@ -26,7 +27,7 @@ def plan_collection_routes(
     params: SearchParams = DEFAULT_SEARCH,
     clip_m: float = network.CLIP_M,
     use_roads: bool = True,
-    save_every: int | None = None,
+    save_every: int = search.SAVE_EVERY,
 ) -> DataFrame:
     """Plan every collection route: measure its road distances, search a short order, and write reports and a map.
 
@@ -54,11 +55,12 @@ def plan_collection_routes(
         "rejected_edges": network.broken_edges(raw_edges),
     }
     stored = out.publish_all(validated, measured)
-    junctions = stored["junctions"]
 
-    matrix = distances.road_matrix(stored["routes"], junctions, clip_m)
-    matrix = out.publish("distances", matrix.select(*distances.PAIR, "dist_m", "source", "node_id"), measured)
-    routes = out.publish("search_state/problems", distances.with_matrix(stored["routes"], matrix), measured)
+    save_streets = partial(out.publish, "search_state/streets", tag=measured)
+    streets = cut_streets(stored["routes"], stored["junctions"], clip_m, save=save_streets)
+    matrix = distances.road_matrix(streets).select(*distances.PAIR, "dist_m", "source")
+    matrix = out.publish_all({"distances": matrix, "snaps": distances.snapped_nodes(streets)}, measured)["distances"]
+    routes = out.publish("search_state/problems", distances.with_matrix(streets.routes.drop("box"), matrix), measured)
 
     def save(name: str, rows: DataFrame) -> DataFrame:
         return out.publish(f"search_state/{name}", rows, searched)
@@ -72,8 +74,9 @@ def plan_collection_routes(
     tours = reports.in_driving_order(routes, result.solutions)
     outcomes, tours = side_by_side(spark, [partial(save, "outcomes", outcomes), partial(save, "tours", tours)])
 
-    tables = {"snaps": snapped_nodes(matrix), **_report_tables(outcomes, tours, result.history, params)}
-    features = maps.route_features(tours, distances.trace_legs(tours, junctions, clip_m))
+    tables = _report_tables(outcomes, tours, result.history, params)
+    driven = streets._replace(routes=tours.join(streets.routes.select("route_id", "box"), "route_id"))
+    features = maps.route_features(tours, distances.trace_legs(driven))
     write_map = partial(out.publish_lines, "map_features", features, searched)
     published, _ = side_by_side(spark, [partial(out.publish_all, tables, searched), write_map])
     return published["solutions"]
@@ -97,11 +100,11 @@ def _report_tables(
     return {
         "solutions": solutions,
         "history": history.in_metres(generations),
-        "summary": reports.run_summary(outcomes, params),
+        "summary": reports.run_summary(outcomes, asdict(params)),
         "comparison": reports.compare_routes(outcomes),
         "legs": reports.route_legs(tours, digits=3),
         "itinerary": reports.itinerary(tours),
         "last_generations": history.last_generations(generations),
-        "convergence_series": history.convergence_series(generations),
+        "convergence_series": history.convergence_series(generations).orderBy("route_id", "generation"),
         "map_centres": tours.select("route_id", "center_lat", "center_lng"),
     }

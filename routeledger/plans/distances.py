@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from routeledger.operators.routing import distances, network, stops
 from routeledger.operators.routing.distances import PAIR
-from routeledger.sources.feeds import read_feed, read_feeds
+from routeledger.operators.routing.streets import Streets, cut_streets
+from routeledger.sources.feeds import read_feed, read_optional_feed
 from routeledger.sources.scratch import materialize
 from routeledger.sources.tables import DELETED, Output
 
@@ -16,16 +17,18 @@ __all__ = ["haversine_matrix", "network_distances", "build_distance_matrix", "re
 _GREAT_CIRCLE_SCHEMA = "route_id bigint, from_id int, to_id int, from_lat double, from_lng double, dist_m double"
 
 
-def read_road_matrix(spark: SparkSession, data_dir: str, clip_m: float = network.CLIP_M) -> DataFrame:
-    raw_stops, raw_edges = read_feeds(spark, data_dir, "route_stops", "road_edges")
-    return distances.road_matrix(stops.pack_routes(raw_stops), network.junctions(raw_edges), clip_m)
+def read_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Without a street export there are none, and every distance is a great circle."""
+    return network.junctions(read_optional_feed(spark, data_dir, "road_edges"))
+
 
+def read_streets(spark: SparkSession, data_dir: str, clip_m: float = network.CLIP_M) -> Streets:
+    routes = stops.pack_routes(read_feed(spark, data_dir, "route_stops"))
+    return cut_streets(routes, read_junctions(spark, data_dir), clip_m)
 
-def snapped_nodes(matrix: DataFrame) -> DataFrame:
-    """The node that each stop of a road matrix was snapped to."""
-    return matrix.where(F.col("from_id") == F.col("to_id")).select(
-        "route_id", F.col("from_id").alias("stop_id"), "node_id"
-    )
+
+def read_road_matrix(spark: SparkSession, data_dir: str, clip_m: float = network.CLIP_M) -> DataFrame:
+    return distances.road_matrix(read_streets(spark, data_dir, clip_m))
 
 
 def haversine_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +47,13 @@ def build_distance_matrix(
 ) -> DataFrame:
     """Store the distance between every two stops of each route: by road where a path exists, else by great circle.
 
-    Writes `distances` and `snaps`. The path search has no step limit, so "no path" is never an unfinished search.
+    Writes `snaps`, and `distances` in ranges of routes, so that reading one route skips the other files. The path
+    search has no step limit, so "no path" is never an unfinished search.
     """
-    out = Output(spark, out_dir)
-    matrix = out.publish(
-        "distances", read_road_matrix(spark, data_dir, clip_m).select(*PAIR, "dist_m", "source", "node_id")
-    )
-    out.publish("snaps", snapped_nodes(matrix))
-    return matrix.drop("node_id")
+    streets = read_streets(spark, data_dir, clip_m)
+    matrix = distances.road_matrix(streets).select(*PAIR, "dist_m", "source")
+    tables = {"distances": matrix, "snaps": distances.snapped_nodes(streets)}
+    return Output(spark, out_dir).publish_all(tables)["distances"]
 
 
 def refresh_distance_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeledger.operators.routing import network, stops
+from routeledger.operators.routing import network, simplification, stops
 from routeledger.sources.feeds import read_feed, read_feeds
 from routeledger.sources.scratch import materialize
 from routeledger.sources.tables import Output
 
 __all__ = [
     "load_road_network",
+    "simplify_road_network",
     "network_size",
     "impute_edge_speeds",
     "edge_travel_times",
@@ -37,6 +38,19 @@ def load_road_network(spark: SparkSession, data_dir: str, out_dir: str | None =
     return out.publish("road_edges", edges.select(*raw.columns).orderBy(*network.EDGE))
 
 
+def simplify_road_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Shrink the drivable network to its junctions: each chain of segments becomes one edge with its length and course.
+
+    Writes `road_stretches` and `road_junctions`, both sorted by area.
+    """
+    raw, out = read_feed(spark, data_dir, "road_edges"), Output(spark, out_dir)
+    stretches = simplification.stretches(materialize(network.drivable_edges(raw, "length_m")))
+    stored = out.publish("road_stretches", stretches.orderBy(*simplification.STRETCH))
+    junctions = simplification.junctions_of(stored, network.network_nodes(raw))
+    out.publish("road_junctions", junctions.orderBy("area_id", "node_id"))
+    return stored
+
+
 def network_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nodes, edges and metres of each area's drivable network."""
     return network.network_size(read_feed(spark, data_dir, "road_edges"))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routeledger.operators.routing import distances, history, maps, network, reports, scoring
+from routeledger.operators.routing.streets import cut_streets
+from routeledger.operators.rows import once
+from routeledger.plans.distances import read_junctions
 from routeledger.plans.search_logs import read_routes, read_scored_log
-from routeledger.search_params import DEFAULT_SEARCH, SearchParams
 from routeledger.sources.feeds import read_feed
 from routeledger.sources.scratch import materialize
 from routeledger.sources.tables import Output
@@ -21,6 +24,7 @@ __all__ = [
     "leg_geometry",
     "route_drive_times",
     "street_usage",
+    "road_closure_impact",
     "export_route_map",
 ]
 
@@ -45,9 +49,39 @@ def compare_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.compare_routes(_read_outcomes(spark, data_dir))
 
 
-def run_summary(spark: SparkSession, data_dir: str, params: SearchParams = DEFAULT_SEARCH) -> DataFrame:
-    """Sum up each logged search in one line, together with the parameters that it is said to have run with."""
-    return reports.run_summary(_read_outcomes(spark, data_dir), params)
+def run_summary(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int | None = None,
+    generations: int | None = None,
+    crossover: float | None = None,
+    swap: float | None = None,
+    reversal: float | None = None,
+    elite: int | None = None,
+    tournament: int | None = None,
+    patience: int | None = None,
+) -> DataFrame:
+    """Sum up each logged search in one line, with the parameters that it ran with as far as they are known.
+
+    `population` is the size of its largest logged generation. A log does not tell the others, so they are null unless
+    they are given.
+    """
+    logged = once(
+        read_feed(spark, data_dir, "route_candidates"), *scoring.CANDIDATE
+    ).groupBy(*scoring.POPULATION).count()
+    sizes = logged.groupBy("route_id").agg(F.max("count").cast("int").alias("population"))
+    settings = {
+        "seed": F.lit(seed).cast("long"),
+        "population": F.col("population"),
+        "generations": F.lit(generations).cast("int"),
+        "crossover": F.lit(crossover).cast("double"),
+        "swap": F.lit(swap).cast("double"),
+        "reversal": F.lit(reversal).cast("double"),
+        "elite": F.lit(elite).cast("int"),
+        "tournament": F.lit(tournament).cast("int"),
+        "patience": F.lit(patience).cast("int"),
+    }
+    return reports.run_summary(_read_outcomes(spark, data_dir).join(sizes, "route_id"), settings)
 
 
 def publish_route_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,10 +120,18 @@ def street_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.street_usage(_read_traced_legs(spark, data_dir))
 
 
+def road_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out, for every street that the best orders use, the extra driving and the legs cut off if it alone closes.
+
+    Closing a street removes all edges between its two nodes. Visit orders and snapped nodes stay as they are.
+    """
+    return reports.closure_impact(_read_traced_legs(spark, data_dir, with_detours=True))
+
+
 def export_route_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each route's best order for a map: `map_features`, one GeoJSON Feature per line, and `map_centres`."""
     out, tours = Output(spark, out_dir), materialize(_read_tours(spark, data_dir, with_names=True))
-    legs = distances.trace_legs(tours, network.junctions(read_feed(spark, data_dir, "road_edges")))
+    legs = distances.trace_legs(cut_streets(tours, read_junctions(spark, data_dir)))
     out.publish("map_centres", tours.select("route_id", "center_lat", "center_lng"))
     return maps.describe_features(out.publish_lines("map_features", maps.route_features(tours, legs)))
 
@@ -102,6 +144,6 @@ def _read_tours(spark: SparkSession, data_dir: str, with_names: bool = False) ->
     return reports.in_driving_order(read_routes(spark, data_dir, with_names), _read_outcomes(spark, data_dir))
 
 
-def _read_traced_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    junctions = network.junctions(read_feed(spark, data_dir, "road_edges"))
-    return distances.trace_legs(materialize(_read_tours(spark, data_dir)), junctions)
+def _read_traced_legs(spark: SparkSession, data_dir: str, with_detours: bool = False) -> DataFrame:
+    streets = cut_streets(materialize(_read_tours(spark, data_dir)), read_junctions(spark, data_dir))
+    return distances.trace_legs(streets, with_detours)

@@ -77,9 +77,13 @@ FROM best b JOIN baseline r USING (route_id) JOIN runs USING (route_id)
 """
 
 RUN_SUMMARY = f"""
-SELECT *, 42 AS seed, 100 AS population, 300 AS generations, 0.9::DOUBLE AS crossover, 0.2::DOUBLE AS swap,
-       0.1::DOUBLE AS reversal, 2 AS elite, 4 AS tournament, 60 AS patience
-FROM ({PUBLISH_ROUTE_REPORTS})
+SELECT r.*, NULL::BIGINT AS seed, population, NULL::INTEGER AS generations, NULL::DOUBLE AS crossover,
+       NULL::DOUBLE AS swap, NULL::DOUBLE AS reversal, NULL::INTEGER AS elite, NULL::INTEGER AS tournament,
+       NULL::INTEGER AS patience
+FROM ({PUBLISH_ROUTE_REPORTS}) r
+JOIN (SELECT route_id, max(members)::INTEGER AS population
+      FROM (SELECT route_id, count(DISTINCT cand_id) AS members FROM route_candidates GROUP BY route_id, generation)
+      GROUP BY route_id) USING (route_id)
 """
 
 LEG_GEOMETRY = f"""

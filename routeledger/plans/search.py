@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routeledger.functions.units import metres
-from routeledger.operators.routing import breeding, history, network, rebalancing, refinement, scoring, search
+from routeledger.operators.routing import breeding, history, rebalancing, refinement, scoring, search
 from routeledger.operators.routing.scoring import CANDIDATE, POPULATION
+from routeledger.plans.distances import read_junctions
 from routeledger.plans.search_logs import read_log, read_routes, read_scored_log
 from routeledger.search_params import DEFAULT_SEARCH, SearchParams
-from routeledger.sources.feeds import feed_tag, read_feed
+from routeledger.sources.feeds import feed_tag
 from routeledger.sources.scratch import materialize
 from routeledger.sources.tables import Output
 
@@ -33,9 +34,6 @@ __all__ = [
     "rebalance_stops_between_routes",
 ]
 
-# How many generations a resumed search advances between two saves of its state.
-SAVE_EVERY = 100
-
 
 def sample_routes(spark: SparkSession, data_dir: str, params: SearchParams = DEFAULT_SEARCH) -> DataFrame:
     """Draw the first population of every route: uniformly random orders of its vias."""
@@ -93,7 +91,7 @@ def resume_route_search(
     data_dir: str,
     out_dir: str | None = None,
     params: SearchParams = DEFAULT_SEARCH,
-    save_every: int = SAVE_EVERY,
+    save_every: int = search.SAVE_EVERY,
 ) -> DataFrame:
     """Continue the logged searches from their last populations until each is over.
 
@@ -145,12 +143,12 @@ def improve_routes_by_reversal(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebalance_stops_between_routes(
     spark: SparkSession,
     data_dir: str,
-    crew_routes: int = rebalancing.CREW_ROUTES,
+    squad_stops: int = rebalancing.SQUAD_STOPS,
     tolerance: float = rebalancing.LOAD_TOLERANCE,
 ) -> DataFrame:
     """Move collection points between neighbouring routes and reorder them, to cut driving while keeping work even."""
-    junctions = network.junctions(read_feed(spark, data_dir, "road_edges"))
-    return rebalancing.rebalance_routes(read_routes(spark, data_dir), junctions, crew_routes, tolerance)
+    junctions = read_junctions(spark, data_dir)
+    return rebalancing.rebalance_routes(read_routes(spark, data_dir), junctions, squad_stops, tolerance)
 
 
 def _read_valid_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routeledger.functions.units import fitness, metres
 from routeledger.operators.routing import distances, history, scoring, stops
 from routeledger.operators.routing.scoring import CANDIDATE, POPULATION
-from routeledger.plans.distances import read_road_matrix
+from routeledger.plans.distances import read_streets
 from routeledger.search_params import DEFAULT_SEARCH
 from routeledger.sources.feeds import read_feed, read_feed_on_all_cores
 from routeledger.sources.tables import Output
@@ -53,8 +53,10 @@ def score_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_routes_by_road(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the driving length and the fitness of every valid logged candidate, and count its legs without a road."""
-    routes = distances.with_matrix(read_routes(spark, data_dir), read_road_matrix(spark, data_dir))
-    return _with_fitness(scoring.score_routes(read_log(spark, data_dir), routes), "fallback_legs")
+    streets = read_streets(spark, data_dir)
+    valid = scoring.valid_candidates(read_log(spark, data_dir), streets.routes)
+    scored = scoring.score_on_distances(valid, streets.routes, distances.road_matrix(streets))
+    return _with_fitness(scored, "fallback_legs")
 
 
 def generation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +96,8 @@ def convergence(spark: SparkSession, data_dir: str, patience: int = DEFAULT_SEAR
 
 def convergence_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the lines of each search's convergence chart: best, mean and overall best length, and best fitness."""
-    return Output(spark, out_dir).publish(
-        "convergence_series", history.convergence_series(_read_history(spark, data_dir))
-    )
+    series = history.convergence_series(_read_history(spark, data_dir))
+    return Output(spark, out_dir).publish("convergence_series", series.orderBy(*POPULATION))
 
 
 def last_generations(spark: SparkSession, data_dir: str, count: int = history.LAST_GENERATIONS) -> DataFrame:

@@ -6,14 +6,18 @@ A feed is a file, or a folder of files, called `NAME.parquet`, `NAME.csv` or `NA
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from routeledger.session import prepare_session
 from routeledger.sources import files
 from routeledger.sources.schemas import FEED_SCHEMAS
 
+_log = logging.getLogger(__name__)
+
 FORMATS = ("parquet", "csv", "json")
 
 # Parquet is read in row groups, usually of this size, and a row group is never shared between tasks.
@@ -30,8 +34,8 @@ def locate_feed(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A feed as it arrived, resent rows included."""
-    path, schema = locate_feed(spark, data_dir, name), FEED_SCHEMAS[name]
+    """A feed as it arrived, resent rows included. Every job begins here, so this also prepares a plain session."""
+    path, schema = locate_feed(prepare_session(spark), data_dir, name), FEED_SCHEMAS[name]
     if path.endswith(".csv"):
         return _read_csv(spark, path, StructType.fromDDL(schema))
     if path.endswith(".json"):
@@ -39,6 +43,15 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_optional_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A feed that a job can do without. If the folder does not hold it, it has no rows."""
+    try:
+        return read_feed(spark, data_dir, name)
+    except FileNotFoundError as missing:
+        _log.warning("%s; going on without it", missing)
+        return spark.createDataFrame([], FEED_SCHEMAS[name])
+
+
 def read_feeds(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_feed(spark, data_dir, name) for name in names]
 

@@ -1,17 +1,24 @@
+import shutil
+from collections import defaultdict
+from itertools import pairwise
+from random import Random
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from routeledger.kernels import paths
-from routeledger.operators.routing.distances import PAIR, with_matrix
-from routeledger.plans import distances, roads, route_reports, stops
+from routeledger.operators.routing.distances import PAIR, road_matrix, trace_legs, with_matrix
+from routeledger.operators.routing.streets import cut_streets
+from routeledger.plans import distances, roads, roads_sql, route_reports, route_reports_sql, stops
 from routeledger.plans.search_logs import read_routes
 from routeledger.sources.tables import Output
 from tests.brute_force import cheapest_costs, great_circle_m
-from tests.support import assert_rows, rows_of, write_feeds
+from tests.support import assert_rows, rows_of, run_sql, write_feeds
 
 NODES = {1: (10.0, 20.0), 2: (10.0, 20.001), 3: (10.001, 20.001), 4: (9.999, 20.0), 5: (10.1, 20.0)}
 # The last two edges are a short cut from 3 to 1 that leaves the route's box.
@@ -81,10 +88,87 @@ def test_an_incomplete_matrix_is_refused(spark, village):
         with_matrix(read_routes(spark, village), partial).collect()
 
 
-@pytest.mark.parametrize("clip_m", [0, 50_000])
-def test_a_box_must_have_a_size_that_a_task_can_hold(spark, village, clip_m):
+def test_a_box_may_have_any_positive_size(spark, village):
+    assert (7, 2, 0, 2.0) in rows_of(distances.network_distances(spark, village, clip_m=20_000))
     with pytest.raises(ValueError, match="clip_m"):
-        distances.network_distances(spark, village, clip_m)
+        distances.network_distances(spark, village, clip_m=0)
+
+
+def test_an_absurd_edge_does_harm_only_where_a_result_leads_over_it(spark, tmp_path):
+    def matrix(name, *streets):
+        edges = [(1, src, dst, key, *NODES[src], *NODES[dst], length, "primary") for src, dst, key, length in streets]
+        route_stops = [(1, stop, 1, None, *NODES[stop]) for stop in (1, 2)]
+        return rows_of(
+            distances.network_distances(spark, write_feeds(tmp_path / name, road_edges=edges, route_stops=route_stops))
+        )
+
+    found = matrix("beside", (1, 2, 0, 100.0), (1, 2, 1, 1e15), (1, 2, 2, 1e300), (2, 1, 0, 1e15))
+    assert [row[3] for row in found] == [0, 100, 1e15, 0]
+    with pytest.raises(PySparkException, match="too long"):
+        matrix("over", (1, 2, 0, 1e300))
+
+
+def test_a_dense_box_is_searched_in_blocks_with_the_same_result(spark, tmp_path):
+    random = Random(5)
+    at = {node: (node // 4 / 1000, node % 4 / 1000) for node in range(16)}
+    close = [(a, b) for a in at for b in at if 0 < great_circle_m(at[a], at[b]) < 120]
+    streets = [(a, b, random.choice([0, 100, 100])) for a, b in close if random.random() < 0.7]
+    edges = [(1, a, b, 0, *at[a], *at[b], length, "primary") for a, b, length in streets]
+    nodes = [0, 15, 15, 6, 12]
+    route_stops = [(1, stop, 1, None, *at[node]) for stop, node in enumerate(nodes)] + [
+        (2, 0, 1, None, 5, 5), (2, 1, 1, None, 5, 5)
+    ]
+    data_dir = write_feeds(tmp_path, road_edges=edges, route_stops=route_stops)
+    routes, junctions = read_routes(spark, data_dir), distances.read_junctions(spark, data_dir)
+    whole, in_blocks = cut_streets(routes, junctions), cut_streets(routes, junctions, task_edges=len(streets) - 1)
+    assert whole.dense is None and in_blocks.routes.where("box IS NOT NULL").isEmpty()
+
+    expected = [(i, j, cheapest_costs(streets, a).get(b)) for i, a in enumerate(nodes) for j, b in enumerate(nodes)]
+    assert_rows(
+        road_matrix(in_blocks).where("route_id = 1").selectExpr("from_id", "to_id", "road_mm div 1000"), expected
+    )
+    assert_rows(trace_legs(in_blocks, with_detours=True), rows_of(trace_legs(whole, with_detours=True)))
+
+
+def test_reading_one_route_of_a_stored_matrix_skips_the_other_files(spark, sample_data, tmp_path):
+    distances.build_distance_matrix(spark, sample_data, tmp_path)
+    parts = [
+        pq.read_metadata(path).row_group(0).column(0).statistics for path in tmp_path.glob("distances/*/*.parquet")
+    ]
+    ranges = sorted((part.min, part.max) for part in parts)
+    assert len(ranges) > 1 and all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
+
+
+def test_without_a_street_export_all_legs_are_straight(spark, village, tmp_path):
+    for feed in ("route_stops", "route_candidates"):
+        shutil.copy(f"{village}/{feed}.parquet", tmp_path)
+    assert {row.source for row in distances.build_distance_matrix(spark, tmp_path).collect()} == {"haversine"}
+    assert [len(leg.points) for leg in route_reports.leg_geometry(spark, tmp_path).collect()] == [2, 2, 2]
+    assert route_reports.export_route_map(spark, tmp_path).count() == 3 + 4
+
+
+@pytest.mark.parametrize("data", ["small_data", "odd_data"])
+def test_closures_match_searching_again_without_each_street(spark, request, data):
+    data_dir, graphs, impacts = request.getfixturevalue(data), defaultdict(list), defaultdict(list)
+    for route_id, src, dst, _, _, length_m in rows_of(run_sql(roads_sql.CLIP_NETWORK, data_dir)):
+        graphs[route_id].append((src, dst, int(length_m * 1000 + 0.5)))
+    walks = f"""WITH RECURSIVE {route_reports_sql.TRACED_LEGS}
+                SELECT route_id, any_value(r.area_id), list(node_id ORDER BY steps_left DESC)
+                FROM walk JOIN (SELECT DISTINCT route_id, area_id FROM ({roads_sql.CLIP_NETWORK})) r USING (route_id)
+                GROUP BY route_id, leg_no"""
+    for route_id, area_id, path in rows_of(run_sql(walks, data_dir)):
+        before = cheapest_costs(graphs[route_id], path[0])[path[-1]]
+        for street in map(sorted, pairwise(path)):
+            after = cheapest_costs(
+                (edge for edge in graphs[route_id] if sorted(edge[:2]) != street), path[0]
+            ).get(path[-1])
+            impacts[area_id, *street].append((route_id, after is None, 0 if after is None else after - before))
+    summed = {street: list(zip(*legs, strict=True)) for street, legs in impacts.items()}
+    expected = [
+        (*street, len(ids), len(set(ids)), sum(cut), sum(mm) / 1000) for street, (ids, cut, mm) in summed.items()
+    ]
+    assert any(row[-1] for row in expected) and any(row[-2] for row in expected)
+    assert_rows(route_reports.road_closure_impact(spark, data_dir), expected)
 
 
 def test_a_refreshed_matrix_equals_a_rebuilt_one(spark, tmp_path):
@@ -114,16 +198,16 @@ def test_a_refreshed_matrix_equals_a_rebuilt_one(spark, tmp_path):
 def street_graph(size, edges):
     exits = [[{"dst": dst, "length_mm": length} for src, dst, length in edges if src == node] for node in range(size)]
     kind = pa.list_(pa.struct([("dst", pa.int64()), ("length_mm", pa.int64())]))
-    return paths.StreetGraph(
-        pa.table({"node_id": range(size), "lat": [0.0] * size, "lng": [0.0] * size, "exits": pa.array(exits, kind)})
-    )
+    columns = [pa.array(range(size)), np.zeros(size), np.zeros(size), pa.array(exits, kind)]
+    return paths.StreetGraph(pa.StructArray.from_arrays(columns, ["node_id", "lat", "lng", "exits"]))
 
 
 @given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 5), st.integers(0, 2)), max_size=14))
 def test_paths_are_shortest_then_fewest_edges_then_lowest_nodes(edges):
     streets, inside = street_graph(5, edges), [edge for edge in edges if edge[1] < 5]
-    for origin, costs in enumerate(streets.costs_from(np.arange(5))):
-        assert streets.lengths_mm(costs).to_pylist() == list(map(cheapest_costs(inside, origin).get, range(5)))
+    for origin in range(5):
+        lengths = streets.lengths_mm(np.array([origin]), np.arange(5)).to_pylist()
+        assert lengths == list(map(cheapest_costs(inside, origin).get, range(5)))
         walks = [(0, 1, [origin])]
         for length, size, back in walks:
             walks += [
@@ -133,16 +217,11 @@ def test_paths_are_shortest_then_fewest_edges_then_lowest_nodes(edges):
             ]
         for target in range(5):
             best = min((walk for walk in walks if walk[2][0] == target), default=(0, 0, []))
-            assert streets.path(costs, target) == best[2][::-1]
+            assert streets.drive(origin, target) == (lengths[target], best[2][::-1])
 
 
 def test_a_large_graph_is_searched_a_few_origins_at_a_time(monkeypatch):
     streets, origins = street_graph(5, [(node, (node + 1) % 5, node) for node in range(5)]), np.arange(5)
-    at_once = list(streets.costs_from(origins))
+    at_once = streets.lengths_mm(origins, origins)
     monkeypatch.setattr(paths, "_LABELS_AT_ONCE", 3)
-    assert np.array_equal(list(streets.costs_from(origins)), at_once)
-
-
-def test_lengths_beyond_exact_addition_fail_loudly():
-    with pytest.raises(OverflowError):
-        street_graph(2, [(0, 1, 2**62)])
+    assert streets.lengths_mm(origins, origins) == at_once

@@ -1,14 +1,9 @@
 import math
-import struct
 from collections import Counter
 from datetime import date
 from itertools import combinations, permutations, product
 
-import numpy as np
 import pytest
-import xxhash
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from routeledger.functions.draws import Draws
@@ -16,7 +11,6 @@ from routeledger.functions.geo import great_circle_m, parse_dms, z_order
 from routeledger.functions.permutations import order_crossover, reverse_stretch, swap_entries
 from routeledger.functions.text import iso_date, lot_key, name_key
 from routeledger.functions.units import millimetres, rounded_kilometres, rounded_metres
-from routeledger.kernels.evolution import extend_key
 from tests import brute_force
 
 A, B = [1, 2, 3, 4, 5, 6, 7, 8], [2, 4, 6, 8, 7, 5, 3, 1]
@@ -124,8 +118,3 @@ def test_draws_are_uniform(spark, draw, outcomes):
     assert set(counts) == set(outcomes)
     expected = 12_000 / len(counts)
     assert all(abs(count - expected) < 5 * math.sqrt(expected) for count in counts.values())
-
-
-@given(st.integers(0, 2**64 - 1), st.integers(-(2**63), 2**63 - 1))
-def test_keys_in_tasks_are_standard_xxh64(key, part):
-    assert extend_key(np.array([key], np.uint64), part)[0] == xxhash.xxh64_intdigest(struct.pack("<q", part), key)

@@ -81,13 +81,17 @@ def test_results_do_not_depend_on_row_order_or_partitioning(spark, odd_data, tmp
 def test_searches_in_rows_and_in_tables_agree(spark, odd_data, params):
     routes = materialize(search_logs.read_routes(spark, odd_data))
     in_rows = optimize_routes(routes, [params], save_every=3)
-    in_tables = resume_searches(
-        materialize(score_routes(sample_routes(routes, params), routes)), routes, params, row_candidates=1
-    )
-    assert rows_of(in_tables.solutions.select(*in_rows.solutions.columns)) == rows_of(in_rows.solutions)
-    assert_rows(
-        in_tables.history, rows_of(in_rows.history.join(routes.where("size(vias) >= 2"), "route_id", "left_semi"))
-    )
+    in_tables = optimize_routes(routes, [params], row_values=1)
+    assert rows_of(in_tables.solutions) == rows_of(in_rows.solutions)
+    assert_rows(in_tables.history, rows_of(in_rows.history))
+
+
+def test_resuming_a_first_generation_gives_the_whole_search_wherever_it_is_bred(spark, odd_data):
+    routes, params = materialize(search_logs.read_routes(spark, odd_data)), SearchParams(population=8, generations=3)
+    logged = materialize(score_routes(sample_routes(routes, params), routes))
+    assert routes.selectExpr("min(size(stop_ids)) <= 7 AND max(size(stop_ids)) > 7").first()[0]
+    whole, resumed = optimize_routes(routes, [params]), resume_searches(logged, routes, params, row_values=8 * 7)
+    assert rows_of(resumed.solutions.select(*whole.solutions.columns)) == rows_of(whole.solutions)
 
 
 @pytest.mark.parametrize("data", ["sample_data", "odd_data"])

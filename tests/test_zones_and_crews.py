@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from routeledger.kernels.tours import exchange, path_length
-from routeledger.operators.routing.zones import cluster_zones
+from routeledger.operators.routing import zones as zoning
 from routeledger.plans import stops, stops_sql
 from routeledger.plans.search import rebalance_stops_between_routes
 from tests.brute_force import great_circle_m, read_routes, vias
@@ -62,25 +62,33 @@ def test_an_area_too_large_for_one_task_is_zoned_as_well(spark):
     }
     schema = "route_id bigint, stop_id int, area_id bigint, lat double, lng double"
     table = spark.createDataFrame([(*stop, area, *at) for stop, (area, at) in points.items()], schema)
-    assert_compact_zones(cluster_zones(table, block_zones=12).collect(), points)
+    assert_compact_zones(zoning.cluster_zones(table, block_zones=12).collect(), points)
 
 
-def test_two_trucks_trade_the_points_at_each_others_depot(spark, tmp_path):
+def test_zones_that_do_not_settle_fail_the_job(spark, small_data, monkeypatch):
+    monkeypatch.setattr(zoning, "_MAX_PASSES", 1)
+    monkeypatch.setattr(zoning, "_SLACK_M", -1.0)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        stops.cluster_stop_zones(spark, small_data)
+
+
+@pytest.mark.parametrize(
+    ("shift", "idle_trucks", "squad_stops"), [(0, 0, 500), (0.017, 0, 1), (0, 7, 500), (0.017, 7, 9)]
+)
+def test_two_trucks_trade_the_points_at_each_others_depot(spark, tmp_path, shift, idle_trucks, squad_stops):
     def at(node):
-        return 0.01, 0.001 + node / 1000
+        return 0.01, 0.001 + shift + node / 1000
 
     street = [
         (1, a, b, 0, *at(a), *at(b), 100.0, "residential") for a in range(20) for b in range(20) if abs(a - b) == 1
     ]
-    nodes = {1: [0, 1, 17, 2, 0], 2: [19, 18, 3, 16, 19]}
+    nodes = {1: [0, 1, 17, 2, 0], 2: [19, 18, 3, 16, 19]} | dict.fromkeys(range(3, 3 + idle_trucks), (10, 10))
     route_stops = [(route, stop, 1, None, *at(node)) for route in nodes for stop, node in enumerate(nodes[route])]
-    west, east = sorted(
-        rebalance_stops_between_routes(
-            spark, write_feeds(tmp_path, route_stops=route_stops, road_edges=street)
-        ).collect()
-    )
+    data_dir = write_feeds(tmp_path, route_stops=route_stops, road_edges=street)
+    west, east, *idle = sorted(rebalance_stops_between_routes(spark, data_dir, squad_stops).collect())
     assert sorted(west.visits) == [(1, 1), (1, 3), (2, 2)] and sorted(east.visits) == [(1, 2), (2, 1), (2, 3)]
     assert west[3:] == (3, 3, 1, 3400, 3400, 600) and east[3:] == (3, 3, 1, 3200, 3200, 600)
+    assert [truck.rebalanced_m for truck in idle] == [0] * idle_trucks
 
 
 def test_rebalancing_serves_every_point_once_and_never_adds_driving(spark, odd_data):
@@ -91,8 +99,8 @@ def test_rebalancing_serves_every_point_once_and_never_adds_driving(spark, odd_d
         == sorted((route, via) for route in routes for via in vias(routes[route]))
     )
     assert any(row.vias_taken_over for row in rows)
-    for crew_id in {row.crew_id for row in rows}:
-        listed, reordered, rebalanced = np.array([row[-3:] for row in rows if row.crew_id == crew_id]).T
+    for area_id in {row.area_id for row in rows}:
+        listed, reordered, rebalanced = np.array([row[-3:] for row in rows if row.area_id == area_id]).T
         assert (
             (reordered <= listed).all() and rebalanced.max() <= reordered.max() and rebalanced.sum() <= reordered.sum()
         )
