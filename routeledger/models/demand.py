@@ -1,23 +1,31 @@
 """Forecasting each SKU's monthly order quantity.
 
-The forecast starts from the SKU's monthly mean over the last year. It moves towards the same season of that year
-as far as the SKU is ordered often enough for seasons to show. Most SKUs are ordered in a few large lumps, so their
-typical month lies below their mean; the forecast is lowered by that gap, which is what keeps absolute errors small.
+The forecast starts from the SKU's monthly mean over all months since its first order, recent ones weighing more. It
+moves towards the same season of earlier years as far as the SKU is ordered often enough for seasons to show. Most SKUs
+are ordered in a few large lumps, so their typical month lies below their mean. As far as its months really vary, the
+forecast is lowered by that gap, which is what keeps absolute errors small.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeledger.operators.purchasing.orders import live_orders
 from routeledger.operators.rows import once
 
-# With this many order lines in a year, a SKU's season and its yearly mean weigh the same.
+# With this many recent order lines, a SKU's season and its mean weigh the same.
 _SEASON_LINES = 60
 
+# A month weighs half as much as the one this many months after it.
+_HALF_LIFE_MONTHS = 12
+
+# A SKU's first month has an order by definition and so says little about the next. It counts this much, and so does the
+# empty month before it.
+_FIRST_MONTH_WEIGHT = 0.05
+
 
 def monthly_demand(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each SKU's `units` and `line_count` by month, with the sums of the squared and cubed line sizes."""
@@ -41,26 +49,39 @@ def forecast(demand: DataFrame, first_month: date, months: int) -> DataFrame:
     """`forecast_units` for `months` from `first_month` on, from earlier demand only, beside the `actual_units`."""
     if first_month.day != 1:
         raise ValueError("first_month must be the first day of a month")
-    offset = F.months_between("month_start", F.lit(first_month)).cast("int")
-    in_last_year = offset.between(-12, -1)
+    offset, first = F.col("offset"), F.col("first")
+    demand = demand.withColumn("offset", F.months_between("month_start", F.lit(first_month)).cast("int"))
+    demand = demand.withColumn("first", F.min(offset).over(Window.partitionBy("sku_id"))).where(first < 0)
+
+    def weight(month: Column, ahead: int | None) -> Column:
+        counts = (month < 0) if ahead is None else (month < 0) & (F.pmod(month - ahead + 1, F.lit(12)) <= 2)
+        recency = F.pow(2.0, (month + 1) / _HALF_LIFE_MONTHS)
+        return F.when(~counts, 0.0).when(month <= first, recency * _FIRST_MONTH_WEIGHT).otherwise(recency)
 
-    def total(column: str, condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col(column)).otherwise(0))
+    def total(values: Column, ahead: int | None = None) -> Column:
+        return F.sum(values * weight(offset, ahead))
 
-    level, line_count = total("units", in_last_year) / 12, total("line_count", in_last_year)
-    # For a sum of randomly arriving lines, the median lies about this far below the mean.
-    lumpiness = F.coalesce(F.try_divide(total("cubes", in_last_year), 6 * total("squares", in_last_year)), F.lit(0.0))
+    def mean(values: Column, ahead: int | None = None) -> Column:
+        """Over the SKU's months, those without orders included; with `ahead`, over that month's season only."""
+        weights = F.aggregate(
+            F.sequence(first - 1, F.lit(-1)), F.lit(0.0), lambda so_far, at: so_far + weight(at, ahead)
+        )
+        return F.try_divide(total(values, ahead), weights)
+
+    units, squares = F.col("units").cast("double"), F.col("squares")
+    level, line_count = mean(units), total(F.col("line_count"))
+    # If lines arrived at random, months would vary by the mean of `squares`, and the median would be this much lower.
+    randomness = F.least(F.try_divide(mean(units * units) - level * level, mean(squares)) * 2, F.lit(1.0))
+    lumpiness = F.coalesce(F.try_divide(total(F.col("cubes")), 6 * total(squares)) * randomness, F.lit(0.0))
 
     def month(ahead: int) -> Column:
-        season = total("units", in_last_year & (F.pmod(offset - ahead + 1, F.lit(12)) <= 2)) / 3
+        season = F.coalesce(mean(units, ahead), level)
         expected = level + (season - level) * line_count / (line_count + _SEASON_LINES)
         return F.struct(
             F.add_months(F.lit(first_month), ahead).alias("month_start"),
-            total("units", offset == ahead).alias("actual_units"),
+            F.sum(F.when(offset == ahead, F.col("units")).otherwise(0)).alias("actual_units"),
             F.greatest(expected - lumpiness, F.lit(0.0)).alias("forecast_units"),
         )
 
-    skus = demand.groupBy("sku_id").agg(
-        F.bool_or(offset < 0).alias("is_known"), F.array(*map(month, range(months))).alias("months")
-    )
-    return skus.where("is_known").select("sku_id", F.inline("months"))
+    skus = demand.groupBy("sku_id", first).agg(F.array(*map(month, range(months))).alias("months"))
+    return skus.select("sku_id", F.inline("months"))

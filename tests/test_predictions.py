@@ -1,6 +1,6 @@
 """Each model beats a simple rule on held-out data, and never sees that data."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -95,6 +95,16 @@ def test_learned_distances_beat_the_straight_line(spark, sample_data):
     )
 
 
+def test_held_out_routes_do_not_reach_the_distance_model(spark, odd_data, tmp_path):
+    def change(stop):
+        return {"lat": None} if stop["route_id"] % 5 == 0 else {}
+
+    before = predictions.learn_road_distance(spark, odd_data)
+    after = predictions.learn_road_distance(spark, altered(odd_data, tmp_path, "route_stops", change))
+    assert not before.where("fold = 'test'").isEmpty()
+    assert_rows(after, rows_of(before.where("route_id % 5 != 0")))
+
+
 def test_lateness_is_ranked_better_than_by_the_vendors_record_alone(spark, sample_data):
     orders = matched(predictions.predict_late_orders(spark, sample_data), run_sql(LATE_ORDERS, sample_data), "order_id")
     assert (orders.is_late == orders.was_late).all() and orders.late_probability.between(0, 1).all()
@@ -122,6 +132,15 @@ def test_the_forecast_beats_repeating_the_last_month(spark, sample_data):
     assert error <= 0.85 * (months.march_units - months.true_units).abs().mean() and error < months.true_units.mean()
 
 
+def test_young_and_old_skus_are_forecast_from_their_whole_history(spark, tmp_path):
+    orders = [{"order_id": ago, "issued_on": date(2026, 4, 15) - timedelta(30.4 * ago)} for ago in range(1, 22)]
+    monthly_units = {1: [100] * 3, 2: [100] * 21, 3: [100] * 12 + [200] * 9}
+    lines = [(100 * sku + ago, ago, sku, units) for sku in (1, 2, 3) for ago, units in enumerate(monthly_units[sku], 1)]
+    data_dir = write_feeds(tmp_path, purchase_orders=orders, order_lines=lines)
+    forecasts = [row.forecast_units for row in sorted(predictions.forecast_sku_demand(spark, data_dir).collect())]
+    assert all(90 <= units <= 100 for units in forecasts[:6]) and all(units > 100 for units in forecasts[6:])
+
+
 def test_later_orders_do_not_change_a_forecast(spark, odd_data, tmp_path):
     def change(order):
         return {"status": "Anulada"} if (order["issued_on"] or date.min) >= date(2026, 4, 1) else {}
