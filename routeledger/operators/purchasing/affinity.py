@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeledger.operators.numbering import cut_into_spans, running_sums
@@ -27,8 +27,8 @@ MIN_CONFIDENCE = Decimal("0.3")
 # An order with more SKUs than this is looked into rather than unfolded into pairs.
 LARGE_BASKET = 300
 
-# How many of their rarest SKUs two vendors must be seen to share before their ranges are compared in full.
-_EARLY_MATCHES = 2
+# The most ranges that one task is given to look up under one SKU.
+_LANE_RANGES = 256
 
 _RAREST_FIRST = ["sellers", "sku_id"]
 
@@ -41,36 +41,25 @@ def similar_vendors(
 ) -> DataFrame:
     """The pairs of vendors whose ranges have at least the given Jaccard similarity.
 
-    With each range sorted from its rarest SKU, similar ranges must meet near their beginnings (Xiao, Wang, Lin and
-    Yu, 2008). The SKUs that nearly everyone sells come last and are never joined on.
+    Vendors with equal ranges are searched as one. With each range sorted from its rarest SKU, similar ranges must meet
+    near their beginnings, and in the smaller range within its first third or so (Xiao, Wang, Lin and Yu, 2008). Only
+    those SKUs are indexed, and one that is still frequent there is split into lanes.
     """
-    threshold, sizes = F.lit(Decimal(str(min_similarity))), F.col("size_a") + F.col("size_b")
-
-    def is_enough(shared: Column) -> Column:
-        return shared >= threshold * (sizes - shared)
-
     sold = lines.join(live_orders(orders, "vendor_id"), "order_id").select("vendor_id", "sku_id").dropna().distinct()
-    sellers = sold.groupBy("sku_id").agg(F.count("*").alias("sellers"))
-    ranges = cut_into_spans(join_back(sold, sellers, "sku_id"), ["vendor_id", *_RAREST_FIRST])
-
-    rarest = _rank_skus(ranges).where((F.col("size") >= min_range) & (F.col("most") >= threshold * F.col("size")))
-    a, b = (rarest.toDF(f"vendor_{side}", "sku_id", f"size_{side}", f"most_{side}") for side in "ab")
-    pair, shared = ["vendor_a", "vendor_b", "size_a", "size_b"], F.col("shared_skus")
-    likely_pairs = (
-        a.join(b, "sku_id")
-        .where((F.col("vendor_a") < F.col("vendor_b")) & is_enough(F.least("most_a", "most_b", "size_a", "size_b")))
-        .groupBy(*pair)
-        .count()
-        .where((F.col("count") >= _EARLY_MATCHES) | is_enough(F.col("count")))
-    )
-    return (
-        likely_pairs.join(ranges.select(F.col("vendor_id").alias("vendor_a"), "sku_id"), "vendor_a")
-        .join(ranges.select(F.col("vendor_id").alias("vendor_b"), "sku_id"), ["sku_id", "vendor_b"], "left_semi")
-        .groupBy(*pair)
-        .agg(F.count("*").alias("shared_skus"))
-        .where(is_enough(shared))
-        .select("vendor_a", "vendor_b", shared, (shared / (sizes - shared)).alias("similarity"))
-    )
+    sold = materialize(sold)
+    hashes = (F.bit_xor(F.xxhash64("sku_id", F.lit(seed))) for seed in (0, 1))
+    vendors = sold.groupBy("vendor_id").agg(F.count("*").alias("size"), F.struct(*hashes).alias("digest"))
+    vendors = vendors.where(F.col("size") >= min_range)
+    firsts = vendors.groupBy("digest", "size").agg(F.min("vendor_id").alias("range"))
+    members = materialize(join_back(vendors, firsts, ["digest", "size"]).select("range", "size", "vendor_id"))
+    skus = sold.join(members.where(F.col("range") == F.col("vendor_id")), "vendor_id").drop("vendor_id")
+
+    equal = members.selectExpr("range AS range_a", "range AS range_b", "size AS shared_skus", "1D AS similarity")
+    pairs = _similar_ranges(skus, F.lit(Decimal(str(min_similarity)))).unionByName(equal.distinct())
+    for side in "ab":
+        pairs = pairs.join(members.toDF(f"range_{side}", f"size_{side}", side), f"range_{side}")
+    ends = F.least("a", "b").alias("vendor_a"), F.greatest("a", "b").alias("vendor_b")
+    return pairs.where("range_a != range_b OR a < b").select(*ends, "shared_skus", "similarity")
 
 
 def skus_ordered_together(
@@ -106,12 +95,42 @@ def skus_ordered_together(
     return rules.where(together >= needed).select("sku_id", "with_sku_id", together, confidence, lift)
 
 
-def _rank_skus(ranges: DataFrame) -> DataFrame:
-    """Each vendor's SKUs with the `size` of its range, and the `most` it can share if this is an early match."""
-    ranked = running_sums(ranges, ["vendor_id"], _RAREST_FIRST, skus=F.lit(1))
-    size = F.col("skus_total")
-    return ranked.select(
-        "vendor_id", "sku_id", size.alias("size"), (size - F.col("skus") + _EARLY_MATCHES).alias("most")
+def _similar_ranges(skus: DataFrame, threshold: Column) -> DataFrame:
+    """The pairs of different ranges that reach the threshold, from the `range`, `size` and `sku_id` of all."""
+    sizes, shared = F.col("size_a") + F.col("size_b"), F.col("shared_skus")
+
+    def is_enough(count: Column, both_sizes: Column) -> Column:
+        return count >= threshold * (both_sizes - count)
+
+    sellers = skus.groupBy("sku_id").agg(F.count("*").alias("sellers"))
+    ranges = cut_into_spans(join_back(skus, sellers, "sku_id"), ["range", *_RAREST_FIRST])
+    # If a SKU is the first that two ranges share, they share at `most` this many.
+    size, most = F.col("size"), F.col("most")
+    ranked = running_sums(ranges, ["range"], _RAREST_FIRST, place=F.lit(1)).withColumn(
+        "most", size - F.col("place") + 1
+    )
+    early = materialize(ranked.where(most >= threshold * size).select("sku_id", "range", "size", "most"))
+    index = early.where(is_enough(most, 2 * size))
+    lanes = index.groupBy("sku_id").agg(F.ceil(F.count("*") / _LANE_RANGES).alias("lanes"))
+    a = join_back(index, lanes, "sku_id").select(*early.columns, F.pmod(F.xxhash64("range"), "lanes"))
+    b = join_back(early, lanes, "sku_id").select(*early.columns, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    a, b = (
+        rows.toDF("sku_id", f"range_{side}", f"size_{side}", f"most_{side}", "lane")
+        for rows, side in ((a, "a"), (b, "b"))
+    )
+
+    pair = ["range_a", "range_b", "size_a", "size_b"]
+    met = a.join(b, ["sku_id", "lane"]).where("size_a < size_b OR (size_a = size_b AND range_a < range_b)")
+    return (
+        met.where(is_enough(F.least("most_a", "most_b"), sizes))
+        .select(*pair)
+        .distinct()
+        .join(ranges.select(F.col("range").alias("range_a"), "sku_id"), "range_a")
+        .join(ranges.select(F.col("range").alias("range_b"), "sku_id"), ["sku_id", "range_b"], "left_semi")
+        .groupBy(*pair)
+        .agg(F.count("*").alias("shared_skus"))
+        .where(is_enough(shared, sizes))
+        .select("range_a", "range_b", shared, (shared / (sizes - shared)).alias("similarity"))
     )
 
 
@@ -129,9 +148,10 @@ def _count_partners(anchors: DataFrame, items: DataFrame) -> DataFrame:
 
 def _count_around(items: DataFrame, large_baskets: DataFrame, min_together: int) -> DataFrame:
     """The full counts of all pairs that could make a rule, without unfolding each SKU's largest baskets."""
-    place = F.row_number().over(Window.partitionBy("sku_id").orderBy(F.desc("size"), "order_id"))
+    largest_first = [F.desc("size"), "order_id"]
     allowance = F.greatest(F.lit(min_together - 1), F.floor(F.col("needed") / 2))
-    in_large = join_back(items, large_baskets, "order_id").withColumn("place", place)
+    spans = cut_into_spans(join_back(items, large_baskets, "order_id"), ["sku_id", *largest_first])
+    in_large = running_sums(spans, ["sku_id"], largest_first, place=F.lit(1))
     skipped = materialize(in_large.where(F.col("place") <= allowance).select("order_id", "sku_id"))
     hopeful = materialize(
         _count_partners(items.join(skipped, ["order_id", "sku_id"], "left_anti"), items)

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeledger.functions.text import name_key
-from routeledger.operators.graphs.blocks import TASK_EDGES
-from routeledger.operators.graphs.components import COMPONENT, component_sizes, weak_components
+from routeledger.operators.graphs.linking import linked_groups
 from routeledger.operators.numbering import assign_ids, highest_id
 from routeledger.operators.purchasing.checks import VALUE_KINDS, row_rules
 from routeledger.operators.purchasing.orders import live_orders, with_delivered
@@ -70,7 +69,7 @@ def vendor_changes(stored: DataFrame, registrations: DataFrame, as_of: date) ->
     )
 
 
-def duplicate_vendors(vendors: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def duplicate_vendors(vendors: DataFrame) -> DataFrame:
     """Group the vendors that chains of equal tax ids or nearly equal names join.
 
     Vendors are never compared in pairs. Each is linked to the lowest vendor that shares one of its marks.
@@ -78,15 +77,13 @@ def duplicate_vendors(vendors: DataFrame, task_edges: int = TASK_EDGES) -> DataF
     marks = _marks(vendors)
     shared = marks.groupBy("mark").agg(F.min("vendor_id").alias("dst"), F.max("vendor_id").alias("highest"))
     linked = join_back(marks, shared.where(F.col("dst") < F.col("highest")), "mark")
-    links = materialize(
-        linked.select(F.lit(0).cast("long").alias("graph"), F.col("vendor_id").alias("src"), "dst").distinct()
-    )
-    members = materialize(weak_components(links, task_edges))
-    groups = join_back(members, component_sizes(members), COMPONENT).withColumnRenamed("node", "vendor_id")
-    return vendors.join(groups, "vendor_id", "left").select(
+    members = materialize(linked_groups(linked.select(F.col("vendor_id").alias("src"), "dst")))
+    groups = members.groupBy("group").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
+    grouped = join_back(members, groups, "group").withColumnRenamed("node", "vendor_id")
+    return vendors.join(grouped, "vendor_id", "left").select(
         "vendor_id",
-        F.coalesce("component", "vendor_id").alias("group_id"),
-        F.coalesce("component_size", F.lit(1)).alias("group_size"),
+        F.coalesce("lowest", "vendor_id").alias("group_id"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
     )
 
 

@@ -18,6 +18,9 @@ from routeledger.streaming.runner import drain, upsert
 # A receipt is matched with its order up to this many days after the order was issued.
 MAX_LEAD_DAYS = 90
 
+# Receipts wait in this many lanes, and every order in all of them, so one order's receipts spread over the state.
+_LANES = 8
+
 
 def order_intake(orders: DataFrame, vendors: DataFrame, users: DataFrame, out: Output) -> DataFrame:
     """Append each new order to `accepted_orders`, or to `rejected_orders` with its `faults`."""
@@ -100,9 +103,11 @@ def order_deliveries(
     arrived = receipts.select("receipt_id", "order_id", received_on().alias("received_on")).dropna()
     lead_days = F.datediff("received_on", "issued_on")
     is_late = F.col("received_on") > F.col("expected_on")
+    all_lanes = F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1)))
     matches = (
         arrived.dropDuplicates(["receipt_id"])
-        .join(placed.dropDuplicates(["order_id"]), "order_id")
+        .withColumn("lane", F.pmod(F.hash("receipt_id"), F.lit(_LANES)))
+        .join(placed.dropDuplicates(["order_id"]).withColumn("lane", all_lanes), ["order_id", "lane"])
         .where(lead_days.between(0, max_lead_days))
         .select("receipt_id", "order_id", "vendor_id", lead_days.alias("lead_days"), is_late.alias("is_late"))
     )

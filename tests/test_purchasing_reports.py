@@ -2,15 +2,16 @@
 
 import math
 from decimal import Decimal
+from itertools import combinations
 from random import Random
 
 import pytest
 
-from routeledger.operators.purchasing import affinity, vendors, views
+from routeledger.operators.purchasing import affinity, views
 from routeledger.plans import purchasing_reports, purchasing_reports_sql, search_logs
 from routeledger.plans.purchasing_reports_sql import DISTINCT_FEEDS
-from routeledger.sources.feeds import read_feed, read_feeds
-from tests.support import assert_matches_sql, rows_of, run_sql, write_feeds
+from routeledger.sources.feeds import read_feeds
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, write_feeds
 
 
 @pytest.fixture(params=["sample_data", "odd_data"])
@@ -108,6 +109,19 @@ def test_a_catalog_is_joined_from_separate_master_tables(spark):
     assert rows_of(catalog) == [(1, 2, "Salve", 3, "Brand", "Box", 12, None)]
 
 
-def test_vendor_groups_too_large_for_one_task(spark, odd_data):
-    groups = vendors.duplicate_vendors(read_feed(spark, odd_data, "vendor_master"), task_edges=4)
-    assert_matches_sql(groups, purchasing_reports_sql.DUPLICATE_VENDORS, odd_data)
+def test_popular_skus_and_equal_ranges_among_thousands_of_vendors(spark, tmp_path):
+    unlike = [{1, 2, 3, 10 + 2 * vendor, 11 + 2 * vendor} for vendor in range(20_000)]
+    equal, alike = [{1, 2, 3, 4, 5}] * 300, [{6, 7, 8, 9, -vendor} for vendor in range(600)]
+    found = purchasing_reports.approx_similar_vendors(spark, feeds_with_baskets(tmp_path, equal + alike + unlike))
+    expected = [(*pair, 5, 1.0) for pair in combinations(range(300), 2)]
+    assert_rows(found, expected + [(*pair, 4, 4 / 6) for pair in combinations(range(300, 900), 2)])
+
+
+def test_a_tax_id_that_a_third_of_the_vendors_share_and_a_long_chain_of_names(spark, tmp_path):
+    # The names and tax ids are made up. Each name of the chain differs from the next in one letter.
+    crowd = [(vendor, "00000000001", None) for vendor in range(1000)]
+    chain = [(1000 + step, None, "a" * step + "b" * (140 - step)) for step in range(140)]
+    single = [(vendor, str(vendor), None) for vendor in range(2000, 3860)]
+    groups = purchasing_reports.duplicate_vendors(spark, write_feeds(tmp_path, vendor_master=crowd + chain + single))
+    expected = [(row[0], group[0][0], len(group)) for group in (crowd, chain) for row in group]
+    assert_rows(groups, expected + [(row[0], row[0], 1) for row in single])
