@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 
@@ -14,22 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from routeledger.llm.expressions import with_fields
+
 # Steps need many times a text's size for their arrays. A slice is larger than this by at most one text.
 SLICE_BYTES = 2**20
 
 Step = Callable[[pa.Array], Mapping[str, object]]
 
 
-def text_of(name: str) -> Column:
-    """A text column with nulls as empty texts and broken UTF-8 as U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
-
-
-def unused_name() -> str:
-    """A name for a working column that no column of the caller has."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def avoid_huge_pages() -> None:
     """Keep NumPy in this worker from asking for huge pages, as NUMPY_MADVISE_HUGEPAGE=0 would.
 
@@ -53,16 +44,6 @@ def _sizes(values: pa.Array) -> np.ndarray:
     return measure(values).fill_null(0).to_numpy().astype(np.int64) + 1
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a costly struct as columns.
-
-    It goes through a generator, because the optimizer would copy a plain projection into every filter on a field.
-    """
-    name = unused_name()
-    rows = rows.select("*", F.explode(F.array(struct)).alias(name))
-    return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
-
-
 def annotate(rows: DataFrame, source: Column, fields: str, step: Step, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Add the `fields` that `step` computes from slices of `source`."""
     schema = StructType.fromDDL(fields)

@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeledger.llm.batches import annotate, text_of, unused_name
+from routeledger.llm.batches import annotate
 from routeledger.llm.bm25 import Index, impacts
+from routeledger.llm.expressions import text_of, unused_name
 from routeledger.llm.words import ALPHANUMERIC, shingles, split_words
 from routeledger.sources.scratch import materialize
 

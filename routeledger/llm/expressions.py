@@ -1,15 +1,36 @@
-"""Building blocks for operators that stay inside Spark's own functions."""
+"""Building blocks that use nothing but Spark's own functions."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _CHUNK = 256
 
 
+def text_of(name: str) -> Column:
+    """A text column with nulls as empty texts and broken UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
+
+
+def unused_name() -> str:
+    """A name for a working column that no column of the caller has."""
+    return f"_{uuid.uuid4().hex}"
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns.
+
+    It goes through a generator, because the optimizer would copy a plain projection into every filter on a field.
+    """
+    name = unused_name()
+    rows = rows.select("*", F.explode(F.array(struct)).alias(name))
+    return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once however often, and in however many lambdas, it is read."""
     return F.get(F.transform(F.array(value), use), 0)

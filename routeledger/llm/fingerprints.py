@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeledger.llm.batches import annotate, as_lists, text_of
+from routeledger.llm.batches import annotate, as_lists
+from routeledger.llm.expressions import text_of
 from routeledger.llm.words import shingles, split_words
 from routeledger.operators.rows import join_back
 

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeledger.llm.backoff import END, Automaton, Ngrams, Smoothing
-from routeledger.llm.batches import as_lists, avoid_huge_pages, ranges, slices, text_of
+from routeledger.llm.batches import as_lists, avoid_huge_pages, ranges, slices
+from routeledger.llm.expressions import text_of
 from routeledger.llm.words import raw_bytes, split_words
 from routeledger.session import fixed_task_count
 from routeledger.sources.scratch import materialize, materialize_and_release

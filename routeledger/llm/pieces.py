@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from routeledger.llm.batches import annotate, as_lists, ranges, text_of
+from routeledger.llm.batches import annotate, as_lists, ranges
+from routeledger.llm.expressions import text_of
 from routeledger.llm.lattice import (
     CODE_POINTS,
     TOKENIZER_SLICE_BYTES,

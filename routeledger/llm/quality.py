@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeledger.llm.batches import annotate, avoid_huge_pages, slices, text_of, unused_name
+from routeledger.llm.batches import annotate, avoid_huge_pages, slices
+from routeledger.llm.expressions import text_of, unused_name
 from routeledger.llm.words import WORDS_AND_MARKS, chain_hashes, split_words
 from routeledger.operators.numbering import assign_ids
 from routeledger.sources.scratch import materialize

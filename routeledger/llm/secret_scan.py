@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeledger.llm import randomness
-from routeledger.llm.batches import unused_name, with_fields
-from routeledger.llm.expressions import let, running
+from routeledger.llm.expressions import let, running, unused_name, with_fields
 
 
 class Pattern(NamedTuple):

@@ -15,7 +15,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeledger.llm.batches import annotate, text_of, unused_name
+from routeledger.llm.batches import annotate
+from routeledger.llm.expressions import text_of, unused_name
 from routeledger.llm.hamming import close_links
 from routeledger.llm.words import raw_bytes, shingles, split_words
 from routeledger.operators.graphs.linking import linked_groups

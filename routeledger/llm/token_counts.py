@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from routeledger.llm.batches import annotate, as_lists, ranges, text_of
+from routeledger.llm.batches import annotate, as_lists, ranges
+from routeledger.llm.expressions import text_of
 from routeledger.llm.lattice import (
     CODE_POINTS,
     TOKENIZER_SLICE_BYTES,

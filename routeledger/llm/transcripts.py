@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeledger.llm.batches import annotate, text_of
+from routeledger.llm.batches import annotate
+from routeledger.llm.expressions import text_of
 
 ROLES = ("system", "user", "assistant")
 

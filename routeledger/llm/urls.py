@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeledger.llm.batches import unused_name
+from routeledger.llm.expressions import unused_name
 from routeledger.operators.rows import join_back
 from routeledger.sources.scratch import materialize
 
