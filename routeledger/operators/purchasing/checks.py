@@ -15,10 +15,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeledger import clock
 from routeledger.functions.text import iso_date
-from routeledger.operators.purchasing.schema import AS_OF, Field, TableSpec
+from routeledger.operators.purchasing.schema import Field, TableSpec
 from routeledger.operators.rows import join_back, once, union_all
 from routeledger.sources.schemas import RESENT_FEEDS
+from routeledger.sources.scratch import materialize
 
 FORM_KINDS = ("not_null", "type")
 VALUE_KINDS = ("length", "domain", "range", "date_order")
@@ -46,7 +48,9 @@ def row_rules(rows: DataFrame, spec: TableSpec, kinds: Collection[str] = ROW_KIN
     return rules
 
 
-def check_rows(rows: DataFrame, spec: TableSpec, kinds: Collection[str] = ROW_KINDS, as_of: date = AS_OF) -> DataFrame:
+def check_rows(
+    rows: DataFrame, spec: TableSpec, kinds: Collection[str] = ROW_KINDS, as_of: date | None = None
+) -> DataFrame:
     """The violations of rules that concern one row alone. A resent row is reported again.
 
     Presence and type are tested on the values as given, and the other rules on the values in their declared types.
@@ -55,11 +59,22 @@ def check_rows(rows: DataFrame, spec: TableSpec, kinds: Collection[str] = ROW_KI
     if rules := row_rules(rows, spec, set(kinds) & set(FORM_KINDS)):
         found.append(_breaking(rows, spec, rules))
     if rules := row_rules(rows, spec, set(kinds) - set(FORM_KINDS)):
-        typed = rows.withColumns({**_conversions(rows, spec), "as_of": F.lit(as_of.isoformat()).cast("date")})
+        typed = rows.withColumns({**_conversions(rows, spec), "as_of": day_of(as_of or clock.today())})
         found.append(_breaking(typed, spec, rules))
     return union_all(found) if found else _violations(rows.limit(0), spec, F.lit(""), F.lit(""))
 
 
+def with_broken_rules(feed: DataFrame, spec: TableSpec, as_of: Column) -> DataFrame:
+    """Add the `broken_rules` among those that concern one row alone, for rows in the types of a feed."""
+    labels = F.concat_ws(" ", *(F.when(rule.is_broken, rule.label) for rule in row_rules(feed, spec)))
+    listed = F.array_remove(F.split(labels, " "), "")
+    return feed.withColumn("as_of", as_of).withColumn("broken_rules", listed).drop("as_of")
+
+
+def day_of(moment: date) -> Column:
+    return F.lit(moment.isoformat()).cast("date")
+
+
 def with_declared_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Convert the table's columns to their declared types; null where a value does not fit. Text is left as it is."""
     return rows.withColumns(_conversions(rows, spec))
@@ -87,16 +102,36 @@ def check_primary_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def check_unique_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Every row that shares its unique key, with the number of `copies` and the `first_id` among them.
+    """Every row that shares its unique key with a row of another id. A key with a null part is never shared."""
+    keys = rows.select(spec.id, *spec.unique).dropna()
+    sharing = join_back(keys, shared_keys(keys, spec), spec.unique, "left_semi")
+    return _violations(sharing, spec, F.lit("unique"), F.lit(spec.unique_rule))
 
-    A key with a null part is never shared. A resent row counts once but is reported again.
+
+def shared_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The unique keys that several ids have, with the `first_id` among those."""
+    users = rows.groupBy(*spec.unique).agg(F.min(spec.id).alias("first_id"), F.max(spec.id).alias("last_id"))
+    return users.where(F.col("first_id") < F.col("last_id")).drop("last_id")
+
+
+def check_feed_keys(feeds: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """The ids that were sent several times, and the different rows that share a unique key, with their `copies`.
+
+    Rows of a feed that have one id are copies, so all feeds are read once and counted together, by id and key.
     """
-    keys = rows.select(spec.id, *spec.unique).dropna()
-    users = keys.groupBy(*spec.unique).agg(
-        F.count_distinct(spec.id).alias("copies"), F.min(spec.id).alias("first_id"), F.max(spec.id).alias("last_id")
-    )
-    sharing = join_back(keys, users.where(F.col("first_id") < F.col("last_id")), spec.unique)
-    return _violations(sharing, spec, F.lit("unique"), F.lit(spec.unique_rule), "copies", "first_id")
+
+    def keyed(spec: TableSpec) -> DataFrame:
+        parts = [f"string({name})" for name in spec.unique] or ["string(NULL)"]
+        return feeds[spec].selectExpr(
+            f"{spec.id} AS row_id", f"{" || ' ' || ".join(parts)} AS key", f"'{spec.name}' AS table_name"
+        )
+
+    key, copies, count = ["key", "table_name"], F.col("copies"), F.count("*").alias("copies")
+    rows = materialize(union_all(map(keyed, feeds)).groupBy("row_id", *key).agg(count))
+    shared = rows.dropna().groupBy(*key).agg(count).where(copies > 1)
+    rules = F.create_map(*(F.lit(text) for spec in feeds if spec.unique for text in (spec.name, spec.unique_rule)))
+    sharing = join_back(rows.drop("copies"), shared, key).withColumn("rule", rules[F.col("table_name")])
+    return rows.where(copies > 1).withColumn("rule", F.lit("primary_key")).unionByName(sharing).drop("key")
 
 
 def _breaking(rows: DataFrame, spec: TableSpec, rules: list[Rule]) -> DataFrame:

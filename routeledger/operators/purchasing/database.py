@@ -1,78 +1,101 @@
-"""The purchasing tables in Spark's catalog.
+"""The purchasing database: a folder of Parquet files, and its tables and views in Spark's catalog.
 
-They are external tables, so dropping one removes no file.
+The folder holds numbered loads, of which the last finished one is current. In a load, each table is a series of
+numbered batches. A batch is written aside and then marked and added to the catalog as a partition, so no reader sees a
+part of it. Everything that a later session needs is in the folder; the catalog entries are external and can be dropped.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from routeledger import clock
 from routeledger.operators.numbering import assign_ids, highest_id
-from routeledger.operators.purchasing import loading
-from routeledger.operators.purchasing.schema import AS_OF, MASTER_DATA, NOW, ORDER_LINES, TABLES, Field, TableSpec
-from routeledger.operators.purchasing.views import LINE_SUBTOTAL, line_subtotal
-from routeledger.sources import files
+from routeledger.operators.purchasing import loading, views
+from routeledger.operators.purchasing.schema import MASTER_DATA, NOW, ORDER_LINES, TABLES, Field, TableSpec
+from routeledger.sources import files, versions
+from routeledger.sources.schemas import FEED_SCHEMAS
 from routeledger.sources.scratch import materialize
 
-_FOLDER_PROPERTY = "routeledger.folder"
+# The master data that the views join. A load has its own copy, so that it can be read without the feeds.
+VIEWED_MASTER_DATA = ("staff_users", "sku_catalog")
+
+# `order_lines` itself is a view, which derives the subtotal on read.
+_STORED_AS = {ORDER_LINES.name: "order_line_rows"}
 
 
 class Database:
-    """A catalog database that holds the six purchasing tables. It has one writer at a time."""
+    """One load under a name in the catalog. It has one writer at a time. Use `create` or `open` to get one."""
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, folder: str):
+        """Drop the tables of that name if they exist, children first, and declare them on the folder's batches."""
         if not re.fullmatch(r"\w+", name, re.ASCII):
             raise ValueError(f"not a plain database name: {name!r}")
-        self.spark = spark
-        self.name = name
-        self.relations = {spec.name: f"{name}.{spec.name}" for spec in TABLES}
+        self.spark, self.name, self.folder = spark, name, folder
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(folder)}")
+        columns = {table: FEED_SCHEMAS[table] for table in VIEWED_MASTER_DATA}
+        columns |= {spec.name: ", ".join(map(_definition, spec.fields)) for spec in TABLES}
+        for table in reversed(columns):
+            spark.sql(f"DROP TABLE IF EXISTS {self._stored(table)}")
+        for table, definitions in columns.items():
+            location = files.join(folder, table)
+            spark.sql(
+                f"CREATE TABLE {self._stored(table)} ({definitions}) USING parquet "
+                f"PARTITIONED BY (batch_no int) LOCATION {_quoted(location)}"
+            )
+            self._show(table, versions.finished(spark, location))
+        lines = f"{', '.join(ORDER_LINES.columns)}, {views.LINE_SUBTOTAL} AS subtotal, batch_no"
+        spark.sql(f"CREATE OR REPLACE VIEW {name}.order_lines AS SELECT {lines} FROM {self._stored('order_lines')}")
+        views.register_views(spark, {table: self._stored(table) for table in columns}, name)
+
+    @classmethod
+    def create(cls, spark: SparkSession, location: str, name: str = "purchasing") -> Database:
+        """Begin a new load with empty tables. It becomes the current one with `finish`."""
+        return cls(spark, name, versions.begin(spark, files.join(location, "loads")))
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, name: str = "purchasing") -> Database:
+        """Make the tables and views of the current load queryable in this session. Nothing stored is changed."""
+        if not (folder := versions.current(spark, files.join(location, "loads"))):
+            raise FileNotFoundError(f"{location} holds no finished load of a purchasing database")
+        return cls(spark, name, folder)
+
+    def finish(self) -> None:
+        versions.finish(self.spark, self.folder)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(f"{self.name}.{table}")
-
-    def create_tables(self, parent_folder: str) -> str:
-        """Drop the tables if they exist, children first, and create them empty in a new folder, which is returned."""
-        parent_folder = files.make_folder(self.spark, parent_folder)
-        folder = files.join(parent_folder, uuid.uuid4().hex)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(parent_folder)}")
-        for spec in reversed(TABLES):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.relations[spec.name]}")
-        for spec in TABLES:
-            columns = [_definition(field) for field in spec.fields]
-            if spec is ORDER_LINES:
-                columns.append(f"subtotal decimal(21,2) COMMENT {_quoted(LINE_SUBTOTAL)}")
-            location = _quoted(files.make_folder(self.spark, files.join(folder, spec.name)))
-            self.spark.sql(
-                f"CREATE TABLE {self.relations[spec.name]} ({', '.join(columns)}) USING parquet "
-                f"LOCATION {location} TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {location})"
-            )
-        return folder
+        return self.spark.table(f"{self.name}.{table}").drop("batch_no")
 
     def append_rows(
         self,
         spec: TableSpec,
         batch: DataFrame,
         master_data: Mapping[str, DataFrame],
-        as_of: date = AS_OF,
+        as_of: date | None = None,
         order: Sequence[Column | str] | None = None,
     ) -> DataFrame:
         """Insert a batch whole or, if any row breaks a constraint, not at all. Returns the violations.
 
         The batch may omit columns. If it omits the id, its rows are numbered on from the highest stored id along
         `order`, which is all of its columns unless given. `master_data` has the parents that other systems keep.
+        The batch is computed once, so the rows that are stored are the rows that were checked.
         """
+        as_of = as_of or clock.now()
         stored, rows = self.read(spec.name), loading.apply_defaults(batch, spec, as_of)
-        if spec.id not in rows.columns:
+        if spec.id in rows.columns:
+            rows = materialize(rows)
+        else:
             rows = assign_ids(rows, spec.id, order or batch.columns, highest_id(stored, spec.id))
-        parent_names = (key.parent for key in spec.foreign_keys)
+        parent_names = [key.parent for key in spec.foreign_keys]
         parents = {name: master_data[name] if name in MASTER_DATA else self.read(name) for name in parent_names}
         violations = materialize(loading.check_insert(rows, spec, stored, parents, as_of))
         if violations.isEmpty():
+            for name in set(parent_names) & set(VIEWED_MASTER_DATA):
+                self.copy_master_data(name, master_data[name])
             self.store(spec, rows)
         return violations
 
@@ -81,10 +104,29 @@ class Database:
 
         The files are written directly, since an INSERT would cut trailing spaces and could so make two keys equal.
         """
-        relation, rows = self.relations[spec.name], loading.conform(checked_rows, spec)
-        folder = self.spark.sql(f"SHOW TBLPROPERTIES {relation} ('{_FOLDER_PROPERTY}')").first()["value"]
-        (line_subtotal(rows) if spec is ORDER_LINES else rows).write.mode("append").parquet(folder)
-        self.spark.catalog.refreshTable(relation)
+        self._add_batch(spec.name, loading.conform(checked_rows, spec))
+
+    def copy_master_data(self, table: str, rows: DataFrame) -> None:
+        """Add those rows of one of `VIEWED_MASTER_DATA` whose ids the load does not have yet."""
+        if versions.current(self.spark, files.join(self.folder, table)):
+            rows = rows.join(self.read(table), rows.columns[0], "left_anti")
+            if rows.isEmpty():
+                return
+        self._add_batch(table, rows)
+
+    def _add_batch(self, table: str, rows: DataFrame) -> None:
+        batch = versions.begin(self.spark, files.join(self.folder, table))
+        rows.write.mode("append").parquet(batch)
+        versions.finish(self.spark, batch)
+        self._show(table, [batch])
+
+    def _show(self, table: str, batches: list[str]) -> None:
+        if partitions := " ".join(f"PARTITION (batch_no = {int(at[-8:])}) LOCATION {_quoted(at)}" for at in batches):
+            self.spark.sql(f"ALTER TABLE {self._stored(table)} ADD {partitions}")
+            self.spark.catalog.refreshTable(self._stored(table))
+
+    def _stored(self, table: str) -> str:
+        return f"{self.name}.{_STORED_AS.get(table, table)}"
 
 
 def _definition(field: Field) -> str:

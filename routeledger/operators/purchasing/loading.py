@@ -5,22 +5,26 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeledger import clock
 from routeledger.operators.purchasing import checks
-from routeledger.operators.purchasing.schema import AS_OF, NOW, TableSpec
+from routeledger.operators.purchasing.schema import NOW, TableSpec
+from routeledger.operators.rows import join_back
+from routeledger.sources.schemas import RESENT_FEEDS
 
 VERDICTS = INVALID, ORPHAN, DUPLICATE = "invalid", "orphan", "duplicate"
 
 
-def apply_defaults(batch: DataFrame, spec: TableSpec, as_of: date = AS_OF) -> DataFrame:
+def apply_defaults(batch: DataFrame, spec: TableSpec, as_of: date | None = None) -> DataFrame:
     """Add the columns that an insert omits, with their defaults or else null. A null that is given stays null.
 
     `as_of`, a day or a moment, stands for the clock. An omitted id stays omitted.
     """
     if unknown := sorted(set(batch.columns) - set(spec.columns)):
         raise ValueError(f"{spec.name} has no column {', '.join(unknown)}")
+    as_of = as_of or clock.now()
     columns = [F.col(spec.id)] if spec.id in batch.columns else []
     for field in spec.fields[1:]:
         default = F.lit(as_of.isoformat() if field.default is NOW else field.default)
@@ -42,36 +46,60 @@ def check_insert(
     together = keys if stored is None else keys.unionByName(stored.select(*keys.columns))
     clashes = checks.check_primary_key(together, spec).drop("copies")
     if spec.unique:
-        clashes = clashes.unionByName(checks.check_unique_key(together, spec).select(*clashes.columns))
+        clashes = clashes.unionByName(checks.check_unique_key(together, spec))
     if stored is not None:
         clashes = clashes.join(keys.withColumnRenamed(spec.id, "row_id"), "row_id", "left_semi")
     return checks.check_rows_and_parents(rows, spec, parents, as_of).unionByName(clashes).distinct()
 
 
-def screen_feed(feed: DataFrame, spec: TableSpec, as_of: date) -> DataFrame:
-    """The violations that a feed shows by itself. Rows that share a unique key have the same `first_id`."""
-    found = checks.check_rows(feed, spec, as_of=as_of).withColumn("first_id", F.lit(None).cast("long"))
-    return found.unionByName(checks.check_unique_key(feed, spec).drop("copies")) if spec.unique else found
+def judge_feed(
+    feed: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], as_of: date, stored: DataFrame | None = None
+) -> DataFrame:
+    """Each row of a feed once, with what a table would say if they were inserted one by one, by ascending id.
+
+    The `verdict` is null for a row that loads. Any other is invalid in itself, or else an orphan, or else a duplicate
+    of a row that is `stored` or does load, and has its `broken_rules`. `parents` has each parent's rows once.
+    """
+    rows = checks.with_broken_rules(feed.distinct() if spec.name in RESENT_FEEDS else feed, spec, checks.day_of(as_of))
+    rows = rows.withColumn("verdict", F.when(F.size("broken_rules") > 0, INVALID))
 
+    def refuse(rows: DataFrame, condition: Column, verdict: str, rule: str) -> DataFrame:
+        rules = F.when(condition, F.array_append("broken_rules", rule)).otherwise(F.col("broken_rules"))
+        decided = F.coalesce("verdict", F.when(condition, verdict))
+        return rows.select(*feed.columns, rules.alias("broken_rules"), decided.alias("verdict"))
 
-def find_rejects(feed: DataFrame, spec: TableSpec, screened: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The ids that an empty table would refuse if the feed were inserted row by row, by ascending id.
+    def look_up(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
+        return rows.join(table.select(*key, F.lit(True).alias("is_found")), list(key), "left")
 
-    Each has its `broken_rules` and a `verdict`: invalid in itself, or else an orphan, or else a duplicate of a row
-    that does load. `screened` is the result of `screen_feed`, and `parents` has the rows that the parents load.
-    """
-    violations, kind = screened, F.col("kind")
     for key in spec.foreign_keys:
-        orphans = checks.check_foreign_key(feed, spec, key, parents[key.parent])
-        violations = violations.unionByName(orphans, allowMissingColumns=True)
-    verdict = F.when(F.bool_or(kind.isin(*checks.ROW_KINDS)), INVALID).when(F.bool_or(kind == "foreign_key"), ORPHAN)
-    suspects = violations.groupBy(F.col("row_id").alias(spec.id)).agg(
-        verdict.otherwise(DUPLICATE).alias("verdict"),
-        F.sort_array(F.collect_set(F.concat_ws(":", "kind", "rule"))).alias("broken_rules"),
-        F.max("first_id").alias("first_id"),
-    )
+        is_orphan = F.col(key.name).isNotNull() & F.col("is_found").isNull()
+        rows = refuse(look_up(rows, parents[key.parent], key.name), is_orphan, ORPHAN, f"foreign_key:{key.name}")
+    if stored is not None:
+        rows = refuse(look_up(rows, stored, spec.id), F.col("is_found"), DUPLICATE, "primary_key:primary_key")
     if spec.unique:
-        # Of the otherwise sound rows that share a key, the first one loads.
-        first = suspects.where(F.col("verdict") == DUPLICATE).groupBy("first_id").agg(F.min(spec.id).alias(spec.id))
-        suspects = suspects.join(first, spec.id, "left_anti")
-    return suspects.drop("first_id")
+        is_sound, rule = F.col("verdict").isNull(), f"unique:{spec.unique_rule}"
+        if stored is not None:
+            rows = refuse(look_up(rows, stored, *spec.unique), F.col("is_found"), DUPLICATE, rule)
+        rows = join_back(rows, checks.shared_keys(rows.where(is_sound), spec), spec.unique, "left")
+        rows = refuse(rows, is_sound & (F.col(spec.id) > F.col("first_id")), DUPLICATE, rule)
+    return rows
+
+
+def accepted(judged: DataFrame, spec: TableSpec) -> DataFrame:
+    return conform(judged.where(F.col("verdict").isNull()), spec)
+
+
+def judge_batches(judged: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row for each `batch` of judged rows. It is `accepted` if all its rows load.
+
+    No unique key reaches across two batches of several rows, so rejecting one batch never frees a key for another.
+    """
+    rules = judged.select("batch", spec.id, "verdict", F.posexplode_outer("broken_rules").alias("number", "rule"))
+    is_first = F.coalesce("number", F.lit(0)) == 0
+    return rules.groupBy("batch", F.lit(spec.name).alias("table_name")).agg(
+        F.min(spec.id).alias("batch_id"),
+        F.count_if(is_first).alias("row_count"),
+        F.count_if(is_first & F.col("verdict").isNotNull()).alias("bad_rows"),
+        (F.count("verdict") == 0).alias("accepted"),
+        F.sort_array(F.collect_set("rule")).alias("violations"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeledger.functions.units import MONEY, money_sum
@@ -53,13 +53,18 @@ def order_progress(orders: DataFrame, delivered_lines: DataFrame) -> DataFrame:
         "lines_changed": F.count_if(~F.col("qty_received").eqNullSafe(F.col("qty_delivered"))),
     }
     totals = delivered_lines.groupBy("order_id").agg(*(value.alias(name) for name, value in sums.items()))
+    progress = orders.join(totals, "order_id", "left").fillna(0, list(sums))
+    return progress.withColumn("new_status", status_after_receipts())
+
+
+def status_after_receipts() -> Column:
+    """What becomes of an order's `status` once `qty_received` of its `qty_ordered` units have arrived."""
     status, received = F.col("status"), F.col("qty_received")
-    new_status = (
+    return (
         F.when(status.eqNullSafe(CANCELLED) | (received == 0), status)
         .when(received == F.col("qty_ordered"), RECEIVED)
         .otherwise(PARTLY_RECEIVED)
     )
-    return orders.join(totals, "order_id", "left").fillna(0, list(sums)).withColumn("new_status", new_status)
 
 
 def derive_totals(orders: DataFrame, lines: DataFrame, tax_rate: Decimal = TAX_RATE) -> DataFrame:

@@ -6,10 +6,6 @@ Parquet enforces none of these, so `checks` and `loading` do it from the declara
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
-
-# The day that jobs take as today unless they are given another, so that a rerun gives the same result.
-AS_OF = date(2026, 7, 1)
 
 # The allowed payment terms, with their days of credit.
 CREDIT_DAYS = {"Contado": 0, "Credito 15 dias": 15, "Credito 30 dias": 30, "Credito 45 dias": 45, "Credito 60 dias": 60}
@@ -55,13 +51,17 @@ class Check:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table. Its first field is its id, and no two rows may agree in all the `unique` columns."""
+    """A table. Its first field is its id, and no two rows may agree in all the `unique` columns.
+
+    Rows that agree in `batch_key` are sent together, as one insert.
+    """
 
     name: str
     fields: tuple[Field, ...]
     checks: tuple[Check, ...] = ()
     unique: tuple[str, ...] = ()
     unique_rule: str | None = None
+    batch_key: str | None = None
 
     @property
     def id(self) -> str:
@@ -115,6 +115,7 @@ CONTACTS = TableSpec(
         Field("email", "varchar(100)"),
         Field("is_primary", "boolean", required=True, default=False),
     ),
+    batch_key="vendor_id",
 )
 
 ORDERS = TableSpec(
@@ -157,6 +158,7 @@ ORDER_LINES = TableSpec(
     ),
     unique=("order_id", "sku_id"),
     unique_rule="order_sku",
+    batch_key="order_id",
 )
 
 RECEIPTS = TableSpec(
@@ -195,6 +197,7 @@ RECEIPT_LINES = TableSpec(
         Check("expires_on", "shelf_life", "expires_on > as_of"),
         Check("made_on", "shelf_life", "made_on <= as_of"),
     ),
+    batch_key="receipt_id",
 )
 
 # The tables of each tier depend only on those of earlier tiers, and on master data that other systems keep.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -30,22 +31,24 @@ def line_skus(lines: DataFrame) -> DataFrame:
     return once(lines, "order_line_id", "sku_id").dropna()
 
 
-def assign_lots(receipt_lines: DataFrame, lines: DataFrame, known_lots: DataFrame) -> DataFrame:
+def assign_lots(
+    receipt_lines: DataFrame, lines: DataFrame, known_lots: DataFrame, order: Sequence[str] = ("receipt_line_id",)
+) -> DataFrame:
     """The unregistered receipt lines with their `sku_id` and the `lot_id` to post them to.
 
-    That is the lowest known id of their lot. New lots are numbered on from the highest, by their first line.
+    That is the lowest known id of their lot. New lots are numbered on from the highest, by their first line in `order`.
     """
     arrivals = materialize(
         unregistered(receipt_lines).drop("lot_id").distinct().join(line_skus(lines), "order_line_id")
     )
     matched = materialize(
         arrivals.groupBy(*LOT)
-        .agg(F.min("receipt_line_id").alias("first_line_id"))
+        .agg(F.min(F.struct(*order)).alias("first_line"))
         .join(known_lots.groupBy(*LOT).agg(F.min("lot_id").alias("lot_id")), LOT, "left")
     )
     is_new = F.col("lot_id").isNull()
     created = assign_ids(
-        matched.where(is_new).drop("lot_id"), "lot_id", ["first_line_id"], highest_id(known_lots, "lot_id")
+        matched.where(is_new).drop("lot_id"), "lot_id", ["first_line"], highest_id(known_lots, "lot_id")
     )
     return arrivals.join(matched.where(~is_new).unionByName(created), LOT).select(*receipt_lines.columns, "sku_id")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from routeledger.functions.units import MONEY, money_sum
 from routeledger.sources.schemas import FEED_SCHEMAS
 
 LINE_SUBTOTAL = "qty_ordered * unit_price"
@@ -39,6 +40,11 @@ VIEWS = {
     """,
 }
 
+_STANDING = (
+    *("order_id", "order_no", "vendor_name", "created_by", "total"),
+    *("line_count", "units_pending", "lines_subtotal", "primary_contacts"),
+)
+
 
 def line_subtotal(lines: DataFrame) -> DataFrame:
     """Add each order line's `subtotal`: the ordered, not the received, quantity times its price."""
@@ -72,8 +78,29 @@ def active_vendors(vendors: DataFrame, contacts: DataFrame) -> DataFrame:
     return vendors.sparkSession.sql(VIEWS["active_vendors"], vendor_master=vendors, vendor_contacts=contacts)
 
 
+def order_standing(overview: DataFrame, details: DataFrame, active: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each order of the overview with its lines' sums and its vendor's primary contacts, null if it is inactive."""
+    sums = details.groupBy("order_no").agg(
+        F.count("*").alias("line_count"), F.sum("qty_pending").alias("units_pending"), money_sum("subtotal").alias(
+            "sum"
+        )
+    )
+    contacts = active.groupBy("vendor_id").agg(F.count("contact_name").alias("primary_contacts"))
+    return (
+        overview.join(orders.select("order_id", "vendor_id"), "order_id")
+        .join(sums, "order_no", "left")
+        .join(contacts, "vendor_id", "left")
+        .fillna(0, ["line_count", "units_pending"])
+        .withColumn("lines_subtotal", F.coalesce("sum", F.lit(0).cast(MONEY)))
+        .select(*_STANDING)
+    )
+
+
 def register_views(spark: SparkSession, relations: Mapping[str, str], database: str | None = None) -> None:
-    """Create or replace the views in a database, or else for the session. `relations` has each table's name in SQL."""
+    """Create or replace the views in a database, or else as `raw_<name>` for the session.
+
+    `relations` has each table's name in SQL.
+    """
     for name, query in VIEWS.items():
-        view = f"VIEW {database}.{name}" if database else f"TEMPORARY VIEW {name}"
+        view = f"VIEW {database}.{name}" if database else f"TEMPORARY VIEW raw_{name}"
         spark.sql(f"CREATE OR REPLACE {view} AS {query.format_map(relations)}")

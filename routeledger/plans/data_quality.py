@@ -9,7 +9,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from routeledger.operators.purchasing import checks
-from routeledger.operators.purchasing.schema import AS_OF, TABLES
+from routeledger.operators.purchasing.schema import TABLES
 from routeledger.operators.rows import union_all
 from routeledger.sources.feeds import read_feed
 
@@ -64,20 +64,15 @@ def check_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return _check_rows(spark, data_dir, ["date_order"])
 
 
-def check_shelf_life(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def check_shelf_life(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Find received lots that have expired by the day of loading, or are dated as made after it."""
     return _check_rows(spark, data_dir, ["shelf_life"], as_of)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ids that were sent more than once, and different rows that share a unique key."""
-    breaches = []
-    for spec in TABLES:
-        feed = read_feed(spark, data_dir, spec.name)
-        breaches.append(checks.check_primary_key(feed, spec))
-        if spec.unique:
-            breaches.append(checks.check_unique_key(feed, spec))
-    return union_all(breach.select(*_VIOLATION, "copies") for breach in breaches).distinct()
+    feeds = {spec: read_feed(spark, data_dir, spec.name) for spec in TABLES}
+    return checks.check_feed_keys(feeds).select(*_VIOLATION, "copies")
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +86,6 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(orphans).select(*_VIOLATION).distinct()
 
 
-def _check_rows(spark: SparkSession, data_dir: str, kinds: Collection[str], as_of: date = AS_OF) -> DataFrame:
+def _check_rows(spark: SparkSession, data_dir: str, kinds: Collection[str], as_of: date | None = None) -> DataFrame:
     found = (checks.check_rows(read_feed(spark, data_dir, spec.name), spec, kinds, as_of) for spec in TABLES)
     return union_all(found).select(*_VIOLATION).distinct()

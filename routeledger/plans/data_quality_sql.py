@@ -36,7 +36,9 @@ _PARENTS = {
     "receipt_lines": dict(receipt_id="receipts", order_line_id="order_lines", lot_id="stock_lots"),
 }
 
-KNOWN_TERMS = "regexp_full_match(payment_terms, 'Contado|Credito (15|30|45|60) dias')"
+KNOWN_TERMS = (
+    "(payment_terms IN ('Contado', 'Credito 15 dias', 'Credito 30 dias', 'Credito 45 dias', 'Credito 60 dias'))"
+)
 KNOWN_ORDER_STATUS = "status IN ('Pendiente', 'Aprobada', 'Recibida', 'Recibida parcial', 'Anulada')"
 
 

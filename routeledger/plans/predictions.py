@@ -8,9 +8,9 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeledger import clock
 from routeledger.functions.units import metres
 from routeledger.models import demand, late_orders, road_distance, road_speeds
-from routeledger.operators.purchasing.schema import AS_OF
 from routeledger.operators.routing.distances import PAIR
 from routeledger.operators.routing.network import EDGE
 from routeledger.plans.distances import read_road_matrix
@@ -47,7 +47,11 @@ def learn_road_distance(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def predict_late_orders(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = date(2026, 1, 1), as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: date = date(2026, 1, 1),
+    as_of: date | None = None,
 ) -> DataFrame:
     """Learn from the orders expected before `cutoff` how likely those issued since are to be late.
 
@@ -55,7 +59,7 @@ def predict_late_orders(
     """
     out = Output(spark, out_dir)
     feeds = read_feeds(spark, data_dir, "purchase_orders", "order_lines", "receipts")
-    due = materialize(late_orders.due_orders(*feeds, as_of))
+    due = materialize(late_orders.due_orders(*feeds, as_of or clock.today()))
     past, recent = due.where(F.col("expected_on") < cutoff), due.where(F.col("issued_on") >= cutoff)
 
     folder = f"late_order_model/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"

@@ -1,64 +1,161 @@
-"""Rebuilding the purchasing database from the raw feeds."""
+"""Jobs that load the purchasing database from the raw feeds, add to it, and open it again."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from routeledger.operators.purchasing import loading, views
-from routeledger.operators.purchasing.database import Database
-from routeledger.operators.purchasing.schema import AS_OF, MASTER_DATA, TABLES, TIERS, TableSpec
-from routeledger.operators.rows import as_lookup, union_all
-from routeledger.sources import files
-from routeledger.sources.feeds import read_feed
+from pyspark.sql import functions as F
+
+from routeledger import clock
+from routeledger.operators.purchasing import booking, loading, views
+from routeledger.operators.purchasing.database import VIEWED_MASTER_DATA, Database
+from routeledger.operators.purchasing.schema import MASTER_DATA, ORDER_LINES, ORDERS, TABLES, TIERS, VENDORS, TableSpec
+from routeledger.operators.rows import as_lookup, join_back, union_all
+from routeledger.sources import versions
+from routeledger.sources.feeds import feed_tag, read_feed
 from routeledger.sources.schemas import RESENT_FEEDS
 from routeledger.sources.scratch import materialize
 from routeledger.sources.tables import Output, side_by_side
 
-__all__ = ["rebuild_purchasing_database", "register_views"]
+__all__ = [
+    "rebuild_purchasing_database",
+    "reopen_purchasing_database",
+    "append_rows",
+    "book_deliveries",
+    "register_views",
+]
 
-# The master data that the views join. They get their own copy, so they stay as they are when a feed is replaced.
-_VIEWED_MASTER_DATA = ("staff_users", "sku_catalog")
+_FEEDS = (*(spec.name for spec in TABLES), *MASTER_DATA)
 
 
 def rebuild_purchasing_database(
-    spark: SparkSession, data_dir: str, database: str = "purchasing", as_of: date = AS_OF, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    database: str = "purchasing",
+    as_of: date | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Recreate the six purchasing tables, load the feeds under every constraint, and publish the three views.
 
     Parents load first, so a rejected row takes its children with it. Rejected rows go to `quarantine/TABLE` with
-    their verdict and the rules they break. Every run starts from empty tables, so it ends in the same state whatever
-    an earlier run left behind. Returns the loaded and rejected rows of each table and view, counted from storage.
+    their verdict and the rules they break. Every run starts from empty tables, and its load becomes the current one
+    only when it is whole. Returns the loaded and rejected rows of each table and view, counted from storage.
     """
-    out, target = Output(spark, out_dir), Database(spark, database)
-    folder = target.create_tables(out.path("tables"))
-    feeds = {name: read_feed(spark, data_dir, name) for name in (*target.relations, *MASTER_DATA)}
-    rejects = _find_rejects(spark, feeds, as_of)
-
-    def load(spec: TableSpec) -> None:
-        target.store(spec, feeds[spec.name].join(rejects[spec], spec.id, "left_anti").distinct())
-
-    refused = {spec.name: feeds[spec.name].join(rejects[spec], spec.id).distinct() for spec in TABLES}
-    copies = {name: files.join(folder, name) for name in _VIEWED_MASTER_DATA}
-    quarantine, *_ = side_by_side(
-        spark,
-        [
-            partial(out.subfolder("quarantine").publish_all, refused),
-            *(partial(load, spec) for spec in TABLES),
-            *(partial(feeds[name].write.parquet, path) for name, path in copies.items()),
-        ],
-    )
-    relations = target.relations | {name: f"parquet.`{path}`" for name, path in copies.items()}
-    views.register_views(spark, relations, database)
+    out, as_of = Output(spark, out_dir), as_of or clock.today()
+    parents, judged, quarantine = _read_all(spark, data_dir), {}, {}
+
+    def judge(spec: TableSpec) -> None:
+        judged[spec] = materialize(loading.judge_feed(parents[spec.name], spec, parents, as_of))
+        parents[spec.name] = loading.accepted(judged[spec], spec)
+
+    def set_aside(spec: TableSpec) -> None:
+        quarantine[spec.name] = out.publish(f"quarantine/{spec.name}", judged[spec].dropna(subset="verdict"))
+
+    def writes(tier: Sequence[TableSpec]) -> list[partial]:
+        return [
+            write
+            for spec in tier
+            for write in (partial(target.store, spec, parents[spec.name]), partial(set_aside, spec))
+        ]
+
+    target, _ = side_by_side(spark, [partial(Database.create, spark, out.folder, database), partial(judge, VENDORS)])
+    pending = [partial(target.copy_master_data, name, parents[name]) for name in VIEWED_MASTER_DATA] + writes(TIERS[0])
+    for tier in TIERS[1:]:
+        # A tier is written while the next one is judged.
+        side_by_side(spark, [*(partial(judge, spec) for spec in tier), *pending])
+        pending = writes(tier)
+    side_by_side(spark, pending)
+    target.finish()
     return _count_rows(spark, database, quarantine)
 
 
+def reopen_purchasing_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: str = "reopened_purchasing",
+    as_of: date | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Open the database stored in `out_dir`, and report every order's standing through its three views.
+
+    The feeds are not read, unless `out_dir` holds no finished load yet; then the database is built from them first.
+    """
+    location = Output(spark, out_dir).folder
+    try:
+        opened = Database.open(spark, location, database)
+    except FileNotFoundError:
+        rebuild_purchasing_database(spark, data_dir, database, as_of, location)
+        opened = Database.open(spark, location, database)
+    return views.order_standing(*map(opened.read, (*views.VIEWS, ORDERS.name)))
+
+
+def append_rows(
+    spark: SparkSession,
+    data_dir: str,
+    database: str = "appended_purchasing",
+    as_of: date | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Insert the six feeds into the database in `out_dir`, or a new one, in batches that go in whole or not at all.
+
+    A vendor's contacts are one batch, and so are an order's lines and a receipt's; any other row is a batch by itself.
+    Parents go first. An id that is stored already breaks the primary key, so a rerun stores nothing twice. The rows of
+    rejected batches go to `rejected_batches/TABLE`. Returns every batch, under its lowest id, with its violations.
+    """
+    out, as_of, parents = Output(spark, out_dir), as_of or clock.today(), _read_all(spark, data_dir)
+    try:
+        target = Database.open(spark, out.folder, database)
+    except FileNotFoundError:
+        target = Database.create(spark, out.folder, database)
+        target.finish()
+
+    def insert(spec: TableSpec) -> DataFrame:
+        judged = materialize(loading.judge_feed(parents[spec.name], spec, parents, as_of, target.read(spec.name)))
+        judged = judged.withColumn("batch", F.struct(spec.batch_key or spec.id))
+        batches = materialize(loading.judge_batches(judged, spec))
+        rows = join_back(judged, batches.select("batch", "batch_id", "accepted"), "batch").drop("batch")
+        out.table(f"rejected_batches/{spec.name}").replace(rows.where(~F.col("accepted")).drop("accepted"))
+        target.store(spec, rows.where("accepted"))
+        parents[spec.name] = target.read(spec.name)
+        return batches.drop("batch")
+
+    side_by_side(spark, [partial(target.copy_master_data, name, parents[name]) for name in VIEWED_MASTER_DATA])
+    return union_all(part for tier in TIERS for part in side_by_side(spark, [partial(insert, spec) for spec in tier]))
+
+
+def book_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Book each delivery, under the rules of the day it arrived, across receipts, order lines, orders and stock lots.
+
+    Booking starts from the orders and lines that load, with nothing received. A receipt is "invalid" if it or a line
+    breaks a rule, an "orphan" if it names something unknown or a line of another order, a "duplicate" if its number is
+    booked already, "excess" if it would bring more than was ordered, and otherwise "booked". For those, the result
+    tells the units, how the order then stands and how many lots were opened.
+
+    All tables are written to one new version under `deliveries`, which counts only when they all are there.
+    """
+    feeds = [name for name in _FEEDS if name != "vendor_contacts"]
+    folder, tag = Output(spark, out_dir).path("deliveries"), feed_tag(spark, data_dir, *feeds)
+    version = versions.current(spark, folder)
+    if not (version and version.endswith(tag)):
+        tables = _read_all(spark, data_dir, feeds)
+        for spec in (VENDORS, ORDERS, ORDER_LINES):
+            judged = loading.judge_feed(tables[spec.name], spec, tables, clock.today())
+            tables[spec.name] = loading.accepted(materialize(judged), spec)
+        version = versions.begin(spark, folder, tag)
+        Output(spark, version).publish_all(booking.book(tables))
+        versions.finish(spark, version)
+    return Output(spark, version).table("bookings").read()
+
+
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define the three views for this session straight on the feeds, without loading them, and count their rows."""
-    relations = {name: f"{name}_feed" for name in (*(spec.name for spec in TABLES), *_VIEWED_MASTER_DATA)}
+    """Define the three views for this session straight on the feeds, without loading them, and count their rows.
+
+    Their names begin with `raw_`, so they never hide the views of a loaded database.
+    """
+    relations = {name: f"raw_{name}" for name in (*(spec.name for spec in TABLES), *VIEWED_MASTER_DATA)}
     for name, relation in relations.items():
         feed = read_feed(spark, data_dir, name)
         if name in RESENT_FEEDS:
@@ -66,25 +163,12 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
         feed.createOrReplaceTempView(relation)
     views.register_views(spark, relations)
     return union_all(
-        spark.sql(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}") for name in views.VIEWS
+        spark.sql(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM raw_{name}") for name in views.VIEWS
     )
 
 
-def _find_rejects(spark: SparkSession, feeds: Mapping[str, DataFrame], as_of: date) -> dict[TableSpec, DataFrame]:
-    """The ids that each table refuses. Parents are decided first, and only ids and keys are shuffled for it."""
-
-    def screen(spec: TableSpec) -> DataFrame:
-        return materialize(loading.screen_feed(feeds[spec.name], spec, as_of))
-
-    def decide(spec: TableSpec) -> DataFrame:
-        return materialize(loading.find_rejects(feeds[spec.name], spec, screened[spec], loaded))
-
-    screened = dict(zip(TABLES, side_by_side(spark, [partial(screen, spec) for spec in TABLES]), strict=True))
-    loaded, rejects = dict(feeds), {}
-    for tier in TIERS:
-        rejects.update(zip(tier, side_by_side(spark, [partial(decide, spec) for spec in tier]), strict=True))
-        loaded |= {spec.name: feeds[spec.name].join(rejects[spec], spec.id, "left_anti") for spec in tier}
-    return rejects
+def _read_all(spark: SparkSession, data_dir: str, names: Sequence[str] = _FEEDS) -> dict[str, DataFrame]:
+    return {name: read_feed(spark, data_dir, name) for name in names}
 
 
 def _count_rows(spark: SparkSession, database: str, quarantine: Mapping[str, DataFrame]) -> DataFrame:

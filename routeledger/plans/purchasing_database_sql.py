@@ -4,8 +4,8 @@ from routeledger.plans.data_quality_sql import CHECK_NOT_NULL, CHECK_SHELF_LIFE,
 from routeledger.plans.purchasing_reports_sql import ACTIVE_VENDORS, ORDER_LINE_DETAILS, ORDER_OVERVIEW
 
 
-def _load(table: str, row_id: str, unique: str, **parents: str) -> str:
-    """Defines `judged_<table>`, with each row's verdict, and `loaded_<table>`."""
+def _load(table: str, row_id: str, unique: str, batch: str, **parents: str) -> str:
+    """Defines `judged_<table>`, with each row's verdict, and `loaded_<table>`, with the batches that load whole."""
     orphaned = " OR ".join(
         f"({key} IS NOT NULL AND {key} NOT IN (SELECT {key} FROM {parent}))" for key, parent in parents.items()
     )
@@ -17,7 +17,7 @@ def _load(table: str, row_id: str, unique: str, **parents: str) -> str:
                              WHEN {orphaned or "false"} THEN 'orphan' END AS fault
               FROM (SELECT DISTINCT * FROM {table}))
     ),
-    loaded_{table} AS (FROM judged_{table} WHERE verdict = 'loaded')"""
+    loaded_{table} AS (FROM judged_{table} QUALIFY bool_and(verdict = 'loaded') OVER (PARTITION BY {batch}))"""
 
 
 def _counts(table: str) -> str:
@@ -41,9 +41,43 @@ _LOADS = {
     ),
 }
 
+_BATCHES = {table: row_id for table, (row_id, _, _) in _LOADS.items()}
+_BATCHES |= {"vendor_contacts": "vendor_id", "order_lines": "order_id", "receipt_lines": "receipt_id"}
+
+_INVALID = " UNION ALL ".join([CHECK_NOT_NULL, CHECK_TYPES, CHECK_VALUE_RULES, CHECK_SHELF_LIFE])
+
+LOADED_TABLES = f"""
+invalid AS ({_INVALID}),
+{",".join(_load(table, row_id, unique, row_id, **parents) for table, (row_id, unique, parents) in _LOADS.items())}
+"""
+
+# The result of `append_rows` on a new database, without the names of the violated rules.
+INSERTED_BATCHES = f"""
+WITH invalid AS ({_INVALID}),
+{",".join(_load(name, key, unique, _BATCHES[name], **parents) for name, (key, unique, parents) in _LOADS.items())}
+""" + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, min({_LOADS[table][0]}) AS batch_id, count(*) AS row_count,
+               count(*) FILTER (verdict <> 'loaded') AS bad_rows, bad_rows = 0 AS accepted
+        FROM judged_{table} GROUP BY {batch}"""
+    for table, batch in _BATCHES.items()
+)
+
+REOPEN_PURCHASING_DATABASE = f"""
+WITH {LOADED_TABLES}
+SELECT order_id, order_no, legal_name AS vendor_name, first_name || ' ' || last_name AS created_by,
+       total::DECIMAL(12, 2) AS total, coalesce(line_count, 0) AS line_count,
+       coalesce(pending, 0)::BIGINT AS units_pending, coalesce(amount, 0)::DECIMAL(31, 2) AS lines_subtotal,
+       if(is_active, coalesce(contacts, 0), NULL) AS primary_contacts
+FROM loaded_purchase_orders JOIN loaded_vendor_master USING (vendor_id) JOIN staff_users USING (user_id)
+LEFT JOIN (SELECT order_id, count(*) AS line_count, sum(qty_ordered - qty_received) AS pending,
+                  sum(qty_ordered * unit_price::DECIMAL(25, 2)) AS amount
+           FROM loaded_order_lines GROUP BY order_id) USING (order_id)
+LEFT JOIN (SELECT vendor_id, count(*) AS contacts FROM loaded_vendor_contacts WHERE is_primary GROUP BY vendor_id)
+USING (vendor_id)
+"""
+
 REBUILD_PURCHASING_DATABASE = f"""
-WITH invalid AS ({CHECK_NOT_NULL} UNION ALL {CHECK_TYPES} UNION ALL {CHECK_VALUE_RULES} UNION ALL {CHECK_SHELF_LIFE}),
-{",".join(_load(table, row_id, unique, **parents) for table, (row_id, unique, parents) in _LOADS.items())}
+WITH {LOADED_TABLES}
 {" UNION ALL ".join(map(_counts, _LOADS))}
 UNION ALL SELECT 'order_overview', count(*), 0, 0, 0 FROM loaded_purchase_orders
 UNION ALL SELECT 'order_line_details', count(*), 0, 0, 0 FROM loaded_order_lines

@@ -7,8 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routeledger import clock
 from routeledger.operators.purchasing import affinity, orders, receiving, spend, stock, vendors, views
-from routeledger.operators.purchasing.schema import AS_OF
 from routeledger.sources.feeds import read_feed, read_feeds
 
 __all__ = [
@@ -60,9 +60,10 @@ def active_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.active_vendors(*read_feeds(spark, data_dir, "vendor_master", "vendor_contacts"))
 
 
-def overdue_backlog(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def overdue_backlog(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Age the goods that each vendor still owes on open orders."""
-    return orders.overdue_backlog(*read_feeds(spark, data_dir, "purchase_orders", "order_lines"), as_of)
+    feeds = read_feeds(spark, data_dir, "purchase_orders", "order_lines")
+    return orders.overdue_backlog(*feeds, as_of or clock.today())
 
 
 def audit_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +94,11 @@ def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expiring_stock(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, horizon_days: int = stock.EXPIRY_HORIZON_DAYS
+    spark: SparkSession, data_dir: str, as_of: date | None = None, horizon_days: int = stock.EXPIRY_HORIZON_DAYS
 ) -> DataFrame:
     """List the lots in stock that have expired or soon will, valued at the last price paid."""
-    return stock.expiring_stock(*read_feeds(spark, data_dir, "stock_lots", *_DELIVERY_FEEDS), as_of, horizon_days)
+    feeds = read_feeds(spark, data_dir, "stock_lots", *_DELIVERY_FEEDS)
+    return stock.expiring_stock(*feeds, as_of or clock.today(), horizon_days)
 
 
 def lot_trace(spark: SparkSession, data_dir: str) -> DataFrame:

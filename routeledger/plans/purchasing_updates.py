@@ -13,10 +13,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeledger import clock
 from routeledger.functions.units import MONEY, money_sum
 from routeledger.operators.numbering import assign_ids, highest_id
 from routeledger.operators.purchasing import loading, orders, stock, vendors
-from routeledger.operators.purchasing.schema import AS_OF, ORDER_LINES, ORDERS, TableSpec
+from routeledger.operators.purchasing.schema import ORDER_LINES, ORDERS, TableSpec
 from routeledger.operators.purchasing.views import line_subtotal
 from routeledger.operators.rows import join_back, once
 from routeledger.sources.feeds import feed_tag, read_feed, read_feeds
@@ -51,7 +52,7 @@ def append_order_line_batches(spark: SparkSession, data_dir: str, out_dir: str |
     new_lines = lines if earlier is None else lines.join(earlier, "order_line_id", "left_anti")
 
     parents = {key.parent: read_feed(spark, data_dir, key.parent) for key in ORDER_LINES.foreign_keys}
-    faults = loading.check_insert(new_lines, ORDER_LINES, earlier, parents, AS_OF)
+    faults = loading.check_insert(new_lines, ORDER_LINES, earlier, parents, clock.today())
     line_orders = lines.select(F.col("order_line_id").alias("row_id"), "order_id")
     violations = out.publish("violations", faults.join(line_orders, "row_id"))
     bad = violations.groupBy("order_id").agg(F.count_distinct("row_id").alias("bad_lines"))
@@ -92,7 +93,7 @@ def assign_line_ids(
 
 
 def upsert_vendors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF, batches: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = None, batches: int = 2
 ) -> DataFrame:
     """Merge the registrations into `vendors`, which has one row per tax id and numbers new vendors consecutively.
 
@@ -103,6 +104,7 @@ def upsert_vendors(
     is_sound, vendor_id = F.size("broken_rules") == 0, F.col("vendor_id")
     out.publish("rejected_vendors", screened.where(~is_sound))
 
+    as_of = as_of or clock.today()
     shares = [number / batches for number in range(1, batches)]
     cuts = (feed.agg(F.percentile_approx(vendor_id, shares)).first()[0] or []) if shares else []
     for low, high in pairwise([None, *cuts, None]):

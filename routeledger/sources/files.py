@@ -37,6 +37,16 @@ def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is missing, and return its full address."""
     file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
+    return full_address(spark, path)
+
+
+def make_empty_file(spark: SparkSession, path: str) -> None:
+    file_system, location = resolve(spark, path)
+    file_system.createNewFile(location)
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 

@@ -5,13 +5,16 @@ from pathlib import Path
 import hypothesis
 import pytest
 
+from routeledger import clock
 from routeledger.session import build_session, settings_changed
 from tests.odd_rows import odd_feeds
-from tests.support import write_feeds
+from tests.support import AS_OF, write_feeds
 
 hypothesis.settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
 hypothesis.settings.load_profile("repeatable")
 
+clock.pin(AS_OF)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -36,14 +39,20 @@ def set_conf(spark):
         yield lambda settings: stack.enter_context(settings_changed(spark, settings))
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

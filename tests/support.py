@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -18,6 +19,9 @@ from pyspark.sql.types import StructType
 from routeledger.sources.schemas import FEED_SCHEMAS
 from routeledger.sources.tables import Table
 
+# The day after the sample feeds end. The tests pin the clock to it.
+AS_OF = date(2026, 7, 1)
+
 
 def write_rows(path: Path, feed: str, rows: Iterable[Mapping | tuple]) -> None:
     """Write rows of a feed to one Parquet file. Columns that a row leaves out are null."""
@@ -77,6 +81,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    assert len(expected), "the SQL returns no rows, so a match would prove nothing"
     assert _columns(actual) == _columns(expected), f"got {_columns(actual)}, expected {_columns(expected)}"
     assert_rows(actual, rows_of(expected))
 

@@ -9,27 +9,31 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from routeledger.operators.purchasing import checks, loading, schema, views
+from routeledger import clock
+from routeledger.operators.purchasing import checks, loading, schema
 from routeledger.operators.purchasing.database import Database
-from routeledger.operators.purchasing.schema import (
-    AS_OF,
-    CONTACTS,
-    ORDER_LINES,
-    ORDERS,
-    RECEIPT_LINES,
-    RECEIPTS,
-    VENDORS,
-)
+from routeledger.operators.purchasing.schema import CONTACTS, ORDER_LINES, ORDERS, RECEIPT_LINES, RECEIPTS, VENDORS
 from routeledger.operators.rows import union_all
 from routeledger.plans import purchasing_updates as updates
 from routeledger.plans import purchasing_updates_sql as updates_sql
-from routeledger.plans.purchasing_database import rebuild_purchasing_database
-from routeledger.plans.purchasing_database_sql import REBUILD_PURCHASING_DATABASE
+from routeledger.plans.purchasing_database import (
+    append_rows,
+    rebuild_purchasing_database,
+    register_views,
+    reopen_purchasing_database,
+)
+from routeledger.plans.purchasing_database_sql import (
+    INSERTED_BATCHES,
+    REBUILD_PURCHASING_DATABASE,
+    REOPEN_PURCHASING_DATABASE,
+)
 from routeledger.plans.purchasing_reports_sql import DISTINCT_FEEDS
+from routeledger.sources import versions
 from routeledger.sources.feeds import read_feed
 from routeledger.sources.schemas import FEED_SCHEMAS
 from routeledger.sources.tables import Output
 from tests.support import (
+    AS_OF,
     assert_matches_sql,
     assert_rows,
     modified_times,
@@ -113,6 +117,17 @@ def test_all_eleven_defaults(spark):
     }
 
 
+def test_without_a_pinned_day_the_clock_is_the_real_one(spark, monkeypatch):
+    monkeypatch.setattr(clock, "_pinned", None)
+    before = datetime.now()
+    assert before <= loading.apply_defaults(
+        spark.range(1).toDF("receipt_id"), RECEIPTS
+    ).first().received_at <= datetime.now()
+    lines = [{"receipt_line_id": n, **SOUND_ROWS[RECEIPT_LINES], "expires_on": before.date() + n * DAY} for n in (0, 2)]
+    found = checks.check_rows(spark.createDataFrame(lines, FEED_SCHEMAS["receipt_lines"]), RECEIPT_LINES)
+    assert_rows(found, [("receipt_lines", "shelf_life", "expires_on", 0)])
+
+
 def test_a_given_null_stays_and_an_unknown_column_is_refused(spark):
     assert loading.apply_defaults(spark.createDataFrame([(None,)], "status string"), ORDERS).first().status is None
     with pytest.raises(ValueError, match="no column colour"):
@@ -120,10 +135,11 @@ def test_a_given_null_stays_and_an_unknown_column_is_refused(spark):
 
 
 def test_inserts_are_whole_or_nothing_and_feed_the_views(spark, tmp_path):
-    database = Database(spark, "shop")
-    database.create_tables(tmp_path / "a folder's name")
+    database = Database.create(spark, tmp_path / "a folder's name", "shop")
     master_rows = {"staff_users": [(5, "Ana", "Paz")], "sku_catalog": [(7, 1, "Salve", 1, "Brand", "Box", 12, "units")]}
-    master_data = {name: spark.createDataFrame(rows, FEED_SCHEMAS[name]) for name, rows in master_rows.items()}
+    master_data = {
+        name: spark.createDataFrame(master_rows.get(name, []), FEED_SCHEMAS[name]) for name in schema.MASTER_DATA
+    }
 
     def insert(spec, columns, *rows):
         return rows_of(database.append_rows(spec, spark.createDataFrame(list(rows), columns), master_data))
@@ -154,20 +170,73 @@ def test_inserts_are_whole_or_nothing_and_feed_the_views(spark, tmp_path):
     ]
     assert insert(ORDERS, order, ("PO-1", "2026-05-01", 3, 5)) == []
     assert insert(ORDER_LINES, "order_id int, sku_id int, qty_ordered int, unit_price string", (1, 7, 3, "2.50")) == []
+    assert insert(RECEIPTS, "order_id int, receipt_no string, user_id int", (1, "R-1", 5)) == []
+    line = "receipt_id int, order_line_id int, qty_received int, paid_price string, lot_no string, expires_on date"
+    assert insert(RECEIPT_LINES, line, (1, 1, 2, "2.50", "A", AS_OF + DAY), (1, 1, 1, "2.50", "B", AS_OF)) == [
+        ("receipt_lines", "shelf_life", "expires_on", 1)
+    ]
+    assert insert(RECEIPT_LINES, line, (1, 1, 2, "2.50", "A", AS_OF + DAY)) == []
 
-    for name, rows in master_data.items():
-        rows.createOrReplaceTempView(name)
-    views.register_views(spark, database.relations | {name: name for name in master_data})
+    assert_rows(database.read("receipts"), [(1, 1, "R-1", datetime(2026, 7, 1), None, None, "Completa", 5)])
+    assert_rows(database.read("receipt_lines"), [(1, 1, 1, 2, 2.5, "A", AS_OF + DAY, None, None)])
     assert_rows(
-        spark.table("order_overview"),
+        spark.table("shop.order_overview"),
         [(1, "PO-1", date(2026, 5, 1), None, "Pendiente", "Gamma", None, "Ana Paz", 0, None)],
     )
     assert_rows(
-        spark.table("order_line_details"),
+        spark.table("shop.order_line_details"),
         [(1, "PO-1", "Pendiente", "Salve", "Brand", "Box x 12 units", 3, 0, 3, 2.5, 7.5)],
     )
     assert_rows(
-        spark.sql("SELECT vendor_id, contact_name FROM active_vendors"), [(1, "A"), (1, "B"), (2, None), (3, None)]
+        spark.sql("SELECT vendor_id, contact_name FROM shop.active_vendors"), [(1, "A"), (1, "B"), (2, None), (3, None)]
+    )
+
+
+def test_a_batch_whose_write_is_cut_short_never_shows(spark, tmp_path, monkeypatch):
+    def lose_power(spark, batch):
+        assert len(spark.read.parquet(batch).inputFiles()) > 0
+        raise InterruptedError
+
+    database = Database.create(spark, tmp_path, "interrupted")
+    database.finish()
+    vendors = spark.range(50).selectExpr("id AS vendor_id", "lpad(id, 11, '0') AS tax_id", "'Acme' AS legal_name")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(versions, "finish", lose_power)
+        database.append_rows(VENDORS, vendors, {})
+    assert database.read("vendor_master").isEmpty() and Database.open(spark, tmp_path, "later").read(
+        "vendor_master"
+    ).isEmpty()
+    assert database.append_rows(VENDORS, vendors, {}).isEmpty()
+    assert Database.open(spark, tmp_path, "later").read("vendor_master").count() == 50
+
+
+def test_inserting_the_feeds_in_batches_accounts_for_every_row(spark, odd_data, tmp_path):
+    batches = append_rows(spark, odd_data, "batched", out_dir=tmp_path)
+    assert_matches_sql(batches.drop("violations"), INSERTED_BATCHES, odd_data)
+    assert batches.where("accepted != (size(violations) = 0)").isEmpty()
+    for spec in schema.TABLES:
+        rejected = Output(spark, tmp_path).table(f"rejected_batches/{spec.name}").read()
+        ids = spark.table(f"batched.{spec.name}").select(spec.id).union(rejected.select(spec.id))
+        assert_matches_sql(ids, f"SELECT DISTINCT {spec.id} FROM {spec.name}", odd_data)
+    assert append_rows(spark, odd_data, "batched", out_dir=tmp_path).where("accepted").isEmpty()
+
+
+def test_the_last_finished_load_is_opened_without_the_feeds(spark, small_data, odd_data, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no finished load"):
+        Database.open(spark, tmp_path)
+    rebuild_purchasing_database(spark, odd_data, "first_session", out_dir=tmp_path)
+    with stop_before_writing("quarantine/receipts"):
+        rebuild_purchasing_database(spark, small_data, "first_session", out_dir=tmp_path)
+    later, stored = spark.newSession(), modified_times(tmp_path)
+    standing = reopen_purchasing_database(later, tmp_path / "no feeds here", "later_session", out_dir=tmp_path)
+    assert_matches_sql(standing, REOPEN_PURCHASING_DATABASE, odd_data)
+    assert modified_times(tmp_path) == stored
+
+    raw_orders = dict(register_views(later, odd_data).collect())["order_overview"]
+    later.sql("USE later_session")
+    assert later.table("order_overview").count() == standing.count() < raw_orders
+    assert not any(
+        "subtotal" in pq.read_schema(path).names for path in tmp_path.glob("loads/*/order_lines/*/*.parquet")
     )
 
 
