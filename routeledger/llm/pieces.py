@@ -3,12 +3,16 @@
 Encoding is the single-pass Viterbi search of `lattice`, driven by an Aho-Corasick automaton over the model's pieces.
 A unigram model's scores are log probabilities and add up along a path. A BPE model's scores are only merge ranks,
 so there a step scores 0 if its piece may follow the one before it and minus infinity if not. One path is left, and
-it is the BPE encoding. Nothing here shuffles.
+it is the BPE encoding.
+
+The library only reads the vocabulary and applies the model's rules for normalising a text. Nothing here shuffles.
 """
 
 from __future__ import annotations
 
+import io
 import re
+from collections.abc import Iterator
 from itertools import pairwise
 from math import inf
 from pathlib import Path
@@ -18,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from routeledger.llm.batches import annotate, as_lists, ranges
 from routeledger.llm.expressions import text_of
@@ -39,6 +42,11 @@ PIECE_BPE = "piece_bpe_32k.model"
 # How pieces spell a space.
 _SPACE = "▁"
 
+# Numbers in a model file: the fields that hold the pieces and the training settings, their field for a type, and types.
+_PIECE, _TRAINING, _TYPE = 1, 2, 3
+_UNIGRAM, _BPE = 1, 2
+_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+
 _STRAY_BYTE = re.compile(r"[\udc80-\udcff]")
 
 
@@ -48,7 +56,7 @@ def encode(docs: DataFrame, model: str | Path = PIECE_BPE, text: str = "text") -
     No begin or end piece is added, so an empty text has no ids. A character without a piece becomes its UTF-8 bytes
     if the model has pieces for those, and the unknown piece if not.
     """
-    codec = load_codec(model)
+    codec = PieceCodec(read_tokenizer(model))
 
     def step(texts: pa.Array) -> dict:
         texts = texts.to_pylist()
@@ -62,26 +70,21 @@ def encode(docs: DataFrame, model: str | Path = PIECE_BPE, text: str = "text") -
 
 def decode(rows: DataFrame, model: str | Path = PIECE_BPE, piece_ids: str = "piece_ids") -> DataFrame:
     """Add the `decoded` text. A null list is empty; a null id, or one outside the model, is the unknown piece."""
-    codec, ids = load_codec(model), F.coalesce(F.col(piece_ids).try_cast("array<int>"), F.array())
+    codec, ids = PieceCodec(read_tokenizer(model)), F.coalesce(F.col(piece_ids).try_cast("array<int>"), F.array())
     return annotate(rows, ids, "decoded string", lambda ids: {"decoded": codec.decode(ids)})
 
 
-def load_codec(file: str | Path) -> PieceCodec:
-    model = ModelProto.FromString(read_tokenizer(file))
-    if model.trainer_spec.model_type not in (model.trainer_spec.UNIGRAM, model.trainer_spec.BPE):
-        raise ValueError(f"{file} is neither a unigram nor a BPE model")
-    if any(piece.type in (piece.USER_DEFINED, piece.UNUSED) for piece in model.pieces):
-        raise ValueError(f"{file} has user-defined or unused pieces")
-    return PieceCodec(model)
-
-
 class PieceCodec:
     """Texts are cut into words wherever no piece has the two characters, and each distinct word is searched once."""
 
-    def __init__(self, model: ModelProto):
-        normal = {piece.piece: token for token, piece in enumerate(model.pieces) if piece.type == piece.NORMAL}
-        scores, spellings = [piece.score for piece in model.pieces], [piece.piece for piece in model.pieces]
-        if model.trainer_spec.model_type == model.trainer_spec.BPE:
+    def __init__(self, content: bytes):
+        self.library, (model_type, kinds) = SentencePieceProcessor(model_proto=content), _types(content)
+        if model_type not in (_UNIGRAM, _BPE) or not set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
+            raise ValueError("the model must be unigram or BPE, without user-defined or unused pieces")
+        tokens = list(range(len(kinds)))
+        spellings, scores = self.library.id_to_piece(tokens), self.library.get_score(tokens)
+        normal = {spellings[token]: token for token in tokens if kinds[token] == _NORMAL}
+        if model_type == _BPE:
             ranks = {piece: -scores[token] for piece, token in normal.items()}
             neighbours = Neighbours(spellings, lambda left, right: ranks.get(left + right, inf))
             self.lattice = Lattice({piece: (token, 0.0) for piece, token in normal.items()}, neighbours)
@@ -93,16 +96,17 @@ class PieceCodec:
         inner = code_points([a + b for piece in normal for a, b in pairwise(piece)]).symbols
         self.may_join[_pair_slots(inner[::2], inner[1::2])] = True
 
-        self.normalizer = SentencePieceProcessor(model_proto=model.SerializeToString())
-        self.unknown = self.normalizer.unk_id()
-        self.byte_tokens = [
-            spellings.index(f"<0x{byte:02X}>") for byte in range(256 * model.trainer_spec.byte_fallback)
-        ]
-        self.prefix = _SPACE if model.normalizer_spec.add_dummy_prefix else ""
-        self.surfaces = pa.array([_surface(piece, model.trainer_spec.unk_surface) for piece in model.pieces])
+        self.unknown = kinds.index(_UNKNOWN)
+        self.byte_tokens = sorted((token for token in tokens if kinds[token] == _BYTE), key=spellings.__getitem__)
+        self.prefix = _SPACE if self.library.normalize("a").startswith(_SPACE) else ""
+        special = {_UNKNOWN: self.library.decode([self.unknown]), _CONTROL: ""}
+        self.surfaces = pa.array(
+            bytes.fromhex(piece[3:5]) if kind == _BYTE else special.get(kind, piece).encode()
+            for piece, kind in zip(spellings, kinds, strict=True)
+        )
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        symbols, text_bounds = code_points([self.normalizer.normalize(text) for text in texts])
+        symbols, text_bounds = code_points([self.library.normalize(text) for text in texts])
         is_known, opens = self.is_known.take(symbols), np.ones(len(symbols) + 1, bool)
         apart = ~self.may_join.take(_pair_slots(symbols[:-1], symbols[1:]))
         opens[1:-1] = (is_known[1:] != is_known[:-1]) | (is_known[1:] & apart)
@@ -148,10 +152,23 @@ def _pair_slots(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
     return firsts.astype(np.uint16) * np.uint16(257) + seconds.astype(np.uint16)
 
 
-def _surface(piece: ModelProto.SentencePiece, unknown: str) -> bytes:
-    if piece.type == piece.BYTE:
-        return bytes.fromhex(piece.piece[3:5])
-    return {piece.UNKNOWN: unknown, piece.CONTROL: ""}.get(piece.type, piece.piece).encode()
+def _types(content: bytes) -> tuple[int, list[int]]:
+    """The type of a model and those of its pieces, which the library does not tell."""
+    parts = [(number, dict(_fields(part)).get(_TYPE, 1)) for number, part in _fields(content) if number <= _TRAINING]
+    return dict(parts).get(_TRAINING, _UNIGRAM), [kind for number, kind in parts if number == _PIECE]
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The numbered fields of a Protocol Buffers message."""
+    data = io.BytesIO(message)
+
+    def varint() -> int:
+        (byte,) = data.read(1)
+        return byte if byte < 0x80 else byte - 0x80 + (varint() << 7)
+
+    while data.tell() < len(message):
+        number, layout = divmod(varint(), 8)
+        yield number, varint() if layout == 0 else data.read({1: 8, 5: 4}.get(layout) or varint())
 
 
 def _as_text(data: bytes) -> str:

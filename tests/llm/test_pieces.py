@@ -6,7 +6,6 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from routeledger.llm import pieces, queries
 from routeledger.llm.lattice import Lattice, code_points, read_tokenizer
@@ -24,13 +23,15 @@ def library():
 @pytest.fixture(scope="module", params=["bpe", "unigram"])
 def codec_and_library(request):
     """The unigram model has the same pieces with made-up scores, and none for bytes."""
-    model, random = ModelProto.FromString(read_tokenizer(pieces.PIECE_BPE)), Random(1)
+    content, random = read_tokenizer(pieces.PIECE_BPE), Random(1)
     if request.param == "unigram":
+        model = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto.FromString(content)
         model.trainer_spec.model_type, model.trainer_spec.byte_fallback = model.trainer_spec.UNIGRAM, False
         del model.pieces[3:259]
         for piece in model.pieces:
             piece.score = -random.randrange(2**12, 2**15) / 2**10
-    return pieces.PieceCodec(model), SentencePieceProcessor(model_proto=model.SerializeToString())
+        content = model.SerializeToString()
+    return pieces.PieceCodec(content), SentencePieceProcessor(model_proto=content)
 
 
 @given(texts=st.lists(awkward_texts, min_size=1, max_size=40))
