@@ -4,8 +4,8 @@ The items' questions and answers are put into a BM25 index. Every passage of eve
 that it retrieves is verified by how much of its question and of its answer the document holds word for word. Case,
 punctuation and spacing are ignored throughout.
 
-The index goes to the documents, which are never shuffled. Items beyond a stated size are indexed in several shards,
-and the documents are read once for each.
+The index goes to the documents, which are not shuffled for the search. Items beyond a stated size are indexed in
+several shards, and the documents are read once for each.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from routeledger.llm.batches import annotate
 from routeledger.llm.bm25 import Index, impacts
 from routeledger.llm.expressions import text_of, unused_name
 from routeledger.llm.words import ALPHANUMERIC, shingles, split_words
+from routeledger.operators.rows import union_all
 from routeledger.sources.scratch import materialize
 
 # This much item text makes an index of about 50 MB.
@@ -60,10 +61,8 @@ def split_items(benchmark: DataFrame, text: str = "text") -> DataFrame:
     The answer follows the last `Answer:`, or else is the last sentence. An item of one sentence is all question.
     """
     whole = text_of(text)
-    marked, last_sentence = r"(?is)\A(.*)\banswer:(.*)", r"(?s)\A(.*[.?!])\s+(\S.*)"
-    pattern = F.when(whole.rlike(marked), marked).when(
-        whole.rlike(last_sentence), last_sentence
-    ).otherwise("(?s)(.*)()")
+    splits = r"(?is)\A(.*)\banswer:(.*)", r"(?s)\A(.*[.?!])\s+(\S.*)", r"(?s)\A(.*)()"
+    pattern = F.coalesce(*(F.when(whole.rlike(split), split) for split in splits))
     question, answer = (F.get(F.regexp_extract_all(whole, pattern, group), 0) for group in (1, 2))
     return benchmark.withColumns({"question": question, "answer": answer})
 
@@ -77,14 +76,22 @@ def find_leaks(
     `answer_overlap`, which are null for a field without words. Null fields are empty, repeated items count once, and
     an item with fewer words than a term is found only in a document that has nothing else.
     """
-    so_far, found = unused_name(), unused_name()
-    docs = docs.withColumn(so_far, F.array().cast(_LEAKS))
-    for number, shard in enumerate(_shards(items, criteria, shard_bytes)):
-        # Storing what is known so far keeps a task from holding two shards at once.
-        docs = materialize(docs) if number else docs
-        docs = annotate(docs, text_of(text), f"{found} {_LEAKS}", partial(shard.search, found))
-        docs = docs.withColumn(so_far, F.concat(so_far, found)).drop(found)
-    return docs.withColumn("leaks", F.sort_array(so_far)).drop(so_far)
+    digest, found, earlier = unused_name(), unused_name(), unused_name()
+    count, load = _index(items, criteria, shard_bytes)
+
+    def search(rows: DataFrame, number: int) -> DataFrame:
+        if (shard := load(number)) is None:
+            return rows.withColumn(found, F.array().cast(_LEAKS))
+        return annotate(rows, text_of(text), f"{found} {_LEAKS}", partial(shard.search, found))
+
+    # Shards are searched one after the other. All but the last leave only their findings behind, by the text's digest.
+    docs, leaks = docs.withColumn(digest, F.sha2(text_of(text), 256)), F.col(found)
+    findings = [materialize(search(docs, n).where(F.size(found) > 0).select(digest, found)) for n in range(1, count)]
+    docs = search(docs, 0)
+    if findings:
+        by_text = union_all(findings).groupBy(digest).agg(F.flatten(F.collect_set(found)).alias(earlier))
+        docs, leaks = docs.join(materialize(by_text), digest, "left"), F.concat(found, F.coalesce(earlier, F.array()))
+    return docs.withColumn("leaks", F.sort_array(leaks)).drop(digest, found, earlier)
 
 
 def drop_contaminated(
@@ -124,21 +131,22 @@ def _postings(criteria: Criteria, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"key": np.take(keys, runs.owners), "part": np.take(parts, runs.owners), "term": terms})
 
 
-def _shards(items: DataFrame, criteria: Criteria, shard_bytes: int) -> Iterator[_Shard]:
-    """The weights come from all items, so a document's leaks do not depend on the number of shards."""
+def _index(items: DataFrame, criteria: Criteria, shard_bytes: int) -> tuple[int, Callable[[int], _Shard | None]]:
+    """The number of shards, and how to load each. The weights come from all items, however many shards there are."""
     items = items.select(F.col("item_id").cast("long"), *(text_of(name).alias(name) for name in ("question", "answer")))
     items = materialize(items.distinct().withColumn("key", F.xxhash64("item_id", "question", "answer")))
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 1)).first()[0] or 0
     terms = items.mapInArrow(partial(_postings, criteria), "key bigint, part bigint, term bigint")
     postings = terms.groupBy(F.struct("key", "part").alias("entry"), "term").agg(F.count("*").alias("frequency"))
     postings = materialize(impacts(materialize(postings)).select("entry.*", "term", "impact"))
-    count = -(-size // shard_bytes)
-    for number in range(count):
-        own_postings, own_items = (
-            rows.where(F.pmod("key", F.lit(count)) == number).toArrow() for rows in (postings, items)
-        )
-        if len(own_postings):
-            yield _Shard(own_items.sort_by("key").combine_chunks().to_batches()[0], own_postings, criteria)
+    count = size // shard_bytes + 1
+
+    def load(number: int) -> _Shard | None:
+        is_own = F.pmod("key", F.lit(count)) == number
+        own_items, own_postings = items.where(is_own).toArrow().sort_by("key"), postings.where(is_own).toArrow()
+        return _Shard(own_items.combine_chunks().to_batches()[0], own_postings, criteria) if own_postings else None
+
+    return count, load
 
 
 class _Shard:
