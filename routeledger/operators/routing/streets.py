@@ -147,7 +147,7 @@ def trace(streets: Streets, with_detours: bool = False) -> DataFrame:
 def _search(streets: Streets, in_task: Callable, in_blocks: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
     """Stripes are dealt out in ranges of routes, so what is written from them can be read by route."""
     striped = stripes(streets.routes.select("route_id", "area_id", "stop_ids", "lats", "lngs", "node_ids", "box"))
-    is_dense = F.col("box").isNull() & F.col("node_ids").isNotNull()
+    is_dense = F.col("box").isNull() & F.get("node_ids", 0).isNotNull()
     ranged = striped.where(~is_dense).repartitionByRange(fixed_task_count(striped.sparkSession), *_STRIPE)
     found = _in_tasks(ranged.sortWithinPartitions(*_STRIPE), in_task, schema, "node_ids", "first", keep_box=False)
     if streets.dense is None:
