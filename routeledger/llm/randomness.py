@@ -95,9 +95,8 @@ def _symbol_statistic(values: Column, kinds: Column) -> Column:
 def _class_statistic(classes: Column, shares: Column) -> Column:
     """A short token has too few symbols to fill its alphabet, but enough to show the shares of digits and cases."""
     length = F.size(classes)
-    return total(
-        F.transform(shares, lambda p, number: F.pow(_occurrences(classes, number) - p * length, 2) / p)
-    ) / length
+    terms = F.transform(shares, lambda share, number: F.pow(_occurrences(classes, number) - share * length, 2) / share)
+    return total(terms) / length
 
 
 def _runs(classes: Column, shares: Column) -> Column:

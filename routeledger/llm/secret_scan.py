@@ -11,6 +11,7 @@ Texts are read twice and never shuffled; only the distinct candidates are.
 
 from __future__ import annotations
 
+import codecs
 import math
 from typing import NamedTuple
 
@@ -90,9 +91,8 @@ def redact(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, mask: str = MASK
     def rebuild(wide: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             # Decoding drops a byte order mark at the front, so one is put there.
-            return F.decode(
-                F.concat(F.lit(b"\0\0\xfe\xff"), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32"
-            )
+            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to(span: Column, number: Column) -> Column:
             done = F.get(reached, number)
@@ -103,9 +103,8 @@ def redact(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, mask: str = MASK
     # In UTF-32 a position is found at once. In UTF-8 every cut would read the text from its start.
     reach = let(spans["end"], lambda ends: running(ends, F.greatest))
     masked = let(F.encode(text, "UTF-32"), lambda wide: let(reach, lambda reached: rebuild(wide, reached)))
-    return scan(docs, rate, text, found).withColumn(
-        text, F.when(F.size(spans) > 0, masked).otherwise(F.col(text))
-    ).drop(found)
+    redacted = F.when(F.size(spans) > 0, masked).otherwise(F.col(text))
+    return scan(docs, rate, text, found).withColumn(text, redacted).drop(found)
 
 
 def _matches(text: Column, pattern: Pattern) -> Column:
@@ -146,9 +145,8 @@ def _dismissal_levels(texts: DataFrame, rate: float) -> Column:
     tokens = texts.select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE.regex), 0)).alias("token"))
     tokens = tokens.where(token.rlike(_KEY_LIKE)).distinct().withColumn("encoding", randomness.infer_encoding(token))
     stratum, level = _stratum(token, F.col("encoding")), _level(token, F.col("encoding"))
-    histogram = tokens.dropna().select(
-        stratum.alias("stratum"), level.alias("level")
-    ).groupBy("stratum", "level").count()
+    tested = tokens.dropna().select(stratum.alias("stratum"), level.alias("level"))
+    histogram = tested.groupBy("stratum", "level").count()
     of_stratum = Window.partitionBy("stratum")
     share_as_low = F.sum("count").over(of_stratum.orderBy(F.desc("level"))) / F.sum("count").over(of_stratum)
     judged = histogram.withColumn("holds", F.pow(10.0, -F.col("level") / _LEVELS_PER_DECADE) <= rate * share_as_low)

@@ -74,9 +74,8 @@ def test_leaks_are_found_anywhere_and_in_any_number_of_shards(spark):
     docs = documents(spark, planted + [prose(random, 2000) for _ in range(30)])
     table = spark.createDataFrame(items + items[:5], ITEMS)
     rows = by_id(decontamination.find_leaks(docs, table))
-    assert [
-        [tuple(leak.values()) for leak in row["leaks"]] for row in rows
-    ] == [[(n, 1, 1, 1)] for n in range(70)] + [[]] * 30
+    found = [[tuple(leak.values()) for leak in row["leaks"]] for row in rows]
+    assert found == [[(n, 1, 1, 1)] for n in range(70)] + [[]] * 30
     assert by_id(decontamination.find_leaks(docs, table, shard_bytes=15_000)) == rows
 
 

@@ -56,7 +56,6 @@ def test_sketches_merge_into_that_of_a_corpus(spark):
     corpus = fingerprints.merge_groups(fingerprints.fingerprint(documents(spark, [first, second] * 50), fraction=1))
     docs = fingerprints.fingerprint(documents(spark, [f"{first} {second}", new, None]), fraction=1)
     assert corpus.count() == 200
-    assert [
-        row["containment"] for row in by_id(fingerprints.containment_in_corpus(docs, corpus))
-    ] == [200 / 204, 0, None]
+    rows = by_id(fingerprints.containment_in_corpus(docs, corpus))
+    assert [row["containment"] for row in rows] == [200 / 204, 0, None]
     assert docs.where(F.col("doc_id") == 2).select(fingerprints.spell("fingerprint")).first()[0] == "ef46db3751d8e999:"

@@ -31,9 +31,8 @@ class PlainModel:
         if len(ngram) == 1:
             return (self.counts[ngram] + added) / (self.total + added * (self.distinct + 1))
         shorter = self.probability(ngram[1:])
-        return (1 - share) * (self.counts[ngram] + prior * shorter) / (
-            self.counts[ngram[:-1]] + prior
-        ) + share * shorter
+        with_prior = (self.counts[ngram] + prior * shorter) / (self.counts[ngram[:-1]] + prior)
+        return (1 - share) * with_prior + share * shorter
 
     def row(self, text):
         ngrams = self.ngrams(text)
@@ -74,9 +73,8 @@ def test_any_order_and_block_size_match_the_definition(spark, order, block_bytes
 def test_the_probabilities_after_any_history_add_up_to_one():
     model = PlainModel(["a b a c", "b a b", "", "a"], 3)
     for history in [(), (END,), (END, b"a"), (b"b", b"a"), (b"c", b"c"), (b"a", b"unseen")]:
-        assert sum(
-            model.probability((*history, word)) for word in (b"a", b"b", b"c", END, b"unseen")
-        ) == pytest.approx(1)
+        chances = [model.probability((*history, word)) for word in (b"a", b"b", b"c", END, b"unseen")]
+        assert sum(chances) == pytest.approx(1)
 
 
 def test_repeated_rows_null_ids_and_nothing_to_learn_from(spark):

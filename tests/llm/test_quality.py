@@ -66,7 +66,6 @@ def test_features_are_words_marks_and_pairs_with_stutters_made_alike():
 def test_without_both_kinds_of_label_only_blank_texts_go(spark, labels):
     docs = with_clutter(documents(spark, ODD_TEXTS, [0, 1, 2, 3, 4, 4, None, *range(7, 11)]), "log_weight", "is_good")
     sample = quality.resample(docs, spark.createDataFrame(labels, LABELS))
-    assert [
-        (row["log_weight"] == -inf, row["keep"]) for row in by_id(sample.decisions)
-    ] == [(True, False)] * 3 + [(False, True)] * 8
+    decisions = [(row["log_weight"] == -inf, row["keep"]) for row in by_id(sample.decisions)]
+    assert decisions == [(True, False)] * 3 + [(False, True)] * 8
     assert Counter(sample.kept(docs).collect()) == Counter(row for row in docs.collect() if (row.text or "").strip())
