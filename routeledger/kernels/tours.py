@@ -94,9 +94,13 @@ def path_length(legs: Legs, path: np.ndarray) -> int:
 
 
 def _move_via(
-    legs: np.ndarray, usable: np.ndarray, paths: list[
-        np.ndarray
-    ], via: int, fewest: np.ndarray, most: np.ndarray, longest: int
+    legs: np.ndarray,
+    usable: np.ndarray,
+    paths: list[np.ndarray],
+    via: int,
+    fewest: np.ndarray,
+    most: np.ndarray,
+    longest: int,
 ) -> bool:
     """Put a via before, or swap it with, the stop of another path at which that saves most. True if it moved."""
     sizes, stop = np.array([len(path) for path in paths]), np.concatenate(paths)

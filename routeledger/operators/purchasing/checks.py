@@ -117,21 +117,27 @@ def shared_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def check_feed_keys(feeds: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """The ids that were sent several times, and the different rows that share a unique key, with their `copies`.
 
-    Rows of a feed that have one id are copies, so all feeds are read once and counted together, by id and key.
+    One pass over all feeds counts their ids and the hashes of their keys. A second one fetches the few rows whose hash
+    is shared, and counts those by the key itself.
     """
+    specs, key, count = list(feeds), ["key", "feed"], F.count("*").alias("copies")
 
     def keyed(spec: TableSpec) -> DataFrame:
-        parts = [f"string({name})" for name in spec.unique] or ["string(NULL)"]
-        return feeds[spec].selectExpr(
-            f"{spec.id} AS row_id", f"{" || ' ' || ".join(parts)} AS key", f"'{spec.name}' AS table_name"
-        )
-
-    key, copies, count = ["key", "table_name"], F.col("copies"), F.count("*").alias("copies")
-    rows = materialize(union_all(map(keyed, feeds)).groupBy("row_id", *key).agg(count))
-    shared = rows.dropna().groupBy(*key).agg(count).where(copies > 1)
-    rules = F.create_map(*(F.lit(text) for spec in feeds if spec.unique for text in (spec.name, spec.unique_rule)))
-    sharing = join_back(rows.drop("copies"), shared, key).withColumn("rule", rules[F.col("table_name")])
-    return rows.where(copies > 1).withColumn("rule", F.lit("primary_key")).unionByName(sharing).drop("key")
+        text = " || ' ' || ".join(f"string({name})" for name in spec.unique or ["NULL"])
+        return feeds[spec].selectExpr(f"{specs.index(spec)} AS feed", f"{spec.id} AS row_id", f"{text} AS key")
+
+    rows = union_all(map(keyed, specs)).withColumn("hash", F.when(F.col("key").isNotNull(), F.xxhash64("key")))
+    marks = rows.withColumn("id", F.col("row_id")).unpivot(["feed", "row_id"], ["id", "hash"], "kind", "mark").dropna()
+    counted = marks.groupBy("mark", "feed", (F.col("kind") == "id").alias("is_id"))
+    counted = counted.agg(count, (F.min("row_id") < F.max("row_id")).alias("is_shared"))
+    suspects = materialize(counted.where("if(is_id, copies > 1, is_shared)"))
+    resent = suspects.where("is_id").selectExpr("feed", "mark AS row_id", "copies", "'primary_key' AS rule")
+
+    hashes = suspects.where("NOT is_id").selectExpr("mark AS hash", "feed")
+    few = materialize(rows.join(hashes, hashes.columns, "left_semi").select(*key, "row_id").distinct())
+    sharing = join_back(few, few.groupBy(*key).agg(count).where("copies > 1"), key).drop("key")
+    names, rules = (F.lit([getattr(spec, name) for spec in specs])[F.col("feed")] for name in ("name", "unique_rule"))
+    return resent.unionByName(sharing.withColumn("rule", rules)).withColumn("table_name", names).drop("feed")
 
 
 def _breaking(rows: DataFrame, spec: TableSpec, rules: list[Rule]) -> DataFrame:

@@ -173,9 +173,8 @@ def _reviewer(trials: Sequence[SearchParams]) -> Callable[[DataFrame], DataFrame
         generation = state["generation"] + 1
         improved = F.struct(generation, bred["visits"], bred["best_mm"], generation).cast(_PROGRESS)
         as_before = F.when(state["dist_mm"] <= bred["best_mm"], state.withField("generation", generation))
-        return F.when(
-            state["dist_mm"].isNull() | _goes_on(state, trials), as_before.otherwise(improved)
-        ).otherwise(state)
+        is_taken = state["dist_mm"].isNull() | _goes_on(state, trials)
+        return F.when(is_taken, as_before.otherwise(improved)).otherwise(state)
 
     def record(bred: Column, step: Column) -> Column:
         return F.struct((F.col("progress.generation") + step + 1).alias("generation"), bred["best_mm"], bred["mean_mm"])

@@ -64,21 +64,21 @@ def cut_streets(
     nearby = nearby.dropDuplicates(["node_id", "route_id"]) if centres else nearby
     # A box is gathered in parts that each fit a task, which for nearly all boxes is one part.
     sizes = nearby.groupBy("route_id").agg(F.ceil(F.sum(F.size("exits") + 1) / task_edges).alias("parts"))
-    part = F.pmod(F.xxhash64("node_id"), F.coalesce("parts", F.lit(1))).alias("part")
-    dealt = join_back(nearby, sizes.where(F.col("parts") > 1), "route_id", "left").select("*", part)
-    boxes = spread(dealt, "route_id", "part").groupBy("route_id", "part", "parts")
-    boxes = boxes.agg(F.collect_list(F.struct(*_JUNCTION)).alias("box")).drop("part")
+    sizes, parts, key = sizes.where(F.col("parts") > 1), F.coalesce("parts", F.lit(1)), ["route_id", "part"]
+    dealt = join_back(nearby, sizes, "route_id", "left").withColumn("part", F.pmod(F.xxhash64("node_id"), parts))
+    boxes = spread(dealt, *key).groupBy(*key).agg(F.collect_list(F.struct(*_JUNCTION)).alias("box"))
+    copies = join_back(routes, sizes, "route_id", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
 
     def snap(graph: StreetGraph, lats: np.ndarray, lngs: np.ndarray) -> np.ndarray:
         return graph.node_ids[graph.nearest(lats, lngs)]
 
-    boxed = spread(routes.join(boxes, "route_id", "left"), "route_id", F.get("box", 0)["node_id"])
+    boxed = spread(copies, *key).join(boxes, key, "left").drop("part")
     snapped = save(_in_tasks(boxed, snap, "node_ids array<bigint>", "lats", "lngs"))
-    whole, parts = snapped.where(F.col("parts").isNull()).drop("parts"), snapped.where(F.col("parts").isNotNull())
-    if parts.select("route_id").isEmpty():
+    whole, split = snapped.where(F.col("parts").isNull()).drop("parts"), snapped.where(F.col("parts").isNotNull())
+    if split.select("route_id").isEmpty():
         return Streets(whole, None, task_edges)
-    on_dense = routes.join(_nearest_of_parts(parts), "route_id")
-    dense = parts.select("route_id", F.inline("box"))
+    on_dense = routes.join(_nearest_of_parts(split), "route_id")
+    dense = split.select("route_id", F.inline("box"))
     return Streets(whole.unionByName(materialize(on_dense), allowMissingColumns=True), dense, task_edges)
 
 
@@ -104,10 +104,8 @@ def measure(streets: Streets) -> DataFrame:
     def in_blocks(striped: DataFrame) -> DataFrame:
         trips = _as_trips(origins(striped))
         costs = _costs(_edges_of(trips, streets), trips, "origin", streets)
-        cells = trips.select(
-            *_STRIPE, "graph", "i", F.posexplode("node_ids").alias("j", "node")
-        ).join(costs, NODE, "left")
-        return cells.groupBy(*_STRIPE).agg(_in_order("cost", "i", "j").alias("roads_mm"))
+        cells = trips.select(*_STRIPE, "graph", "i", F.posexplode("node_ids").alias("j", "node"))
+        return cells.join(costs, NODE, "left").groupBy(*_STRIPE).agg(_in_order("cost", "i", "j").alias("roads_mm"))
 
     return _search(streets, in_task, in_blocks, "roads_mm array<bigint>")
 

@@ -66,10 +66,9 @@ def run_summary(
     `population` is the size of its largest logged generation. A log does not tell the others, so they are null unless
     they are given.
     """
-    logged = once(
-        read_feed(spark, data_dir, "route_candidates"), *scoring.CANDIDATE
-    ).groupBy(*scoring.POPULATION).count()
-    sizes = logged.groupBy("route_id").agg(F.max("count").cast("int").alias("population"))
+    logged = once(read_feed(spark, data_dir, "route_candidates"), *scoring.CANDIDATE)
+    sizes = logged.groupBy(*scoring.POPULATION).count()
+    sizes = sizes.groupBy("route_id").agg(F.max("count").cast("int").alias("population"))
     settings = {
         "seed": F.lit(seed).cast("long"),
         "population": F.col("population"),

@@ -159,9 +159,8 @@ def test_closures_match_searching_again_without_each_street(spark, request, data
     for route_id, area_id, path in rows_of(run_sql(walks, data_dir)):
         before = cheapest_costs(graphs[route_id], path[0])[path[-1]]
         for street in map(sorted, pairwise(path)):
-            after = cheapest_costs(
-                (edge for edge in graphs[route_id] if sorted(edge[:2]) != street), path[0]
-            ).get(path[-1])
+            still_open = (edge for edge in graphs[route_id] if sorted(edge[:2]) != street)
+            after = cheapest_costs(still_open, path[0]).get(path[-1])
             impacts[area_id, *street].append((route_id, after is None, 0 if after is None else after - before))
     summed = {street: list(zip(*legs, strict=True)) for street, legs in impacts.items()}
     expected = [

@@ -120,9 +120,8 @@ def test_all_eleven_defaults(spark):
 def test_without_a_pinned_day_the_clock_is_the_real_one(spark, monkeypatch):
     monkeypatch.setattr(clock, "_pinned", None)
     before = datetime.now()
-    assert before <= loading.apply_defaults(
-        spark.range(1).toDF("receipt_id"), RECEIPTS
-    ).first().received_at <= datetime.now()
+    stamped = loading.apply_defaults(spark.range(1).toDF("receipt_id"), RECEIPTS).first().received_at
+    assert before <= stamped <= datetime.now()
     lines = [{"receipt_line_id": n, **SOUND_ROWS[RECEIPT_LINES], "expires_on": before.date() + n * DAY} for n in (0, 2)]
     found = checks.check_rows(spark.createDataFrame(lines, FEED_SCHEMAS["receipt_lines"]), RECEIPT_LINES)
     assert_rows(found, [("receipt_lines", "shelf_life", "expires_on", 0)])
@@ -203,9 +202,8 @@ def test_a_batch_whose_write_is_cut_short_never_shows(spark, tmp_path, monkeypat
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(versions, "finish", lose_power)
         database.append_rows(VENDORS, vendors, {})
-    assert database.read("vendor_master").isEmpty() and Database.open(spark, tmp_path, "later").read(
-        "vendor_master"
-    ).isEmpty()
+    assert database.read("vendor_master").isEmpty()
+    assert Database.open(spark, tmp_path, "later").read("vendor_master").isEmpty()
     assert database.append_rows(VENDORS, vendors, {}).isEmpty()
     assert Database.open(spark, tmp_path, "later").read("vendor_master").count() == 50
 
