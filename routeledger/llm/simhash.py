@@ -76,7 +76,8 @@ def drop_near_duplicates(
     """
     place, has_no_id = unused_name(), F.col("doc_id").isNull()
     order = F.struct(has_no_id, F.coalesce("doc_id", F.lit(0)), F.xxhash64(text))
-    docs = docs.withColumn(place, order)
+    # In the type that it will have when read back, so that the last two steps can share one shuffle of the texts.
+    docs = docs.withColumn(place, order.cast("struct<has_no_id: boolean, id: bigint, text_hash: bigint>"))
     prints = fingerprint(docs.select(place, text), shingle_words, text)
     distinct = materialize(prints.groupBy("simhash").agg(F.min(place).alias("first")))
     keepers = _first_of_groups(distinct, max_bits).select(F.col("first").alias(place)).distinct()
