@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeledger.functions.geo import great_circle_m, space_position
+from routeledger.functions.geo import EARTH_RADIUS_M, great_circle_m, space_position
 from routeledger.operators.rows import join_back, spread
 from routeledger.sources.scratch import materialize
 
@@ -15,8 +16,13 @@ _AXES = ("x", "y", "z")
 _CELL = [f"cell_{axis}" for axis in _AXES]
 _PARENT = [f"parent_{axis}" for axis in _AXES]
 
-# Powers of two by which the cubes are enlarged in the search for a distant target.
-_ZOOM_LEVELS = (9, 4, 0)
+# The search for a distant target begins with cubes at least this large, of which 216 hold the whole Earth, and each
+# of its steps halves their side up to this many times.
+_LARGEST_CUBE_M = EARTH_RADIUS_M / 2.9
+_ZOOM_STEP = 5
+
+# The remote probes of one group are dealt into this many lanes, each with its own copy of the group's largest cubes.
+_REMOTE_LANES = 64
 
 # Covers the rounding error of positions in space, which is about a nanometre.
 _SLACK_M = 0.001
@@ -45,7 +51,7 @@ def nearest(probes: DataFrame, targets: DataFrame, group: str, target_id: str, u
     is_certain = (F.col("gap_m") <= usual_gap_m).eqNullSafe(True)
     remote, position = tried.where(~is_certain), ["lat", "lng", group]
     bounded = remote.groupBy(*position).agg(F.min("gap_m").alias("enough"))
-    found = best_in(_zoom_in(bounded, spots, group), position)
+    found = best_in(_zoom_in(bounded, spots, group, cell_m), position)
     return tried.where(is_certain).unionByName(join_back(remote.drop(target_id, "gap_m"), found, position, "left"))
 
 
@@ -66,7 +72,7 @@ def pairs_within(points: DataFrame, reach_m: float, wanted: Column) -> DataFrame
     return measured.where(F.col("dist_m") <= reach_m)
 
 
-def _zoom_in(positions: DataFrame, spots: DataFrame, group: str) -> DataFrame:
+def _zoom_in(positions: DataFrame, spots: DataFrame, group: str, cell_m: float) -> DataFrame:
     """For each position, the smallest cubes that may hold its nearest spot.
 
     `enough` is a distance within which some spot is known to lie, or null. From large cubes to small, a cube is
@@ -81,10 +87,12 @@ def _zoom_in(positions: DataFrame, spots: DataFrame, group: str) -> DataFrame:
     may_hold_it = F.col("enough").isNull() | (F.col("at_least") <= F.col("enough") + _SLACK_M)
 
     kept, parent_level = positions.withColumns(space_position("lat", "lng")), None
-    for level in _ZOOM_LEVELS:
+    for level in (*range(math.ceil(math.log2(_LARGEST_CUBE_M / cell_m)), 0, -_ZOOM_STEP), 0):
         boxes = spots.groupBy(*(F.shiftright(cell, level).alias(cell) for cell in _CELL), group).agg(*corners)
         if parent_level is None:
-            cubes = kept.join(boxes, group)
+            copies = boxes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_REMOTE_LANES - 1))))
+            lane = F.pmod(F.hash("lat", "lng"), F.lit(_REMOTE_LANES))
+            cubes = kept.withColumn("lane", lane).join(copies, [group, "lane"])
         else:
             parents = dict(zip(_CELL, _PARENT, strict=True))
             boxes = boxes.withColumns({parents[cell]: F.shiftright(cell, parent_level - level) for cell in _CELL})
