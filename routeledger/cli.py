@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
 from typing import Any, get_args, get_origin, get_type_hints
@@ -16,9 +16,10 @@ from routeledger.session import build_session
 from routeledger.sources.scratch import temporary_steps
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
-    job = JOBS[options.pop("job")]
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "routeledger") -> None:
+    """Run the one of `jobs` that the arguments name. A job is a function of a session and a data folder."""
+    options = vars(build_parser(jobs, program).parse_args(argv))
+    job = jobs[options.pop("job")]
     master, result_dir, shown = (options.pop(name) for name in ("master", "result_dir", "show"))
     if "params" in inspect.signature(job).parameters:
         options["params"] = SearchParams(**{name: options.pop(name) for name in asdict(DEFAULT_SEARCH)})
@@ -33,15 +34,15 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show(shown, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="routeledger", description="Run a route planning or purchasing job.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS, program: str = "routeledger") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a Spark job on the tables in a folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter
         )
-        command.add_argument("data_dir", help="the folder that holds the feeds")
+        command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--master", help="where Spark runs, unless spark-submit says so")
         command.add_argument("--result-dir", help="a new folder for the result as Parquet; without it, rows are shown")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")

@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,10 +53,15 @@ def materialize(rows: DataFrame, **options: object) -> DataFrame:
 
 def materialize_and_release(rows: DataFrame, **options: object) -> DataFrame:
     """Like `materialize`, and free the disk of the step's shuffles at once. For steps that shuffle very much."""
-    with settings_changed(rows.sparkSession, _RELEASE_SHUFFLES):
+    with shuffles_released(rows.sparkSession):
         return materialize(rows, **options)
 
 
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, each action frees the disk of its shuffles as soon as it is done."""
+    return settings_changed(spark, _RELEASE_SHUFFLES)
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate results that this process stores during the block. Use a job's result inside it."""

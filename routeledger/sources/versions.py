@@ -7,6 +7,7 @@ all of its tables or none. A folder has one writer at a time.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -29,10 +30,14 @@ def finish(spark: SparkSession, version: str) -> None:
 
 def finished(spark: SparkSession, folder: str) -> list[str]:
     """The full addresses of the finished versions, oldest first."""
-    names = filter(_VERSION.fullmatch, files.child_names(spark, folder))
-    paths = (files.full_address(spark, files.join(folder, name)) for name in names)
-    return [path for path in paths if files.exists(spark, files.join(path, _FINISHED))]
+    return list(_newest_first(spark, folder))[::-1]
 
 
 def current(spark: SparkSession, folder: str) -> str | None:
-    return next(reversed(finished(spark, folder)), None)
+    return next(_newest_first(spark, folder), None)
+
+
+def _newest_first(spark: SparkSession, folder: str) -> Iterator[str]:
+    names = filter(_VERSION.fullmatch, reversed(files.child_names(spark, folder)))
+    paths = (files.full_address(spark, files.join(folder, name)) for name in names)
+    return (path for path in paths if files.exists(spark, files.join(path, _FINISHED)))
