@@ -1,7 +1,8 @@
 """Each operator applied to its whole table in a data folder, with the settings used in production.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic), `benchmark`
-(item_id, text) and `pages` (page_id, url, html), each as `NAME.parquet`.
+(item_id, text), `pages` (page_id, url, html) and `transcripts` (conv_id, text), each as `NAME.parquet`. A job needs only
+the tables that it reads.
 """
 
 from __future__ import annotations
@@ -9,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeledger.llm import decontamination, language_model, pieces, quality, secret_scan, simhash, token_counts, urls
+from routeledger.llm import (
+    decontamination,
+    fingerprints,
+    language_model,
+    pieces,
+    quality,
+    secret_scan,
+    simhash,
+    token_counts,
+    transcripts,
+    urls,
+)
 from routeledger.sources import files
 
 CONTEXT_TOKENS = 2048
@@ -40,6 +52,12 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "piece_ids", "n_pieces", "round_trips")
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's scaled sketch, from which its containment in others can be estimated."""
+    sketched = fingerprints.fingerprint(read_table(spark, data_dir, "documents"), {"text": "fingerprint"})
+    return sketched.select("doc_id", "fingerprint")
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: their number by kind, a digest of the patterns' spans, and all spans as text."""
 
@@ -72,6 +90,11 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def format_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw transcript's turns with their roles, and their rendering as ChatML."""
+    return transcripts.format_chats(read_table(spark, data_dir, "transcripts")).select("conv_id", "turns", "chat")
+
+
 def resample_by_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight towards those labelled as good, and whether the sample keeps it."""
     return quality.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")).decisions
