@@ -3,17 +3,26 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder, which also holds the
 `labels` and the `benchmark`. All but the last return the columns that they were given. What a stage does with null
 and empty texts, null ids and repeated rows is stated with it; no documents give no rows.
+
+From a shell: `python corpus_pipeline.py run DATA_DIR --out-dir OUT_DIR`.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeledger.cli import main
 from routeledger.llm import decontamination, pieces, quality, secret_scan, simhash
 from routeledger.llm.expressions import unused_name
 from routeledger.llm.queries import read_table
-from routeledger.sources.scratch import materialize_and_release
+from routeledger.sources import files, versions
+from routeledger.sources.feeds import feed_tag
+from routeledger.sources.scratch import materialize_and_release, shuffles_released
+
+_log = logging.getLogger("routeledger.corpus_pipeline")
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +61,40 @@ STAGES = [
     ("sentencepiece_encoding", encode_pieces),
 ]
 
+# The tables that a stage reads besides its documents.
+_SIDE_TABLES = {"quality_classifier": ["labels"], "benchmark_decontamination": ["benchmark"]}
+
+
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet and read back.
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is stored in the session's shared folder and read back."""
+    Results go to the session's shared folder, or are kept under `out_dir`. Run again with the same `out_dir`, the job
+    goes on from the first stage that is unfinished or whose tables have changed: a new benchmark repeats neither the
+    quality model nor the search for copies. Other code or another tokenizer needs another `out_dir`.
+    """
+    if out_dir:
+        return _resume(spark, sf_dir, out_dir)
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize_and_release(stage(spark, docs, sf_dir))
     return docs
+
+
+def _resume(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """A stage's version is tagged with the version that it has read, so a stage that runs again outdates all later."""
+    docs, source = read_table(spark, data_dir, "documents"), feed_tag(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        folder, tag = files.join(out_dir, name), feed_tag(spark, data_dir, *_SIDE_TABLES.get(name, ()), settings=source)
+        version = versions.current(spark, folder)
+        if version is None or not version.endswith(tag):
+            rows, version = stage(spark, docs, data_dir), versions.begin(spark, folder, tag)
+            with shuffles_released(spark):
+                rows.write.parquet(files.join(version, "documents.parquet"))
+            versions.finish(spark, version)
+        docs, source = read_table(spark, version, "documents"), version
+        _log.info("%s has kept %d documents in %s", name, docs.count(), version)
+    return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run}, program="corpus_pipeline.py")
