@@ -1,10 +1,14 @@
 """The documents, the test item and the credential here are made up."""
 
+import shutil
+from functools import partial
 from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -51,3 +55,28 @@ def test_each_stage_takes_odd_rows_and_none(spark, data_dir, stage, kept):
     result = stage(spark, docs, data_dir)
     assert len(result.collect()) == kept and stage(spark, docs.limit(0), data_dir).collect() == []
     assert result.dtypes == docs.dtypes or stage is STAGES[-1]
+
+
+def test_a_restart_repeats_only_the_unfinished_and_outdated_stages(spark, data_dir, tmp_path, monkeypatch):
+    data_dir, calls, failing = shutil.copytree(data_dir, tmp_path / "data"), [], {3}
+
+    def drop_own_number(number, spark, docs, data_dir):
+        calls.append(number)
+        kept = docs.where(F.col("doc_id") != number)
+        return kept.where(F.assert_true(F.col("doc_id") < 50).isNull()) if number in failing else kept
+
+    def stages_run():
+        calls.clear()
+        rows = corpus_pipeline.run(spark, data_dir, tmp_path / "out").select("doc_id").collect()
+        assert sorted(row.doc_id for row in rows) == list(range(5, 52))
+        return calls
+
+    stand_ins = [(name, partial(drop_own_number, number)) for number, (name, _) in enumerate(corpus_pipeline.STAGES)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stand_ins)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        stages_run()
+    failing.clear()
+    assert stages_run() == [3, 4]
+    assert stages_run() == []
+    pq.write_table(pa.table({"item_id": [0, 1], "text": [ITEM, CLEAN[0]]}), data_dir / "benchmark.parquet")
+    assert stages_run() == [2, 3, 4]
