@@ -2,6 +2,9 @@
 
 `rand` and `shuffle` depend on how rows are split over tasks, so a retried task or another cluster size would
 change the result. Hashing the seed together with what the draw is for gives the same number everywhere.
+
+A draw is the product, modulo 2^32, of a hash of its subject and an odd hash of its occasion (Dietzfelbinger, Hagerup,
+Katajainen and Penttonen, 1997). So m + n numbers hold all the draws of m subjects on n occasions.
 """
 
 from __future__ import annotations
@@ -13,15 +16,19 @@ from routeledger.functions.units import as_column
 
 
 class Draws:
-    """Independent draws, numbered from 0, for each value of a key of whole numbers: a subject and an occasion."""
+    """Draws, numbered from 0, for each value of a key of whole numbers: a subject and an occasion.
+
+    The draws of one occasion are independent, and so are those with one subject and number.
+    """
 
     def __init__(self, *key: Column | str | int):
         *self._subject, self._occasion = map(_as_long, key)
 
     def unit(self, number: int) -> Column:
-        """Uniform from 0 up to, but not including, 1. The two halves of a hash make two draws."""
-        bits = self._bits(number // 2)
-        return (bits.bitwiseAND(0xFFFFFFFF) if number % 2 else F.shiftrightunsigned(bits, 32)) * 2.0**-32
+        """Uniform from 0 up to, but not including, 1. The two halves of a key make two draws."""
+        key = self.key(number // 2)
+        half = key.bitwiseAND(0xFFFFFFFF) if number % 2 else F.shiftrightunsigned(key, 32)
+        return (half * multiplier(self._occasion)).bitwiseAND(0xFFFFFFFF) * 2.0**-32
 
     def below(self, number: int, bound: Column) -> Column:
         """A uniform whole number from 0 to `bound` - 1."""
@@ -36,20 +43,20 @@ class Draws:
 
     def shuffle(self, values: Column | str) -> Column:
         """An array of different whole numbers, in uniform random order."""
-        tickets = F.transform(values, lambda value: F.struct(self._bits(value).alias("ticket"), value.alias("value")))
+        tickets = F.transform(values, lambda value: F.struct(self._ticket(value), value.alias("value")))
         return F.sort_array(tickets)["value"]
 
     def key(self, number: Column | int) -> Column:
         """What the draws 2 * `number` and 2 * `number` + 1 of the subject have in common on all occasions."""
         return F.xxhash64(*self._subject, _as_long(number))
 
-    def _bits(self, number: Column | int) -> Column:
-        return bits_on(self.key(number), self._occasion)
+    def _ticket(self, value: Column) -> Column:
+        return F.xxhash64(self.key(value), self._occasion).alias("ticket")
 
 
-def bits_on(key: Column, occasion: Column) -> Column:
-    """The 64 random bits of a `Draws.key` on one occasion, which is a long."""
-    return F.xxhash64(key, occasion)
+def multiplier(occasion: Column) -> Column:
+    """What all draws of an occasion, which is a long, have in common. It is below 2^31, so no product overflows."""
+    return F.shiftrightunsigned(F.xxhash64(occasion), 33).bitwiseOR(1)
 
 
 def _as_long(value: Column | str | int) -> Column:

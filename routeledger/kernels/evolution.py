@@ -23,9 +23,13 @@ _USUAL_STOPS = 24
 
 
 def breed(batches: Iterator[pa.RecordBatch], trials: Sequence[SearchParams]) -> Iterator[pa.RecordBatch]:
-    """Replace each `population` by its descendants, and its `draws` by the list of the generations `bred` from."""
+    """Replace each `population` by its descendants, and its draws by the list of the generations `bred` from.
+
+    The draws of a generation are the halves of the `keys`, times that generation's entry in `multipliers`.
+    """
     for batch in batches:
-        widths, sizes, steps = (batch[name].value_lengths().to_numpy() for name in ("stop_ids", "population", "draws"))
+        lists = batch.select(["stop_ids", "population", "multipliers"]).columns
+        widths, sizes, steps = (column.value_lengths().to_numpy() for column in lists)
         # A route that is too long to have a matrix is bred alone.
         scales = np.where(
             batch["leg_mm"].is_valid(), np.ceil(np.log2(widths / _USUAL_STOPS)).clip(0), ~np.arange(len(batch))
@@ -38,20 +42,23 @@ def breed(batches: Iterator[pa.RecordBatch], trials: Sequence[SearchParams]) ->
 
 
 def _breed_together(searches: pa.RecordBatch, params: SearchParams) -> pa.RecordBatch:
-    count, size, steps = len(searches), len(searches["population"][0]), len(searches["draws"][0])
+    count, size, steps = len(searches), len(searches["population"][0]), len(searches["multipliers"][0])
     vias = searches["stop_ids"].value_lengths().to_numpy() - 2
     stop_ids = np.zeros((count, vias.max() + 2), np.int32)
     orders = np.tile(vias[:, None, None] + 1, (1, size, vias.max() + 1))
     for row, (ids, population) in enumerate(zip(searches["stop_ids"], searches["population"], strict=True)):
         stop_ids[row, : len(ids)] = ids.values
         orders[row, :, : vias[row]] = np.searchsorted(ids.values, population.values.flatten()).reshape(size, -1)
-    draws, measure = searches["draws"].flatten().flatten().to_numpy().reshape(count, steps, -1), _measurer(searches)
+    keys = searches["keys"].flatten().to_numpy().view(np.uint32).reshape(count, -1)
+    multipliers = searches["multipliers"].flatten().to_numpy().astype(np.uint32).reshape(count, steps, 1)
+    measure = _measurer(searches)
     lengths = measure(orders.reshape(count * size, -1), np.repeat(np.arange(count), size)).reshape(count, size)
 
     summaries = []
     for step in range(steps):
         summaries.append((lengths.min(1), lengths.sum(1) / size, orders[np.arange(count), lengths.argmin(1)]))
-        orders, lengths = _next_generation(orders, lengths, draws[:, step], vias, measure, params)
+        bits = (keys * multipliers[:, step]).ravel().view(np.uint64)
+        orders, lengths = _next_generation(orders, lengths, bits, vias, measure, params)
 
     def as_visits(places: np.ndarray) -> pa.ListArray:
         ids = stop_ids[np.arange(count)[:, None, None], places][places <= vias[:, None, None]]
@@ -62,7 +69,7 @@ def _breed_together(searches: pa.RecordBatch, params: SearchParams) -> pa.Record
         [best_mm.ravel(), mean_mm.ravel(), as_visits(best)], ["best_mm", "mean_mm", "visits"]
     )
     population = pa.ListArray.from_arrays(np.arange(count + 1) * size, as_visits(orders))
-    kept = searches.drop_columns(["population", "draws"]).append_column("population", population)
+    kept = searches.drop_columns(["population", "keys", "multipliers"]).append_column("population", population)
     return kept.append_column("bred", pa.ListArray.from_arrays(np.arange(count + 1) * steps, bred))
 
 
@@ -88,7 +95,7 @@ def _next_generation(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The elite and the mutated children. `bits` are laid out as `breeding.draw_keys` says."""
     count, size, width = orders.shape
-    cuts, swaps, reversals, *entries = bits.reshape(-1, 3 + (params.tournament + 1) // 2).T.view(np.uint64)
+    cuts, swaps, reversals, *entries = bits.reshape(-1, 3 + (params.tournament + 1) // 2).T
     search = np.repeat(np.arange(count), len(cuts) // count)
     draws = [draw for pair in entries for draw in _two_draws(pair)][: min(params.tournament, size)]
     picks = [(draw * (size - turn)).astype(np.int64) for turn, draw in enumerate(draws)]

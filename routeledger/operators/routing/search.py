@@ -27,7 +27,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeledger.functions.draws import bits_on
+from routeledger.functions.draws import multiplier
 from routeledger.kernels import evolution
 from routeledger.operators.routing.breeding import draw_keys, next_generation, random_order, sample_routes
 from routeledger.operators.routing.distances import ensure_matrix
@@ -42,7 +42,7 @@ _log = logging.getLogger(__name__)
 # How many generations a search advances between two saves of its state.
 SAVE_EVERY = 100
 
-# The most numbers in one list of the state table: the candidates times the stops, or the draws of a pass.
+# The most numbers in one list of the state table: the stops times the candidates, or times the generations of a pass.
 ROW_VALUES = 1_000_000
 
 _PROBLEM = ["route_id", "trial", "stop_ids", "lats", "lngs", "leg_mm"]
@@ -131,11 +131,12 @@ def _run_in_rows(
     if save_every < 1:
         raise ValueError("save_every must be at least 1")
     progress = F.struct("generation", "visits", "dist_mm", "best_generation").cast(_PROGRESS).alias("progress")
-    draws, review = _draws(trials, save_every, row_values).alias("draws"), _reviewer(trials)
+    draws, review = _draws(trials, save_every, row_values), _reviewer(trials)
+    population = F.col("population").cast("array<array<int>>")
     is_running, states = F.col("population").isNotNull(), []
     for number in count(1):
-        drawn = searches.select(*_PROBLEM, progress, F.col("population").cast("array<array<int>>"), draws)
-        schema = drawn.drop("draws").withColumn("bred", F.lit(None).cast(_BRED)).schema
+        drawn = searches.withColumns(draws).select(*_PROBLEM, progress, population, *draws)
+        schema = drawn.drop(*draws).withColumn("bred", F.lit(None).cast(_BRED)).schema
         states.append(save(f"pass_{number}", review(drawn.mapInArrow(partial(evolution.breed, trials=trials), schema))))
         _log.info("Search pass %d is done", number)
         running = states[-1].where(is_running)
@@ -150,20 +151,12 @@ def _deal(searches: DataFrame) -> DataFrame:
     return spread(searches, "route_id", "trial")
 
 
-def _draws(trials: Sequence[SearchParams], save_every: int, row_values: int) -> Column:
-    """For each generation of the next pass, the bits of all the draws that breed its successor."""
+def _draws(trials: Sequence[SearchParams], save_every: int, row_values: int) -> dict[str, Column]:
+    """The draws of the next pass as their two factors: the `keys` of one generation, and the `multipliers` of all."""
     size, done = F.size("population"), F.col("generation").cast("long")
     keys = F.coalesce(*(F.when(F.col("trial") == n, draw_keys(params, size)) for n, params in enumerate(trials)))
-
-    def for_pass(keys: Column) -> Column:
-        steps = F.least(
-            F.lit(save_every), _setting(trials, "generations") - done, F.ceil(row_values / (F.size(keys) + 1))
-        )
-        generations = F.sequence(done + 1, done + steps)
-        return F.transform(generations, lambda generation: F.transform(keys, lambda key: bits_on(key, generation)))
-
-    # As the one element of a list, the keys are worked out once and not for every generation.
-    return F.transform(F.array(keys), for_pass)[0]
+    steps = F.least(F.lit(save_every), _setting(trials, "generations") - done, F.ceil(row_values / F.size("stop_ids")))
+    return {"keys": keys, "multipliers": F.transform(F.sequence(done + 1, done + steps), multiplier)}
 
 
 def _reviewer(trials: Sequence[SearchParams]) -> Callable[[DataFrame], DataFrame]:
