@@ -22,6 +22,9 @@ SEGMENTS = 3
 # A table bucket is stored in blocks of about this many values, so two blocks are compared in a few milliseconds.
 BLOCK_VALUES = 1024
 
+# The differences between this many values and a block fit in a processor's cache.
+_CACHED_ROWS = 64
+
 _BUCKET = ["key", "segment"]
 
 
@@ -79,15 +82,30 @@ def _table_blocks(values: DataFrame, masks: list[int], block_values: int) -> Dat
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
+    """Once the tables fill up, nearly all pairs of blocks meet by chance. Their least distance dismisses them."""
     for batch in batches:
-        links = [np.empty((2, 0), np.int64)]
-        for left, right in zip(batch["left"], batch["right"], strict=True):
-            left, right = left.values.to_numpy(), right.values.to_numpy()
-            rows, columns = np.nonzero(np.bitwise_count((left[:, None] ^ right).view(np.uint64)) <= max_bits)
-            values = np.concatenate([left, right])
-            roots = values[_lowest_connected(len(values), rows, columns + len(left))]
-            links.append(np.stack([values, roots])[:, values != roots])
-        yield pa.record_batch(list(np.concatenate(links, axis=1)), names=["src", "dst"])
+        links = [np.empty((2, 0), np.uint64)]
+        for left, right in zip(_members(batch["left"]), _members(batch["right"]), strict=True):
+            distances = _distances(left, right)
+            if distances.min() <= max_bits:
+                rows, columns = np.nonzero(distances <= max_bits)
+                values = np.concatenate([left, right])
+                roots = values[_lowest_connected(len(values), rows, columns + len(left))]
+                links.append(np.stack([values, roots])[:, values != roots])
+        yield pa.record_batch(list(np.concatenate(links, axis=1).view(np.int64)), names=["src", "dst"])
+
+
+def _members(blocks: pa.ListArray) -> Iterator[np.ndarray]:
+    values = blocks.values.to_numpy().view(np.uint64)
+    return (values[start:end] for start, end in pairwise(blocks.offsets.to_numpy().tolist()))
+
+
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    distances = np.empty((len(left), len(right)), np.uint8)
+    for start in range(0, len(left), _CACHED_ROWS):
+        rows = slice(start, start + _CACHED_ROWS)
+        np.bitwise_count(left[rows, None] ^ right, out=distances[rows])
+    return distances
 
 
 def _lowest_connected(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
