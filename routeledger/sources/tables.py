@@ -62,6 +62,15 @@ class Table:
         self.path = str(path)
         self.key = list(key)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._known_writes: list[_Write] | None = None
+
+    def as_only_writer(self) -> Table:
+        """List the folder once, and from now on keep track of the writes. Nobody else may write while this is in use.
+
+        A stream adds a subfolder with every batch, and would slow down if it listed them all each time.
+        """
+        self._known_writes = self._writes()
+        return self
 
     def exists(self) -> bool:
         return bool(self._current_writes())
@@ -113,6 +122,8 @@ class Table:
             return self
         number = max((write.number for write in self._writes()), default=0) + 1
         folder = files.join(self.path, "-".join(filter(None, (f"{number:08d}", kind, tag))))
+        if self._known_writes is not None:
+            self._known_writes.append(_Write(folder, number, kind, tag))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self.file_format, **options)
         _log.info("Wrote %s", folder)
@@ -140,6 +151,8 @@ class Table:
         return current
 
     def _writes(self) -> list[_Write]:
+        if self._known_writes is not None:
+            return self._known_writes
         matches = filter(None, map(_WRITE_FOLDER.fullmatch, files.child_names(self.spark, self.path)))
         return [_Write(files.join(self.path, match[0]), int(match[1]), match[2], match[3]) for match in matches]
 

@@ -37,8 +37,8 @@ def order_intake(orders: DataFrame, vendors: DataFrame, users: DataFrame, out: O
     }
     listed = F.array_compact(F.array(*(F.when(applies, name) for name, applies in faults.items()))).alias("faults")
     no_faults = F.array().cast("array<string>")
-    accepted = out.table("accepted_orders", schema=orders.schema)
-    rejected = out.table("rejected_orders", schema=orders.withColumn("faults", no_faults).schema)
+    accepted = out.table("accepted_orders", schema=orders.schema).as_only_writer()
+    rejected = out.table("rejected_orders", schema=orders.withColumn("faults", no_faults).schema).as_only_writer()
 
     def store(batch: DataFrame, tag: str) -> None:
         checked = (
@@ -66,7 +66,7 @@ def daily_receipts(receipts: DataFrame, out: Output) -> DataFrame:
         F.count_if(status == FLAGGED).alias("flagged_count"),
         F.count_if(status.isNull() | ~status.isin(*RECEIPT_STATUSES)).alias("other_count"),
     )
-    table = out.table("daily_receipts", ["received_on"], days.schema)
+    table = out.table("daily_receipts", ["received_on"], days.schema).as_only_writer()
     drain(days, out, "daily_receipts", partial(upsert, table), "update")
     return table.read()
 
@@ -74,7 +74,7 @@ def daily_receipts(receipts: DataFrame, out: Output) -> DataFrame:
 def line_fulfilment(receipt_lines: DataFrame, lines: DataFrame, out: Output) -> DataFrame:
     """Keep `line_fulfilment`: how much of each order line has arrived: part of it, all, or too much."""
     schema = "order_line_id bigint, delivery_count bigint, qty_delivered bigint, qty_pending bigint, progress string"
-    table = out.table("line_fulfilment", ["order_line_id"], schema)
+    table = out.table("line_fulfilment", ["order_line_id"], schema).as_only_writer()
     totals = (
         receipt_lines.where((F.col("qty_received") > 0) & F.col("order_line_id").isNotNull())
         .select("receipt_line_id", "order_line_id", "qty_received")
@@ -111,7 +111,7 @@ def order_deliveries(
         .where(lead_days.between(0, max_lead_days))
         .select("receipt_id", "order_id", "vendor_id", lead_days.alias("lead_days"), is_late.alias("is_late"))
     )
-    table = out.table("order_deliveries", schema=matches.schema)
+    table = out.table("order_deliveries", schema=matches.schema).as_only_writer()
     drain(matches, out, "order_deliveries", table.append)
     return table.read()
 
@@ -122,7 +122,7 @@ def lot_balances(receipt_lines: DataFrame, lines: DataFrame, lots: DataFrame, ou
     opening = in_stock.withColumns(
         {"added_qty": F.lit(0).cast("long"), "qty": F.col("opening_qty"), "is_new": F.lit(False)}
     )
-    table = out.table("lot_balances", LOT).replace(opening, "opening")
+    table = out.table("lot_balances", LOT).replace(opening, "opening").as_only_writer()
     added = (
         unregistered(receipt_lines)
         .select("receipt_line_id", "order_line_id", "lot_no", "qty_received")

@@ -17,7 +17,7 @@ _BEST_SCHEMA = (
 
 def best_routes(candidates: DataFrame, routes: DataFrame, out: Output) -> DataFrame:
     """Keep `best_routes`: each packed route's shortest valid candidate so far, ties to the earliest logged."""
-    table = out.table("best_routes", ["route_id"], _BEST_SCHEMA)
+    table = out.table("best_routes", ["route_id"], _BEST_SCHEMA).as_only_writer()
 
     def store(batch: DataFrame, tag: str) -> None:
         generation = F.col("generation")

@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from routeledger.sources import files
 from routeledger.sources.feeds import feed_tag, read_feed
 from routeledger.sources.scratch import materialize, shared_folder, temporary_steps
 from routeledger.sources.tables import DELETED, Table
@@ -59,6 +60,16 @@ def test_a_failed_write_is_never_read_and_can_be_repeated(spark, table, rows):
     assert_rows(table.replace(rows((2, "b")), "next").read(), [(2, "b")])
 
 
+def test_the_only_writer_lists_its_folder_once(spark, table, rows, monkeypatch):
+    writer = Table(spark, table.merge(rows((1, "a")), "first").path, ["id"]).as_only_writer()
+    with monkeypatch.context() as patched:
+        patched.delattr(files, "child_names")
+        writer.merge(rows((2, "b")), "second").compact().merge(rows((3, "c")))
+        writer.merge(rows((1, "again")), "first").merge(rows((2, "again")), "second")
+        assert_rows(writer.read(), [(1, "a"), (2, "b"), (3, "c")])
+    assert_rows(table.read(), [(1, "a"), (2, "b"), (3, "c")])
+
+
 def test_replacing_a_table_leaves_earlier_readers_their_files(table, rows):
     earlier = table.replace(rows((1, "a"))).read()
     table.replace(rows((2, "b")))
