@@ -5,15 +5,19 @@ A transcript does not say reliably who speaks: speakers go by any name, markers
 the order in which roles follow each other, and Viterbi's algorithm gives the likeliest reading of the whole.
 
 A state is a role, and whether the line opens a turn or goes on with one. A line's features are independent given its
-state. The model starts from a few assumed counts, to which `fit` adds those of labelled lines. Parsing never shuffles.
+state. The model starts from a few assumed counts, to which `fit` adds those of labelled lines. `parse` never shuffles.
+A transcript that is too long for one row can come in parts, which `parse_parts` reads as it would read the whole.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeledger.llm.batches import annotate
-from routeledger.llm.expressions import text_of
+from routeledger.llm.expressions import text_of, unused_name
+from routeledger.sources.scratch import materialize
 
 ROLES = ("system", "user", "assistant")
 
@@ -72,6 +77,11 @@ _FEATURES = {pair: row for row, pair in enumerate((name, value) for name in _ASS
 _ASSUMED_MOVES = (*((1, 45, 4, 50, 0, 0), (0.3, 3, 47, 0, 50, 0), (0.3, 37, 3, 0, 0, 60)) * 2, (25, 70, 5, 0, 0, 0))
 _STATES = 2 * len(ROLES)
 
+# Scores are multiples of this. Their sums are then exact, so readings tie wherever a transcript is cut.
+_GRAIN = 2.0**-24
+
+_TURNS = "turns array<struct<role: string, content: string>>"
+
 
 class Model(NamedTuple):
     """Log probabilities of each state given the one before it (last row: none), and of each feature given the state."""
@@ -86,6 +96,18 @@ class _Line(NamedTuple):
     features: list[int]
 
 
+class _Context(NamedTuple):
+    """What the features of a part's lines depend on in the whole transcript."""
+
+    usual_style: int | None
+    is_cast: bool
+    strangers: list[str]
+    has_gaps: bool
+    after_gap: bool
+    in_fence: bool
+    fence_follows: bool
+
+
 def assumed_model() -> Model:
     """The model before it has seen any labelled line."""
     return _model(np.zeros((_STATES + 1 + len(_FEATURES), _STATES)))
@@ -122,11 +144,45 @@ def parse(transcripts: DataFrame, model: Model | None = None, text: str = "text"
     return annotate(
         transcripts,
         text_of(text),
-        "turns array<struct<role: string, content: string>>",
+        _TURNS,
         lambda texts: {"turns": [_read_turns(transcript, model) for transcript in texts.to_pylist()]},
     )
 
 
+def parse_parts(
+    parts: DataFrame, model: Model | None = None, key: str = "conv_id", order: str = "part", text: str = "text"
+) -> DataFrame:
+    """Like `parse`, for transcripts that are cut at line ends into rows with one `key` and distinct values of `order`.
+
+    Every line is read as in the uncut transcript; a turn that goes on across a cut has a piece in either part. Only the
+    parts' summaries meet in a task: first their speakers, gaps and fences, then their best scores from state to state.
+    """
+    model, parts = model or assumed_model(), materialize(parts)
+    whole, number, note = unused_name(), unused_name(), unused_name()
+
+    def for_each(rows: DataFrame, field: str, step: Callable) -> DataFrame:
+        def run(batch: pa.StructArray) -> dict:
+            return {field.split()[0]: [step(row["text"], json.loads(row[note])) for row in batch.to_pylist()]}
+
+        return annotate(rows, F.struct(text_of(text).alias("text"), note), field, run)
+
+    def exchange(rows: DataFrame, summarize: Callable, settle: Callable[[list], list]) -> DataFrame:
+        def run(group: pa.Table) -> pa.Table:
+            group = group.sort_by(number)
+            notes = settle([json.loads(summary) for summary in group[note].to_pylist()])
+            return group.set_column(2, note, pa.array(map(json.dumps, notes), group[note].type))
+
+        summaries = for_each(rows, f"{note} string", lambda *part: json.dumps(summarize(*part)))
+        summaries = summaries.select(F.col(key).alias(whole), F.col(order).alias(number), note)
+        settled = materialize(summaries.groupBy(whole).applyInArrow(run, summaries.schema))
+        is_own = F.col(key).eqNullSafe(F.col(whole)) & F.col(order).eqNullSafe(F.col(number))
+        return parts.join(settled, is_own).drop(whole, number)
+
+    rows = exchange(parts.withColumn(note, F.lit("null")), lambda part, _: _outline(part.split("\n")), _contexts)
+    rows = exchange(rows, partial(_crossings, model), _states_at_cuts)
+    return for_each(rows, _TURNS, lambda part, known: _read_turns(part, model, *known)).drop(note)
+
+
 def render(turns: Column | str) -> Column:
     """Turns as ChatML. Its two control strings lose their bars inside a content, which so cannot forge a turn."""
 
@@ -146,30 +202,80 @@ def _model(counts: np.ndarray) -> Model:
     moves = np.where(_ASSUMED_MOVES, counts[: _STATES + 1] + _ASSUMED_MOVES, 0)
     seen = counts[_STATES + 1 :] + [_ASSUMED[name][value] for name, value in _FEATURES] + 0.01
     by_feature = np.split(seen, np.cumsum([len(values) for values in _ASSUMED.values()])[:-1])
+    shares = moves / moves.sum(1, keepdims=True), np.vstack([part / part.sum(0) for part in by_feature])
     with np.errstate(divide="ignore"):
-        return Model(
-            np.log(moves / moves.sum(1, keepdims=True)), np.log(np.vstack([part / part.sum(0) for part in by_feature]))
-        )
+        return Model(*(np.round(np.log(share) / _GRAIN) * _GRAIN for share in shares))
+
+
+def _fences(lines: list[str]) -> list[int]:
+    return [number for number, line in enumerate(lines) if line.count("```") % 2]
+
+
+def _markers(lines: list[str]) -> dict[int, re.Match]:
+    return {number: found for number, line in enumerate(lines) if (found := _MARKER.match(line.rstrip("\r")))}
 
 
-def _observe(lines: list[str]) -> list[_Line]:
-    """The features of the lines that are not blank."""
+def _style_and_name(marker: re.Match) -> tuple[int, str]:
+    return marker.lastindex, marker[marker.lastindex].lower()
+
+
+def _kind(name: str) -> str | None:
+    return _KIND_OF_NAME.get(name.rstrip(" 0123456789"))
+
+
+def _outline(lines: list[str]) -> tuple[str, int, list[tuple]]:
+    """A part's runs of filled (`x`) and blank lines in short, its number of fences, and its markers with their counts.
+
+    Whether a marker is quoted depends on the other parts' fences too, so each says where it stands among this part's.
+    """
+    filled = (bool(line.strip()) for line in (lines if lines[-1] else lines[:-1]))
+    runs, fences = "".join(" x"[is_filled] for is_filled, _ in groupby(filled)), _fences(lines)
+    mentions = Counter()
+    for number, marker in _markers(lines).items():
+        passed = bisect_left(fences, number)
+        mentions[*_style_and_name(marker), passed % 2, passed < len(fences)] += 1
+    return runs[:4] + runs[4:][-1:], len(fences), [(*mention, count) for mention, count in mentions.items()]
+
+
+def _contexts(outlines: list[tuple]) -> list[_Context]:
+    """The context of each part of a transcript, from the outlines of all of them in order."""
+    all_fences, passed, after_gap = sum(fences for _, fences, _ in outlines), 0, True
+    speakers, styles, borders = Counter(), Counter(), []
+    for runs, fences, mentions in outlines:
+        in_fence, fence_follows = passed % 2 == 1, passed + fences < all_fences
+        borders.append((after_gap, in_fence, fence_follows))
+        for style, name, is_odd, before_fence, count in mentions:
+            if is_odd == in_fence or not (before_fence or fence_follows):
+                speakers[style, name] += count
+        passed, after_gap = passed + fences, runs.endswith(" ") if runs else after_gap
+    for (style, name), count in speakers.items():
+        styles[style] += count * (10 if _kind(name) in ROLES else _kind(name) is None)
+    usual = max(styles, key=styles.get, default=None)
+    names = [name for style, name in speakers if style == usual]
+    is_cast, strangers = {"user", "assistant"} <= set(map(_kind, names)), [name for name in names if not _kind(name)]
+    has_gaps = " " in "".join(runs for runs, _, _ in outlines).strip()
+    return [_Context(usual, is_cast, strangers[:2], has_gaps, *border) for border in borders]
+
+
+def _observe(lines: list[str], known: list | None = None) -> list[_Line]:
+    """The features of the lines that are not blank. Without a `known` context, they are a whole transcript."""
+    context = _Context(*known) if known else _contexts([_outline(lines)])[0]
     filled = [number for number, line in enumerate(lines) if line.strip()]
-    fences = [number for number in filled if lines[number].count("```") % 2]
+    fences = [-1] * context.in_fence + _fences(lines) + [len(lines)] * context.fence_follows
     quoted = {
         number for start, end in zip(fences[::2], fences[1::2], strict=False) for number in range(start + 1, end + 1)
     }
-    markers = {n: found for n in filled if n not in quoted and (found := _MARKER.match(lines[n].rstrip("\r")))}
-    speakers = _speakers(markers)
-    has_gaps = any(b - a > 1 for a, b in pairwise(filled))
+    markers = {number: marker for number, marker in _markers(lines).items() if number not in quoted}
+    speakers = {number: _speaker(marker, context) for number, marker in markers.items()}
+    unmarked = "none" if context.usual_style else "none anywhere"
     observed = []
     for number in filled:
         length = markers[number].end() if number in markers else 0
         rest = lines[number][length:].strip().removesuffix(_TURN_END)
-        after_gap = number == 0 or not lines[number - 1].strip()
+        after_gap = not lines[number - 1].strip() if number else context.after_gap
         features = {
-            "speaker": "quoted" if number in quoted else speakers.get(number, "none" if markers else "none anywhere"),
-            "place": "no gaps anywhere" if not has_gaps else "after a gap" if after_gap else "after a line",
+            "speaker": "quoted" if number in quoted else speakers.get(number, unmarked),
+            "place": "no gaps anywhere" if not context.has_gaps else "after a gap" if after_gap else "after a line",
             "length": "empty" if not rest else "short" if len(rest) < 80 else "long",
             "ending": "question" if rest.endswith("?") else "other",
         }
@@ -177,23 +283,13 @@ def _observe(lines: list[str]) -> list[_Line]:
     return observed
 
 
-def _speakers(markers: dict[int, re.Match]) -> dict[int, str]:
-    """What each marker's name suggests. A marker is stray if it is written otherwise than the transcript's others."""
-    names = {number: marker[marker.lastindex].lower() for number, marker in markers.items()}
-    kinds = {number: _KIND_OF_NAME.get(name.rstrip(" 0123456789")) for number, name in names.items()}
-    styles = Counter()
-    for number, marker in markers.items():
-        styles[marker.lastindex] += 10 if kinds[number] in ROLES else kinds[number] is None
-    usual = max(styles, key=styles.get, default=None)
-    is_cast = {"user", "assistant"} <= {kinds[n] for n, marker in markers.items() if marker.lastindex == usual}
-    strangers = {}
-    for number, marker in markers.items():
-        if marker.lastindex != usual or (is_cast and not kinds[number]):
-            kinds[number] = "stray"
-        elif not kinds[number]:
-            rank = strangers.setdefault(names[number], min(len(strangers), 2))
-            kinds[number] = ("first stranger", "second stranger", "later stranger")[rank]
-    return kinds
+def _speaker(marker: re.Match, context: _Context) -> str:
+    """What a marker's name suggests. A marker is stray if it is written otherwise than the transcript's others."""
+    style, name = _style_and_name(marker)
+    if style != context.usual_style or (context.is_cast and not _kind(name)):
+        return "stray"
+    ranks = dict(zip(context.strangers, ("first stranger", "second stranger"), strict=False))
+    return _kind(name) or ranks.get(name, "later stranger")
 
 
 def _count_lines(transcript: str, openings: dict[int, str | None], counts: np.ndarray) -> None:
@@ -220,12 +316,49 @@ def likeliest_states(moves: np.ndarray, evidence: np.ndarray) -> list[int]:
     return states[::-1]
 
 
-def _read_turns(transcript: str, model: Model) -> list[tuple[str, str]]:
+def _evidence(observed: list[_Line], model: Model) -> np.ndarray:
+    return model.emissions[[line.features for line in observed]].sum(1)
+
+
+def _crossings(model: Model, part: str, context: list) -> tuple[list, list, list]:
+    """A part's context, and its best score from each state before it to each at its end. The last state is none yet.
+
+    The ways to one state also have ranks, in the order in which `likeliest_states` prefers them if they tie.
+    """
+    best, ranks = np.where(np.eye(_STATES + 1), 0, -np.inf), np.indices((_STATES + 1, _STATES + 1))[0]
+    for line in _evidence(_observe(part.split("\n"), context), model):
+        ways = best[:, :, None] + model.moves
+        best[:, :-1], best[:, -1], came_from = ways.max(1) + line, -np.inf, ways.argmax(1)
+        ranks[:, :-1] = (came_from * len(ranks) + np.take_along_axis(ranks, came_from, 1)).argsort(0).argsort(0)
+    return context, best.tolist(), ranks.tolist()
+
+
+def _states_at_cuts(crossings: list[tuple[list, list, list]]) -> list[tuple[list, int, int]]:
+    """Viterbi's algorithm with a part for a step: each one's context, the state before it and the state at its end."""
+    best, came_from = np.append(np.full(_STATES, -np.inf), 0), []
+    for _, scores, ranks in crossings:
+        ways = best[:, None] + scores
+        best = ways.max(0)
+        came_from.append(np.where(ways == best, ranks, len(ranks)).argmin(0))
+    states = [int(best.argmax())]
+    for choices in reversed(came_from):
+        states.append(int(choices[states[-1]]))
+    return [(context, *ends) for (context, _, _), ends in zip(crossings, pairwise(states[::-1]), strict=True)]
+
+
+def _read_turns(
+    transcript: str, model: Model, context: list | None = None, before: int = _STATES, last: int | None = None
+) -> list[tuple[str, str]]:
     lines = transcript.split("\n")
-    if not (observed := _observe(lines)):
+    if not (observed := _observe(lines, context)):
         return []
-    states = likeliest_states(model.moves, model.emissions[[line.features for line in observed]].sum(1))
+    evidence = _evidence(observed, model)
+    if last is not None:
+        evidence[-1, np.arange(_STATES) != last] = -np.inf
+    states = likeliest_states(model.moves[[*range(_STATES), before]], evidence)
     openings = [(line, ROLES[state]) for line, state in zip(observed, states, strict=True) if state < len(ROLES)]
+    if states[0] >= len(ROLES):
+        openings.insert(0, (observed[0]._replace(marker_length=0), ROLES[states[0] - len(ROLES)]))
     ends = [*(line.number for line, _ in openings[1:]), len(lines)]
     contents = (
         "\n".join(lines[line.number : end])[line.marker_length :] for (line, _), end in zip(openings, ends, strict=True)

@@ -99,3 +99,20 @@ def test_odd_texts_lose_nothing(spark):
     assert [(row["turns"], row["chat"]) for row in rows[:3]] == [([], "")] * 3
     assert [row["turns"] for row in rows[3:]] == [[{"role": U, "content": text.strip()}] for text in ODD_TEXTS[3:]]
     assert transcripts.format_chats(docs.limit(0)).isEmpty()
+
+
+def test_parts_are_read_as_the_whole_transcript_is(spark):
+    # Made-up lines, mixed at random. Each has its number, by which its role is looked up.
+    random, texts, parts = Random(2), [], []
+    kinds = ["<kim> {}?", "<robin> {}", "<lee> {}", "User: {}", "AI: {}", "Sam: {}", "Note: {}", "{}", "``` {}", ""]
+    for key in range(300):
+        lines = [f"{kind.format(n)}\n" for n, kind in enumerate(random.choices(random.sample(kinds, 4), k=30))]
+        cuts = pairwise([0, *sorted(random.choices(range(31), k=6)), 30])
+        texts.append("".join(lines))
+        parts += [(key, number, "".join(lines[start:end])) for number, (start, end) in enumerate(cuts)]
+    parsed = transcripts.parse_parts(spark.createDataFrame(parts[::-1], "conv_id int, part int, text string"))
+    found = [[] for _ in texts]
+    for row in sorted(parsed.collect()):
+        found[row.conv_id] += [(role, word) for role, content in row.turns for word in content.split()]
+    whole = turns_of(transcripts.parse(documents(spark, texts)))
+    assert found == [[(role, word) for role, content in turns for word in content.split()] for turns in whole]
