@@ -53,6 +53,8 @@ class Index:
         self.blocks = self.entries[block_starts] // BLOCK_ENTRIES
         self.block_maxima = np.maximum.reduceat(self.impacts, block_starts)
         self.block_bounds = block_starts.searchsorted(self.list_bounds)
+        self.by_entry = self.entries.argsort(kind="stable")
+        self.entry_bounds = np.append(0, np.cumsum(np.bincount(self.entries)))
 
     def look_up(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of those `terms` that have a posting list, and the numbers of their lists."""
@@ -93,6 +95,15 @@ class Index:
                 if (ahead := bisect_left(entries, target, at, bounds[term + 1])) < bounds[term + 1]:
                     cursors.append((entries[ahead], ahead, term))
 
+    def best_score(self, queries: np.ndarray, lists: np.ndarray, entry: int) -> float:
+        """One entry's highest score, however low, among queries given as to `search_all`."""
+        own = self.by_entry[self.entry_bounds[entry] : self.entry_bounds[entry + 1]]
+        own_lists = self.list_bounds.searchsorted(own, "right") - 1
+        places = np.minimum(own_lists.searchsorted(lists), len(own) - 1)
+        queries, places = np.divmod(np.unique((queries * len(own) + places)[own_lists[places] == lists]), len(own))
+        scores = np.bincount(np.unique(queries, return_inverse=True)[1], self.impacts[own[places]])
+        return float(scores.max(initial=0))
+
     def _block_maximum(self, term: int, block: int) -> float:
         at = bisect_left(self.blocks, block, self.block_bounds[term], self.block_bounds[term + 1] - 1)
         return self.block_maxima[at] if self.blocks[at] == block else 0.0

@@ -1,8 +1,9 @@
 """Finding test items in training documents.
 
 The items' questions and answers are put into a BM25 index. Every passage of every document is a query, and each item
-that it retrieves is verified by how much of its question and of its answer the document holds word for word. Case,
-punctuation and spacing are ignored throughout.
+that it retrieves is verified by how much of its question and of its answer the document holds word for word. A long
+verbatim run can be a small share of its item, so such runs are also looked up by their hashes. Case, punctuation and
+spacing are ignored throughout.
 
 The index goes to the documents, which are not shuffled for the search. Items beyond a stated size are indexed in
 several shards, and the documents are read once for each.
@@ -10,6 +11,7 @@ several shards, and the documents are read once for each.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache, partial
@@ -28,7 +30,7 @@ from routeledger.llm.words import ALPHANUMERIC, shingles, split_words
 from routeledger.operators.rows import union_all
 from routeledger.sources.scratch import materialize
 
-# This much item text makes an index of about 50 MB.
+# This much item text makes a BM25 index of about 50 MB. The long runs add 16 bytes a word.
 SHARD_BYTES = 4 * 2**20
 
 # Entries have at most this many words. Passages are twice as long and overlap by half, so one holds any entry whole.
@@ -43,6 +45,9 @@ class Criteria(NamedTuple):
     A word is found if it lies in a run of `run_words` that the document has too. Items are verified if a passage has
     `min_share` of the BM25 score of one of their entries. A term is `term_words` consecutive words: pairs have far
     shorter posting lists than single words, and whatever has runs in common has pairs in common.
+
+    An item has also leaked, whatever its score and overlap, if the document has `long_run_words` consecutive words of
+    it. These may reach from the question into the answer.
     """
 
     min_share: float = 0.3
@@ -50,6 +55,7 @@ class Criteria(NamedTuple):
     run_words: int = 4
     min_overlap: float = 0.5
     min_words: int = 10
+    long_run_words: int = 13
 
 
 CRITERIA = Criteria()
@@ -155,6 +161,10 @@ class _Shard:
         entries, numbers = np.unique(np.stack([postings["key"], postings["part"]], 1), axis=0, return_inverse=True)
         self.item_of_entry = items["key"].to_numpy().searchsorted(entries[:, 0]).tolist()
         self.index = Index(postings["term"].to_numpy(), numbers, postings["impact"].to_numpy())
+        wholes = [np.concatenate(fields) for fields in self.fields]
+        owners, long_runs = self._long_runs(np.concatenate(wholes), np.cumsum([0, *map(len, wholes)]))
+        order = long_runs.argsort()
+        self.long_runs, self.item_of_run = long_runs[order], owners[order]
 
     def search(self, name: str, texts: pa.Array) -> dict:
         hashes, bounds = _word_hashes(texts)
@@ -167,7 +177,7 @@ class _Shard:
         return {name: leaks}
 
     def _retrieve(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[int, dict[int, float]]:
-        """For each text, the items that its passages retrieve, with their best scores."""
+        """For each text, the items that its passages retrieve or that share a long run, with their best scores."""
         runs = shingles(bounds, self.criteria.term_words)
         places, lists = self.index.look_up(runs.hashes(hashes).view(np.int64))
         owners = runs.owners[places]
@@ -178,8 +188,31 @@ class _Shard:
         for passage, entry, share in self.index.search_all(passages, np.tile(lists, 2), self.criteria.min_share):
             shares, item = best[first_passages.searchsorted(passage, "right") - 1], self.item_of_entry[entry]
             shares[item] = max(share, shares.get(item, 0.0))
+        for text, item in self._sharing_long_runs(hashes, bounds):
+            if item not in best[text]:
+                own = slice(*owners.searchsorted([text, text + 1]))
+                queries = passages.reshape(2, -1)[:, own].ravel(), np.tile(lists[own], 2)
+                entries = range(bisect_left(self.item_of_entry, item), bisect_left(self.item_of_entry, item + 1))
+                best[text][item] = max(self.index.best_score(*queries, entry) for entry in entries)
         return best
 
+    def _long_runs(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the hash of every run of `long_run_words`."""
+        runs = shingles(bounds, self.criteria.long_run_words)
+        is_full = runs.sizes == self.criteria.long_run_words
+        return runs.owners[is_full], runs.hashes(hashes)[is_full]
+
+    def _sharing_long_runs(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
+        """Every (text, item) with a long run in common."""
+        if not len(self.long_runs):
+            return set()
+        texts, runs = self._long_runs(hashes, bounds)
+        starts = self.long_runs.searchsorted(runs)
+        is_known = self.long_runs.take(starts, mode="clip") == runs
+        ends = self.long_runs.searchsorted(runs[is_known], "right")
+        hits = set(zip(texts[is_known].tolist(), starts[is_known].tolist(), ends.tolist(), strict=True))
+        return {(text, item) for text, start, end in hits for item in self.item_of_run[start:end].tolist()}
+
     def _verify(self, fields: tuple[np.ndarray, ...], runs_of: Callable[[int], set]) -> list[float | None] | None:
         """The overlap of each field, if the item has leaked."""
         overlaps, leaked_words = [], 0
@@ -189,7 +222,10 @@ class _Shard:
             found = len({word for at in shared for word in range(at, at + length)})
             overlaps.append(found / len(words) if words else None)
             leaked_words += found * (found >= self.criteria.min_overlap * len(words))
-        return overlaps if leaked_words >= min(self.criteria.min_words, sum(map(len, fields))) else None
+        if leaked_words >= min(self.criteria.min_words, sum(map(len, fields))):
+            return overlaps
+        length = self.criteria.long_run_words
+        return None if runs_of(length).isdisjoint(_runs(np.concatenate(fields).tolist(), length)) else overlaps
 
 
 def _runs(words: list[int], length: int) -> Iterator[tuple[int, ...]]:

@@ -102,6 +102,20 @@ def test_question_and_answer_are_verified_apart(spark):
     assert found == [[(1, 1, 0)], [(1, 0, 1)], [(1, 16 / 17, 1)], [], [], [(None, 1, 1)], []]
 
 
+def test_a_long_verbatim_run_is_a_leak_however_little_of_the_item_it_is(spark):
+    short, long, answer = ([f"{name}{n}" for n in range(count)] for name, count in (("s", 55), ("l", 200), ("a", 40)))
+    items = spark.createDataFrame([(1, " ".join(short), None), (2, " ".join(long), " ".join(answer))], ITEMS)
+    everywhere = [(long + answer)[at : at + 13] for at in range(228)]
+    quotes = [short[10:35], long[50:145], short[:13], long[:12], long[:12] + long[20:32], *everywhere]
+    texts = [f"{prose(Random(n), n)} {' '.join(quote)} {prose(Random(n), 20)}" for n, quote in enumerate(quotes)]
+    rows = by_id(decontamination.find_leaks(documents(spark, texts), items))
+    found = [[leak["item_id"] for leak in row["leaks"]] for row in rows]
+    assert sum(map(len, found)) == 231
+    assert found == [[1], [2], [1], [], []] + [[2]] * 228
+    assert tuple(rows[2]["leaks"][0].values()) == (1, pytest.approx(12 / 54), 13 / 55, None)
+    assert [row["doc_id"] for row in by_id(decontamination.drop_contaminated(documents(spark, texts), items))] == [3, 4]
+
+
 def test_items_of_one_text_are_split(spark):
     texts = ["One. Why so?\nBecause. ", "Why? Answer: a. b.", "Just this.", None]
     rows = by_id(decontamination.split_items(documents(spark, texts)))
