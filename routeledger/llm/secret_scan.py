@@ -6,6 +6,8 @@ by chance. Benjamini and Hochberg's procedure holds the expected share of those
 stated rate. It runs over the whole corpus for each encoding and range of lengths apart, because the tests' power and
 the share of real keys both change with length.
 
+A token that fits no encoding, such as a path with both `/` and `-`, is split, and its long pieces are the candidates.
+
 Texts are read twice and never shuffled; only the distinct candidates are.
 """
 
@@ -40,6 +42,9 @@ PATTERNS = (
 # Below 20 symbols the tests cannot tell a key from a name.
 CANDIDATE = Pattern("random", r"[A-Za-z0-9+/_-]{20,}")
 
+# A key inside a token of no encoding may hold either pair of marks itself, or neither, so all three splits are tried.
+_PIECES = tuple(Pattern(CANDIDATE.kind, rf"[A-Za-z0-9{marks}]{{20,}}") for marks in ("", "+/", "_-"))
+
 # Words and plain numbers are no candidates: a key has a digit and a letter, or capitals among its small letters.
 _KEY_LIKE = r"[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]{2}"
 
@@ -63,12 +68,21 @@ def scan(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, text: str = "text"
     def looks_random(token: Column) -> Column:
         def passes(encoding: Column) -> Column:
             cutoff = F.try_element_at(cutoffs, _stratum(token, encoding))
-            return encoding.isNotNull() & (cutoff.isNull() | (_level(token, encoding) < cutoff))
+            return cutoff.isNull() | (_level(token, encoding) < cutoff)
 
         return token.rlike(_KEY_LIKE) & let(randomness.infer_encoding(token), passes)
 
+    def random_parts(match: Column) -> Column:
+        token = match["secret"]
+        passed = F.filter(_candidates(token), lambda piece: looks_random(piece["secret"]))
+        joined = let(passed, lambda pieces: F.when(F.size(pieces) > 1, _join_overlaps(token, pieces)).otherwise(pieces))
+        return let(
+            match["end"] - F.length(token),
+            lambda start: F.transform(joined, lambda piece: _fields(secret=piece["secret"], end=start + piece["end"])),
+        )
+
     def add_random(known: Column) -> Column:
-        passed = F.filter(_matches(whole, CANDIDATE), lambda match: looks_random(match["secret"]))
+        passed = F.flatten(F.transform(_matches(whole, CANDIDATE), random_parts))
         return F.array_append(known, F.array_except(passed, F.flatten(known)))
 
     def ranked(matches: Column, rank: Column) -> Column:
@@ -122,6 +136,28 @@ def _matches(text: Column, pattern: Pattern) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern.regex), 0), place)
 
 
+def _candidates(token: Column) -> Column:
+    """The token if an encoding fits it, or else its distinct pieces, each as a `secret` with its `end` in the token."""
+    pieces = F.array_distinct(F.concat(*(_matches(token, pattern) for pattern in _PIECES)))
+    itself = F.array(_fields(secret=token, end=F.length(token)))
+    return F.when(randomness.infer_encoding(token).isNull(), pieces).otherwise(itself)
+
+
+def _join_overlaps(token: Column, pieces: Column) -> Column:
+    """One piece for each stretch of overlapping ones, so that a key counts once however many splits found it."""
+
+    def join(spans: Column, reached: Column) -> Column:
+        starts = F.filter(spans["start"], lambda start, number: start >= F.get(reached, number))
+        ends = F.filter(
+            F.slice(reached, 2, F.size(spans)),
+            lambda end, number: F.coalesce(F.get(spans, number + 1)["start"], end) >= end,
+        )
+        return F.zip_with(starts, ends, lambda at, end: _fields(secret=F.substring(token, at + 1, end - at), end=end))
+
+    spans = F.transform(pieces, lambda piece: _fields(start=piece["end"] - F.length(piece["secret"]), end=piece["end"]))
+    return let(F.sort_array(spans), lambda spans: let(running(spans["end"], F.greatest), lambda to: join(spans, to)))
+
+
 def _fields(**columns: Column) -> Column:
     return F.struct(*(column.alias(name) for name, column in columns.items()))
 
@@ -143,9 +179,10 @@ def _dismissal_levels(texts: DataFrame, rate: float) -> Column:
     """
     token = F.col("token")
     tokens = texts.select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE.regex), 0)).alias("token"))
+    tokens = tokens.where(token.rlike(_KEY_LIKE)).select(F.explode(_candidates(token)["secret"]).alias("token"))
     tokens = tokens.where(token.rlike(_KEY_LIKE)).distinct().withColumn("encoding", randomness.infer_encoding(token))
     stratum, level = _stratum(token, F.col("encoding")), _level(token, F.col("encoding"))
-    tested = tokens.dropna().select(stratum.alias("stratum"), level.alias("level"))
+    tested = tokens.select(stratum.alias("stratum"), level.alias("level"))
     histogram = tested.groupBy("stratum", "level").count()
     of_stratum = Window.partitionBy("stratum")
     share_as_low = F.sum("count").over(of_stratum.orderBy(F.desc("level"))) / F.sum("count").over(of_stratum)

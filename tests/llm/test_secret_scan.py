@@ -91,6 +91,28 @@ def test_random_keys_are_reported_and_look_alikes_are_not(spark):
     assert sum(spans == [(2, 2 + len(key))] for spans, key in zip(found, keys, strict=True)) >= 0.98 * len(keys)
 
 
+def test_keys_inside_a_token_of_no_encoding_are_reported_once_and_masked(spark):
+    # Made-up keys: one without marks, and two that their own marks would cut into pieces too short to test.
+    random, symbols = Random(5), "".join(randomness.ENCODINGS["base62"])
+    plain, url_safe, standard = (
+        shape.format(*("".join(random.choices(symbols, k=11)) for _ in range(3)))
+        for shape in ("{}{}{}", "{}_{}-{}", "{}+{}/{}")
+    )
+    cases = {
+        f"é /v1/api-keys/{plain} é": [plain],
+        f"/v1/api-keys/{url_safe}/rotate": [url_safe],
+        f"backup_key-{standard}-old": [standard],
+        f"/a-b/{plain}/c-d/e-f/{url_safe}": [plain, url_safe],
+    }
+    docs = documents(spark, [*cases, *(f"/v1/api-keys/{token}" for token in LOOK_ALIKES)])
+    rows, masked = by_id(secret_scan.scan(docs)), by_id(secret_scan.redact(docs))
+    assert [len(row["secrets"]) for row in rows] == [1, 1, 1, 2] + [0] * len(LOOK_ALIKES)
+    for (text, keys), row, redacted in zip(cases.items(), rows, masked, strict=False):
+        for key, span in zip(keys, row["secrets"], strict=True):
+            assert key in text[span["start"] : span["end"]] and key not in redacted["text"]
+    assert masked[1]["text"] == "/v1/api-keys/[SECRET]/rotate"
+
+
 def battery_of(spark, tokens):
     tests = randomness.battery(F.col("text"), F.col("encoding"))
     rows = documents(spark, tokens).withColumn("encoding", randomness.infer_encoding(F.col("text")))
