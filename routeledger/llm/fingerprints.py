@@ -61,14 +61,17 @@ def fingerprint(
 
 
 def containment(part: str, whole: str) -> Column:
-    """The estimated share of one text's shingles that the other has too."""
-    return _or_by_digest(F.try_divide(_shared(part, whole), F.size(f"{part}.sketch")), part, whole)
+    """The estimated share of one text's shingles that the other has too.
+
+    An empty sketch says nothing about that share, which is then null unless the texts are equal.
+    """
+    return F.coalesce(F.try_divide(_shared(part, whole), F.size(f"{part}.sketch")), _one_if_equal(part, whole))
 
 
 def resemblance(one: str, other: str) -> Column:
     """The estimated Jaccard similarity of two texts' shingles."""
     in_either = F.size(f"{one}.sketch") + F.size(f"{other}.sketch") - _shared(one, other)
-    return _or_by_digest(F.try_divide(_shared(one, other), in_either), one, other)
+    return F.coalesce(F.try_divide(_shared(one, other), in_either), _one_if_equal(one, other), F.lit(0.0))
 
 
 def merge(one: str, other: str) -> Column:
@@ -100,5 +103,5 @@ def _shared(one: str, other: str) -> Column:
     return F.size(F.array_intersect(f"{one}.sketch", f"{other}.sketch"))
 
 
-def _or_by_digest(estimate: Column, one: str, other: str) -> Column:
-    return F.coalesce(estimate, (F.col(f"{one}.digest") == F.col(f"{other}.digest")).cast("double"), F.lit(0.0))
+def _one_if_equal(one: str, other: str) -> Column:
+    return F.when(F.col(f"{one}.digest") == F.col(f"{other}.digest"), 1.0)

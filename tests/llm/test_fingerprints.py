@@ -47,7 +47,15 @@ def test_containment_is_estimated_between_very_unequal_texts(spark):
 
 def test_texts_with_empty_sketches_are_alike_only_if_equal(spark):
     rows = compare(spark, [(None, ""), ("a b", "a b"), ("a b", "c d"), (None, "c d")], fraction=1e-9)
-    assert [(row["containment"], row["resemblance"]) for row in rows] == [(1, 1), (1, 1), (0, 0), (0, 0)]
+    assert [(row["containment"], row["resemblance"]) for row in rows] == [(1, 1), (1, 1), (None, 0), (None, 0)]
+
+
+def test_a_short_text_inside_another_is_never_reported_as_absent(spark):
+    random = Random(5)
+    parts = [prose(random, 12) for _ in range(100)]
+    rows = compare(spark, [(part, f"{prose(random, 50)} {part}") for part in parts])
+    assert sum(row["containment"] == 0 for row in rows) == 0
+    assert {(bool(row["a"]["sketch"]), row["containment"]) for row in rows} == {(True, 1), (False, None)}
 
 
 def test_sketches_merge_into_that_of_a_corpus(spark):
