@@ -56,11 +56,19 @@ _LEVELS_PER_DECADE = 32
 _LAST_LEVEL = 20 * _LEVELS_PER_DECADE
 
 
-def scan(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, text: str = "text", into: str = "secrets") -> DataFrame:
+def scan(
+    docs: DataFrame,
+    rate: float = FALSE_DISCOVERY_RATE,
+    text: str = "text",
+    into: str = "secrets",
+    whole_matches: bool = False,
+) -> DataFrame:
     """Add the column `into`: the spans (`kind`, `start`, `end`) of a text's secrets, which may overlap.
 
     Positions count code points from 0, and ends are exclusive. Spans are ordered by start, then by kind as in
     `PATTERNS`, `random` last. A span that a pattern has found is not repeated as `random`.
+
+    A span covers the secret alone. With `whole_matches` it starts where its pattern does, as at the name of a password.
     """
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     cutoffs = _dismissal_levels(docs.select(whole.alias("text")), rate)
@@ -78,15 +86,19 @@ def scan(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, text: str = "text"
         joined = let(passed, lambda pieces: F.when(F.size(pieces) > 1, _join_overlaps(token, pieces)).otherwise(pieces))
         return let(
             match["end"] - F.length(token),
-            lambda start: F.transform(joined, lambda piece: _fields(secret=piece["secret"], end=start + piece["end"])),
+            lambda start: F.transform(joined, lambda piece: _found(piece["secret"], start + piece["end"])),
         )
 
     def add_random(known: Column) -> Column:
         passed = F.flatten(F.transform(_matches(whole, CANDIDATE), random_parts))
-        return F.array_append(known, F.array_except(passed, F.flatten(known)))
+        taken = F.transform(F.flatten(known), lambda match: _found(match["secret"], match["end"]))
+        return F.array_append(known, F.array_except(passed, taken))
+
+    def start_of(match: Column) -> Column:
+        return match["end"] - (match["match_length"] if whole_matches else F.length(match["secret"]))
 
     def ranked(matches: Column, rank: Column) -> Column:
-        return F.transform(matches, lambda m: _fields(start=m["end"] - F.length(m["secret"]), rank=rank, end=m["end"]))
+        return F.transform(matches, lambda match: _fields(start=start_of(match), rank=rank, end=match["end"]))
 
     by_kind = let(F.array(*(_matches(whole, pattern) for pattern in PATTERNS)), add_random)
     kinds = F.lit([pattern.kind for pattern in (*PATTERNS, CANDIDATE)])
@@ -124,12 +136,14 @@ def redact(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, mask: str = MASK
 def _matches(text: Column, pattern: Pattern) -> Column:
     """Each `secret` with its `end`, which is the length of all matches up to it and of the gaps before them."""
 
+    def found(match: Column, end: Column) -> Column:
+        return _found(F.regexp_extract(match, pattern.regex, pattern.group), end, match)
+
     def place(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(matches))
         lengths = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.slice(let(lengths, lambda lengths: running(lengths, lambda a, b: a + b)), 2, F.size(matches))
-        secrets = F.transform(matches, lambda match: F.regexp_extract(match, pattern.regex, pattern.group))
-        placed = F.zip_with(secrets, ends, lambda secret, end: _fields(secret=secret, end=end))
+        placed = F.zip_with(matches, ends, found)
         long_enough = F.filter(placed, lambda match: F.length(match["secret"]) >= pattern.min_length)
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
 
@@ -139,7 +153,7 @@ def _matches(text: Column, pattern: Pattern) -> Column:
 def _candidates(token: Column) -> Column:
     """The token if an encoding fits it, or else its distinct pieces, each as a `secret` with its `end` in the token."""
     pieces = F.array_distinct(F.concat(*(_matches(token, pattern) for pattern in _PIECES)))
-    itself = F.array(_fields(secret=token, end=F.length(token)))
+    itself = F.array(_found(token, F.length(token)))
     return F.when(randomness.infer_encoding(token).isNull(), pieces).otherwise(itself)
 
 
@@ -152,12 +166,16 @@ def _join_overlaps(token: Column, pieces: Column) -> Column:
             F.slice(reached, 2, F.size(spans)),
             lambda end, number: F.coalesce(F.get(spans, number + 1)["start"], end) >= end,
         )
-        return F.zip_with(starts, ends, lambda at, end: _fields(secret=F.substring(token, at + 1, end - at), end=end))
+        return F.zip_with(starts, ends, lambda at, end: _found(F.substring(token, at + 1, end - at), end))
 
     spans = F.transform(pieces, lambda piece: _fields(start=piece["end"] - F.length(piece["secret"]), end=piece["end"]))
     return let(F.sort_array(spans), lambda spans: let(running(spans["end"], F.greatest), lambda to: join(spans, to)))
 
 
+def _found(secret: Column, end: Column, match: Column | None = None) -> Column:
+    return _fields(secret=secret, end=end, match_length=F.length(secret if match is None else match))
+
+
 def _fields(**columns: Column) -> Column:
     return F.struct(*(column.alias(name) for name, column in columns.items()))
 

@@ -34,9 +34,9 @@ LOOK_ALIKES = [
 ]
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     found = (
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, (pattern, group, least)) in enumerate(PLAIN_PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -77,12 +77,21 @@ def test_the_documents_have_the_plain_digests_without_any_python_step(spark, sam
     rows = by_id(result)
     assert any(row["n_assign"] for row in rows)
     for row, text in zip(rows, read_texts(sample_data), strict=True):
-        spans = plain_spans(text)
+        spans = plain_spans(text, whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert (row["base_sha256"], row["spans"]) == (hashlib.sha256(listed.encode()).hexdigest(), listed)
         assert Counter({kind: row[f"n_{kind}"] for kind in PLAIN_PATTERNS}) == Counter(span[0] for span in spans)
 
 
+def test_an_assignment_is_reported_from_its_name_on_and_only_its_value_is_masked(spark, tmp_path):
+    docs = documents(spark, ['😀 Token = "' + "ab" * 16 + '" passwd=short'])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.scan_secrets(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 0, 1, "assign:2:43,hex:11:43")
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+    assert secret_scan.redact(docs).first().text == '😀 Token = "[SECRET]" passwd=short'
+
+
 def test_random_keys_are_reported_and_look_alikes_are_not(spark):
     keys = random_keys(Random(2), 1500)
     rows = by_id(secret_scan.scan(documents(spark, [f"é {token} here" for token in LOOK_ALIKES + keys])))
