@@ -14,7 +14,7 @@ from routeledger.operators.purchasing.checks import VALUE_KINDS, row_rules
 from routeledger.operators.purchasing.orders import live_orders, with_delivered
 from routeledger.operators.purchasing.receiving import received_on
 from routeledger.operators.purchasing.schema import VENDORS
-from routeledger.operators.rows import join_back, once
+from routeledger.operators.rows import join_back, once, spread
 from routeledger.sources.scratch import materialize
 
 # The merged vendor table. `last_vendor_id` is the latest registration that a vendor includes.
@@ -76,7 +76,8 @@ def duplicate_vendors(vendors: DataFrame) -> DataFrame:
     """
     marks = _marks(vendors)
     shared = marks.groupBy("mark").agg(F.min("vendor_id").alias("dst"), F.max("vendor_id").alias("highest"))
-    linked = join_back(marks, shared.where(F.col("dst") < F.col("highest")), "mark")
+    # Spark sizes the marks like the vendors that they come from, and would broadcast them. They are many times more.
+    linked = join_back(marks.hint("merge"), shared.where(F.col("dst") < F.col("highest")), "mark")
     members = materialize(linked_groups(linked.select(F.col("vendor_id").alias("src"), "dst")))
     groups = members.groupBy("group").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     grouped = join_back(members, groups, "group").withColumnRenamed("node", "vendor_id")
@@ -116,6 +117,7 @@ def _marks(vendors: DataFrame) -> DataFrame:
     differ by one inserted, deleted or replaced letter share one of those.
     """
     keys = vendors.select("vendor_id", F.trim("tax_id").alias("tax"), name_key("legal_name").alias("name"))
+    keys = spread(keys, "vendor_id")
     name, place = F.col("name"), F.col("place")
     exact = F.array(*(F.when(F.col(key) != "", F.concat(F.lit(f"{key}:"), key)) for key in ("tax", "name")))
     gapped = F.array(*(F.overlay(name, F.lit("?"), place, replaced) for replaced in (0, 1)))

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from routeledger.jobs import JOBS
+from routeledger.operators.graphs import linking
 from routeledger.operators.rows import join_back
+from routeledger.sources.scratch import materialize
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
 
@@ -68,3 +70,16 @@ def test_a_dominant_key_is_split_when_it_meets_its_own_total(spark, plan_of, set
     joined = join_back(rows, rows.groupBy("key").count(), "key").agg(F.max(F.col("id") + F.col("count")))
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+def test_the_marks_of_vendor_names_are_never_broadcast(spark, small_data, capsys, monkeypatch):
+    plans = []
+
+    def explain_and_store(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return materialize(rows)
+
+    monkeypatch.setattr(linking, "materialize", explain_and_store)
+    JOBS["duplicate_vendors"](spark, small_data)
+    assert "overlay" in plans[0] and "Broadcast" not in plans[0]
