@@ -97,6 +97,11 @@ class Table:
         merged = changes.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
         return merged.unionByName(rows.join(changes, self.key, "left_anti")) if settled else merged
 
+    def read_tagged(self, tag: str) -> DataFrame:
+        """The rows of the finished writes with this tag alone."""
+        paths = [write.path for write in self._writes() if write.tag == tag and self._is_finished(write)]
+        return self.spark.read.load(paths, self.file_format, self.schema)
+
     def replace(self, rows: DataFrame, tag: str | None = None) -> Table:
         """Make `rows` the whole content."""
         return self._write("replace", rows, tag)

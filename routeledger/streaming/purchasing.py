@@ -18,9 +18,6 @@ from routeledger.streaming.runner import drain, upsert
 # A receipt is matched with its order up to this many days after the order was issued.
 MAX_LEAD_DAYS = 90
 
-# Receipts wait in this many lanes, and every order in all of them, so one order's receipts spread over the state.
-_LANES = 8
-
 
 def order_intake(orders: DataFrame, vendors: DataFrame, users: DataFrame, out: Output) -> DataFrame:
     """Append each new order to `accepted_orders`, or to `rejected_orders` with its `faults`."""
@@ -98,21 +95,40 @@ def line_fulfilment(receipt_lines: DataFrame, lines: DataFrame, out: Output) ->
 def order_deliveries(
     orders: DataFrame, receipts: DataFrame, out: Output, max_lead_days: int = MAX_LEAD_DAYS
 ) -> DataFrame:
-    """Append each receipt to `order_deliveries` as soon as both it and its order have arrived, in either order."""
-    placed = orders.select("order_id", "vendor_id", "issued_on", "expected_on").dropna(subset="issued_on")
+    """Append each receipt to `order_deliveries` as soon as both it and its order have arrived, in either order.
+
+    Either may be late by any time, so none can be forgotten. They are kept in the tables `seen_orders` and
+    `seen_receipts`, which a batch joins in bulk. A state store would read and write them key by key.
+    """
+    placed = orders.select("order_id", "vendor_id", "issued_on", "expected_on").dropna(subset=["order_id", "issued_on"])
     arrived = receipts.select("receipt_id", "order_id", received_on().alias("received_on")).dropna()
     lead_days = F.datediff("received_on", "issued_on")
     is_late = F.col("received_on") > F.col("expected_on")
-    all_lanes = F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1)))
-    matches = (
-        arrived.dropDuplicates(["receipt_id"])
-        .withColumn("lane", F.pmod(F.hash("receipt_id"), F.lit(_LANES)))
-        .join(placed.dropDuplicates(["order_id"]).withColumn("lane", all_lanes), ["order_id", "lane"])
-        .where(lead_days.between(0, max_lead_days))
-        .select("receipt_id", "order_id", "vendor_id", lead_days.alias("lead_days"), is_late.alias("is_late"))
-    )
-    table = out.table("order_deliveries", schema=matches.schema).as_only_writer()
-    drain(matches, out, "order_deliveries", table.append)
+
+    def match(arrived: DataFrame, placed: DataFrame) -> DataFrame:
+        return (
+            arrived.join(placed, "order_id")
+            .where(lead_days.between(0, max_lead_days))
+            .select("receipt_id", "order_id", "vendor_id", lead_days.alias("lead_days"), is_late.alias("is_late"))
+        )
+
+    seen_orders = out.table("seen_orders", schema=placed.schema).as_only_writer()
+    seen_receipts = out.table("seen_receipts", schema=arrived.schema).as_only_writer()
+    table = out.table("order_deliveries", schema=match(arrived, placed).schema).as_only_writer()
+
+    def take_in(seen: Table, rows: DataFrame, key: str, tag: str) -> DataFrame:
+        unseen = rows.select(*seen.schema.names).dropDuplicates([key]).join(seen.read(), key, "left_anti")
+        return seen.append(unseen, tag).read_tagged(tag)
+
+    def store(batch: DataFrame, tag: str) -> None:
+        is_order = F.col("receipt_id").isNull()
+        feeds = (seen_orders, batch.where(is_order), "order_id"), (seen_receipts, batch.where(~is_order), "receipt_id")
+        new_orders, new_receipts = side_by_side(out.spark, [partial(take_in, *feed, tag) for feed in feeds])
+        matches = match(new_receipts, seen_orders.read()).unionByName(match(seen_receipts.read(), new_orders))
+        unlisted = matches.dropDuplicates(["receipt_id"]).join(table.read(), "receipt_id", "left_anti")
+        table.append(unlisted, f"matches-of-{tag}")
+
+    drain(placed.unionByName(arrived, allowMissingColumns=True), out, "orders_and_receipts", store)
     return table.read()
 
 

@@ -1,6 +1,7 @@
 """Streams give the result of a batch job whatever the order of arrival, and across failures and restarts."""
 
 import os
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from routeledger.plans import streams, streams_sql
 from routeledger.sources.schemas import FEED_SCHEMAS
 from routeledger.sources.tables import Table
-from tests.support import assert_matches_sql, write_rows
+from tests.support import assert_matches_sql, assert_rows, write_rows
 
 STREAMED_FEEDS = {
     "stream_order_intake": ["purchase_orders"],
@@ -59,3 +60,18 @@ def test_a_single_extract_is_worked_off_in_batches_and_only_once(spark, odd_data
         streams.stream_daily_receipts(spark, odd_data, tmp_path), streams_sql.STREAM_DAILY_RECEIPTS, odd_data
     )
     assert len(list((tmp_path / "checkpoints" / "daily_receipts" / "commits").glob("[0-9]*"))) == 4
+
+
+def test_deliveries_are_matched_across_batches_without_a_state_store(spark, tmp_path):
+    def arrive(name, order_ids, receipts):
+        orders = [(order_id, None, date(2026, 1, 1), date(2026, 1, 5)) for order_id in order_ids]
+        receipts = [(day, order_id, None, datetime(2026, 1, day)) for day, order_id in receipts]
+        write_rows(tmp_path / "purchase_orders.parquet" / name, "purchase_orders", orders)
+        write_rows(tmp_path / "receipts.parquet" / name, "receipts", receipts)
+        return streams.stream_order_deliveries(spark, tmp_path, tmp_path / "out")
+
+    on_time = (3, 1, None, 2, False)
+    assert_rows(arrive("first.parquet", [1, 1], [(3, 1), (3, 1), (7, 2)]), [on_time])
+    later = arrive("second.parquet", [1, 2], [(3, 1), (9, 1), (10, 3)])
+    assert_rows(later, [on_time, (7, 2, None, 6, True), (9, 1, None, 8, True)])
+    assert not list((tmp_path / "out" / "checkpoints").glob("*/state"))
