@@ -1,15 +1,18 @@
 """Sharing collection points out better among the trucks of an area.
 
 An area's routes are cut into squads of neighbouring routes, which for a usual area is one squad. First each squad
-exchanges points within itself. Then squads whose streets may touch work in pairs, and pair up anew until none of these
-pairs saves anything. So every two neighbouring routes meet, wherever the cuts fall.
+exchanges points within itself. Then squads whose streets may touch work together, a few at a time. They regroup until
+every two of them have met since either last changed. So every two neighbouring routes meet, wherever the cuts fall.
 
-The squad or pair at work is a crew. It is measured like one large route, on the streets of all its routes together,
-and its points are exchanged within one task. Every change shortens the total, so the regrouping comes to an end.
+The squads at work together are a crew. It is measured like one large route, on the streets of all its routes, by the
+task that exchanges its points. Every change shortens the total, so the regrouping comes to an end.
 """
 
 from __future__ import annotations
 
+import logging
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -18,18 +21,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeledger.functions.geo import z_order
-from routeledger.functions.units import metres, millimetres
+from routeledger.functions.units import TOO_LONG_MM, metres
+from routeledger.kernels.legs import GreatCircleLegs
+from routeledger.kernels.paths import StreetGraph
 from routeledger.kernels.tours import exchange, path_length, untangle
 from routeledger.operators.numbering import cut_into_spans, running_sums
-from routeledger.operators.routing.distances import road_matrix
 from routeledger.operators.routing.network import CLIP_M, box_tiles
-from routeledger.operators.routing.streets import cut_streets
-from routeledger.operators.rows import spread
+from routeledger.operators.routing.streets import Streets, cut_streets, measure
+from routeledger.session import fixed_task_count
 from routeledger.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 # A squad ends with the route that takes it to this many stops.
 SQUAD_STOPS = 500
 
+# The most squads in a crew. A larger crew settles more pairs in a turn, but its matrix must fit one task.
+CREW_SQUADS = 6
+
 # How far from its area's mean a route's number of points may be taken, unless it was farther off to begin with.
 LOAD_TOLERANCE = 0.1
 
@@ -46,19 +55,9 @@ def rebalance_routes(
     alone, and `rebalanced_m` that after the exchange. Neither an area's total nor its longest route ever grows. A route
     without an area has no streets to share and stays alone.
     """
-    plan, junctions = materialize(_form_squads(routes, squad_stops, tolerance)), materialize(junctions)
-    plan = _work(plan.withColumn("crew", F.col("squad")), junctions)
-    neighbours = waiting = materialize(_neighbouring_squads(plan))
-    for turn in count():
-        if waiting.isEmpty():
-            break
-        pairs = materialize(_disjoint_pairs(waiting, turn))
-        crews = pairs.select(F.col("squad").alias("crew"), F.explode(F.array(*_PAIR)).alias("squad"))
-        worked = _work(plan.drop("crew").join(crews, "squad"), junctions)
-        plan = materialize(plan.join(crews, "squad", "left_anti").unionByName(worked))
-        ends = neighbours.select("*", F.explode(F.array(*_PAIR)).alias("end"))
-        reopened = ends.join(worked.where("has_changed").select(F.col("squad").alias("end")), "end", "left_semi")
-        waiting = materialize(waiting.unionByName(reopened.select(*_PAIR)).subtract(pairs))
+    plan = materialize(_form_squads(routes, squad_stops, tolerance).withColumn("crew", F.col("squad")))
+    junctions = materialize(junctions)
+    plan = _regroup(_work(plan, junctions), junctions)
 
     visits = F.transform(F.slice("stops", 2, F.size("stops") - 2), lambda stop: stop.dropFields("lat", "lng"))
     return plan.select(
@@ -97,52 +96,124 @@ def _form_squads(routes: DataFrame, squad_stops: int, tolerance: float) -> DataF
     )
 
 
+def _regroup(plan: DataFrame, junctions: DataFrame) -> DataFrame:
+    """Let neighbouring squads work in changing crews until no pair is waiting. Other squads are set aside at once."""
+    neighbours = materialize(_neighbouring_squads(plan).withColumn("is_waiting", F.lit(True)))
+    if neighbours.isEmpty():
+        return plan
+    ends = neighbours.select(F.explode(F.array(*_PAIR)).alias("squad")).distinct()
+    alone, plan = plan.join(ends, "squad", "left_anti"), plan.join(ends, "squad", "left_semi")
+    junctions = materialize(junctions.join(neighbours.select("area_id").distinct(), "area_id", "left_semi"))
+    for turn in count(1):
+        crews = _form_crews(neighbours.where("is_waiting"), CREW_SQUADS)
+        plan = materialize(plan.drop("crew").join(crews, "squad", "left"))
+        worked = _work(plan.where(F.col("crew").isNotNull()), junctions)
+        plan = plan.where(F.col("crew").isNull()).unionByName(worked)
+        neighbours = materialize(_after_turn(neighbours, worked))
+        _log.info("Regrouping turn %d is done", turn)
+        if neighbours.where("is_waiting").isEmpty():
+            break
+    return alone.unionByName(plan)
+
+
 def _neighbouring_squads(plan: DataFrame) -> DataFrame:
     tile = ["tile_row", "tile_column", "area_id"]
     covered = box_tiles(plan, CLIP_M).select(*tile, "squad").distinct()
-    pairs = covered.join(covered.withColumnRenamed("squad", "partner"), tile)
-    return pairs.where(F.col("squad") < F.col("partner")).select(*_PAIR).distinct()
+    pairs = covered.join(covered.withColumnRenamed("squad", "partner").hint("merge"), tile)
+    return pairs.where(F.col("squad") < F.col("partner")).groupBy("area_id", *_PAIR).agg(F.count("*").alias("tiles"))
 
 
-def _disjoint_pairs(pairs: DataFrame, turn: int) -> DataFrame:
-    """The pairs that come first, in a new random order, for both their squads."""
-    ends = pairs.select(F.struct(*_PAIR).alias("pair"), F.explode(F.array(*_PAIR)).alias("end"))
-    chosen = ends.groupBy("end").agg(F.min_by("pair", F.xxhash64("pair", F.lit(turn))).alias("pair"))
-    return chosen.groupBy("pair").count().where(F.col("count") == 2).select("pair.*")
+def _form_crews(waiting: DataFrame, size: int) -> DataFrame:
+    """The `crew` of each squad that is waiting. A crew grows by the free squad that shares most map tiles with it."""
+
+    def form(pairs: pa.Table) -> pa.Table:
+        shared, crew_of = defaultdict(Counter), {}
+        for pair in pairs.to_pylist():
+            shared[pair["squad"]][pair["partner"]] = shared[pair["partner"]][pair["squad"]] = pair["tiles"]
+        for first in sorted(shared, key=lambda squad: (-shared[squad].total(), squad)):
+            crew, nearby = [], Counter([first])
+            for _ in range(size):
+                if free := [squad for squad in nearby if squad not in crew_of and squad not in crew]:
+                    crew.append(min(free, key=lambda squad: (-nearby[squad], squad)))
+                    nearby.update(shared[crew[-1]])
+            if len(crew) > 1:
+                crew_of |= dict.fromkeys(crew, first)
+        return pa.table({"squad": list(crew_of), "crew": list(crew_of.values())})
+
+    return waiting.groupBy("area_id").applyInArrow(form, "squad bigint, crew bigint")
+
+
+def _after_turn(neighbours: DataFrame, worked: DataFrame) -> DataFrame:
+    """A pair stops waiting when its squads are in one crew, and waits again when one changes without the other."""
+    squads, pairs = worked.groupBy("squad", "crew").agg(F.bool_or("has_changed")), neighbours
+    for end in _PAIR:
+        pairs = pairs.join(squads.toDF(end, f"{end}_crew", f"{end}_changed"), end, "left")
+    has_met = (F.col("squad_crew") == F.col("partner_crew")).eqNullSafe(True)
+    is_due = (F.col("is_waiting") | F.col("squad_changed") | F.col("partner_changed")).eqNullSafe(True)
+    return pairs.withColumn("is_waiting", is_due & ~has_met).select(*neighbours.columns)
 
 
 def _work(plan: DataFrame, junctions: DataFrame) -> DataFrame:
     """Let the routes of each `crew` exchange points. A crew that gains nothing stays as it is."""
 
-    def improve(crew: pa.Table, cells: pa.Table) -> pa.Table:
-        crew = crew.sort_by("route_id").combine_chunks()
-        stops, sizes = crew["stops"].chunk(0).flatten(), crew["stops"].chunk(0).value_lengths().to_numpy()
-        legs, barred = (np.zeros((len(stops), len(stops)), kind) for kind in (np.int64, bool))
-        cell = cells["from_id"].to_numpy(), cells["to_id"].to_numpy()
-        legs[cell], barred[cell] = cells["mm"], cells["is_fallback"]
-        listed = np.split(np.arange(len(stops)), sizes.cumsum()[:-1])
-        reordered = [untangle(legs, path) for path in listed]
-        loads = crew["fewest"].to_numpy(), crew["most"].to_numpy()
-        paths = dict(zip(_LENGTHS, (listed, reordered, exchange(legs, barred, reordered, *loads)), strict=True))
-        new = {f"{name}_mm": [path_length(legs, path) for path in paths[name]] for name in _LENGTHS}
-        order, ends = np.concatenate(paths["rebalanced"]), np.cumsum([0, *map(len, paths["rebalanced"])])
-        if not crew["rebalanced_mm"].null_count:
-            before, after = crew["rebalanced_mm"].to_pylist(), new["rebalanced_mm"]
-            if sum(after) >= min(sum(before), sum(new["reordered_mm"])) or max(after) > max(before):
-                return crew
-            new = {"rebalanced_mm": after, "has_changed": [True] * len(crew)}
-        new["stops"] = pa.ListArray.from_arrays(ends, stops.take(order))
-        return pa.table({name: new.get(name, crew[name]) for name in crew.column_names}, crew.schema)
-
-    plan = materialize(plan.withColumn("has_changed", F.lit(False)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for crew in (crew for batch in batches for crew in batch.to_struct_array()):
+            yield from _improve(pa.Table.from_struct_array(crew["members"].values), *_matrix(crew)).to_batches()
+
+    plan = plan.withColumn("has_changed", F.lit(False))
     centres = plan.select(F.col("crew").alias("route_id"), "area_id", "center_lat", "center_lng")
-    stops = F.flatten(F.sort_array(F.collect_list(F.struct("route_id", "stops")))["stops"])
-    crews = plan.groupBy("crew", "area_id").agg(stops["lat"].alias("lats"), stops["lng"].alias("lngs"))
-    crews = crews.withColumnRenamed("crew", "route_id").withColumn("stop_ids", F.sequence(F.lit(0), F.size("lats") - 1))
-    cells = road_matrix(cut_streets(crews, junctions, centres=centres)).select(
-        "route_id", "from_id", "to_id", millimetres("dist_m").alias("mm"), F.col("road_mm").isNull().alias(
-            "is_fallback"
-        )
+    members = F.sort_array(F.collect_list(F.struct("route_id", *plan.drop("route_id").columns))).alias("members")
+    stops = F.flatten("members.stops")
+    crews = plan.groupBy("crew", "area_id").agg(members).withColumnRenamed("crew", "route_id").withColumns(
+        {"lats": stops["lat"], "lngs": stops["lng"], "stop_ids": F.sequence(F.lit(0), F.size(stops) - 1)}
     )
-    together = spread(plan, "crew").groupBy("crew").cogroup(spread(cells, "route_id").groupBy("route_id"))
-    return materialize(together.applyInArrow(improve, plan.schema))
+    crews = _with_dense_roads(cut_streets(crews, junctions, centres=centres))
+    # Unlike hashing, ranges give each of a few crews a task of its own.
+    dealt = crews.repartitionByRange(fixed_task_count(plan.sparkSession), F.xxhash64("route_id"))
+    return materialize(dealt.mapInArrow(run, crews.schema["members"].dataType.elementType))
+
+
+def _with_dense_roads(streets: Streets) -> DataFrame:
+    """The crews, with their matrix as `roads_mm` where the streets are too dense for one task to search."""
+    if streets.dense is None:
+        return streets.routes.withColumn("roads_mm", F.lit(None).cast("array<bigint>"))
+    on_dense = streets.routes.where(F.col("box").isNull() & F.get("node_ids", 0).isNotNull())
+    roads = F.flatten(F.sort_array(F.collect_list(F.struct("first", "roads_mm")))["roads_mm"]).alias("roads_mm")
+    matrices = measure(streets._replace(routes=on_dense)).groupBy("route_id").agg(roads)
+    return streets.routes.join(matrices.hint("merge"), "route_id", "left")
+
+
+def _matrix(crew: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+    """The legs between a crew's stops, and which of them are great circles for want of a road."""
+    arcs = GreatCircleLegs(crew["lats"].values.to_numpy(), crew["lngs"].values.to_numpy())
+    if crew["box"].is_valid:
+        graph = StreetGraph(crew["box"].values)
+        nodes = graph.node_ids.searchsorted(crew["node_ids"].values.to_numpy())
+        roads = graph.lengths_mm(nodes, nodes)
+    else:
+        roads = crew["roads_mm"].values if crew["roads_mm"].is_valid else pa.nulls(len(arcs) ** 2, pa.int64())
+    legs = np.array(roads.fill_null(-1)).reshape(len(arcs), -1)
+    if legs.max() >= TOO_LONG_MM:
+        raise ValueError("a drive is too long to be measured exactly")
+    barred = legs < 0
+    for origin in np.flatnonzero(barred.any(axis=1)):
+        targets = np.flatnonzero(barred[origin])
+        legs[origin, targets] = arcs[origin, targets]
+    return legs, barred
+
+
+def _improve(crew: pa.Table, legs: np.ndarray, barred: np.ndarray) -> pa.Table:
+    stops, sizes = crew["stops"].chunk(0).flatten(), crew["stops"].chunk(0).value_lengths().to_numpy()
+    listed = np.split(np.arange(len(stops)), sizes.cumsum()[:-1])
+    reordered = [untangle(legs, path) for path in listed]
+    rebalanced = exchange(legs, barred, reordered, crew["fewest"].to_numpy(), crew["most"].to_numpy())
+    paths = dict(zip(_LENGTHS, (listed, reordered, rebalanced), strict=True))
+    new = {f"{name}_mm": [path_length(legs, path) for path in paths[name]] for name in _LENGTHS}
+    if not crew["rebalanced_mm"].null_count:
+        before, after = crew["rebalanced_mm"].to_pylist(), new["rebalanced_mm"]
+        if sum(after) >= min(sum(before), sum(new["reordered_mm"])) or max(after) > max(before):
+            return crew
+        new = {"rebalanced_mm": after, "has_changed": [not same for same in map(np.array_equal, listed, rebalanced)]}
+    order, ends = np.concatenate(rebalanced), np.cumsum([0, *map(len, rebalanced)])
+    new["stops"] = pa.ListArray.from_arrays(ends, stops.take(order))
+    return pa.table({name: new.get(name, crew[name]) for name in crew.column_names}, crew.schema)

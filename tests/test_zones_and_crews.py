@@ -2,6 +2,7 @@ import math
 from collections import defaultdict
 from itertools import batched
 from random import Random
+from unittest.mock import Mock
 from statistics import fmean
 
 import numpy as np
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from routeledger.kernels.tours import exchange, path_length
+from routeledger.operators.routing import rebalancing
 from routeledger.operators.routing import zones as zoning
 from routeledger.plans import stops, stops_sql
 from routeledger.plans.search import rebalance_stops_between_routes
@@ -91,6 +93,23 @@ def test_two_trucks_trade_the_points_at_each_others_depot(spark, tmp_path, shift
     assert [truck.rebalanced_m for truck in idle] == [0] * idle_trucks
 
 
+@pytest.mark.parametrize(("crew_squads", "turns"), [(rebalancing.CREW_SQUADS, range(1, 2)), (2, range(3, 6))])
+def test_neighbouring_squads_meet_in_as_few_turns_as_crews_allow(spark, tmp_path, monkeypatch, crew_squads, turns):
+    def at(node):
+        return 0.01, 0.001 + node / 2000
+
+    street = [(1, a, b, 0, *at(a), *at(b), 50.0, "residential") for a in range(21) for b in (a - 1, a + 1)]
+    nodes = {1: [0, 11, 0], 2: [10, 19, 10], 3: [20, 1, 20]}
+    route_stops = [(route, stop, 1, None, *at(node)) for route in nodes for stop, node in enumerate(nodes[route])]
+    work = Mock(wraps=rebalancing._work)
+    monkeypatch.setattr(rebalancing, "_work", work)
+    monkeypatch.setattr(rebalancing, "CREW_SQUADS", crew_squads)
+    data_dir = write_feeds(tmp_path, route_stops=route_stops, road_edges=street)
+    rows = sorted(rebalance_stops_between_routes(spark, data_dir, squad_stops=1, tolerance=0).collect())
+    assert [(row.visits, row.rebalanced_m) for row in rows] == [([(3, 1)], 100), ([(1, 1)], 100), ([(2, 1)], 100)]
+    assert work.call_count - 1 in turns
+
+
 def test_rebalancing_serves_every_point_once_and_never_adds_driving(spark, odd_data):
     routes, rows = read_routes(odd_data), rebalance_stops_between_routes(spark, odd_data).collect()
     assert sorted(row.route_id for row in rows) == sorted(routes)
