@@ -7,10 +7,13 @@ not taken one by one. Each pass decides all those whose fate no undecided earlie
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeledger.operators.id_sets import split_by_parent, unknown_ids, without_repeats
 from routeledger.operators.numbering import cut_into_spans, running_sums
 from routeledger.operators.purchasing import checks, orders, stock
 from routeledger.operators.purchasing.loading import DUPLICATE, INVALID, ORPHAN
@@ -18,6 +21,7 @@ from routeledger.operators.purchasing.receiving import received_on
 from routeledger.operators.purchasing.schema import ORDER_LINES, ORDERS, RECEIPT_LINES, RECEIPTS
 from routeledger.operators.rows import join_back, union_all
 from routeledger.sources.scratch import materialize
+from routeledger.sources.tables import side_by_side
 
 BOOKED, EXCESS = "booked", "excess"
 
@@ -31,22 +35,23 @@ def book(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     `bookings` has each receipt's `outcome`. `rejected_receipts` and `rejected_lines` have what was refused, and why.
     """
     placed, ordered, lots = tables[ORDERS.name], tables[ORDER_LINES.name], tables["stock_lots"]
-    receipts = materialize(tables[RECEIPTS.name].distinct())
-    lines = materialize(_screen_lines(tables[RECEIPT_LINES.name].distinct(), receipts, ordered, lots))
-    screened = materialize(_screen_receipts(receipts, lines, placed, tables["staff_users"]))
-    decided = materialize(_decide(screened, lines))
+    once_each = [partial(without_repeats, tables[spec.name], spec.id) for spec in (RECEIPTS, RECEIPT_LINES)]
+    receipts, lines = side_by_side(placed.sparkSession, once_each)
+    checked = materialize(_screen_lines(lines, receipts, ordered, lots))
+    screened = materialize(_screen_receipts(receipts, checked, placed, tables["staff_users"]))
+    decided = materialize(_decide(screened, checked))
     booked = decided.where(F.col("outcome") == BOOKED)
 
-    arrived = lines.join(booked, "receipt_id", "left_semi").select(*RECEIPT_LINES.columns, "received_at")
-    posted = materialize(stock.assign_lots(arrived, ordered, lots, order=[*_TURN, "receipt_line_id"]))
+    unbooked, arrived = split_by_parent(lines.select(*RECEIPT_LINES.columns), booked, "receipt_id")
+    to_post = stock.unregistered(arrived).join(booked.select(*_TURN), "receipt_id")
+    posted = materialize(stock.assign_lots(to_post, ordered, lots, order=[*_TURN, "receipt_line_id"]))
     opening = lots.withColumns({"action": F.lit("kept"), "posted_qty": F.lit(0).cast("long")})
     restocked = stock.lot_changes(opening, posted).select(*lots.columns)
     delivered = materialize(orders.with_delivered(ordered, arrived))
     refused = decided.where(F.col("outcome") != BOOKED).withColumnRenamed("outcome", "reason")
-    unbooked = lines.join(booked, "receipt_id", "left_anti").join(
-        refused.select("receipt_id", "reason"), "receipt_id", "left"
-    )
-    registered = arrived.where(F.col("lot_id").isNotNull()).unionByName(posted.drop("sku_id"))
+    unbooked = unbooked.join(refused.select(*_TURN, "reason"), "receipt_id", "left")
+    unbooked = checks.with_broken_rules(unbooked, RECEIPT_LINES, received_on())
+    registered = arrived.where(F.col("lot_id").isNotNull()).unionByName(posted.select(*RECEIPT_LINES.columns))
     return {
         RECEIPTS.name: booked.select(*RECEIPTS.columns),
         RECEIPT_LINES.name: registered.select(*RECEIPT_LINES.columns),
@@ -66,31 +71,37 @@ def book(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def _screen_lines(lines: DataFrame, receipts: DataFrame, ordered: DataFrame, lots: DataFrame) -> DataFrame:
-    """Add each line's `broken_rules` on the day it arrived, whether it `is_orphan`, and its order line's quantity."""
-    dated = lines.join(receipts.select("receipt_id", "order_id", "received_at"), "receipt_id", "left")
+    """Each line's quantity and its order line's, and whether it `is_invalid` on the day it arrived or `is_orphan`.
+
+    The rules that hold on any day are tested first, so that the joins carry no texts or prices.
+    """
+
+    def breaks(*kinds: str) -> Column:
+        return reduce(or_, (rule.is_broken for rule in checks.row_rules(lines, RECEIPT_LINES, kinds))).eqNullSafe(True)
+
+    flagged = unknown_ids(lines, {"lot_id": lots})["lot_id"].flag(lines, "lacks_lot")
+    is_orphan = (F.col("qty_ordered").isNull() | F.col("lacks_lot")).alias("is_orphan")
     return (
-        checks.with_broken_rules(dated, RECEIPT_LINES, received_on())
+        flagged.withColumn("is_invalid", breaks(*checks.FORM_KINDS, *checks.VALUE_KINDS))
+        .join(receipts.select("receipt_id", "order_id", received_on().alias("as_of")), "receipt_id", "left")
+        .withColumn("is_invalid", F.col("is_invalid") | breaks("shelf_life"))
         .join(ordered.select("order_line_id", "order_id", "qty_ordered"), ["order_line_id", "order_id"], "left")
-        .join(lots.select("lot_id", F.lit(True).alias("has_lot")), "lot_id", "left")
-        .withColumn("is_orphan", F.expr("qty_ordered IS NULL OR (lot_id IS NOT NULL AND has_lot IS NULL)"))
+        .select("receipt_id", "order_line_id", "qty_received", "qty_ordered", "is_invalid", is_orphan)
     )
 
 
 def _screen_receipts(receipts: DataFrame, lines: DataFrame, placed: DataFrame, users: DataFrame) -> DataFrame:
     """Add each receipt's `units`, and the `fault` that refuses it whatever came before, if any."""
     of_lines = lines.groupBy("receipt_id").agg(
-        F.bool_or(F.size("broken_rules") > 0).alias("has_invalid_line"),
+        F.bool_or("is_invalid").alias("has_invalid_line"),
         F.bool_or("is_orphan").alias("has_orphan_line"),
         F.sum("qty_received").alias("units"),
     )
-    joined = (
-        checks.with_broken_rules(receipts, RECEIPTS, received_on())
-        .join(of_lines, "receipt_id", "left")
-        .join(placed.select("order_id", F.lit(True).alias("has_order")), "order_id", "left")
-        .join(users.select("user_id", F.lit(True).alias("has_user")), "user_id", "left")
-    )
+    joined = checks.with_broken_rules(receipts.join(of_lines, "receipt_id", "left"), RECEIPTS, received_on())
+    for name, ids in unknown_ids(receipts, {"order_id": placed, "user_id": users}).items():
+        joined = ids.flag(joined, f"unknown_{name}")
     is_invalid = (F.size("broken_rules") > 0) | F.col("has_invalid_line")
-    is_orphan = F.col("has_order").isNull() | F.col("has_user").isNull() | F.col("has_orphan_line")
+    is_orphan = F.col("unknown_order_id") | F.col("unknown_user_id") | F.col("has_orphan_line")
     fault = F.when(is_invalid, INVALID).when(is_orphan, ORPHAN).alias("fault")
     return joined.fillna({"units": 0}).select(*RECEIPTS.columns, "broken_rules", "units", fault)
 
@@ -100,9 +111,13 @@ def _decide(screened: DataFrame, lines: DataFrame) -> DataFrame:
 
     A waiting receipt is refused if its number is taken or one of its claims exceeds the room left on an order line. It
     is booked if it is the first with its number and would fit even if all waiting receipts before it were booked.
+    An order line with room for all that is sent for it can refuse no receipt, so only the others have claims.
     """
     waiting = screened.where(F.col("fault").isNull()).select("receipt_no", *_TURN)
-    claims = lines.join(waiting, "receipt_id", "left_semi").groupBy("order_line_id", *_TURN)
+    sent = lines.where(~F.col("is_invalid") & ~F.col("is_orphan"))
+    surplus = sent.groupBy("order_line_id").agg((F.sum("qty_received") - F.min("qty_ordered")).alias("surplus"))
+    contested = sent.join(materialize(surplus.where(F.col("surplus") > 0)), "order_line_id", "left_semi")
+    claims = materialize(contested.join(waiting.select(*_TURN), "receipt_id")).groupBy("order_line_id", *_TURN)
     claims = claims.agg(F.sum("qty_received").alias("claim"), F.max("qty_ordered").cast("long").alias("room"))
     claims, passes = cut_into_spans(claims, ["order_line_id", *_TURN]), [waiting.limit(0)]
     while not waiting.isEmpty():

@@ -14,6 +14,7 @@ from routeledger.operators.purchasing import booking, loading, views
 from routeledger.operators.purchasing.database import VIEWED_MASTER_DATA, Database
 from routeledger.operators.purchasing.schema import MASTER_DATA, ORDER_LINES, ORDERS, TABLES, TIERS, VENDORS, TableSpec
 from routeledger.operators.rows import as_lookup, join_back, union_all
+from routeledger.session import in_small_tasks
 from routeledger.sources import versions
 from routeledger.sources.feeds import feed_tag, read_feed
 from routeledger.sources.schemas import RESENT_FEEDS
@@ -126,6 +127,7 @@ def append_rows(
     return union_all(part for tier in TIERS for part in side_by_side(spark, [partial(insert, spec) for spec in tier]))
 
 
+@in_small_tasks
 def book_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Book each delivery, under the rules of the day it arrived, across receipts, order lines, orders and stock lots.
 
