@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeledger import clock
+from routeledger.operators.id_sets import split_by_parent
 from routeledger.operators.purchasing import booking, loading, views
 from routeledger.operators.purchasing.database import VIEWED_MASTER_DATA, Database
 from routeledger.operators.purchasing.schema import MASTER_DATA, ORDER_LINES, ORDERS, TABLES, TIERS, VENDORS, TableSpec
@@ -93,6 +94,7 @@ def reopen_purchasing_database(
     return views.order_standing(*map(opened.read, (*views.VIEWS, ORDERS.name)))
 
 
+@in_small_tasks
 def append_rows(
     spark: SparkSession,
     data_dir: str,
@@ -115,11 +117,14 @@ def append_rows(
 
     def insert(spec: TableSpec) -> DataFrame:
         judged = materialize(loading.judge_feed(parents[spec.name], spec, parents, as_of, target.read(spec.name)))
-        judged = judged.withColumn("batch", F.struct(spec.batch_key or spec.id))
+        judged = judged.withColumn("batch", F.col(spec.batch_key or spec.id))
         batches = materialize(loading.judge_batches(judged, spec))
-        rows = join_back(judged, batches.select("batch", "batch_id", "accepted"), "batch").drop("batch")
-        out.table(f"rejected_batches/{spec.name}").replace(rows.where(~F.col("accepted")).drop("accepted"))
-        target.store(spec, rows.where("accepted"))
+        refused, taken = split_by_parent(judged, batches.where("accepted"), "batch")
+        # Rows without a key are a batch too, and in a struct null equals null.
+        names = batches.where(~F.col("accepted")).select("batch", "batch_id")
+        refused, names = (rows.withColumn("batch", F.struct("batch")) for rows in (refused, names))
+        out.table(f"rejected_batches/{spec.name}").replace(join_back(refused, names, "batch").drop("batch"))
+        target.store(spec, taken)
         parents[spec.name] = target.read(spec.name)
         return batches.drop("batch")
 

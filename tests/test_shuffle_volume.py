@@ -64,3 +64,9 @@ def test_id_sets_hold_any_whole_numbers(spark):
 def test_booking_does_not_shuffle_whole_lines(spark, wide_data, shuffled_bytes):
     assert [row.outcome for row in JOBS["book_deliveries"](spark, wide_data).collect()] == ["booked"] * ORDERS
     assert shuffled_bytes() < LOT_NUMBER_BYTES / 2
+
+
+def test_appending_does_not_shuffle_the_rows_of_accepted_batches(spark, wide_data, shuffled_bytes):
+    batches = JOBS["append_rows"](spark, wide_data, "wide_appended").collect()
+    assert sum(row.row_count for row in batches if row.accepted) == 1 + 3 * ORDERS + LINES
+    assert shuffled_bytes() < LOT_NUMBER_BYTES / 2
