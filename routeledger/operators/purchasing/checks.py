@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from routeledger import clock
 from routeledger.functions.text import iso_date
+from routeledger.operators.id_sets import ID_TYPES, unknown_ids
 from routeledger.operators.purchasing.schema import Field, TableSpec
 from routeledger.operators.rows import join_back, once, union_all
-from routeledger.sources.schemas import RESENT_FEEDS
 from routeledger.sources.scratch import materialize
 
 FORM_KINDS = ("not_null", "type")
@@ -81,9 +81,14 @@ def with_declared_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def check_foreign_key(rows: DataFrame, spec: TableSpec, key: Field, parent: DataFrame) -> DataFrame:
-    """The rows whose non-null `key` is not in the parent's column of that name. Resent rows recur."""
-    known = once(parent, key.name) if key.parent in RESENT_FEEDS else parent.select(key.name)
-    orphans = join_back(rows.where(F.col(key.name).isNotNull()), known, key.name, "left_anti")
+    """The rows whose non-null `key` is not in the parent's column of that name. Resent rows recur.
+
+    The unknown ids are found first, so neither the rows nor the parents are sorted or held in a task.
+    """
+    if all(dict(table.dtypes)[key.name] in ID_TYPES for table in (rows, parent)):
+        orphans = unknown_ids(rows, {key.name: parent})[key.name].inside(rows)
+    else:
+        orphans = join_back(rows.where(F.col(key.name).isNotNull()), once(parent, key.name), key.name, "left_anti")
     return _violations(orphans, spec, F.lit("foreign_key"), F.lit(key.name))
 
 

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from routeledger.operators.purchasing import checks
 from routeledger.operators.purchasing.schema import TABLES
 from routeledger.operators.rows import union_all
+from routeledger.session import in_small_tasks
 from routeledger.sources.feeds import read_feed
+from routeledger.sources.tables import side_by_side
 
 __all__ = [
     "check_not_null",
@@ -75,15 +77,16 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_feed_keys(feeds).select(*_VIOLATION, "copies")
 
 
+@in_small_tasks
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rows that name a parent which does not exist."""
     feed = cache(partial(read_feed, spark, data_dir))
-    orphans = (
-        checks.check_foreign_key(feed(spec.name), spec, key, feed(key.parent))
+    searches = [
+        partial(checks.check_foreign_key, feed(spec.name), spec, key, feed(key.parent))
         for spec in TABLES
         for key in spec.foreign_keys
-    )
-    return union_all(orphans).select(*_VIOLATION).distinct()
+    ]
+    return union_all(side_by_side(spark, searches)).select(*_VIOLATION).distinct()
 
 
 def _check_rows(spark: SparkSession, data_dir: str, kinds: Collection[str], as_of: date | None = None) -> DataFrame:

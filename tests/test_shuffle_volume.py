@@ -70,3 +70,10 @@ def test_appending_does_not_shuffle_the_rows_of_accepted_batches(spark, wide_dat
     batches = JOBS["append_rows"](spark, wide_data, "wide_appended").collect()
     assert sum(row.row_count for row in batches if row.accepted) == 1 + 3 * ORDERS + LINES
     assert shuffled_bytes() < LOT_NUMBER_BYTES / 2
+
+
+def test_foreign_keys_are_checked_without_shuffling_every_parent(spark, tmp_path, shuffled_bytes):
+    lines = [(n, None, n) for n in range(LINES + 1)]
+    data_dir = write_feeds(tmp_path, order_lines=[(n,) for n in range(LINES)], receipt_lines=lines)
+    assert_rows(JOBS["check_foreign_keys"](spark, data_dir), [("receipt_lines", "order_line_id", LINES)])
+    assert shuffled_bytes() < LINES
