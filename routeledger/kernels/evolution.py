@@ -1,6 +1,7 @@
 """The breeding step of the route search, repeated within a task for as many generations as Spark has drawn for.
 
-It breeds exactly what the table operators in `operators.routing.breeding` do. It draws nothing and decides nothing.
+It breeds exactly what the table operators in `operators.routing.breeding` do. It draws nothing, and leaves out only
+the generations that Spark would discard because their search has run out of patience.
 
 The candidates of several searches are the rows of one matrix. A row lists places in its route's stop list, without the
 start, and is filled up with the end stop, which adds no length.
@@ -21,56 +22,95 @@ from routeledger.search_params import SearchParams
 _VISITS_AT_ONCE = 300_000
 _USUAL_STOPS = 24
 
+# Searches that have ended are taken out of the matrix once they are this share of it.
+_ENDED_SHARE = 0.1
+
+_NO_LENGTH = np.iinfo(np.int64).max
+
 
 def breed(batches: Iterator[pa.RecordBatch], trials: Sequence[SearchParams]) -> Iterator[pa.RecordBatch]:
     """Replace each `population` by its descendants, and its draws by the list of the generations `bred` from.
 
-    The draws of a generation are the halves of the `keys`, times that generation's entry in `multipliers`.
+    The draws of a generation are the halves of the `keys`, times that generation's entry in `multipliers`. Its
+    `visits` are listed only if they are the shortest so far.
     """
     for batch in batches:
-        lists = batch.select(["stop_ids", "population", "multipliers"]).columns
-        widths, sizes, steps = (column.value_lengths().to_numpy() for column in lists)
+        widths, sizes = _list_sizes(batch, "stop_ids", "population")
         # A route that is too long to have a matrix is bred alone.
         scales = np.where(
             batch["leg_mm"].is_valid(), np.ceil(np.log2(widths / _USUAL_STOPS)).clip(0), ~np.arange(len(batch))
         )
-        kinds = np.column_stack([batch["trial"], sizes, steps, scales])
+        kinds = np.column_stack([batch["trial"], scales])
         for alike in (np.flatnonzero((kinds == kind).all(axis=1)) for kind in np.unique(kinds, axis=0)):
-            parts = min(len(alike), int(sizes[alike[0]]) * int(widths[alike].sum()) // _VISITS_AT_ONCE + 1)
-            for rows in np.array_split(alike[np.argsort(widths[alike])], parts):
+            by_width = alike[np.argsort(widths[alike])]
+            parts = np.cumsum((sizes * widths)[by_width]) // _VISITS_AT_ONCE
+            for rows in np.split(by_width, np.flatnonzero(np.diff(parts)) + 1):
                 yield _breed_together(batch.take(rows), trials[batch["trial"][rows[0]].as_py()])
 
 
 def _breed_together(searches: pa.RecordBatch, params: SearchParams) -> pa.RecordBatch:
-    count, size, steps = len(searches), len(searches["population"][0]), len(searches["multipliers"][0])
-    vias = searches["stop_ids"].value_lengths().to_numpy() - 2
-    stop_ids = np.zeros((count, vias.max() + 2), np.int32)
-    orders = np.tile(vias[:, None, None] + 1, (1, size, vias.max() + 1))
-    for row, (ids, population) in enumerate(zip(searches["stop_ids"], searches["population"], strict=True)):
-        stop_ids[row, : len(ids)] = ids.values
-        orders[row, :, : vias[row]] = np.searchsorted(ids.values, population.values.flatten()).reshape(size, -1)
-    keys = searches["keys"].flatten().to_numpy().view(np.uint32).reshape(count, -1)
-    multipliers = searches["multipliers"].flatten().to_numpy().astype(np.uint32).reshape(count, steps, 1)
-    measure = _measurer(searches)
-    lengths = measure(orders.reshape(count * size, -1), np.repeat(np.arange(count), size)).reshape(count, size)
-
-    summaries = []
-    for step in range(steps):
-        summaries.append((lengths.min(1), lengths.sum(1) / size, orders[np.arange(count), lengths.argmin(1)]))
-        bits = (keys * multipliers[:, step]).ravel().view(np.uint64)
-        orders, lengths = _next_generation(orders, lengths, bits, vias, measure, params)
-
-    def as_visits(places: np.ndarray) -> pa.ListArray:
-        ids = stop_ids[np.arange(count)[:, None, None], places][places <= vias[:, None, None]]
-        return pa.ListArray.from_arrays(np.append(0, np.repeat(vias, places.shape[1]).cumsum()), ids)
-
-    best_mm, mean_mm, best = (np.stack(column, axis=1) for column in zip(*summaries, strict=True))
-    bred = pa.StructArray.from_arrays(
-        [best_mm.ravel(), mean_mm.ravel(), as_visits(best)], ["best_mm", "mean_mm", "visits"]
-    )
-    population = pa.ListArray.from_arrays(np.arange(count + 1) * size, as_visits(orders))
+    widths, sizes, steps = _list_sizes(searches, "stop_ids", "population", "multipliers")
+    stop_ids, multipliers = _padded(searches["stop_ids"], np.int32), _padded(searches["multipliers"], np.uint32)
+    orders, vias = np.empty((sizes.sum(), widths.max() - 1), np.min_scalar_type(widths.max())), widths - 2
+    own_rows = np.split(orders, sizes.cumsum()[:-1])
+    for ids, population, rows in zip(searches["stop_ids"], searches["population"], own_rows, strict=True):
+        rows[:] = len(ids) - 1
+        rows[:, : len(ids) - 2] = np.searchsorted(ids.values, population.values.flatten()).reshape(len(rows), -1)
+    keys = searches["keys"].flatten().to_numpy().reshape(-1, 3 + (params.tournament + 1) // 2).T
+    halves = np.stack([half for key in keys for half in (key >> 32, key)]).astype(np.uint32)
+    whole = live = _Populations(np.arange(len(searches)), sizes, vias, halves, params)
+    measure, members, last_orders = _measurer(searches), np.arange(len(orders)), orders.copy()
+    lengths = measure(orders, whole.owner)
+
+    generation, _, shortest, best_generation = searches["progress"].flatten()
+    shortest = np.array(shortest.fill_null(_NO_LENGTH))
+    best_step = best_generation.fill_null(0).to_numpy().astype(np.int64) - generation.to_numpy() - 1
+    best_mm, mean_mm, is_shortest = (np.zeros(multipliers.shape, kind) for kind in (np.int64, float, bool))
+    best = np.zeros((*multipliers.shape, orders.shape[1]), orders.dtype)
+    for step in range(steps.max()):
+        at, ranked = live.searches, live.shortest_first(lengths)
+        best_mm[at, step], mean_mm[at, step] = lengths[ranked[0]], np.add.reduceat(lengths, live.starts) / live.sizes
+        is_better = lengths[ranked[0]] < shortest[at]
+        better, rows = at[is_better], ranked[0, is_better]
+        shortest[better], best_step[better] = lengths[rows], step
+        best[better, step], is_shortest[better, step] = orders[rows], True
+        steps[at[step - best_step[at] == params.patience]] = step + 1
+
+        orders, lengths = live.next_generation(orders, lengths, ranked, multipliers[at, step], measure)
+        if (ends := steps[at] == step + 1).any():
+            last_orders[members[ends[live.owner]]] = orders[ends[live.owner]]
+            # A search that has ended must not end again while it waits to be taken out.
+            shortest[at[ends]], best_step[at[ends]] = -_NO_LENGTH, _NO_LENGTH
+            goes_on = steps[at] > step + 1
+            if not goes_on.any():
+                break
+            if (kept := goes_on[live.owner]).mean() <= 1 - _ENDED_SHARE:
+                live, orders, lengths, members = live.only(goes_on), orders[kept], lengths[kept], members[kept]
+
+    def as_ids(places: np.ndarray, search: np.ndarray) -> np.ndarray:
+        return stop_ids[search[:, None], places][places <= vias[search, None]]
+
+    is_bred = np.arange(multipliers.shape[1]) < steps[:, None]
+    visits = _lists((is_shortest * vias[:, None])[is_bred], as_ids(best[is_shortest], is_shortest.nonzero()[0]))
+    bred = pa.StructArray.from_arrays([best_mm[is_bred], mean_mm[is_bred], visits], ["best_mm", "mean_mm", "visits"])
+    population = _lists(sizes, _lists(vias[whole.owner], as_ids(last_orders, whole.owner)))
     kept = searches.drop_columns(["population", "keys", "multipliers"]).append_column("population", population)
-    return kept.append_column("bred", pa.ListArray.from_arrays(np.arange(count + 1) * steps, bred))
+    return kept.append_column("bred", _lists(steps, bred))
+
+
+def _list_sizes(searches: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [searches[name].value_lengths().to_numpy().astype(np.int64) for name in names]
+
+
+def _padded(lists: pa.ListArray, kind: type) -> np.ndarray:
+    sizes = lists.value_lengths().to_numpy()
+    rows = np.zeros((len(lists), sizes.max()), kind)
+    rows[np.arange(sizes.max()) < sizes[:, None]] = lists.flatten().to_numpy()
+    return rows
+
+
+def _lists(sizes: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), values)
 
 
 def _measurer(searches: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -90,45 +130,71 @@ def _measurer(searches: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np
     return measure
 
 
-def _next_generation(
-    orders: np.ndarray, lengths: np.ndarray, bits: np.ndarray, vias: np.ndarray, measure: Callable, params: SearchParams
-) -> tuple[np.ndarray, np.ndarray]:
-    """The elite and the mutated children. `bits` are laid out as `breeding.draw_keys` says."""
-    count, size, width = orders.shape
-    cuts, swaps, reversals, *entries = bits.reshape(-1, 3 + (params.tournament + 1) // 2).T
-    search = np.repeat(np.arange(count), len(cuts) // count)
-    draws = [draw for pair in entries for draw in _two_draws(pair)][: min(params.tournament, size)]
-    picks = [(draw * (size - turn)).astype(np.int64) for turn, draw in enumerate(draws)]
-    winners = search * size + picks[0]
-    for turn, pick in enumerate(picks[1:], start=1):
-        # A pick counts only the members not yet drawn, so it steps over the picks that were made before it.
-        entrants = search * size + reduce(
-            lambda later, earlier: later + (later >= earlier), picks[turn - 1 :: -1], pick
-        )
-        winners += (entrants - winners) * (lengths.take(entrants) < lengths.take(winners))
-
-    children, child_lengths = orders.reshape(-1, width).take(winners, axis=0), lengths.take(winners)
-    is_changed = np.zeros(len(children), bool)
-    changes = (_cross, cuts, params.crossover), (_swap, swaps, params.swap), (_reverse, reversals, params.reversal)
-    for change, own_bits, probability in changes:
-        is_changed[change(children, *_spans(own_bits, vias[search], probability))] = True
-    child_lengths[is_changed] = measure(children.compress(is_changed, axis=0), search[is_changed])
-
-    elite = np.arange(count)[:, None], np.argsort(lengths, axis=1, kind="stable")[:, : params.elite]
-    orders = np.concatenate([orders[elite], children.reshape(count, -1, width)], axis=1)
-    return orders[:, :size], np.concatenate([lengths[elite], child_lengths.reshape(count, -1)], axis=1)[:, :size]
-
-
-def _two_draws(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (bits >> 32).view(np.int64) * 2.0**-32, (bits & 0xFFFFFFFF).view(np.int64) * 2.0**-32
+class _Populations:
+    """Where the members and the children of some searches lie in the matrix. Their `sizes` may differ.
 
+    `keys` has a column for each child, and a row for each of its draws, in the order that `breeding.draw_keys` says.
+    """
 
-def _spans(bits: np.ndarray, size: np.ndarray, probability: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def __init__(
+        self, searches: np.ndarray, sizes: np.ndarray, vias: np.ndarray, keys: np.ndarray, params: SearchParams
+    ):
+        self.searches, self.sizes, self._vias, self._keys, self._params = searches, sizes, vias, keys, params
+        count, broods = len(sizes), ((sizes - params.elite + 1) // 2 * 2).clip(0)
+        self.owner, self.starts = np.repeat(np.arange(count), sizes), sizes.cumsum() - sizes
+        self._family, self._elite = np.repeat(np.arange(count), broods), min(params.elite, sizes.max())
+        self._of_children = [values[self._family] for values in (searches, self.starts, sizes, vias)]
+        rank = np.arange(len(self.owner)) - self.starts[self.owner]
+        child = (broods.cumsum() - broods)[self.owner] + rank - self._elite
+        self._successors = np.where(rank < self._elite, broods.sum() + rank * count + self.owner, child)
+
+    def only(self, is_kept: np.ndarray) -> _Populations:
+        keys = self._keys.compress(is_kept[self._family], axis=1)
+        return _Populations(self.searches[is_kept], self.sizes[is_kept], self._vias[is_kept], keys, self._params)
+
+    def shortest_first(self, lengths: np.ndarray) -> np.ndarray:
+        """For each place in the elite, and at least for the first, the row that each search has there."""
+        left, ranked = lengths.copy(), []
+        for _ in range(max(self._elite, 1)):
+            ties = np.flatnonzero(left == np.repeat(np.minimum.reduceat(left, self.starts), self.sizes))
+            ranked.append(ties[ties.searchsorted(self.starts)])
+            left[ranked[-1]] = _NO_LENGTH
+        return np.array(ranked)
+
+    def next_generation(
+        self, orders: np.ndarray, lengths: np.ndarray, ranked: np.ndarray, multipliers: np.ndarray, measure: Callable
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The elite and the mutated children."""
+        params, (search, start, size, vias) = self._params, self._of_children
+        bits = self._keys * multipliers.take(self._family)
+        turns = range(min(params.tournament, self.sizes.max()))
+        picks = [(bits[6 + turn] * (size - turn) >> 32).astype(np.int32) for turn in turns]
+        winners = start + picks[0]
+        for turn, pick in enumerate(picks[1:], start=1):
+            # A pick counts only the members not yet drawn, so it steps over the picks that were made before it.
+            entrants = start + reduce(lambda later, earlier: later + (later >= earlier), picks[turn - 1 :: -1], pick)
+            if turn >= self.sizes.min():
+                entrants = np.where(turn < size, entrants, winners)
+            winners += (entrants - winners) * (lengths.take(entrants) < lengths.take(winners))
+
+        parents = np.append(winners, ranked[: self._elite])
+        orders, lengths = orders.take(parents, axis=0), lengths.take(parents)
+        children, is_changed = orders[: len(winners)], np.zeros(len(winners), bool)
+        changes = (_cross, params.crossover), (_swap, params.swap), (_reverse, params.reversal)
+        for (change, probability), chance, draw in zip(changes, bits[0:6:2], bits[1:6:2], strict=True):
+            is_changed[change(children, *_spans(chance * 2.0**-32, draw, vias, probability))] = True
+        changed = np.flatnonzero(is_changed)
+        lengths[changed] = measure(children.take(changed, axis=0), search.take(changed))
+        return orders.take(self._successors, axis=0), lengths.take(self._successors)
+
+
+def _spans(
+    chance: np.ndarray, bits: np.ndarray, size: np.ndarray, probability: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows that a change befalls, and its positions i < j in each."""
-    chance, draw = _two_draws(bits)
     rows = np.flatnonzero((chance < probability) & (size >= 2))
     first = (chance[rows] / probability * size[rows]).astype(np.int32)
-    second = (draw[rows] * (size[rows] - 1)).astype(np.int32)
+    second = (bits[rows] * (size[rows] - 1) >> 32).astype(np.int32)
     return rows, np.minimum(first, second), np.maximum(first, second + 1)
 
 
@@ -137,7 +203,8 @@ def _cross(orders: np.ndarray, rows: np.ndarray, i: np.ndarray, j: np.ndarray) -
 
     Equal parents, which are most of a settled population, need no work.
     """
-    differ = (orders[::2] != orders[1::2]).any(axis=1)[rows >> 1]
+    as_bytes = orders.view(f"S{orders.shape[1] * orders.itemsize}").ravel()
+    differ = (as_bytes[::2] != as_bytes[1::2])[rows >> 1]
     rows, i, j = rows[differ], i[differ, None], j[differ, None]
     keeper, donor, width = orders.take(rows, axis=0), orders.take(rows ^ 1, axis=0), orders.shape[1]
     position, end_stop = np.arange(width, dtype=np.int32), keeper[:, -1:]
