@@ -33,6 +33,7 @@ __all__ = [
 _FEEDS = (*(spec.name for spec in TABLES), *MASTER_DATA)
 
 
+@in_small_tasks
 def rebuild_purchasing_database(
     spark: SparkSession,
     data_dir: str,

@@ -77,3 +77,9 @@ def test_foreign_keys_are_checked_without_shuffling_every_parent(spark, tmp_path
     data_dir = write_feeds(tmp_path, order_lines=[(n,) for n in range(LINES)], receipt_lines=lines)
     assert_rows(JOBS["check_foreign_keys"](spark, data_dir), [("receipt_lines", "order_line_id", LINES)])
     assert shuffled_bytes() < LINES
+
+
+def test_storing_and_reopening_does_not_shuffle_whole_rows(spark, wide_data, shuffled_bytes):
+    standing = JOBS["reopen_purchasing_database"](spark, wide_data, "wide_reopened").collect()
+    assert [row.units_pending for row in standing] == [LINES // ORDERS] * ORDERS
+    assert shuffled_bytes() < LOT_NUMBER_BYTES / 2
