@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from routeledger import clock
 from routeledger.functions.units import MONEY, money_sum
+from routeledger.operators.id_sets import without_repeats
 from routeledger.operators.numbering import assign_ids, highest_id
 from routeledger.operators.purchasing import loading, orders, stock, vendors
 from routeledger.operators.purchasing.schema import ORDER_LINES, ORDERS, TableSpec
 from routeledger.operators.purchasing.views import line_subtotal
 from routeledger.operators.rows import join_back, once
+from routeledger.session import in_small_tasks
 from routeledger.sources.feeds import feed_tag, read_feed, read_feeds
 from routeledger.sources.schemas import FEED_SCHEMAS
 from routeledger.sources.scratch import materialize
@@ -38,6 +40,7 @@ __all__ = [
 HISTORY_BEFORE = date(2026, 1, 1)
 
 
+@in_small_tasks
 def append_order_line_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each order's new lines to `order_lines` as one insert: a single bad line rejects them all.
 
@@ -46,8 +49,8 @@ def append_order_line_batches(spark: SparkSession, data_dir: str, out_dir: str |
     """
     out = Output(spark, out_dir)
     table = out.table("order_lines", schema=FEED_SCHEMAS["order_lines"])
-    sent = read_feed(spark, data_dir, "order_lines").dropna(subset="order_id").drop("qty_received").distinct()
-    lines = materialize(loading.apply_defaults(sent, ORDER_LINES))
+    sent = read_feed(spark, data_dir, "order_lines").dropna(subset="order_id").drop("qty_received")
+    lines = materialize(loading.apply_defaults(without_repeats(sent, ORDER_LINES.id), ORDER_LINES))
     earlier = table.read() if table.exists() else None
     new_lines = lines if earlier is None else lines.join(earlier, "order_line_id", "left_anti")
 
@@ -62,13 +65,14 @@ def append_order_line_batches(spark: SparkSession, data_dir: str, out_dir: str |
 
     stored = line_subtotal(table.read()).groupBy("order_id").agg(money_sum("subtotal").alias("value"))
     batches = lines.groupBy("order_id").count().join(bad, "order_id", "left").join(stored, "order_id", "left")
-    return batches.select(
+    report = batches.select(
         "order_id",
         F.col("count").alias("line_count"),
         F.coalesce("bad_lines", F.lit(0)).alias("bad_lines"),
         F.col("bad_lines").isNull().alias("accepted"),
         F.coalesce("value", F.lit(0)).alias("stored_subtotal"),
     )
+    return materialize(report)
 
 
 def assign_line_ids(

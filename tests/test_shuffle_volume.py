@@ -9,6 +9,8 @@ import pytest
 
 from routeledger.jobs import JOBS
 from routeledger.operators.id_sets import split_by_parent, without_repeats
+from routeledger.session import SMALL_TASKS
+from routeledger.sources.tables import Table
 from tests.support import assert_rows, write_feeds
 
 ORDERS, LINES = 200, 20_000
@@ -83,3 +85,18 @@ def test_storing_and_reopening_does_not_shuffle_whole_rows(spark, wide_data, shu
     standing = JOBS["reopen_purchasing_database"](spark, wide_data, "wide_reopened").collect()
     assert [row.units_pending for row in standing] == [LINES // ORDERS] * ORDERS
     assert shuffled_bytes() < LOT_NUMBER_BYTES / 2
+
+
+def test_order_lines_are_appended_in_small_tasks_and_the_session_keeps_its_settings(spark, wide_data, monkeypatch):
+    def settings():
+        return {name: spark.conf.get(name, None) for name in SMALL_TASKS}
+
+    def note_and_append(table, rows):
+        noted.append(settings())
+        return append(table, rows)
+
+    before, noted, append = settings(), [], Table.append
+    monkeypatch.setattr(Table, "append", note_and_append)
+    batches = JOBS["append_order_line_batches"](spark, wide_data)
+    assert_rows(batches, [(n, 1, 0, True, LINES // ORDERS) for n in range(ORDERS)])
+    assert noted == [SMALL_TASKS] and settings() == before
