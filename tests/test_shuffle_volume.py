@@ -100,3 +100,9 @@ def test_order_lines_are_appended_in_small_tasks_and_the_session_keeps_its_setti
     batches = JOBS["append_order_line_batches"](spark, wide_data)
     assert_rows(batches, [(n, 1, 0, True, LINES // ORDERS) for n in range(ORDERS)])
     assert noted == [SMALL_TASKS] and settings() == before
+
+
+def test_rebuilding_does_not_shuffle_whole_rows(spark, wide_data, shuffled_bytes):
+    counts = JOBS["rebuild_purchasing_database"](spark, wide_data, "wide_rebuilt").collect()
+    assert ("receipt_lines", LINES, 0, 0, 0) in counts
+    assert shuffled_bytes() < LOT_NUMBER_BYTES / 2
