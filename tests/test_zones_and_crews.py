@@ -93,7 +93,7 @@ def test_two_trucks_trade_the_points_at_each_others_depot(spark, tmp_path, shift
     assert [truck.rebalanced_m for truck in idle] == [0] * idle_trucks
 
 
-@pytest.mark.parametrize(("crew_squads", "turns"), [(rebalancing.CREW_SQUADS, range(1, 2)), (2, range(3, 6))])
+@pytest.mark.parametrize(("crew_squads", "turns"), [(rebalancing.CREW_SQUADS, 1), (2, 6)])
 def test_neighbouring_squads_meet_in_as_few_turns_as_crews_allow(spark, tmp_path, monkeypatch, crew_squads, turns):
     def at(node):
         return 0.01, 0.001 + node / 2000
@@ -107,7 +107,7 @@ def test_neighbouring_squads_meet_in_as_few_turns_as_crews_allow(spark, tmp_path
     data_dir = write_feeds(tmp_path, route_stops=route_stops, road_edges=street)
     rows = sorted(rebalance_stops_between_routes(spark, data_dir, squad_stops=1, tolerance=0).collect())
     assert [(row.visits, row.rebalanced_m) for row in rows] == [([(3, 1)], 100), ([(1, 1)], 100), ([(2, 1)], 100)]
-    assert work.call_count - 1 in turns
+    assert work.call_count - 1 == turns
 
 
 def test_rebalancing_serves_every_point_once_and_never_adds_driving(spark, odd_data):
