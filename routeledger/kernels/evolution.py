@@ -62,9 +62,9 @@ def _breed_together(searches: pa.RecordBatch, params: SearchParams) -> pa.Record
     measure, members, last_orders = _measurer(searches), np.arange(len(orders)), orders.copy()
     lengths = measure(orders, whole.owner)
 
-    generation, _, shortest, best_generation = searches["progress"].flatten()
-    shortest = np.array(shortest.fill_null(_NO_LENGTH))
-    best_step = best_generation.fill_null(0).to_numpy().astype(np.int64) - generation.to_numpy() - 1
+    progress = searches["progress"].field
+    shortest = np.array(progress("dist_mm").fill_null(_NO_LENGTH))
+    best_step = np.array(progress("best_generation").fill_null(0), np.int64) - progress("generation").to_numpy() - 1
     best_mm, mean_mm, is_shortest = (np.zeros(multipliers.shape, kind) for kind in (np.int64, float, bool))
     best = np.zeros((*multipliers.shape, orders.shape[1]), orders.dtype)
     for step in range(steps.max()):

@@ -28,3 +28,10 @@ def test_searches_of_any_population_size_and_age_are_bred_together_as_they_are_a
     alone = breed([batch.slice(row, 1) for row in range(len(batch))], trials)
     assert together.to_pylist() == [row for part in alone for row in part.to_pylist()]
     assert together["bred"].value_lengths().to_pylist() == [4, 9, 1, 7]
+
+
+def test_no_generation_is_bred_after_patience_has_run_out():
+    searches = [search(10, 100, (5, [1, 2, 3], 9, 5)), search(10, 100, (5, [1, 2, 3], 4, 2))]
+    (result,) = breed([pa.RecordBatch.from_pylist(searches)], [SearchParams(patience=6)])
+    improved, stalled = ([generation["visits"] for generation in bred] for bred in result["bred"].to_pylist())
+    assert improved == [[3, 1, 2]] + [[]] * 6 and stalled == [[]] * 3
