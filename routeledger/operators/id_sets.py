@@ -61,11 +61,23 @@ def split_by_parent(rows: DataFrame, parent: DataFrame, name: str) -> tuple[Data
     return unknown_ids(rows, {name: parent})[name].split(rows)
 
 
+def doubtful_ids(rows: DataFrame, name: str, is_suspect: Column) -> IdSet:
+    """The ids that are repeated or have a row that `is_suspect`.
+
+    If an id comes more than twice, the other ids of its block are taken too.
+    """
+    bit = _bit(name)
+    present, suspect = F.bit_or(bit), F.bit_or(F.when(is_suspect, bit).otherwise(0))
+    paired = present.bitwiseXOR(F.bit_xor(bit))
+    # One row for each id and another for each paired id add up to all rows only if no id has three or more.
+    repeated = F.when(F.count("*") == F.bit_count(present) + F.bit_count(paired), paired).otherwise(present)
+    blocks = rows.groupBy(_block(name)).agg(repeated.bitwiseOR(suspect).alias("_bits"))
+    return IdSet(name, materialize(blocks.where("_bits != 0")))
+
+
 def without_repeats(rows: DataFrame, name: str) -> DataFrame:
-    """The distinct rows. Only those whose id `name` is repeated or null are shuffled."""
-    repeated = rows.groupBy(name).count().where(F.col("count") > 1)
-    blocks = materialize(repeated.groupBy(_block(name)).agg(F.bit_or(_bit(name)).alias("_bits")))
-    doubtful, single = IdSet(name, blocks).split(rows)
+    """The distinct rows. Only those whose id `name` may be repeated or is null are shuffled."""
+    doubtful, single = doubtful_ids(rows, name, F.lit(False)).split(rows)
     return single.unionByName(doubtful.distinct())
 
 
